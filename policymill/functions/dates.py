@@ -25,7 +25,7 @@ NULL_TOKENS = ("", "nan", "nat", "none", "null")
 MONTHS = "January February March April May June July August September October November December".split()
 
 _FIELD_PATTERNS = {
-    "Month": "(?=(...))(?i:" + "|".join(MONTHS) + ")",
+    "Month": "(?=(?i:" + "|".join(MONTHS) + ")(?![A-Za-z]))(...)[A-Za-z]*+",
     "Mon": "((?i:" + "|".join(month[:3] for month in MONTHS) + "))",
     "Y": r"((?!0000)\d{4})",
     "M": r"(\d\d?)",
