@@ -5,6 +5,8 @@ import sys
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+READABLE_TYPES = ("int", "bigint", "double")
+
 # Spark's casts check the syntax, but also take Java's '1d' and '0x1p3' and skip control characters.
 # These patterns keep such text away from them, and spare most other junk the cost of an exception.
 _PADDING = r"[ \t\r\n]*+"
@@ -24,7 +26,7 @@ def parse_number(text: Column, number_type: str) -> Column:
         return number.when(text.rlike(_NAN), float("nan"))
     if number_type in ("int", "bigint"):
         return F.when(text.rlike(_INTEGER), text.try_cast(number_type))
-    raise ValueError(f"numbers are read as int, bigint or double, not {number_type!r}")
+    raise ValueError(f"numbers are read as one of {READABLE_TYPES}, not {number_type!r}")
 
 
 def finite(number: Column) -> Column:

@@ -10,9 +10,10 @@ from policymill.clock import in_utc
 from policymill.jobs.outcome import Outcome, finished
 from policymill.operators.audit import change_log
 from policymill.operators.cleaning import clean
-from policymill.operators.frames import present, spread, union_all
+from policymill.operators.frames import present, union_all
 from policymill.operators.lineage import MASKED_VERSION, UNMASKED_VERSION, with_lineage
 from policymill.operators.masking import Masking, mask
+from policymill.operators.partitioning import spread
 from policymill.profiles import AUDITED, WAREHOUSE, CleaningProfile
 from policymill.schema import POLICY_COLUMNS
 from policymill.sources.change_log import replace_day
@@ -75,8 +76,9 @@ def consolidate(sources: Mapping[str, DataFrame], target: str, run_time: datetim
     Each source is cleaned before the union, because the right way to read a column depends on its type there.
     """
     run_time = in_utc(run_time)
-    combined = union_all(
-        clean(source.select(*present(source, POLICY_COLUMNS)), WAREHOUSE, run_time).withColumn("source_table", F.lit(name))
+    labelled = [
+        source.select(F.lit(name).alias("source_table"), *present(source, POLICY_COLUMNS))
         for name, source in sources.items()
-    )
+    ]
+    combined = union_all(clean(source, WAREHOUSE, run_time) for source in labelled)
     return replace_table(combined.select("source_table", *present(combined, POLICY_COLUMNS)), target)

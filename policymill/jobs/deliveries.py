@@ -10,12 +10,12 @@ from policymill.jobs.outcome import Outcome, finished
 from policymill.operators.audit import change_log
 from policymill.operators.cleaning import clean
 from policymill.operators.identities import Identities
+from policymill.operators.partitioning import well_sized
 from policymill.profiles import AUDITED
 from policymill.session import run_together
 from policymill.sources.change_log import replace_day
 from policymill.sources.csv_files import read_csv, write_csv
 from policymill.sources.deliveries import Deliveries
-from policymill.sources.tables import well_sized
 
 
 def processed_rows(records: DataFrame, identities: Identities, run_time: datetime) -> DataFrame:

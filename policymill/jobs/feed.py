@@ -12,18 +12,12 @@ from policymill.operators.feed import clean_messages, keyless_messages, latest_m
 from policymill.operators.history import current_customers
 from policymill.operators.joins import lookup
 from policymill.operators.lineage import data_version, with_lineage, with_load_stamps
+from policymill.operators.partitioning import well_sized
 from policymill.operators.star import fact_rows
 from policymill.schema import FACT, FACT_POLICY_YEAR, POLICY_YEAR, RENEWAL, START
 from policymill.session import run_together
 from policymill.sources.scratch import materialize
-from policymill.sources.tables import (
-    drop_partitions,
-    overwrite_partitions,
-    read_table,
-    replace_table,
-    swap_table,
-    well_sized,
-)
+from policymill.sources.tables import drop_partitions, overwrite_partitions, read_table, replace_table, swap_table
 
 log = logging.getLogger(__name__)
 

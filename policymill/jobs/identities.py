@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from policymill.jobs.outcome import Outcome, finished
-from policymill.operators.frames import distinct_keys, require_columns, spread
+from policymill.operators.frames import distinct_keys, require_columns
 from policymill.operators.identities import DEFAULT_LOCALE, DEFAULT_SEED, Identities
+from policymill.operators.partitioning import spread
 from policymill.schema import KEY
 from policymill.sources.tables import append_rows, replace_table
 

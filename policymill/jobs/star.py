@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from policymill.clock import in_utc
 from policymill.functions.numbers import total
 from policymill.operators.frames import union_all
+from policymill.operators.partitioning import well_sized
 from policymill.operators.star import customer_rows, fact_rows, rejected_facts, rejected_vehicles, vehicle_rows
 from policymill.schema import FACT, START
 from policymill.session import run_together
-from policymill.sources.tables import append_rows, create_table, read_table, replace_table, well_sized
+from policymill.sources.tables import append_rows, create_table, read_table, replace_table
 
 
 class FaultyRowsError(ValueError):

@@ -83,6 +83,11 @@ def contract() -> Features:
     }
 
 
+def risk() -> Features:
+    """All that is known about a risk before it is priced."""
+    return policyholder() | vehicle() | contract()
+
+
 def price() -> Features:
     """The year's premium."""
     return {"premium": F.log(_plausible(F.col("Premium"), 10, 10_000))}

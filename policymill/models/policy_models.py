@@ -14,7 +14,7 @@ from policymill.models import features as f
 from policymill.models.features import Features
 from policymill.models.regression import fit_linear
 from policymill.operators.cleaning import non_finite_to_null
-from policymill.schema import KEY, NEXT_RENEWAL, RENEWAL
+from policymill.schema import KEY, RENEWAL
 from policymill.sources.scratch import materialize
 
 # What the models predict when they have nothing to learn from.
@@ -27,27 +27,27 @@ _DEFAULT_LENGTH = 4.2
 # The star stores lengths as decimal(4,2).
 _LENGTH_LIMIT = 100.0
 
-_UNUSED_COLUMNS = (NEXT_RENEWAL, "Date_lapse", "Policies_in_force", "Max_policies", "Max_products")
 
+def _examples(cleaned: DataFrame, features: Features, *columns: str) -> tuple[DataFrame, list[str]]:
+    """Compute the features once for both training and scoring. Returns the rows and the features' column names."""
+    named = {f"feature_{name}": value.cast("double") for name, value in features.items()}
+    rows = non_finite_to_null(cleaned).withColumns(named).select(KEY, RENEWAL, *columns, *named)
+    return materialize(rows), list(named)
 
-def _model_rows(cleaned: DataFrame) -> DataFrame:
-    """Clean once for both training and scoring."""
-    return materialize(non_finite_to_null(cleaned.drop(*_UNUSED_COLUMNS)))
 
-
-def _typical(training: DataFrame, amount: Column, features: Features, default: float) -> Column:
+def _typical(training: DataFrame, amount: Column, features: list[str], default: float) -> Column:
     """The typical value of a positive amount: a robust fit of its logarithm, so that factors multiply."""
     model = fit_linear(training.where(amount > 0), F.log(amount), features, "gaussian", math.log(default), robust=True)
-    return F.exp(model.predict(features))
+    return F.exp(model.prediction())
 
 
 def lapse_scores(cleaned: DataFrame, cutoff: date) -> DataFrame:
     """The `lapse_probability` of each policy year from `cutoff` on, by logistic regression."""
-    rows = _model_rows(cleaned).where(F.col("Lapse").isin(0, 1))
-    features = f.policyholder() | f.vehicle() | f.contract() | f.price() | f.claims_this_year()
-    model = fit_linear(rows.where(F.col(RENEWAL) < cutoff), F.col("Lapse"), features, "binomial", _DEFAULT_LAPSE_RATE)
-    probability = model.predict(features).alias("lapse_probability")
-    return rows.where(F.col(RENEWAL) >= cutoff).select(KEY, RENEWAL, "Lapse", probability)
+    lapse, is_past = F.col("Lapse"), F.col(RENEWAL) < cutoff
+    examples, features = _examples(cleaned, f.risk() | f.price() | f.claims_this_year(), "Lapse")
+    rows = examples.where(lapse.isin(0, 1))
+    model = fit_linear(rows.where(is_past), lapse, features, "binomial", _DEFAULT_LAPSE_RATE)
+    return rows.where(~is_past).select(KEY, RENEWAL, lapse, model.prediction().alias("lapse_probability"))
 
 
 def claim_frequency_scores(cleaned: DataFrame, cutoff: date, max_claims: int = 25) -> DataFrame:
@@ -55,28 +55,26 @@ def claim_frequency_scores(cleaned: DataFrame, cutoff: date, max_claims: int = 2
 
     In training, a count above `max_claims` is taken for a keying error and counts as that many.
     """
-    claims = F.col("N_claims_year")
-    rows = _model_rows(cleaned).where(claims.isNotNull())
-    features = f.policyholder() | f.vehicle() | f.contract() | f.price()
-    training = rows.where(F.col(RENEWAL) < cutoff)
-    model = fit_linear(training, f.clip(claims, 0, max_claims), features, "poisson", _DEFAULT_CLAIM_FREQUENCY)
-    expected = model.predict(features).alias("expected_claims")
-    return rows.where(F.col(RENEWAL) >= cutoff).select(KEY, RENEWAL, claims, expected)
+    claims, is_past = F.col("N_claims_year"), F.col(RENEWAL) < cutoff
+    examples, features = _examples(cleaned, f.risk() | f.price(), "N_claims_year")
+    rows = examples.where(claims.isNotNull())
+    label = f.clip(claims, 0, max_claims)
+    model = fit_linear(rows.where(is_past), label, features, "poisson", _DEFAULT_CLAIM_FREQUENCY)
+    return rows.where(~is_past).select(KEY, RENEWAL, claims, model.prediction().alias("expected_claims"))
 
 
 def claim_severity_scores(cleaned: DataFrame, cutoff: date) -> DataFrame:
     """The `typical_cost` of a claim, beside the actual `cost_per_claim`, for years with claims from `cutoff` on."""
-    claims, cost = F.col("N_claims_year"), F.col("Cost_claims_year")
-    rows = _model_rows(cleaned).where((claims > 0) & (cost > 0)).withColumn("cost_per_claim", F.try_divide(cost, claims))
-    features = f.policyholder() | f.vehicle() | f.contract() | f.claims_this_year()
-    typical = _typical(rows.where(F.col(RENEWAL) < cutoff), F.col("cost_per_claim"), features, _DEFAULT_CLAIM_COST)
-    return rows.where(F.col(RENEWAL) >= cutoff).select(KEY, RENEWAL, "cost_per_claim", typical.alias("typical_cost"))
+    claims, cost, is_past = F.col("N_claims_year"), F.col("Cost_claims_year"), F.col(RENEWAL) < cutoff
+    examples, features = _examples(cleaned, f.risk() | f.claims_this_year(), "N_claims_year", "Cost_claims_year")
+    rows = examples.where((claims > 0) & (cost > 0)).withColumn("cost_per_claim", F.try_divide(cost, claims))
+    typical = _typical(rows.where(is_past), F.col("cost_per_claim"), features, _DEFAULT_CLAIM_COST)
+    return rows.where(~is_past).select(KEY, RENEWAL, "cost_per_claim", typical.alias("typical_cost"))
 
 
 def premium_scores(cleaned: DataFrame, cutoff: date) -> DataFrame:
     """Every row's `predicted_premium`: a proposal where the premium is null, and a yardstick where it isn't."""
-    rows = _model_rows(cleaned)
-    features = f.policyholder() | f.vehicle() | f.contract()
+    rows, features = _examples(cleaned, f.risk(), "Premium")
     typical = _typical(rows.where(F.col(RENEWAL) < cutoff), F.col("Premium"), features, _DEFAULT_PREMIUM)
     return rows.select(KEY, RENEWAL, "Premium", typical.alias("predicted_premium"))
 
@@ -84,8 +82,8 @@ def premium_scores(cleaned: DataFrame, cutoff: date) -> DataFrame:
 def impute_lengths(cleaned: DataFrame, cutoff: date) -> DataFrame:
     """Every row's `predicted_length`, and `filled_length`, which takes it where the length is null or too large."""
     length = F.col("Length")
-    rows = _model_rows(cleaned).withColumn("Length", F.when(length < _LENGTH_LIMIT, length))
-    features = f.vehicle() | f.weight_by_risk_type()
+    examples, features = _examples(cleaned, f.vehicle() | f.weight_by_risk_type(), "Length")
+    rows = examples.withColumn("Length", F.when(length < _LENGTH_LIMIT, length))
     typical = _typical(rows.where(F.col(RENEWAL) < cutoff), length, features, _DEFAULT_LENGTH)
     predicted = rows.select(KEY, RENEWAL, length, typical.alias("predicted_length"))
     return predicted.withColumn("filled_length", F.coalesce(length, "predicted_length"))

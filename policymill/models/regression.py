@@ -1,5 +1,6 @@
 """Generalized linear models that cope with missing features and score as a plain column expression."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.ml.functions import array_to_vector
@@ -7,9 +8,6 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from policymill.models.features import Features
-from policymill.sources.scratch import materialize
-
 # A slight penalty keeps the fit defined when features repeat each other or separate the labels perfectly.
 _RIDGE = 1e-3
 _TOLERANCE = 1e-3
@@ -35,23 +33,24 @@ class LinearModel:
     intercept: float
     terms: dict[str, Term]
 
-    def predict(self, features: Features) -> Column:
-        """The expected label, given expressions for the features that the model was fitted on."""
-        parts = [
-            F.coalesce(features[name].cast("double") * term.slope, F.lit(term.if_missing))
-            for name, term in self.terms.items()
-        ]
+    def prediction(self) -> Column:
+        """The expected label, for rows that have the feature columns."""
+        parts = [F.coalesce(F.col(name) * term.slope, F.lit(term.if_missing)) for name, term in self.terms.items()]
         expected = _INVERSE_LINKS[self.family](sum(parts, F.lit(self.intercept)))
         return F.least(F.greatest(expected, F.lit(self.lowest)), F.lit(self.highest))
 
 
-def _solve(rows: DataFrame, model: LinearModel, means: dict[str, float], gappy: list[str], weight: Column) -> LinearModel:
+def _solve(
+    rows: DataFrame, model: LinearModel, means: dict[str, float], gappy: list[str], weight: Column
+) -> LinearModel:
     """Fit on centred features, with an extra 0/1 feature for each of the `gappy` ones that tells it is missing."""
     centred = [F.coalesce(F.col(name) - mean, F.lit(0.0)) for name, mean in means.items()]
     vector = array_to_vector(F.array(*centred, *[F.col(name).isNull().cast("double") for name in gappy]))
     examples = rows.select("label", vector.alias("features"), weight.alias("weight")).persist()
     try:
-        estimator = GeneralizedLinearRegression(family=model.family, weightCol="weight", regParam=_RIDGE, tol=_TOLERANCE)
+        estimator = GeneralizedLinearRegression(
+            family=model.family, weightCol="weight", regParam=_RIDGE, tol=_TOLERANCE
+        )
         fitted = estimator.fit(examples)
     finally:
         examples.unpersist()
@@ -62,16 +61,17 @@ def _solve(rows: DataFrame, model: LinearModel, means: dict[str, float], gappy:
 
 
 def fit_linear(
-    training: DataFrame, label: Column, features: Features, family: str, default: float, robust: bool = False
+    training: DataFrame, label: Column, features: Sequence[str], family: str, default: float, robust: bool = False
 ) -> LinearModel:
     """Fit a "gaussian", "poisson" or "binomial" model on all training rows, in a few passes over them.
 
     Args:
+        training: Rows that are cheap to read again.
+        features: Columns of finite doubles, which may be null.
         default: What to predict if there are no training rows.
         robust: Fit a second time with Huber weights, so that labels far off the first fit count less.
     """
-    columns = [value.cast("double").alias(name) for name, value in {"label": label, **features}.items()]
-    rows = materialize(training.select(*columns))
+    rows = training.select(label.cast("double").alias("label"), *features)
     statistics = [F.struct(F.count(name), F.min(name), F.max(name), F.avg(name)).alias(name) for name in rows.columns]
     summary = rows.agg(*statistics).first().asDict()
 
@@ -84,7 +84,7 @@ def fit_linear(
     gappy = [name for name in means if summary[name][0] < size]
     model = _solve(rows, LinearModel(family, lowest, highest, 0.0, {}), means, gappy, F.lit(1.0))
     if robust:
-        error = F.abs(F.col("label") - model.predict({name: F.col(name) for name in means}))
+        error = F.abs(F.col("label") - model.prediction())
         limit = 2 * rows.agg(F.avg(error)).first()[0]
         model = _solve(rows, model, means, gappy, F.least(F.lit(1.0), F.try_divide(F.lit(limit), error)))
     return model

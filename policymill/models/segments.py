@@ -36,9 +36,10 @@ def segment_vehicles(
 
     point = _standardized_logarithms(rows, columns)
     # Many vehicles are of the same make, so the iterations run over distinct points with weights.
-    points = materialize(rows.groupBy(*columns).count().select(array_to_vector(F.array(*point)).alias("features"), "count"))
-    model = KMeans(k=segments, seed=seed, weightCol="count", maxIter=60, tol=0.01).fit(points)
+    makes = rows.groupBy(*columns).count()
+    points = materialize(makes.select(array_to_vector(F.array(*point)).alias("features"), "count"))
+    model = KMeans(k=segments, seed=seed, weightCol="count", solver="row", maxIter=60, tol=0.01).fit(points)
     centres = sorted((centre.tolist() for centre in model.clusterCenters()), key=sum)
 
-    distances = F.array(*[sum((axis - value) * (axis - value) for axis, value in zip(point, centre)) for centre in centres])
+    distances = F.array(*[sum((axis - value) ** 2 for axis, value in zip(point, centre)) for centre in centres])
     return rows.withColumn("segment", (F.array_position(distances, F.array_min(distances)) - 1).cast("int"))

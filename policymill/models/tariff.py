@@ -18,7 +18,15 @@ from policymill.operators.frames import select_once
 RATING_FACTORS = {"Type_risk": (1, 2, 3, 4), "Area": (0, 1), "Second_driver": (0, 1), "Payment": (0, 1)}
 
 _MAX_STEPS = 200
-_NEGLIGIBLE_CLAIMS = 1e-10
+_NEGLIGIBLE_SHARE = 1e-14
+
+
+def _newton_step(membership: np.ndarray, expected: np.ndarray, claims: np.ndarray) -> np.ndarray:
+    """By how much the logarithm of each cell's expected claims should change."""
+    basis = np.linalg.svd(membership, full_matrices=False)[0][:, : np.linalg.matrix_rank(membership)]
+    _, scales, axes = np.linalg.svd(basis * np.sqrt(expected)[:, None], full_matrices=False)
+    gradient = basis.T @ (claims - expected)
+    return basis @ (axes.T @ (axes @ gradient / scales**2))
 
 
 def balanced_frequencies(membership: np.ndarray, exposure: np.ndarray, claims: np.ndarray) -> np.ndarray:
@@ -32,12 +40,11 @@ def balanced_frequencies(membership: np.ndarray, exposure: np.ndarray, claims: n
     for _ in range(_MAX_STEPS):
         if not live.any():
             break
-        root = np.sqrt(expected[live])
-        step = np.linalg.lstsq(membership[live] * root[:, None], (claims - expected)[live] / root, rcond=1e-13)[0]
-        change = membership[live] @ step
+        change = _newton_step(membership[live], expected[live], claims[live])
         largest = np.abs(change).max()
         expected[live] *= np.exp(change / max(largest / 2, 1))
-        live[live] = ~((expected[live] < _NEGLIGIBLE_CLAIMS) & (change < -1e-3) & (claims[live] == 0))
+        vanishing = (claims[live] == 0) & (change < -0.5) & (expected[live] < _NEGLIGIBLE_SHARE * claims.sum())
+        live[live] = ~vanishing
         expected[~live] = 0
         if largest < 1e-9:
             break

@@ -10,7 +10,7 @@
     negative_removed     it reads, and is removed for being below zero
 
 Null tokens, NaN, zero placeholders, cut fractions and blank text are cleaned without a log row. The log uses
-the same readers and bounds as `cleaning.clean`, in one scan without a shuffle, and works on streams.
+the same parsers and bounds as `cleaning.clean`, in one scan without a shuffle, and works on streams.
 """
 
 from collections.abc import Iterator, Sequence
@@ -18,12 +18,14 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType, StringType
 
 from policymill.clock import in_utc
-from policymill.functions.columns import column, compiled_apart
-from policymill.functions.dates import is_null_token
-from policymill.operators.cleaning import date_reader, find_date_columns, number_reader
-from policymill.operators.frames import present
+from policymill.functions.columns import column, compiled_apart, first_label
+from policymill.functions.dates import is_null_token, parse_date
+from policymill.functions.numbers import READABLE_TYPES, parse_number
+from policymill.operators.cleaning import TEMPORAL_TYPES, find_date_columns, number_reader
+from policymill.operators.frames import present, select_once
 from policymill.profiles import AUDITED, DAYS_PER_YEAR, CleaningProfile
 from policymill.schema import KEY, START
 
@@ -32,40 +34,51 @@ UNREADABLE_RULES = ("date_unparsable", "numeric_invalid", "year_invalid")
 # Each row under one of these rules stands for exactly one value that cleaning removed.
 REMOVAL_RULES = (*UNREADABLE_RULES, "age_unrealistic", "year_out_of_range", "negative_removed")
 
+# What a cell is checked as. A birth date is checked twice: as a date, and as the day of a birth.
+_DATE, _BIRTH, _YEAR, _UNSIGNED, _SIGNED = range(5)
 
-def _read_name(name: str) -> str:
-    return f"_read_{name}"
 
+def _cell(name: str, check: int, number_type: int, old_value: Column, text: Column) -> Column:
+    labels = F.lit(name).alias("column_name"), F.lit(check).alias("_check"), F.lit(number_type).alias("_type")
+    return F.struct(*labels, old_value.alias("old_value"), text.alias("_text"))
 
-def _finding(name: str, rule: Column, day: Column | None = None) -> Column:
-    return F.struct(
-        F.lit(name).alias("column_name"),
-        compiled_apart(rule).alias("rule"),
-        column(name).cast("string").alias("old_value"),
-        (F.lit(None).cast("date") if day is None else day).alias("_day"),
-    )
-
-
-def _date_findings(name: str, profile: CleaningProfile, run_time: datetime) -> Iterator[Column]:
-    text, day = column(name).cast("string"), column(_read_name(name))
-    unparsable = day.isNull() & ~is_null_token(text)
-    rewritten = day.cast("string") != text
-    yield _finding(name, F.when(rewritten, "date_standardized").when(unparsable, "date_unparsable"), day)
-    if name in profile.birth_columns:
-        unrealistic = ~day.between(*profile.birth_bounds(run_time))
-        yield _finding(name, F.when(unrealistic, "age_unrealistic").when(unparsable, "birth_date_invalid"), day)
 
+def _cells(df: DataFrame, profile: CleaningProfile) -> Iterator[Column]:
+    """A struct for each check on a row. Its `_text` is the raw text, or what a typed value converts to."""
+    for name in find_date_columns(df.schema, profile):
+        old_value = column(name).cast("string")
+        is_typed = isinstance(df.schema[name].dataType, TEMPORAL_TYPES)
+        text = column(name).cast("date").cast("string") if is_typed else old_value
+        for check in (_DATE, _BIRTH) if name in profile.birth_columns else (_DATE,):
+            yield _cell(name, check, -1, old_value, text)
 
-def _number_finding(name: str, data_type: str, profile: CleaningProfile, run_time: datetime) -> Column:
-    raw, number = column(name), column(_read_name(name))
-    invalid = raw.isNotNull() & number.isNull()
-    if data_type in ("float", "double"):
-        invalid &= ~F.isnan(raw)
-    if name in profile.year_columns:
-        out_of_range = ~number.between(*profile.year_bounds(run_time))
-        return _finding(name, F.when(invalid, "year_invalid").when(out_of_range, "year_out_of_range"))
-    rule = F.when(invalid, "numeric_invalid")
-    return _finding(name, rule.when(number < 0, "negative_removed") if name in profile.never_negative else rule)
+    for name in present(df, profile.number_types):
+        data_type, target = df.schema[name].dataType, profile.number_types[name]
+        old_value = text = column(name)
+        if not isinstance(data_type, StringType):
+            known = F.nanvl(old_value, F.lit(None)) if isinstance(data_type, (DoubleType, FloatType)) else old_value
+            old_value = known.cast("string")
+            text = number_reader(name, data_type, target, profile.truncate_fractions).cast("string")
+        check = _YEAR if name in profile.year_columns else _UNSIGNED if name in profile.never_negative else _SIGNED
+        yield _cell(name, check, READABLE_TYPES.index(target), old_value, text)
+
+
+def _rule(profile: CleaningProfile, run_time: datetime) -> Column:
+    """The rule that fires on a cell that has been read, if any."""
+    check, old_value, day, number = map(F.col, ["_check", "old_value", "_day", "_number"])
+    unparsable = day.isNull() & ~is_null_token(old_value)
+    return first_label(
+        [
+            ((check == _DATE) & (F.col("_iso") != old_value), "date_standardized"),
+            ((check == _DATE) & unparsable, "date_unparsable"),
+            ((check == _BIRTH) & unparsable, "birth_date_invalid"),
+            ((check == _BIRTH) & ~day.between(*profile.birth_bounds(run_time)), "age_unrealistic"),
+            ((check == _YEAR) & number.isNull(), "year_invalid"),
+            ((check == _YEAR) & ~number.between(*profile.year_bounds(run_time)), "year_out_of_range"),
+            (check.isin(_UNSIGNED, _SIGNED) & number.isNull(), "numeric_invalid"),
+            ((check == _UNSIGNED) & (number < 0), "negative_removed"),
+        ]
+    )
 
 
 def change_log(
@@ -81,30 +94,34 @@ def change_log(
     """
     run_time = in_utc(run_time)
     context = [column(name) for name in present(df, context)]
-    readers, findings = {}, []
-    for name in find_date_columns(df.schema, profile):
-        readers[_read_name(name)] = date_reader(name, df.schema[name].dataType, profile.spellings)
-        findings.extend(_date_findings(name, profile, run_time))
-    for name in present(df, profile.number_types):
-        data_type, target = df.schema[name].dataType, profile.number_types[name]
-        readers[_read_name(name)] = number_reader(name, data_type, target, profile.truncate_fractions)
-        findings.append(_number_finding(name, data_type.simpleString(), profile, run_time))
-    never_fires = _finding(df.columns[0], F.lit(None).cast("string"))
-
-    rule, day = F.col("rule"), F.col("_day")
+    nothing = F.lit(None).cast("string")
+    cells = list(_cells(df, profile)) or [_cell("", _DATE, -1, nothing, nothing)]
+
+    # Rows are turned into cells first, so that each parser is compiled once rather than once per column.
+    text, day, rule = F.col("_text"), F.col("_day"), F.col("rule")
+    readings = {
+        "_day": F.when(F.col("_check").isin(_DATE, _BIRTH), parse_date(text, profile.spellings)),
+        "_number": first_label(
+            (F.col("_type") == index, parse_number(text, kind).cast("double"))
+            for index, kind in enumerate(READABLE_TYPES)
+        ),
+    }
+    checked = (
+        df.select(*context, F.inline(F.array(*cells)))
+        .where(F.col("old_value").isNotNull())
+        .withColumns({name: compiled_apart(reading) for name, reading in readings.items()})
+        .withColumn("_iso", day.cast("string"))
+        .withColumn("rule", compiled_apart(_rule(profile, run_time)))
+    )
     age = F.datediff(F.lit(run_time.date()), day) / DAYS_PER_YEAR
-    return (
-        df.withColumns(readers)
-        .select(*context, F.inline(F.array(*findings or [never_fires])))
-        .where(rule.isNotNull())
-        .select(
-            *context,
-            "column_name",
-            "rule",
-            "old_value",
-            F.when(rule == "date_standardized", day.cast("string")).alias("new_value"),
-            F.when(rule == "age_unrealistic", age.cast("decimal(6,1)")).alias("age_years"),
-            F.lit(run_time).alias("logged_at"),
-            F.lit(run_time.date()).alias("run_date"),
-        )
+    entries = select_once(
+        checked,
+        *context,
+        "column_name",
+        "rule",
+        "old_value",
+        F.when(rule == "date_standardized", F.col("_iso")).alias("new_value"),
+        F.when(rule == "age_unrealistic", age.cast("decimal(6,1)")).alias("age_years"),
+        where=rule.isNotNull(),
     )
+    return entries.withColumns({"logged_at": F.lit(run_time), "run_date": F.lit(run_time.date())})

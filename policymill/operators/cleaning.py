@@ -26,7 +26,7 @@ from policymill.functions.columns import column, compiled_apart
 from policymill.functions.dates import NULL_TOKENS, is_null_token, parse_date
 from policymill.functions.numbers import finite, parse_number
 from policymill.functions.text import is_spaces, is_white_space
-from policymill.operators.frames import columns_of_type, map_columns, present
+from policymill.operators.frames import columns_of_type, map_columns, present, select_once
 from policymill.profiles import CleaningProfile
 
 TEMPORAL_TYPES = (DateType, TimestampType, TimestampNTZType)
@@ -182,7 +182,7 @@ def drop_repeated_rows(df: DataFrame, profile: CleaningProfile, run_time: dateti
     columns = [column(name) for name in df.columns]
     variants = df.groupBy(*columns).agg(F.count("*").alias("copies"))
     return (
-        clean(variants, profile, run_time)
+        clean(select_once(variants, "*"), profile, run_time)
         .groupBy(*columns)
         .agg(F.sum("copies").alias("copies"), F.count("*").alias("raw_variants"))
     )

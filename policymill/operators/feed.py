@@ -26,12 +26,12 @@ def clean_messages(feed: DataFrame, run_time: datetime) -> DataFrame:
 
 def keyless_messages(messages: DataFrame) -> DataFrame:
     """The cleaned messages that name no policy year, because their ID, plate or renewal date is null."""
-    return select_once(messages, "*").where(~all_filled(POLICY_YEAR))
+    return select_once(messages, "*", where=~all_filled(POLICY_YEAR))
 
 
 def latest_messages(messages: DataFrame) -> DataFrame:
     """The latest cleaned message of each policy year. Redeliveries and arrival order don't matter."""
-    return latest_per_key(select_once(messages, "*").where(all_filled(POLICY_YEAR)), POLICY_YEAR, MESSAGE_ORDER)
+    return latest_per_key(select_once(messages, "*", where=all_filled(POLICY_YEAR)), POLICY_YEAR, MESSAGE_ORDER)
 
 
 def upsert(stored: DataFrame, latest: DataFrame) -> DataFrame:
@@ -55,7 +55,7 @@ def preview_upsert(stored: DataFrame, latest: DataFrame) -> DataFrame:
     incoming = latest.select(*POLICY_YEAR, F.struct(*compared).alias("_new"))
     differs = {name: F.bool_or(~F.col(name).eqNullSafe(F.col("_new")[name])) for name in compared}
     matches = (
-        lookup(stored.select(*POLICY_YEAR, *compared), incoming, POLICY_YEAR, "inner")
+        lookup(select_once(stored, *POLICY_YEAR, *compared), incoming, POLICY_YEAR, "inner")
         .groupBy(*POLICY_YEAR)
         .agg(F.count("*").alias("stored_rows"), names_where(differs).alias("differing"))
     )

@@ -1,4 +1,4 @@
-"""Small operators on the shape of a table: its columns, its keys and its partitions."""
+"""Small operators on the columns and keys of a table."""
 
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
@@ -10,8 +10,6 @@ from pyspark.sql.types import DataType
 
 from policymill.functions.columns import column
 
-_MAX_SPREAD = 8
-
 
 def require_columns(df: DataFrame, names: Iterable[str]) -> DataFrame:
     """Return `df`, or raise ValueError if it lacks one of `names`. Case matters; no Spark job starts."""
@@ -44,23 +42,14 @@ def all_filled(names: Iterable[str]) -> Column:
     return reduce(and_, [column(name).isNotNull() for name in names])
 
 
-def select_once(df: DataFrame, *columns: str | Column) -> DataFrame:
-    """Like `select`, but later filters read the selected values instead of computing them again.
+def select_once(df: DataFrame, *columns: str | Column, where: Column | None = None) -> DataFrame:
+    """Like `select`, but neither `where` nor any later filter makes Spark compute a value twice.
 
     Catalyst pushes a filter below a projection by copying the projection's expressions into it, so a test on
     a cleaned value would parse the text once per mention. A one-row generator is where the pushing stops.
     """
-    return df.select(F.inline(F.array(F.struct(*columns))))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Share a freshly read table among more cores if its few splits would leave most of them idle.
-
-    A table of any real size has enough splits and is returned as it is, without a shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    splits = df.select().rdd.getNumPartitions()
-    return df.repartition(min(cores, splits * _MAX_SPREAD)) if 0 < 2 * splits < cores else df
+    row = F.array(F.struct(*columns))
+    return df.select(F.inline(row if where is None else F.when(where, row)))
 
 
 def distinct_keys(df: DataFrame, key: str, keep_null: bool = False) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from policymill.functions.columns import column
+from policymill.functions.columns import column, compiled_apart
 from policymill.functions.hashing import draw, scramble
 from policymill.operators.frames import distinct_keys, require_columns
 from policymill.operators.joins import lookup
@@ -80,7 +80,7 @@ class Identities:
             "SSN": _hyphenate((drawn("ssn", 10**8) + 9 * 10**8).cast("string"), 3, 5),
         }
         has_key = column(key).isNotNull()
-        result = df.withColumns({name: F.when(has_key, value) for name, value in fields.items()})
+        result = df.withColumns({name: compiled_apart(F.when(has_key, value)) for name, value in fields.items()})
         for name, kind in _NAME_KINDS.items():
             result = self._spell_out(result, name, kind)
         return result

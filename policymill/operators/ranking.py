@@ -35,7 +35,7 @@ def running_totals(
     return (
         lookup(sliced, offsets, slice_keys)
         .withColumn("running_total", F.col("_offset") + F.sum("_weight").over(within_slice))
-        .drop("_weight", "_slice", "_offset")
+        .select(*df.columns, "running_total", "group_total")
     )
 
 

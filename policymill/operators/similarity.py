@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from policymill.operators.joins import lookup
+from policymill.operators.partitioning import before_fan_out
 from policymill.sources.scratch import materialize
 
 MAX_EDITS = 2
@@ -43,7 +44,7 @@ def _signatures(texts: DataFrame, block: Sequence[str], alignments: Sequence[tup
         .withColumn("second", F.explode(F.sequence(first + 1, pieces - 1)))
         .select("*", F.inline(F.array(*options)))
         .where((length >= 0) & ((shift == 0) | (second > first + 1)))
-        .select(*block, "text", F.xxhash64(length, first, second, before, between, after).alias("signature"))
+        .select(*block, "text", F.xxhash64(*block, length, first, second, before, between, after).alias("signature"))
     )
 
 
@@ -62,11 +63,13 @@ def similar_pairs(df: DataFrame, key: str, text: str, block: Sequence[str]) -> D
     members = materialize(lookup(rows, shared_blocks, block, "inner"))
 
     # Texts are matched before keys, so a text that many keys share is compared only once.
-    texts = members.select(*block, "text", "pieces").distinct()
+    texts = before_fan_out(members.select(*block, "text", "pieces"), [*block, "text"]).distinct()
     shorter = _signatures(texts, block, [(0, 0)])
-    longer = _signatures(texts, block, _ALIGNMENTS).withColumnRenamed("text", "other_text")
+    longer = _signatures(texts, block, _ALIGNMENTS).select("signature", F.col("text").alias("other_text"))
+    # Spark's size estimates ignore the fan-out, so it must be kept from broadcasting either side.
     close_texts = (
-        shorter.join(longer, ["signature", *block])
+        shorter.hint("merge")
+        .join(longer, "signature")
         .where((F.length("text") < F.length("other_text")) | (F.col("text") <= F.col("other_text")))
         .select(*block, "text", "other_text", F.levenshtein("text", "other_text", MAX_EDITS).alias("distance"))
         .where(F.col("distance") >= 0)

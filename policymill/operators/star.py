@@ -79,10 +79,10 @@ def fact_rows(
         carry: Columns of `clean` to put in front, as they are.
     """
     wanted = StructType([*(clean.schema[name] for name in carry), *(FACT[name] for name in columns)])
-    checked = select_once(clean, *_renamed(clean, wanted.names), is_sound(fact_faults(clean)).alias("_fits"))
-    return conform(checked.where("_fits").withColumn("dw_fact_load_timestamp", F.lit(in_utc(run_time))), wanted)
+    sound = select_once(clean, *_renamed(clean, wanted.names), where=is_sound(fact_faults(clean)))
+    return conform(sound.withColumn("dw_fact_load_timestamp", F.lit(in_utc(run_time))), wanted)
 
 
 def rejected_facts(clean: DataFrame) -> DataFrame:
     """The whole clean rows that `fact_rows` leaves out, with their `faults`."""
-    return faulty_rows(select_once(clean, "*"), FACT, CLEAN_NAMES)
+    return faulty_rows(select_once(clean, "*", where=~is_sound(fact_faults(clean))), FACT, CLEAN_NAMES)

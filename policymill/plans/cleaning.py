@@ -102,6 +102,7 @@ def clean_table_in_place(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def consolidate_policy_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the text, typed and CSV sources as one clean table of a single schema."""
-    sources = {table: load_spread(spark, data_dir, table) for table in ("policies_raw", "policies_pii", "policies_typed")}
+    tables = ("policies_raw", "policies_pii", "policies_typed")
+    sources = {table: load_spread(spark, data_dir, table) for table in tables}
     sources["policy_csv_lines"] = archived_deliveries(load(spark, data_dir, "policy_csv_lines")).records()
     return consolidate(sources, Workspace(spark).table("all_policies"), RUN_TIME)

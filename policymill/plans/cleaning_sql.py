@@ -13,7 +13,8 @@ CLEAN_TYPED_POLICIES = sql.CLEAN_TYPED
 CHANGE_LOG = f"SELECT *, {sql.RUN_TIME} AS logged_at, DATE '2025-06-01' AS run_date FROM ({sql.log_of('policies_raw')})"
 
 RERUN_DAILY_CHANGE_LOG = union_all(
-    f"SELECT DATE '{day}' AS run_date, column_name, rule, count(*) AS entries FROM ({sql.log_of(table, day)}) GROUP BY ALL"
+    f"""SELECT DATE '{day}' AS run_date, column_name, rule, count(*) AS entries
+        FROM ({sql.log_of(table, day)}) GROUP BY ALL"""
     for day, table in [("2025-05-31", "policies_pii"), ("2025-06-01", "policies_raw")]
 )
 
@@ -28,11 +29,9 @@ def _coerced(name: str) -> str:
     return f"try_cast(trunc({name}) AS INTEGER)" if name in INTS else f"{name}::DOUBLE" if name in DOUBLES else name
 
 
-_TYPED_NUMBERS = [name for name in NUMBERS if name != "Max_products"]
-
 COERCE_TYPED_NUMBERS = f"""
-    SELECT ID, {each(_TYPED_NUMBERS, sql.audited_number)}
-    FROM (SELECT ID, {each(_TYPED_NUMBERS, _coerced)} FROM policies_typed)"""
+    SELECT ID, {each(sql.TYPED_NUMBERS, sql.audited_number)}
+    FROM (SELECT ID, {each(sql.TYPED_NUMBERS, _coerced)} FROM policies_typed)"""
 
 
 def _setting(name: str, setting: str) -> str:

@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from policymill.jobs.cleaning import warehouse_rows
 from policymill.operators.cleaning import clean
-from policymill.operators.frames import spread
 from policymill.operators.identities import Identities
 from policymill.operators.lineage import with_lineage
+from policymill.operators.partitioning import spread
 from policymill.operators.star import fact_rows
 from policymill.profiles import WAREHOUSE
 from policymill.session import tune

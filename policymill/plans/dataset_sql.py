@@ -73,6 +73,11 @@ def date_of(text: str, spellings: Iterable[str] = tuple(ALL_SPELLINGS)) -> str:
     return f"coalesce({listed(readings)})::DATE"
 
 
+def audited_date(text: str) -> str:
+    """The date that a text reads as under the audited profile."""
+    return date_of(text, AUDITED_SPELLINGS)
+
+
 def integer_of(text: str, sql_type: str = "BIGINT") -> str:
     """The integer that a text reads as."""
     return rf"try_cast(regexp_extract({text}, '^[ \t\r\n]*([+-]?\d+)[ \t\r\n]*$', 1) AS {sql_type})"
@@ -146,7 +151,9 @@ def warehouse_clean(
         SELECT * REPLACE ({each(["Weight", "Length", "Seniority"], lambda name: f"nullif({name}, 0)")})
         FROM (
             SELECT * REPLACE (
-                {each(dates, _iso_text)}, {each(numbers, warehouse_number)}, {each(["Type_fuel", *texts], unless_spaces)}
+                {each(dates, _iso_text)},
+                {each(numbers, warehouse_number)},
+                {each(["Type_fuel", *texts], unless_spaces)}
             )
             FROM (SELECT * REPLACE ({each(dates, lambda name: date_of(f"{name}::VARCHAR"))}, {each(numbers, number_of)})
                   FROM {source})
@@ -167,7 +174,7 @@ def audited_clean(source: str) -> str:
         SELECT * REPLACE (
             {each(DATES, _iso_text)}, {each(NUMBERS, audited_number)}, {each(["Type_fuel"], unless_white_space)}
         )
-        FROM (SELECT * REPLACE ({each(DATES, lambda name: date_of(name, AUDITED_SPELLINGS))}, {each(NUMBERS, number_of)})
+        FROM (SELECT * REPLACE ({each(DATES, audited_date)}, {each(NUMBERS, number_of)})
               FROM {source})"""
 
 
@@ -182,7 +189,7 @@ def log_of(source: str, run_day: str = "2025-06-01", context: str = "ID, Date_st
         WITH logged_rows AS MATERIALIZED (FROM {source}),
         readings AS (
             SELECT *, column_name LIKE 'Date%' AS is_date, column_name = 'Date_birth' AS is_birth,
-                   column_name = 'Year_matriculation' AS is_year, {date_of("old_value", AUDITED_SPELLINGS)} AS day
+                   column_name = 'Year_matriculation' AS is_year, {audited_date("old_value")} AS day
             FROM ({cells})
         ),
         fired AS (
@@ -257,14 +264,9 @@ def facts_of(cleaned: str, carried: str = "") -> str:
 CLEAN_RAW = warehouse_clean("policies_raw")
 CLEAN_PII = with_lineage(warehouse_clean("policies_pii", PERSONAL))
 CLEAN_FEED = with_lineage(warehouse_clean("(SELECT DISTINCT * FROM policy_feed)", PERSONAL))
+TYPED_NUMBERS = [name for name in NUMBERS if name != "Max_products"]
+_TYPED_DATES = [*DATES, "Last_Modified", "updated_by", "QUOTE_DATE"]
 CLEAN_TYPED = f"""
     SELECT *, '2025-06-01 12:00:00' AS Processing_Timestamp, {VERSION} AS Data_Version
-    FROM ({
-    warehouse_clean(
-        "policies_typed",
-        ["Notes"],
-        [*DATES, "Last_Modified", "updated_by", "QUOTE_DATE"],
-        [name for name in NUMBERS if name != "Max_products"],
-    )
-})"""
+    FROM ({warehouse_clean("policies_typed", ["Notes"], _TYPED_DATES, TYPED_NUMBERS)})"""
 FACTS = facts_of(CLEAN_PII)

@@ -36,7 +36,8 @@ def process_policy_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each delivered file's header and count its empty, malformed, short and full lines."""
-    return archived_deliveries(load(spark, data_dir, "policy_csv_lines")).validate().withColumnRenamed("file", "file_id")
+    deliveries = archived_deliveries(load(spark, data_dir, "policy_csv_lines"))
+    return deliveries.validate().withColumnRenamed("file", "file_id")
 
 
 def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,6 +51,8 @@ def _names_outside(names: str, others: str) -> str:
 
 READ_POLICY_CSV = f"{_LINES} SELECT file_id, {each(POLICY, _typed_field)} FROM records"
 
+RECORDS_AS_TEXT = f"{_LINES} SELECT file_id, {each(POLICY, lambda name: _field(repr(name)))} FROM records"
+
 VALIDATE_CSV_FILES = f"""{_LINES}
     SELECT file_id, list_contains(names, 'ID') AS accepted,
            {_names_outside(str(POLICY), "names")} AS missing_columns,
@@ -76,4 +78,5 @@ INFER_CSV_TYPES = f"""{_LINES},
 _TEXT_COLUMNS = [name for name in POLICY if name not in (*CODES, "ID", "R_Claims_history")]
 _TEXT_COLUMNS += ["First_Name", "Last_Name", "ZipCode", "LicensePlateNumber", "SSN"]
 
-EXPORT_POLICY_CSV = f"""SELECT * REPLACE ({each(_TEXT_COLUMNS, lambda name: f"nullif({name}, '')")}) FROM policies_pii"""
+EXPORT_POLICY_CSV = f"""
+    SELECT * REPLACE ({each(_TEXT_COLUMNS, lambda name: f"nullif({name}, '')")}) FROM policies_pii"""

@@ -27,7 +27,8 @@ def upsert_policy_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def diff_feed_against_stored(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview what merging policy_feed would do to each policy year."""
     stored = clean(load_spread(spark, data_dir, "policies_pii"), WAREHOUSE, RUN_TIME)
-    return preview_upsert(stored, latest_messages(clean_messages(load_spread(spark, data_dir, "policy_feed"), RUN_TIME)))
+    messages = clean_messages(load_spread(spark, data_dir, "policy_feed"), RUN_TIME)
+    return preview_upsert(stored, latest_messages(messages))
 
 
 def current_customers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,8 @@ UPSERT_POLICY_FEED = f"""
     SELECT * EXCLUDE (changed_at, received_at, is_deleted) FROM latest WHERE NOT is_deleted"""
 
 _DIFFERING = listed(
-    f"if(bool_or(stored.{name} IS DISTINCT FROM latest.{name}), '{name}', NULL)" for name in sorted(sql.POLICY + sql.PERSONAL)
+    f"if(bool_or(stored.{name} IS DISTINCT FROM latest.{name}), '{name}', NULL)"
+    for name in sorted(sql.POLICY + sql.PERSONAL)
 )
 
 DIFF_FEED_AGAINST_STORED = f"""
@@ -49,7 +50,9 @@ CURRENT_CUSTOMERS = f"""
     FROM (SELECT {CUSTOMER}, Date_last_renewal FROM ({CLEAN_PII}) WHERE ID IS NOT NULL)
     GROUP BY customer_id"""
 
-_ANY_CHANGE = " OR ".join(f"coalesce(new.{name}, old.{name}) IS DISTINCT FROM old.{name}" for name in CUSTOMER_ATTRIBUTES)
+_ANY_CHANGE = " OR ".join(
+    f"coalesce(new.{name}, old.{name}) IS DISTINCT FROM old.{name}" for name in CUSTOMER_ATTRIBUTES
+)
 
 MERGE_DIM_CUSTOMER = f"""
     WITH new AS (
@@ -78,7 +81,8 @@ DIM_VEHICLE_HISTORY = f"""
         SELECT LicensePlateNumber AS vehicle_id, Date_last_renewal AS valid_from, {listed(VEHICLE_ATTRIBUTES)}
         FROM ({_FINITE_VEHICLES}) WHERE vehicle_id IS NOT NULL AND valid_from IS NOT NULL
         QUALIFY 1 = row_number() OVER (
-            PARTITION BY vehicle_id, valid_from ORDER BY {listed(f"{name} DESC NULLS LAST" for name in VEHICLE_ATTRIBUTES)}
+            PARTITION BY vehicle_id, valid_from
+            ORDER BY {listed(f"{name} DESC NULLS LAST" for name in VEHICLE_ATTRIBUTES)}
         )
     ),
     changes AS (

@@ -17,7 +17,8 @@ SALTED_HASH = f"""
 
 MASK_PII = f"""
     SELECT * EXCLUDE (SSN) REPLACE (
-        {each(["First_Name", "Last_Name", "LicensePlateNumber"], _hashed)}, '2025-06-01-v1-DQ-Spark-Masked' AS Data_Version
+        {each(["First_Name", "Last_Name", "LicensePlateNumber"], _hashed)},
+        '2025-06-01-v1-DQ-Spark-Masked' AS Data_Version
     )
     FROM ({CLEAN_PII})"""
 

@@ -57,7 +57,8 @@ LAPSE_BY_PREMIUM_CHANGE = f"""
 
 RETENTION_COHORTS = f"""
     WITH contracts AS (
-        SELECT (customer_id, vehicle_id, Date_start_contract) AS contract, year(Date_start_contract)::INTEGER AS cohort_year,
+        SELECT (customer_id, vehicle_id, Date_start_contract) AS contract,
+               year(Date_start_contract)::INTEGER AS cohort_year,
                (year(Date_last_renewal) - cohort_year)::INTEGER AS years_since_start
         FROM ({FACTS})
     ),
@@ -107,7 +108,8 @@ COVERAGE_SPELLS = f"""
     starts AS (
         SELECT DISTINCT ID, first_day AS spell_start FROM periods own
         WHERE NOT EXISTS (
-            FROM periods other WHERE other.ID = own.ID AND other.first_day < own.first_day AND other.end_day >= own.first_day
+            FROM periods other
+            WHERE other.ID = own.ID AND other.first_day < own.first_day AND other.end_day >= own.first_day
         )
     )
     SELECT cover.ID, spell_start, max(end_day) AS spell_end, count(*) AS policy_rows,

@@ -76,4 +76,5 @@ def premium_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distribution of each amount and measurement per risk type, to choose sensible bounds."""
     columns = [name for name, number_type in NUMBER_TYPES.items() if number_type == "double"]
-    return quality.value_quantiles(clean_rows(spark, data_dir, "policies_raw"), columns, "Type_risk", (1, 25, 50, 75, 99))
+    cleaned = clean_rows(spark, data_dir, "policies_raw")
+    return quality.value_quantiles(cleaned, columns, "Type_risk", percents=(1, 25, 50, 75, 99))

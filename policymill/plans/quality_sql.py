@@ -21,7 +21,7 @@ _REMOVED_CELLS = union_all(
 UNLOGGED_CHANGES = f"""
     WITH {_NUMBERED}, audited AS MATERIALIZED ({sql.audited_clean("numbered")})
     SELECT column_name, old_value,
-           CASE WHEN column_name LIKE 'Date%' THEN 'null_token' WHEN column_name = 'Type_fuel' THEN 'blank' ELSE 'nan' END
+           if(column_name LIKE 'Date%', 'null_token', if(column_name = 'Type_fuel', 'blank', 'nan'))
                AS cause,
            count(*) AS cells
     FROM ({_REMOVED_CELLS}) ANTI JOIN ({sql.log_of("numbered", context="row_no")}) USING (row_no, column_name)
@@ -43,7 +43,8 @@ FREQUENT_BAD_VALUES = f"""
     FROM ({_LOG}) WHERE rule IN ('date_unparsable', 'numeric_invalid', 'year_invalid')
     GROUP BY column_name, old_value QUALIFY estimated_cells * 1000 >= total_bad_cells"""
 
-_TYPED_COLUMNS = [name for name in POLICY if name != "Max_products"] + ["Last_Modified", "updated_by", "QUOTE_DATE", "Notes"]
+_TYPED_COLUMNS = [name for name in POLICY if name != "Max_products"]
+_TYPED_COLUMNS += ["Last_Modified", "updated_by", "QUOTE_DATE", "Notes"]
 _TYPED_CELLS = union_all(
     f"SELECT '{name}' AS column_name, typeof({name}) AS type, {name}::VARCHAR AS text FROM policies_typed"
     for name in _TYPED_COLUMNS
@@ -52,7 +53,8 @@ _TYPED_CELLS = union_all(
 DISCOVER_DATE_COLUMNS = f"""
     SELECT column_name,
            regexp_matches(column_name, 'Date|DATE|date') OR type = 'DATE' OR type LIKE 'TIMESTAMP%' AS by_warehouse,
-           column_name LIKE '%Date%' AS by_audited, count(text) AS filled_values, count({date_of("text")}) AS date_values,
+           column_name LIKE '%Date%' AS by_audited,
+           count(text) AS filled_values, count({date_of("text")}) AS date_values,
            if(by_warehouse, filled_values - date_values, 0) AS lost_values
     FROM ({_TYPED_CELLS}) GROUP BY column_name, type"""
 
@@ -75,7 +77,8 @@ def _profile(name: str) -> str:
     number = sql.finite(f"{name}::DOUBLE") if name in (*NUMBERS, "R_Claims_history") else "NULL::DOUBLE"
     return f"""
         SELECT '{name}' AS column_name, count(*) AS total_rows,
-               (SELECT count(*) - count({name}) FROM policies_raw) AS raw_nulls, count(*) - count({name}) AS clean_nulls,
+               (SELECT count(*) - count({name}) FROM policies_raw) AS raw_nulls,
+               count(*) - count({name}) AS clean_nulls,
                count(DISTINCT {name}) AS distinct_values,
                min({number}) AS min_value, max({number}) AS max_value, avg({number}) AS mean_value
         FROM cleaned"""
@@ -88,7 +91,8 @@ _FIRST_SPELLING = " ".join(f"WHEN {date_of('text', [name])} IS NOT NULL THEN '{n
 
 DATE_FORMAT_CENSUS = f"""
     SELECT column_name,
-           CASE WHEN text IS NULL THEN 'null' WHEN {sql.is_token("text")} THEN 'token' {_FIRST_SPELLING} ELSE 'unmatched' END
+           CASE WHEN text IS NULL THEN 'null' WHEN {sql.is_token("text")} THEN 'token'
+                {_FIRST_SPELLING} ELSE 'unmatched' END
                AS spelling,
            count(*) AS cells, min({date_of("text")}) AS earliest, max({date_of("text")}) AS latest
     FROM ({_DATE_CELLS} FROM policies_raw) GROUP BY ALL"""

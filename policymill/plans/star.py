@@ -39,7 +39,8 @@ def _totals_by_start(facts: DataFrame, rows: str, premium: str) -> DataFrame:
 
 
 def _side_by_side(before: DataFrame, after: DataFrame, *columns: str) -> DataFrame:
-    return before.join(after, START, "full").select(START, *[F.coalesce(name, F.lit(0)).alias(name) for name in columns])
+    zero_if_absent = [F.coalesce(name, F.lit(0)).alias(name) for name in columns]
+    return before.join(after, START, "full").select(START, *zero_if_absent)
 
 
 def load_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +80,9 @@ def resume_warehouse_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace(spark)
     raw, names = (register(workspace, data_dir, table) for table in ("policies_raw", "name_pool"))
     tables, progress = rebuild.WarehouseTables.in_database(workspace.database), workspace.folder("progress")
-    rebuild.rebuild_warehouse(spark, raw, names, tables, run_time=RUN_TIME, progress_folder=progress, stop_after="clean")
+    rebuild.rebuild_warehouse(
+        spark, raw, names, tables, run_time=RUN_TIME, progress_folder=progress, stop_after="clean"
+    )
     rebuild.rebuild_warehouse(spark, raw, names, tables, progress_folder=progress)
     return rebuild.rebuild_status(spark, tables, progress)
 

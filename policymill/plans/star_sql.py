@@ -54,7 +54,8 @@ LOAD_STAR_SCHEMA = union_all(
 ENRICHED_AND_CLEAN = with_stand_in_plates(sql.with_lineage(sql.CLEAN_RAW))
 
 RESUME_WAREHOUSE_REBUILD = union_all(
-    f"""SELECT '{stage}' AS stage, {run} AS built_in_run, count(*) AS stored_rows, count(DISTINCT {key}) AS distinct_keys
+    f"""SELECT '{stage}' AS stage, {run} AS built_in_run,
+               count(*) AS stored_rows, count(DISTINCT {key}) AS distinct_keys
         FROM ({rows})"""
     for stage, run, key, rows in [
         ("enriched", 1, "ID", "FROM policies_raw"),
@@ -72,7 +73,8 @@ RESUME_WAREHOUSE_REBUILD = union_all(
 
 _REQUIRED = {"customer_id": "ID", "vehicle_id": "LicensePlateNumber", "Date_start_contract": "Date_start_contract"}
 _FAULTS = [(name, "missing", "NULL", f"{source} IS NULL") for name, source in _REQUIRED.items()] + [
-    (name, "overflow", source, f"NOT {sql.fits(source, converted)}") for name, (source, converted) in sql.FACT_NUMBERS.items()
+    (name, "overflow", source, f"NOT {sql.fits(source, converted)}")
+    for name, (source, converted) in sql.FACT_NUMBERS.items()
 ]
 
 QUARANTINE_FACT_ROWS = f"WITH cleaned AS MATERIALIZED ({CLEAN_PII})" + union_all(
@@ -86,7 +88,8 @@ QUARANTINE_FACT_ROWS = f"WITH cleaned AS MATERIALIZED ({CLEAN_PII})" + union_all
 def _before_and_after(before: str, after: str) -> str:
     return f"""
         SELECT Date_start_contract, count(*) FILTER (NOT later) AS rows_before, count(*) FILTER (later) AS rows_after,
-               {money_sum("if(later, 0, Premium)")} AS premium_before, {money_sum("if(later, Premium, 0)")} AS premium_after
+               {money_sum("if(later, 0, Premium)")} AS premium_before,
+               {money_sum("if(later, Premium, 0)")} AS premium_after
         FROM (SELECT *, false AS later FROM ({before}) UNION ALL SELECT *, true FROM ({after}))
         GROUP BY ALL"""
 
@@ -125,7 +128,10 @@ STAR_INTEGRITY_CHECK = f"WITH facts AS MATERIALIZED ({FACTS})" + union_all(
                (SELECT count(DISTINCT {key}) FROM dimension ANTI JOIN facts USING ({key})) AS unused_keys,
                {money_sum("Premium")} AS premium, coalesce(sum(Premium * matches), 0)::DECIMAL(38, 2) AS joined_premium
         FROM (SELECT Premium, (SELECT count(*) FROM dimension d WHERE d.{key} = facts.{key}) AS matches FROM facts)"""
-    for name, key, rows in [("dim_customer", "customer_id", LOAD_DIM_CUSTOMER), ("dim_vehicle", "vehicle_id", LOAD_DIM_VEHICLE)]
+    for name, key, rows in [
+        ("dim_customer", "customer_id", LOAD_DIM_CUSTOMER),
+        ("dim_vehicle", "vehicle_id", LOAD_DIM_VEHICLE),
+    ]
 )
 
 _WITH_AMOUNT = f"(SELECT *, {sql.finite(sql.double_of('Premium'))} AS amount FROM policies_pii)"

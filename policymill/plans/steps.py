@@ -114,7 +114,8 @@ def year_range_audited(spark: SparkSession, data_dir: str) -> DataFrame:
 def birth_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The birth dates, with those that give an age under 16 or over 110 removed."""
     columns = WAREHOUSE.birth_columns
-    births = cleaning.read_dates(load(spark, data_dir, "policies_raw").select(KEY, *columns), columns, WAREHOUSE.spellings)
+    texts = load(spark, data_dir, "policies_raw").select(KEY, *columns)
+    births = cleaning.read_dates(texts, columns, WAREHOUSE.spellings)
     return cleaning.out_of_range_to_null(births, columns, *WAREHOUSE.birth_bounds(RUN_TIME))
 
 

@@ -28,14 +28,16 @@ DISTINCT_KEY_COUNT = "SELECT count(*) AS distinct_keys FROM (SELECT DISTINCT ID
 NULL_TOKENS = f"SELECT ID, {each(DATES, lambda name: only('NOT ' + sql.is_token(name), name))} FROM policies_raw"
 
 STANDARDIZE_DATES_AUDITED = f"""
-    SELECT ID, {each(DATES, lambda name: sql.date_of(name, sql.AUDITED_SPELLINGS) + "::VARCHAR")} FROM policies_raw"""
+    SELECT ID, {each(DATES, lambda name: sql.audited_date(name) + "::VARCHAR")} FROM policies_raw"""
 
 TEMPORAL_TO_ISO_DATE = f"""
     SELECT ID, {each([*DATES[:5], "Last_Modified"], lambda name: f"{name}::DATE::VARCHAR")} FROM policies_typed"""
 
 NEGATIVE_TO_ABS = _numbers(MONEY, sql.warehouse_number)
 
-NEGATIVE_TO_NULL = _numbers([name for name in NUMBERS if name not in (*MONEY, "Year_matriculation")], sql.warehouse_number)
+NEGATIVE_TO_NULL = _numbers(
+    [name for name in NUMBERS if name not in (*MONEY, "Year_matriculation")], sql.warehouse_number
+)
 
 ZERO_TO_NULL = _numbers(["Weight", "Length", "Seniority"], lambda name: f"nullif({name}, 0)")
 
@@ -47,7 +49,8 @@ YEAR_RANGE_AUDITED = f"""
 BIRTH_DATE_RANGE = f"SELECT ID, Date_birth::DATE AS Date_birth FROM ({sql.CLEAN_RAW})"
 
 BIRTH_DATE_RANGE_AUDITED = f"""
-    SELECT ID, rule, old_value, new_value, age_years FROM ({sql.log_of("policies_raw")}) WHERE column_name = 'Date_birth'"""
+    SELECT ID, rule, old_value, new_value, age_years
+    FROM ({sql.log_of("policies_raw")}) WHERE column_name = 'Date_birth'"""
 
 BLANK_TO_NULL = f"SELECT ID, {each(['Type_fuel', *sql.PERSONAL], sql.unless_spaces)} FROM policies_pii"
 

@@ -7,12 +7,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from policymill.operators.cleaning import clean
 from policymill.plans.dataset import RUN_TIME, default_identities, load, load_spread
 from policymill.profiles import WAREHOUSE
-from policymill.schema import FACT, FEED, RAW_POLICY
+from policymill.schema import FEED, RAW_POLICY
 from policymill.sources.line_archive import restore_files, restored_file_id
 from policymill.sources.scratch import Workspace
 from policymill.streaming import feed, policies
@@ -29,8 +28,9 @@ def stream_enrich_and_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace(spark)
     replay, folder = Replay(workspace), workspace.folder("clean")
     raw = replay.stage_table(load_spread(spark, data_dir, "policies_raw"), RAW_POLICY)
-    replay.run(partial(policies.start_enrich_and_clean, raw, default_identities(spark, data_dir), folder, RUN_TIME))
-    return spark.read.parquet(folder)
+    identities = default_identities(spark, data_dir)
+    replay.run(partial(policies.start_enrich_and_clean, raw, identities, folder, RUN_TIME))
+    return spark.read.schema(policies.enriched_and_clean(raw, identities, RUN_TIME).schema).parquet(folder)
 
 
 def stream_csv_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,8 +54,7 @@ def stream_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
     replay, messages = _feed_replay(workspace, data_dir)
     journal = workspace.folder("journal")
     replay.run(partial(feed.start_fact_journal, messages, journal, workspace.folder("rejected"), RUN_TIME))
-    schema = StructType([FEED["message_id"], *FACT])
-    return spark.read.schema(schema).parquet(journal).select(*schema.names)
+    return feed.read_fact_journal(spark, journal)
 
 
 def stream_latest_policy_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,9 +80,10 @@ def stream_premium_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace(spark)
     replay, messages = _feed_replay(workspace, data_dir)
     cleaned = clean(load_spread(spark, data_dir, "policies_pii"), WAREHOUSE, RUN_TIME)
-    known, folder = feed.store_known_premiums(cleaned, workspace.table("known_premiums")), workspace.folder("alerts")
+    known, folder = workspace.table("known_premiums"), workspace.folder("alerts")
+    feed.store_known_premiums(cleaned, known)
     replay.run(partial(feed.start_premium_alerts, messages, known, folder, RUN_TIME))
-    return spark.read.parquet(folder)
+    return feed.read_premium_alerts(spark, folder)
 
 
 def stream_feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:

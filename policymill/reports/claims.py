@@ -57,7 +57,8 @@ def claims_by_age(facts: DataFrame, customers: DataFrame) -> DataFrame:
         .join(customers, "customer_id", "left")
         .groupBy(band(age, 10).alias("age_band"), "Area")
         .agg(*_totals("policy_rows", "claims", "claim_cost"))
-        .withColumns({"claim_frequency": ratio("claims", "policy_rows"), "cost_per_claim": ratio("claim_cost", "claims")})
+        .withColumn("claim_frequency", ratio("claims", "policy_rows"))
+        .withColumn("cost_per_claim", ratio("claim_cost", "claims"))
     )
 
 
@@ -86,5 +87,6 @@ def costliest_customers(facts: DataFrame, count: int = 20) -> DataFrame:
     return (
         top_per_group(costs.where("claim_cost > 0"), count, [F.desc("claim_cost"), "customer_id"], ["renewal_year"])
         .join(years, "renewal_year")
-        .select("renewal_year", "place", "customer_id", "claim_cost", ratio("claim_cost", "year_cost").alias("cost_share"))
+        .withColumn("cost_share", ratio("claim_cost", "year_cost"))
+        .select("renewal_year", "place", "customer_id", "claim_cost", "cost_share")
     )

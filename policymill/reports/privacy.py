@@ -62,7 +62,8 @@ def linked_customers(rows: DataFrame, identifiers: Sequence[str] = IDENTIFIERS)
     return (
         distinct_keys(rows, KEY)
         .join(linked, KEY, "left")
-        .select(KEY, F.coalesce("group_id", KEY).alias("group_id"), F.coalesce("group_size", F.lit(1)).alias("group_size"))
+        .withColumns({"group_id": F.coalesce("group_id", KEY), "group_size": F.coalesce("group_size", F.lit(1))})
+        .drop("component")
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, IntegralType, StringType
 
-from policymill.functions.columns import column
+from policymill.functions.columns import column, compiled_apart
 from policymill.functions.dates import is_null_token, parse_date, spelling_of
 from policymill.functions.numbers import finite, total
 from policymill.operators.cleaning import TEMPORAL_TYPES, clean, date_reader, find_date_columns
@@ -73,8 +73,10 @@ def compare_profiles(raw: DataFrame, run_time: datetime) -> DataFrame:
     # and the first verdicts through the other, and no join is needed to line the cells up.
     first = clean(texts.withColumn("_raw", F.struct("*")), WAREHOUSE, run_time, typed_dates=True)
     verdicts = F.struct(*[column(name).isNotNull().alias(name) for name in names])
-    second = clean(first.select("_raw.*", verdicts.alias("_kept")), AUDITED, run_time, typed_dates=True)
-    outcomes = [(2 * F.col("_kept")[name].cast("int") + column(name).isNotNull().cast("int")).alias(name) for name in names]
+    second = clean(select_once(first, "_raw.*", verdicts.alias("_kept")), AUDITED, run_time, typed_dates=True)
+    outcomes = [
+        (2 * F.col("_kept")[name].cast("int") + column(name).isNotNull().cast("int")).alias(name) for name in names
+    ]
     labels = {3: "both_filled", 2: "only_warehouse", 1: "only_audited", 0: "both_null"}
     return (
         second.select(*outcomes)
@@ -138,7 +140,8 @@ def date_spelling_census(raw: DataFrame, columns: Sequence[str], spellings: Sequ
         raw.unpivot([], [column(name) for name in columns], "column_name", "text")
         .groupBy("column_name", "text")
         .count()
-        .withColumns({"day": parse_date(text, spellings), "spelling": F.coalesce(spelling_of(text, spellings), unread)})
+        .transform(select_once, "*", parse_date(text, spellings).alias("day"))
+        .withColumn("spelling", F.coalesce(compiled_apart(spelling_of(text, spellings)), unread))
         .groupBy("column_name", "spelling")
         .agg(F.sum("count").alias("cells"), F.min("day").alias("earliest"), F.max("day").alias("latest"))
     )

@@ -49,7 +49,8 @@ def unlogged_removals(raw: DataFrame) -> DataFrame:
         else:
             continue
         old_value = compiled_apart(F.when(is_silent, text))
-        cells.append(F.struct(F.lit(name).alias("column_name"), old_value.alias("old_value"), F.lit(cause).alias("cause")))
+        labels = F.lit(name).alias("column_name"), F.lit(cause).alias("cause")
+        cells.append(F.struct(*labels, old_value.alias("old_value")))
     return (
         raw.select(F.inline(F.array(*cells)))
         .where(F.col("old_value").isNotNull())

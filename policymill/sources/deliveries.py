@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from policymill.functions.columns import compiled_apart
 from policymill.functions.numbers import parse_number
 from policymill.functions.text import split_csv_line, undouble_quotes
 from policymill.operators.cleaning import read_numbers
@@ -43,16 +42,19 @@ MISSING_TOKENS = (
     "-1.#QNAN",
 )
 
-# The types that can be inferred, from narrow to wide. That is also their alphabetical order.
+# The types that can be inferred, from narrow to wide.
 _INFERRED_TYPES = ("bigint", "double", "string")
 
 
-def _field_value(fields: Column, index: Column) -> Column:
-    """The text of the field at a 0-based index; null if there is none or it stands for "no value"."""
-    field = F.get(fields, index)
+def _value(field: Column) -> Column:
     return F.when(~field.isin(*MISSING_TOKENS), undouble_quotes(field))
 
 
+def _index_in_header(name: Column) -> Column:
+    """Where a name first stands in its file's header, from 0; -1 if it doesn't."""
+    return (F.array_position("names", name) - 1).cast("int")
+
+
 def located_lines(text: DataFrame) -> DataFrame:
     """Label the rows of Spark's text source, batch or stream, for `Deliveries.from_lines`."""
     return text.select(
@@ -68,15 +70,17 @@ class Deliveries:
     Args:
         headers: One row per file: `file`, and `header`, its first line or null.
         body: All other lines: `file` and `line`.
+        few_files: Whether the headers were measured to fit a broadcast. If not, the lines are shuffled by file,
+            and adaptive execution splits the large files.
     """
 
-    def __init__(self, headers: DataFrame, body: DataFrame, key: str = KEY):
+    def __init__(self, headers: DataFrame, body: DataFrame, few_files: bool, key: str = KEY):
         header = F.col("header")
         names = F.coalesce(F.transform(F.when(header != "", split_csv_line(header)), undouble_quotes), F.array())
         named = headers.select("file", names.alias("names"))
         self._files = named.withColumn("accepted", F.array_contains("names", key))
         self._body = body
-        self._few_files = fits_broadcast(headers)
+        self._few_files = few_files
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, key: str = KEY) -> "Deliveries":
@@ -88,13 +92,14 @@ class Deliveries:
         """Whole files, as `located_lines` gives them and still in the order they were read."""
         opening = lines.where("in_first_split").withColumn("position", F.monotonically_increasing_id())
         headers = materialize(opening.groupBy("file").agg(F.min_by("line", "position").alias("header")))
+        few_files = fits_broadcast(headers)
 
         # Positions may differ from one scan to the next, so a header is removed by its text.
         # Any further line with that text is a record, and is put back.
-        marked = lines.join(F.broadcast(headers) if fits_broadcast(headers) else headers, "file")
+        marked = lines.join(F.broadcast(headers) if few_files else headers, "file")
         like_header = F.col("line") == F.col("header")
         repeats = materialize(marked.where(like_header).select("file", "line").exceptAll(headers))
-        return cls(headers, marked.where(~like_header).select("file", "line").union(repeats), key)
+        return cls(headers, marked.where(~like_header).select("file", "line").union(repeats), few_files, key)
 
     def _split_lines(self, *per_file: str | Column, accepted_only: bool = True) -> DataFrame:
         """Each line with its `fields`, its `status` and some columns of its file."""
@@ -123,11 +128,11 @@ class Deliveries:
         Fields go to columns by exact header name, the first if it repeats. Unknown names are ignored. Absent
         columns, missing trailing fields, `MISSING_TOKENS` and unreadable numbers are null. Nothing is trimmed.
         """
-        indexes = F.transform(F.lit(schema.names), lambda name: (F.array_position("names", name) - 1).cast("int"))
-        fields, index = F.col("fields"), F.col("indexes")
-        values = [compiled_apart(_field_value(fields, index[n])).alias(name) for n, name in enumerate(schema.names)]
+        lines = self._record_lines(F.transform(F.lit(schema.names), _index_in_header).alias("indexes"))
+        values = F.transform("indexes", lambda index: _value(F.get("fields", index)))
+        texts = [F.get("values", position).alias(name) for position, name in enumerate(schema.names)]
         numbers = {field.name: field.dataType.simpleString() for field in schema if field.dataType != StringType()}
-        return read_numbers(self._record_lines(indexes.alias("indexes")).select("file", *values), numbers)
+        return read_numbers(lines.select("file", values.alias("values")).select("file", *texts), numbers)
 
     def malformed_lines(self) -> DataFrame:
         """The lines of accepted files that give no record, with the `reason`. Empty lines aren't listed."""
@@ -136,7 +141,8 @@ class Deliveries:
 
     def validate(self, expected: Sequence[str] = tuple(RAW_POLICY.names)) -> DataFrame:
         """Per file, rejected ones too: the columns it lacks or adds, and how many lines are of which kind."""
-        counts = {f"{kind}_lines": F.count_if(F.col("status") == kind) for kind in ("empty", "malformed", "short", "full")}
+        kinds = ("empty", "malformed", "short", "full")
+        counts = {f"{kind}_lines": F.count_if(F.col("status") == kind) for kind in kinds}
         lines = self._split_lines(accepted_only=False)
         tallies = lines.groupBy("file").agg(*[count.alias(name) for name, count in counts.items()])
         names, wanted = F.col("names"), F.lit(list(expected))
@@ -155,12 +161,10 @@ class Deliveries:
         """
         named = F.transform(
             F.array_distinct("names"),
-            lambda name: F.struct(
-                name.alias("column_name"), (F.array_position("names", name) - 1).cast("int").alias("index")
-            ),
+            lambda name: F.struct(name.alias("column_name"), _index_in_header(name).alias("index")),
         )
         value = F.col("value")
-        integer, decimal, text = _INFERRED_TYPES
+        integer, decimal, text = range(len(_INFERRED_TYPES))
         narrowest = (
             F.when(parse_number(value, "bigint").isNotNull(), integer)
             .when(value.isNull() | parse_number(value, "double").isNotNull(), decimal)
@@ -169,13 +173,17 @@ class Deliveries:
         return (
             self._record_lines(named.alias("columns"))
             .select("file", "fields", F.inline("columns"))
-            .withColumn("value", _field_value(F.col("fields"), F.col("index")))
+            .withColumn("value", _value(F.get("fields", "index")))
             .groupBy("file", "column_name")
-            .agg(F.max(narrowest).alias("inferred_type"), F.count_if(value.isNull()).alias("missing_values"))
+            .agg(
+                F.get(F.lit(list(_INFERRED_TYPES)), F.max(narrowest)).alias("inferred_type"),
+                F.count_if(value.isNull()).alias("missing_values"),
+            )
         )
 
     def infer_schema(self, columns: Sequence[str]) -> StructType:
         """A schema for `records` with the narrowest type that holds each of `columns` in all files."""
         types = self.infer_types().where(F.col("column_name").isin(*columns))
-        widest = dict(types.groupBy("column_name").agg(F.max("inferred_type")).collect())
+        width = F.array_position(F.lit(list(_INFERRED_TYPES)), F.col("inferred_type"))
+        widest = dict(types.groupBy("column_name").agg(F.max_by("inferred_type", width)).collect())
         return StructType([StructField(name, StructType.fromDDL(widest.get(name, "string"))) for name in columns])

@@ -5,22 +5,25 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from policymill.operators.frames import spread
+from policymill.operators.joins import fits_broadcast
+from policymill.operators.partitioning import estimated_bytes, spread
 from policymill.sources.deliveries import Deliveries
 from policymill.sources.scratch import materialize
 
-LINES_PER_PART = 500_000
+LINES_PER_PART = 100_000
+_BYTES_PER_TASK = 64 * 1024 * 1024
 
 
 def _headers(archive: DataFrame) -> DataFrame:
-    return archive.groupBy("file_id").agg(F.max(F.when(F.col("line_no") == 1, F.col("line_text"))).alias("header"))
+    first_lines = archive.where(F.col("line_no") == 1).select("file_id", F.col("line_text").alias("header"))
+    return archive.select("file_id").distinct().join(first_lines, "file_id", "left")
 
 
 def archived_deliveries(archive: DataFrame) -> Deliveries:
     """Read archived files straight from the table; `file` is their `file_id`."""
     headers = materialize(_headers(archive).withColumnRenamed("file_id", "file"))
-    body = spread(archive).where(F.col("line_no") != 1)
-    return Deliveries(headers, body.select(F.col("file_id").alias("file"), F.col("line_text").alias("line")))
+    body = spread(archive).where(F.col("line_no") != 1).select("file_id", "line_text").toDF("file", "line")
+    return Deliveries(headers, body, fits_broadcast(headers))
 
 
 def restore_files(
@@ -32,6 +35,7 @@ def restore_files(
     `group_by` names columns, constant within a file, that add levels of folders above it.
     """
     parts = [*group_by, "file_id", "part"]
+    tasks = max(archive.sparkSession.sparkContext.defaultParallelism, estimated_bytes(archive) // _BYTES_PER_TASK)
     lines = archive.withColumn("part", F.floor(F.col("line_no") / lines_per_part))
     headers = (
         lines.select(*parts)
@@ -43,7 +47,7 @@ def restore_files(
         lines.where(F.col("line_no") != 1)
         .select(*headers.columns)
         .union(headers)
-        .repartition(*parts)
+        .repartition(tasks, *parts)
         .sortWithinPartitions(*parts, "line_no")
         .select(*parts, "line_text")
         .write.partitionBy(*parts)

@@ -8,13 +8,14 @@ import logging
 import uuid
 from collections.abc import Sequence
 from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from policymill.functions.columns import column, quoted
 from policymill.operators.conform import conform
+from policymill.operators.partitioning import well_sized
 from policymill.session import sql_settings
 
 log = logging.getLogger(__name__)
@@ -38,7 +39,7 @@ def _details(spark: SparkSession, name: str) -> dict[str, str]:
 def _default_location(spark: SparkSession, name: str) -> str:
     database, _, table = name.rpartition(".")
     described = spark.sql(f"DESCRIBE DATABASE {database or quoted(spark.catalog.currentDatabase())}").collect()
-    return f"{dict(described)['Location']}/{table.strip('`').lower()}"
+    return f"{unquote(dict(described)['Location'])}/{table.strip('`').lower()}"
 
 
 def table_location(spark: SparkSession, name: str) -> str:
@@ -70,7 +71,8 @@ def require_same_schema(df: DataFrame, name: str) -> None:
 
 
 def _save(df: DataFrame, name: str, path: str, partition_by: Sequence[str]) -> None:
-    df.write.saveAsTable(name, mode="overwrite", partitionBy=list(partition_by) or None, path=path, overwriteSchema=True)
+    writer = df.write.mode("overwrite").options(path=path, overwriteSchema=True)
+    writer.saveAsTable(name, partitionBy=list(partition_by) or None)
 
 
 def replace_table(df: DataFrame, name: str, allow_schema_change: bool = True) -> DataFrame:
@@ -86,11 +88,6 @@ def create_table(spark: SparkSession, name: str, schema: StructType, partition_b
     _save(conform(spark.range(0), schema), name, table_location(spark, name), partition_by)
 
 
-def well_sized(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Regroup rows for writing, so that small partitions share a task and large ones get several."""
-    return df.hint("rebalance", *partition_by)
-
-
 def _in_table_order(df: DataFrame, name: str) -> DataFrame:
     require_same_schema(df, name)
     return df.select(*map(quoted, df.sparkSession.table(name).columns))

@@ -4,34 +4,56 @@ A message or its redelivery may come weeks late and must still count exactly onc
 watermark: they remember every `message_id`, which is all that their deduplication keeps per message.
 """
 
+from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from policymill.functions.dates import utc_instant
 from policymill.functions.numbers import finite
 from policymill.operators.audit import change_log
-from policymill.operators.feed import clean_messages, keyless_messages, latest_messages
+from policymill.operators.feed import clean_messages, keyless_messages
 from policymill.operators.frames import all_filled, latest_per_key, select_once
+from policymill.operators.joins import lookup
 from policymill.operators.lineage import with_lineage
+from policymill.operators.partitioning import well_sized
 from policymill.operators.star import fact_rows, rejected_facts
-from policymill.schema import MESSAGE_ORDER, POLICY_YEAR, RENEWAL, START
-from policymill.session import run_together
-from policymill.sources.tables import create_table, overwrite_partitions, replace_table, well_sized
+from policymill.schema import FACT, FEED, MESSAGE_ORDER, POLICY_YEAR, RENEWAL, START
+from policymill.session import run_together, sql_settings
+from policymill.sources.files import make_folder
+from policymill.sources.tables import create_table, overwrite_partitions, replace_table
 from policymill.streaming.runner import StreamOptions
 
 LATE_AFTER_SECONDS = 3600
 
+_ALERT_SCHEMA = """
+    message_id bigint, ID bigint, LicensePlateNumber string, Date_last_renewal date,
+    stored_premium double, new_premium double
+"""
+
 
 def _first_deliveries(messages: DataFrame) -> DataFrame:
     return messages.dropDuplicates(["message_id"])
 
 
-def _appending(rows: DataFrame, folder: str) -> DataStreamWriter:
-    """Spark's file sink, whose commit log makes each row appear exactly once."""
-    return rows.writeStream.format("parquet").option("path", folder)
+def _fanning_out(rows: DataFrame, *sinks: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """Compute each batch once and hand it, with its number, to each sink."""
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            # Counting fills the cache. What follows has no state, and may use adaptive execution against skew.
+            batch.count()
+            with sql_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+                run_together(batch.sparkSession, *[partial(sink, batch, batch_id) for sink in sinks])
+        finally:
+            batch.unpersist()
+
+    return rows.writeStream.foreachBatch(process)
 
 
 def _republishing(counts: DataFrame, table: str) -> DataStreamWriter:
@@ -49,23 +71,36 @@ def _republishing(counts: DataFrame, table: str) -> DataStreamWriter:
 
 def start_fact_journal(
     feed: DataFrame, journal_folder: str, rejected_folder: str, run_time: datetime, options: StreamOptions
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Append each message that isn't a deletion to a fact journal partitioned by contract start, or set it aside.
 
-    A correction adds a row and replaces none.
+    A correction adds a row and replaces none. A batch writes to subfolders of its own and replaces them if it is
+    run again after a failure, so nothing is added twice.
     """
-    spark = feed.sparkSession
-    messages = with_lineage(clean_messages(feed.where(~F.col("is_deleted")), run_time), run_time)
-    facts = _first_deliveries(fact_rows(messages, run_time, carry=["message_id"]))
-    return [
-        options.start(spark, _appending(well_sized(facts, [START]), journal_folder).partitionBy(START), "journal"),
-        options.start(spark, _appending(_first_deliveries(rejected_facts(messages)), rejected_folder), "rejected"),
-    ]
+
+    def load(messages: DataFrame, batch_id: int) -> None:
+        # Ranges give most start dates one file, yet share a very common one among several tasks.
+        facts = fact_rows(messages, run_time, carry=["message_id"]).repartitionByRange(START, "message_id")
+        facts.write.parquet(f"{journal_folder}/batch={batch_id}", "overwrite", partitionBy=START)
+
+    def set_aside(messages: DataFrame, batch_id: int) -> None:
+        rejected_facts(messages).write.parquet(f"{rejected_folder}/batch={batch_id}", "overwrite")
+
+    make_folder(feed.sparkSession, journal_folder)
+    new = _first_deliveries(feed.where(~F.col("is_deleted")))
+    cleaned = with_lineage(clean_messages(new, run_time), run_time)
+    return options.start(feed.sparkSession, _fanning_out(cleaned, load, set_aside))
+
+
+def read_fact_journal(spark: SparkSession, journal_folder: str) -> DataFrame:
+    """All rows of the journal: `message_id` and the fact columns."""
+    schema = StructType([FEED["message_id"], *FACT])
+    return spark.read.schema(schema).parquet(journal_folder).select(*schema.names)
 
 
 def start_policy_state(
     feed: DataFrame, state_table: str, keyless_folder: str, run_time: datetime, options: StreamOptions
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Keep the latest message of every policy year in a table; read it with `read_policy_state`.
 
     Deletions stay in the table, so that an older message arriving late can't undo them. The table is partitioned
@@ -77,25 +112,18 @@ def start_policy_state(
     if not spark.catalog.tableExists(state_table):
         create_table(spark, state_table, messages.schema, ["renewal_year"])
 
-    def merge(latest: DataFrame) -> None:
-        years = [row.renewal_year for row in latest.select("renewal_year").distinct().collect()]
-        stored = latest.sparkSession.table(state_table).where(F.col("renewal_year").isin(years))
-        merged = latest_per_key(stored.unionByName(latest), POLICY_YEAR, MESSAGE_ORDER)
+    def merge(batch: DataFrame, _: int) -> None:
+        keyed = batch.where(all_filled(POLICY_YEAR))
+        years = [row.renewal_year for row in keyed.select("renewal_year").distinct().collect()]
+        stored = batch.sparkSession.table(state_table).where(F.col("renewal_year").isin(years))
+        merged = latest_per_key(stored.unionByName(keyed), POLICY_YEAR, MESSAGE_ORDER)
         overwrite_partitions(well_sized(merged, ["renewal_year"]), state_table)
         spark.catalog.refreshTable(state_table)
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            run_together(
-                batch.sparkSession,
-                lambda: merge(latest_messages(batch)),
-                lambda: keyless_messages(batch).write.parquet(f"{keyless_folder}/batch={batch_id}", "overwrite"),
-            )
-        finally:
-            batch.unpersist()
+    def set_aside(batch: DataFrame, batch_id: int) -> None:
+        keyless_messages(batch).write.parquet(f"{keyless_folder}/batch={batch_id}", "overwrite")
 
-    return [options.start(spark, messages.writeStream.foreachBatch(process), "state")]
+    return options.start(spark, _fanning_out(messages, merge, set_aside))
 
 
 def read_policy_state(spark: SparkSession, state_table: str) -> DataFrame:
@@ -104,15 +132,15 @@ def read_policy_state(spark: SparkSession, state_table: str) -> DataFrame:
     return state.withColumn("changed_at", utc_instant(F.col("changed_at")))
 
 
-def start_repair_counts(feed: DataFrame, table: str, run_time: datetime, options: StreamOptions) -> list[StreamingQuery]:
+def start_repair_counts(feed: DataFrame, table: str, run_time: datetime, options: StreamOptions) -> StreamingQuery:
     """Keep running counts of the audited profile's repairs per day of change, column and rule."""
     messages = _first_deliveries(feed).withColumn("change_day", F.col("changed_at").cast("date"))
     entries = change_log(messages, run_time, context=["change_day"])
     counts = entries.groupBy("change_day", "column_name", "rule").agg(F.count("*").alias("entries"))
-    return [options.start(feed.sparkSession, _republishing(counts, table), "repair_counts")]
+    return options.start(feed.sparkSession, _republishing(counts, table))
 
 
-def start_lateness(feed: DataFrame, table: str, options: StreamOptions) -> list[StreamingQuery]:
+def start_lateness(feed: DataFrame, table: str, options: StreamOptions) -> StreamingQuery:
     """Keep hourly counts of messages, redeliveries and late arrivals, with the longest delay."""
     received, changed = utc_instant(F.col("received_at")), utc_instant(F.col("changed_at"))
     delay = (F.unix_micros(received) - F.unix_micros(changed)) / 1e6
@@ -131,7 +159,7 @@ def start_lateness(feed: DataFrame, table: str, options: StreamOptions) -> list[
             F.max("delay").alias("max_delay_seconds"),
         )
     )
-    return [options.start(feed.sparkSession, _republishing(counts, table), "lateness")]
+    return options.start(feed.sparkSession, _republishing(counts, table))
 
 
 def store_known_premiums(cleaned: DataFrame, table: str) -> DataFrame:
@@ -142,15 +170,31 @@ def store_known_premiums(cleaned: DataFrame, table: str) -> DataFrame:
 
 
 def start_premium_alerts(
-    feed: DataFrame, known_premiums: DataFrame, alert_folder: str, run_time: datetime, options: StreamOptions
-) -> list[StreamingQuery]:
-    """Append one alert for each message whose premium differs from that in `store_known_premiums`."""
+    feed: DataFrame, known_premiums: str, alert_folder: str, run_time: datetime, options: StreamOptions
+) -> StreamingQuery:
+    """Append one alert for each message whose premium differs from that in the table of `store_known_premiums`.
+
+    A plain stream-to-table join would shuffle that whole table for every batch. Here a batch's distinct keys pick
+    out the few rows it needs.
+    """
+
+    def raise_alerts(batch: DataFrame, batch_id: int) -> None:
+        known, keys = batch.sparkSession.table(known_premiums), batch.select(*POLICY_YEAR).distinct()
+        needed = lookup(known, keys, POLICY_YEAR, "left_semi", likely_small=True)
+        alerts = (
+            lookup(batch, needed, POLICY_YEAR, "inner")
+            .where(F.col("new_premium") != F.col("stored_premium"))
+            .withColumn(RENEWAL, F.col(RENEWAL).cast("date"))
+        )
+        alerts.write.parquet(f"{alert_folder}/batch={batch_id}", "overwrite")
+
+    make_folder(feed.sparkSession, alert_folder)
     messages = clean_messages(feed.where(~F.col("is_deleted")), run_time)
-    alerts = (
-        select_once(messages, "message_id", *POLICY_YEAR, finite(F.col("Premium")).alias("new_premium"))
-        .join(known_premiums, list(POLICY_YEAR))
-        .where(F.col("new_premium") != F.col("stored_premium"))
-        .withColumn(RENEWAL, F.col(RENEWAL).cast("date"))
-        .select("message_id", *POLICY_YEAR, "stored_premium", "new_premium")
-    )
-    return [options.start(feed.sparkSession, _appending(_first_deliveries(alerts), alert_folder), "premium_alerts")]
+    stated = select_once(messages, "message_id", *POLICY_YEAR, finite(F.col("Premium")).alias("new_premium"))
+    new = _first_deliveries(stated.where(all_filled(stated.columns)))
+    return options.start(feed.sparkSession, _fanning_out(new, raise_alerts))
+
+
+def read_premium_alerts(spark: SparkSession, alert_folder: str) -> DataFrame:
+    """All alerts raised so far."""
+    return spark.read.schema(_ALERT_SCHEMA).parquet(alert_folder, recursiveFileLookup=True)

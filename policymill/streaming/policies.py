@@ -19,15 +19,19 @@ from policymill.sources.change_log import day_folder
 from policymill.sources.csv_files import read_csv, write_csv
 from policymill.sources.deliveries import Deliveries, located_lines
 from policymill.sources.files import make_folder
-from policymill.streaming.runner import StreamOptions
+from policymill.streaming.runner import StreamOptions, appending
+
+
+def enriched_and_clean(raw: DataFrame, identities: Identities, run_time: datetime) -> DataFrame:
+    """Raw rows, batch or stream, with identities and cleaned by the warehouse profile."""
+    return warehouse_rows(identities.attach(raw), run_time)
 
 
 def start_enrich_and_clean(
     raw: DataFrame, identities: Identities, clean_folder: str, run_time: datetime, options: StreamOptions
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Append each arriving row, enriched and cleaned, to a Parquet folder exactly once. No state is kept."""
-    rows = warehouse_rows(identities.attach(raw), run_time)
-    return [options.start(raw.sparkSession, rows.writeStream.format("parquet").option("path", clean_folder), "clean")]
+    return options.start(raw.sparkSession, appending(enriched_and_clean(raw, identities, run_time), clean_folder))
 
 
 @dataclass(frozen=True)
@@ -47,7 +51,7 @@ def start_deliveries(
     folders: DeliveryFolders,
     run_time: datetime,
     options: StreamOptions,
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Watch `inbox`, and clean, enrich and log each CSV file that lands there. Files must land whole.
 
     Every row names the `file` it came from. A batch writes to subfolders of its own and replaces them if it is
@@ -69,7 +73,7 @@ def start_deliveries(
     for folder in vars(folders).values():
         make_folder(spark, folder)
     lines = located_lines(spark.readStream.text(inbox, recursiveFileLookup=True))
-    return [options.start(spark, lines.writeStream.foreachBatch(process), "deliveries")]
+    return options.start(spark, lines.writeStream.foreachBatch(process))
 
 
 def delivery_receipts(spark: SparkSession, folders: DeliveryFolders) -> DataFrame:

@@ -1,7 +1,7 @@
 """Starting streams, and replaying stored data through them batch by batch."""
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -32,8 +32,8 @@ class StreamOptions:
     trigger: Mapping[str, Any] = field(default_factory=lambda: {"availableNow": True})
     partitions: int | None = None
 
-    def start(self, spark: SparkSession, writer: DataStreamWriter, name: str) -> StreamingQuery:
-        """Start one query of the job. Its state lives in RocksDB, so it isn't limited by the executors' heap."""
+    def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+        """Start the job's query. Its state lives in RocksDB, so it isn't limited by the executors' heap."""
         settings = {
             "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
             "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
@@ -41,17 +41,12 @@ class StreamOptions:
         if self.partitions is not None:
             settings["spark.sql.shuffle.partitions"] = str(self.partitions)
         with sql_settings(spark, settings):
-            return writer.option("checkpointLocation", f"{self.progress_folder}/{name}").trigger(**self.trigger).start()
+            return writer.option("checkpointLocation", self.progress_folder).trigger(**self.trigger).start()
 
 
-def wait_for(queries: Sequence[StreamingQuery]) -> None:
-    """Wait until all queries have ended. If one fails, stop the others and raise its error."""
-    try:
-        for query in queries:
-            query.awaitTermination()
-    finally:
-        for query in queries:
-            query.stop()
+def appending(rows: DataFrame, folder: str) -> DataStreamWriter:
+    """Write to Spark's Parquet file sink, whose commit log makes each row appear exactly once."""
+    return rows.writeStream.format("parquet").option("path", folder)
 
 
 class Replay:
@@ -71,14 +66,16 @@ class Replay:
     def stage_table(self, table: DataFrame, schema: StructType) -> DataFrame:
         """Deal all rows of a table out to the batches at random, and return the stream that will carry them."""
         typed = table.select(*[F.col(column.name).cast(column.dataType) for column in schema])
-        typed.withColumn("batch", F.floor(F.rand(seed=0) * self.batches)).write.parquet(self.staging, partitionBy="batch")
+        dealt = typed.withColumn("batch", F.floor(F.rand(seed=0) * self.batches))
+        dealt.write.parquet(self.staging, partitionBy="batch")
         return self._spark.readStream.schema(schema).parquet(self.inbox, recursiveFileLookup=True)
 
-    def run(self, start_job: Callable[[StreamOptions], Sequence[StreamingQuery]]) -> None:
+    def run(self, start_job: Callable[[StreamOptions], StreamingQuery]) -> None:
         """Deliver all batches to the job that `start_job` starts."""
         staged_bytes = files.size_in_bytes(self._spark, self.staging)
-        partitions = max(math.ceil(staged_bytes / _BYTES_PER_STATE_PARTITION), self._spark.sparkContext.defaultParallelism)
+        cores = self._spark.sparkContext.defaultParallelism
+        partitions = max(math.ceil(staged_bytes / _BYTES_PER_STATE_PARTITION), cores)
         for batch in range(self.batches):
             staged = files.make_folder(self._spark, f"{self.staging}/batch={batch}")
             files.move(self._spark, staged, f"{self.inbox}/batch-{batch}")
-            wait_for(start_job(StreamOptions(self._progress, partitions=partitions)))
+            start_job(StreamOptions(self._progress, partitions=partitions)).awaitTermination()

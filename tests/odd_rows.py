@@ -13,7 +13,8 @@ from tests.support import message, policy
 _DATES = [
     *("0001-01-01", "01/01/0000", "31/12/9999", "1582-10-10", "29/02/2023", "29/02/2024", "12/25/2015", "13/13/2015"),
     *("5/1/15", "2015-1-5 3:4:5", "2015-01-05 24:00:00", "2015-01-05 23:59:60", "2015-01-05 1:2:3.1234567"),
-    *("MAY 5 2020", "5 sept 2020", "31 june 2020", "2020-01-05\n", " 2020-01-05", "٠٥/٠١/٢٠٢٠", "NaT", "", " ", "epoch"),
+    *("MAY 5 2020", "5 sept 2020", "31 june 2020", "2020-01-05\n", " 2020-01-05", "٠٥/٠١/٢٠٢٠"),
+    *("NaT", "", " ", "epoch"),
     *("1915-06-01", "1915-06-02", "2009-06-01", "2009-06-02", "2020-01-05T10:00:00", "2020", "$1", "12-25-2015"),
 ]
 _NUMBERS = [
@@ -21,7 +22,10 @@ _NUMBERS = [
     *("1.005", "99.995", "99.994", "99999999.995", "99999999.994", "32767", "32767.9", "32768", "2147483648", "\x015"),
     *("9223372036854775808", "1 2", "--1", "1e", "1899", "1900", "2025", "2026", "9" * 3000),
 ]
-_TEXTS = ["a,b", 'say "hi"', '"', "back\\slash\\", "two\nlines", "cr\rlf\r\n", " padded ", "\t", "\xa0", "NA", "null", "#1", "😀"]
+_TEXTS = [
+    *("a,b", 'say "hi"', '"', "back\\slash\\", "two\nlines", "cr\rlf\r\n"),
+    *(" padded ", "\t", "\xa0", "NA", "null", "#1", "😀"),
+]
 
 
 def _policies() -> list[dict]:
@@ -29,7 +33,8 @@ def _policies() -> list[dict]:
     rows += [policy(ID=10 + n, **dict.fromkeys(DATE_COLUMNS, text)) for n, text in enumerate(_DATES)]
     rows += [policy(ID=100 + n, **dict.fromkeys(NUMBER_TYPES, text)) for n, text in enumerate(_NUMBERS)]
     rows += [policy(ID=200, Premium=text, Value_vehicle=text) for text in _NUMBERS]
-    rows += [policy(ID=300 + n, Last_Name=text, Type_fuel=text, LicensePlateNumber=text) for n, text in enumerate(_TEXTS)]
+    free_text = ["Last_Name", "Type_fuel", "LicensePlateNumber"]
+    rows += [policy(ID=300 + n, **dict.fromkeys(free_text, text)) for n, text in enumerate(_TEXTS)]
     rows += [policy(ID=400, R_Claims_history=value) for value in (float("nan"), float("-inf"), -0.0, 0.0, -2.675, 1e8)]
     rows += [policy(ID=401, Type_risk=code, N_doors=code, Area=code) for code in (-32769, -32768, 9, 10, 32768)]
     rows += [policy(ID=402, Date_last_renewal="31/01/1900", Date_next_renewal="31/12/9999")]
@@ -61,7 +66,8 @@ def _typed_policies() -> list[dict]:
 def _csv_lines() -> list[dict]:
     header = "Premium,ID,Premium,Notes,Type_fuel"
     files = {
-        9001: [header, header, header, "", " ", ",", '"1,5",2,3,"a ""b""",""""', '1,2,3,4,5,', '1,"2"x', '1,2"', '"NA",7,,,\\'],
+        9000: [header, '"1,5",2,3,"a ""b""",""""', "1,2,3,4,5,", '1,"2"x', '1,2"', '"NA",7,,,\\'],
+        9001: [header, header, header, "", " ", ","],
         9002: ["ID"],
         9003: ["", "ID", "1"],
         9004: ['ID,"Premium', "1,2", ""],
@@ -69,7 +75,7 @@ def _csv_lines() -> list[dict]:
     }
     rows = [(file, number, text) for file, lines in files.items() for number, text in enumerate(lines, start=1)]
     rows.append((9006, 2, "ID"))
-    return [dict(file_id=file, line_no=number, delivered_on=date(2025, 3, 1), line_text=text) for file, number, text in rows]
+    return [dict(file_id=file, line_no=n, delivered_on=date(2025, 3, 1), line_text=text) for file, n, text in rows]
 
 
 def write_dataset_with_odd_rows(source: Path, target: Path) -> None:

@@ -15,7 +15,8 @@ def _queries_with_statements():
         if module.name.endswith("_sql") and not module.name.endswith("dataset_sql"):
             queries, statements = import_module(module.name.removesuffix("_sql")), import_module(module.name)
             for name, query in inspect.getmembers(queries, inspect.isfunction):
-                if query.__module__ == queries.__name__ and not name.startswith("_") and hasattr(statements, name.upper()):
+                is_query = query.__module__ == queries.__name__ and not name.startswith("_")
+                if is_query and hasattr(statements, name.upper()):
                     yield pytest.param(query, getattr(statements, name.upper()), id=name)
 
 
