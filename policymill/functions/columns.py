@@ -1,4 +1,4 @@
-"""Helpers for building wide projections."""
+"""Helpers for building wide projections and aggregations."""
 
 from collections.abc import Iterable, Mapping
 
@@ -30,6 +30,12 @@ def names_where(conditions: Mapping[str, Column]) -> Column:
     return F.concat_ws(",", *[F.when(conditions[name], name) for name in sorted(conditions)])
 
 
+def varies(name: str) -> Column:
+    """An aggregate: whether a column has more than one value in the group. Null counts as a value."""
+    value = column(name)
+    return (F.min(value) != F.max(value)) | F.count(value).between(1, F.count("*") - 1)
+
+
 def compiled_apart(value: Column) -> Column:
     """Return `value` unchanged, but have Spark generate a Java method of its own for it.
 

@@ -28,7 +28,8 @@ def warehouse_rows(
     version_suffix: str | None = None,
 ) -> DataFrame:
     """The rows of a clean table: cleaned, stamped with lineage and, as the last step, masked."""
-    version_suffix = version_suffix or (UNMASKED_VERSION if masking is None else MASKED_VERSION)
+    is_masked = masking is not None and (masking.hashed or masking.dropped)
+    version_suffix = version_suffix or (MASKED_VERSION if is_masked else UNMASKED_VERSION)
     return mask(with_lineage(clean(raw, profile, run_time), run_time, version_suffix), masking)
 
 

@@ -18,6 +18,8 @@ from policymill.sources.scratch import materialize
 
 ANOMALY_THRESHOLD = 6.0
 
+_AMOUNTS = ("Premium", "Value_vehicle", "Power", "Cylinder_capacity", "Weight", "Length")
+
 # Values further than this many deviations from a first estimate of the mean are left out of the second.
 _TRIM = 4.0
 _MIN_DEVIATION = 0.01
@@ -25,9 +27,8 @@ _MIN_UNEXPLAINED_VARIANCE = 0.01
 
 
 def _measures() -> Features:
-    amounts = ("Premium", "Value_vehicle", "Power", "Cylinder_capacity", "Weight", "Length")
     return {
-        **{name: F.log(name) for name in amounts},
+        **{name: F.log(name) for name in _AMOUNTS},
         "age": years_at_renewal("Date_birth"),
         "years_licensed": years_at_renewal("Date_driving_licence"),
     }
@@ -55,7 +56,7 @@ def _surprise(one: str, other: str) -> Column:
 
 
 def anomaly_scores(cleaned: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
-    """Every clean row's `anomaly_score`, the `reason` for it, and whether it `is_anomalous`.
+    """Every clean row's scored values, its `anomaly_score`, the `reason` for it, and whether it `is_anomalous`.
 
     Dates must be typed. A row without any measure scores 0 and has no reason.
     """
@@ -63,7 +64,8 @@ def anomaly_scores(cleaned: DataFrame, threshold: float = ANOMALY_THRESHOLD) ->
     names = list(measures)
     risk_class = F.when(F.col("Type_risk").isin(*RISK_TYPES), F.col("Type_risk")).otherwise(0).alias("risk_class")
     columns = [value.alias(name) for name, value in measures.items()]
-    rows = materialize(non_finite_to_null(cleaned).select(KEY, RENEWAL, "Type_risk", risk_class, *columns))
+    shown = F.struct(KEY, RENEWAL, "Type_risk", *_AMOUNTS, "Date_birth", "Date_driving_licence").alias("shown")
+    rows = materialize(non_finite_to_null(cleaned).select(shown, risk_class, *columns))
 
     ordinary = [F.when(F.abs(_deviations(name)) <= _TRIM, F.col(name)).alias(name) for name in names]
     trimmed = _with_norms(rows, rows, names).select("risk_class", *ordinary)
@@ -74,9 +76,7 @@ def anomaly_scores(cleaned: DataFrame, threshold: float = ANOMALY_THRESHOLD) ->
     score = F.array_max("surprises")
     reason = F.get(F.lit(list(surprises)), (F.array_position("surprises", score) - 1).cast("int"))
     return standardized.withColumn("surprises", F.array(*surprises.values())).select(
-        KEY,
-        RENEWAL,
-        "Type_risk",
+        "shown.*",
         F.coalesce(score, F.lit(0.0)).alias("anomaly_score"),
         reason.alias("reason"),
         F.coalesce(score > threshold, F.lit(False)).alias("is_anomalous"),

@@ -22,10 +22,12 @@ def _cores(df: DataFrame) -> int:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Share a small, freshly read table among the cores. Any larger one is returned as it is, without a shuffle."""
+    """Share a table of a few small files among the cores. Any other is returned as it is, without a shuffle."""
     size = estimated_bytes(df)
     tasks = min(size // _BYTES_PER_PARSING_TASK, _cores(df))
-    return df.repartition(tasks) if size <= _SMALL_INPUT_BYTES and tasks > 1 else df
+    if size <= _SMALL_INPUT_BYTES and tasks >= 2 * max(len(df.inputFiles()), 1):
+        return df.repartition(tasks)
+    return df
 
 
 def before_fan_out(df: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from policymill.operators.audit import change_log
+from policymill.operators.cleaning import standardize_dates
+from policymill.operators.date_order import repair_swaps, suspect_swaps
 from policymill.plans.dataset import RUN_TIME, clean_rows, load, load_spread
 from policymill.profiles import NUMBER_TYPES, WAREHOUSE
-from policymill.reports import quality, repairs
-from policymill.schema import DATE_COLUMNS
+from policymill.reports import completeness, quality, repairs
+from policymill.schema import DATE_COLUMNS, KEY, PERSONAL_COLUMNS, POLICY_COLUMNS
+from policymill.sources.line_archive import archived_deliveries
 
 
 def _raw_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +63,30 @@ def date_format_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suspect_day_month_swaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dates that the day-first rule probably misread, because the rest of their row is month-first."""
-    return quality.suspect_swaps(load(spark, data_dir, "policies_raw"), DATE_COLUMNS)
+    return suspect_swaps(load(spark, data_dir, "policies_raw"), DATE_COLUMNS)
+
+
+def repair_day_month_swaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dates of policies_raw as yyyy-MM-dd text, read month-first in the rows that prove to be written so."""
+    repaired = repair_swaps(load_spread(spark, data_dir, "policies_raw").select(KEY, *DATE_COLUMNS), DATE_COLUMNS)
+    return standardize_dates(repaired, DATE_COLUMNS, WAREHOUSE.spellings)
+
+
+def conflicting_policy_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The policy years of policies_pii that were keyed in more than once with different values."""
+    cleaned = clean_rows(spark, data_dir, "policies_pii").select(*POLICY_COLUMNS, *PERSONAL_COLUMNS)
+    return completeness.conflicting_policy_years(cleaned)
+
+
+def missing_policy_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The holes in the yearly renewals of each contract of policies_pii, to ask the source for the lost rows."""
+    return completeness.missing_policy_years(clean_rows(spark, data_dir, "policies_pii"))
+
+
+def delivery_quality_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much more of each column a delivered file loses in cleaning than deliveries usually do."""
+    records = archived_deliveries(load(spark, data_dir, "policy_csv_lines")).records()
+    return repairs.loss_by_source(records.withColumnRenamed("file", "file_id"), "file_id", RUN_TIME)
 
 
 def cross_field_violations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from policymill.plans import dataset_sql as sql
 from policymill.plans.dataset_sql import CLEAN_RAW, DATES, NUMBERS, POLICY, date_of, listed, union_all
+from policymill.plans.deliveries_sql import READ_POLICY_CSV
 
 _LOG = sql.log_of("policies_raw")
 _TEXT_COLUMNS = [*DATES, *NUMBERS, "Type_fuel"]
@@ -97,17 +98,58 @@ DATE_FORMAT_CENSUS = f"""
            count(*) AS cells, min({date_of("text")}) AS earliest, max({date_of("text")}) AS latest
     FROM ({_DATE_CELLS} FROM policies_raw) GROUP BY ALL"""
 
-SUSPECT_DAY_MONTH_SWAPS = f"""
+_SWAPS = f"""
     WITH {_NUMBERED},
     readings AS (
         SELECT row_no, ID, column_name, text AS raw_value, {date_of("text", ["D/M/Y", "D-M-Y"])} AS stored_date,
                {date_of("text", ["M/D/Y", "M-D-Y"])} AS suggested_date
         FROM ({_DATE_CELLS} FROM numbered)
+    ),
+    judged AS (
+        SELECT *, stored_date <> suggested_date
+            AND bool_or(stored_date IS NULL AND suggested_date IS NOT NULL) OVER same_row
+            AND NOT bool_or(stored_date IS NOT NULL AND suggested_date IS NULL) OVER same_row AS is_swapped
+        FROM readings WINDOW same_row AS (PARTITION BY row_no)
+    )"""
+
+SUSPECT_DAY_MONTH_SWAPS = f"{_SWAPS} SELECT * EXCLUDE (row_no, is_swapped) FROM judged WHERE is_swapped"
+
+REPAIR_DAY_MONTH_SWAPS = f"""{_SWAPS}
+    SELECT ID, {sql.each(DATES, lambda name: f"(max(day) FILTER (column_name = '{name}'))::VARCHAR")},
+           (count(*) FILTER (is_swapped))::INTEGER AS swapped_cells
+    FROM (SELECT *, if(is_swapped, suggested_date, {date_of("raw_value")}) AS day FROM judged)
+    GROUP BY row_no, ID"""
+
+_VARYING = listed(f"if(count(DISTINCT [{name}]) > 1, '{name}', NULL)" for name in sorted(POLICY + sql.PERSONAL))
+_KEYED_PII = f"""
+    SELECT * REPLACE (Date_start_contract::DATE AS Date_start_contract, Date_last_renewal::DATE AS Date_last_renewal)
+    FROM ({sql.CLEAN_PII}) WHERE ID IS NOT NULL AND LicensePlateNumber IS NOT NULL AND Date_last_renewal IS NOT NULL"""
+
+CONFLICTING_POLICY_YEARS = f"""
+    SELECT {sql.POLICY_YEAR}, count(*) AS policy_rows, concat_ws(',', {_VARYING}) AS differing_columns
+    FROM ({_KEYED_PII}) GROUP BY ALL HAVING differing_columns <> ''"""
+
+MISSING_POLICY_YEARS = f"""
+    WITH renewals AS MATERIALIZED ({_KEYED_PII})
+    SELECT ID, LicensePlateNumber, Date_start_contract, max(earlier.Date_last_renewal) AS renewal_before,
+           later.Date_last_renewal AS renewal_after,
+           round((renewal_after - renewal_before) / 365.25)::INTEGER - 1 AS missing_years
+    FROM renewals earlier JOIN renewals later USING (ID, LicensePlateNumber, Date_start_contract)
+    WHERE earlier.Date_last_renewal < later.Date_last_renewal
+    GROUP BY ID, LicensePlateNumber, Date_start_contract, renewal_after HAVING missing_years > 0"""
+
+DELIVERY_QUALITY_DRIFT = f"""
+    WITH delivered AS MATERIALIZED ({READ_POLICY_CSV}),
+    sizes AS (SELECT file_id, count(*) AS records, sum(count(*)) OVER () AS everything FROM delivered GROUP BY file_id),
+    rates AS (
+        SELECT file_id, column_name, records, count(*) AS removed_values, count(*) / records AS loss_rate,
+               sum(count(*)) OVER (PARTITION BY column_name) / everything AS overall_rate
+        FROM ({sql.log_of("delivered", context="file_id")}) JOIN sizes USING (file_id)
+        WHERE rule NOT IN ('date_standardized', 'birth_date_invalid')
+        GROUP BY file_id, column_name, records, everything
     )
-    SELECT * EXCLUDE (row_no) FROM readings
-    QUALIFY stored_date <> suggested_date
-        AND bool_or(stored_date IS NULL AND suggested_date IS NOT NULL) OVER (PARTITION BY row_no)
-        AND NOT bool_or(stored_date IS NOT NULL AND suggested_date IS NULL) OVER (PARTITION BY row_no)"""
+    SELECT *, (loss_rate - overall_rate) / nullif(sqrt(overall_rate * (1 - overall_rate) / records), 0) AS excess
+    FROM rates"""
 
 CROSS_FIELD_VIOLATIONS = f"WITH cleaned AS MATERIALIZED ({CLEAN_RAW})" + union_all(
     f"""SELECT ID, Date_start_contract::DATE AS Date_start_contract, Date_last_renewal::DATE AS Date_last_renewal,

@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from policymill.functions.hashing import draw
 from policymill.operators.cleaning import clean
 from policymill.plans.dataset import RUN_TIME, default_identities, load, load_spread
 from policymill.profiles import WAREHOUSE
@@ -38,7 +39,8 @@ def stream_csv_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace(spark)
     replay = Replay(workspace)
     archive = load(spark, data_dir, "policy_csv_lines")
-    restore_files(archive.withColumn("batch", F.pmod("file_id", F.lit(replay.batches))), replay.staging, ["batch"])
+    dealt = archive.withColumn("batch", draw(F.col("file_id"), "batch", replay.batches))
+    restore_files(dealt, replay.staging, group_by=["batch"])
     folders = policies.DeliveryFolders(*map(workspace.folder, ["output", "log", "malformed_lines", "files_seen"]))
     identities = default_identities(spark, data_dir)
     replay.run(partial(policies.start_deliveries, spark, replay.inbox, identities, folders, RUN_TIME))

@@ -2,10 +2,8 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
-from functools import reduce
-from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, IntegralType, StringType
 
@@ -19,9 +17,6 @@ from policymill.operators.ranking import lower_medians
 from policymill.profiles import AUDITED, WAREHOUSE, CleaningProfile
 from policymill.schema import KEY, NEXT_RENEWAL, RENEWAL, START
 
-_DAY_FIRST = ("D/M/Y", "D-M-Y")
-_MONTH_FIRST = ("M/D/Y", "M-D-Y")
-
 
 def _per_column(df: DataFrame, names: Sequence[str], measures: Callable[[str], Mapping[str, Column]]) -> DataFrame:
     """Aggregate the whole table in one pass, and return a row of `measures` for each of `names`."""
@@ -32,6 +27,12 @@ def _per_column(df: DataFrame, names: Sequence[str], measures: Callable[[str], M
     return df.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
 
 
+def _by_column(cells: DataFrame, names: Sequence[str]) -> GroupedData:
+    """Group cells by `column_name`. Each name gets one extra row of nulls, so even an empty table has its groups."""
+    placeholders = cells.sparkSession.tvf.explode(F.lit(list(names))).toDF("column_name")
+    return cells.unionByName(placeholders, allowMissingColumns=True).groupBy("column_name")
+
+
 def describe_columns(df: DataFrame) -> DataFrame:
     """Each column's position and type, and how many of the rows have a value in it."""
     types = dict(df.dtypes)
@@ -77,12 +78,10 @@ def compare_profiles(raw: DataFrame, run_time: datetime) -> DataFrame:
     outcomes = [
         (2 * F.col("_kept")[name].cast("int") + column(name).isNotNull().cast("int")).alias(name) for name in names
     ]
-    labels = {3: "both_filled", 2: "only_warehouse", 1: "only_audited", 0: "both_null"}
-    return (
-        second.select(*outcomes)
-        .unpivot([], None, "column_name", "outcome")
-        .groupBy("column_name")
-        .agg(*[F.count_if(F.col("outcome") == outcome).alias(label) for outcome, label in labels.items()])
+    labels = {0b11: "both_filled", 0b10: "only_warehouse", 0b01: "only_audited", 0b00: "both_null"}
+    cells = second.select(*outcomes).unpivot([], None, "column_name", "outcome")
+    return _by_column(cells, names).agg(
+        *[F.count_if(F.col("outcome") == outcome).alias(label) for outcome, label in labels.items()]
     )
 
 
@@ -113,19 +112,14 @@ def column_profile(raw: DataFrame, profile: CleaningProfile, run_time: datetime)
         .groupBy("column_name", "as_bigint", "as_double", "as_string")
         .agg(F.count("*").alias("cells"), F.count_if("was_null").alias("raw_nulls"))
     )
-    every_column = raw.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(raw.columns)).alias("column_name"))
-    return (
-        values.unionByName(every_column, allowMissingColumns=True)
-        .groupBy("column_name")
-        .agg(
-            total(cells).alias("total_rows"),
-            total("raw_nulls").alias("raw_nulls"),
-            total(F.when(is_null, cells)).alias("clean_nulls"),
-            F.count_if(~is_null).alias("distinct_values"),
-            F.min(number).alias("min_value"),
-            F.max(number).alias("max_value"),
-            (F.sum(number * cells) / F.sum(F.when(number.isNotNull(), cells))).alias("mean_value"),
-        )
+    return _by_column(values, raw.columns).agg(
+        total(cells).alias("total_rows"),
+        total("raw_nulls").alias("raw_nulls"),
+        total(F.when(is_null, cells)).alias("clean_nulls"),
+        F.count_if(~is_null).alias("distinct_values"),
+        F.min(number).alias("min_value"),
+        F.max(number).alias("max_value"),
+        (F.sum(number * cells) / F.sum(F.when(number.isNotNull(), cells))).alias("mean_value"),
     )
 
 
@@ -147,36 +141,6 @@ def date_spelling_census(raw: DataFrame, columns: Sequence[str], spellings: Sequ
     )
 
 
-def suspect_swaps(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Ambiguous dates in rows where another date can only be month-first and none can only be day-first."""
-    readings = {
-        f"_{order}_{name}": date_reader(name, StringType(), spellings)
-        for name in columns
-        for order, spellings in (("day", _DAY_FIRST), ("month", _MONTH_FIRST))
-    }
-    # Only a day above 12 in second place proves month-first, so other rows needn't be parsed at all.
-    may_be_month_first = reduce(or_, [column(name).rlike(r"^\d\d?[/-](?:1[3-9]|[23]\d)[/-]") for name in columns])
-    rows = select_once(raw.where(may_be_month_first).withColumns(readings), KEY, *map(column, [*columns, *readings]))
-
-    def some_cell_is_only(order: str, other: str) -> Column:
-        return reduce(or_, [column(f"_{order}_{n}").isNotNull() & column(f"_{other}_{n}").isNull() for n in columns])
-
-    cells = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            column(name).alias("raw_value"),
-            column(f"_day_{name}").alias("stored_date"),
-            column(f"_month_{name}").alias("suggested_date"),
-        )
-        for name in columns
-    ]
-    return (
-        rows.where(some_cell_is_only("month", "day") & ~some_cell_is_only("day", "month"))
-        .select(KEY, F.inline(F.array(*cells)))
-        .where(F.col("stored_date") != F.col("suggested_date"))
-    )
-
-
 def policy_contradictions() -> dict[str, Column]:
     """The ways in which the fields of a clean policy row can contradict each other."""
     cost = F.col("Cost_claims_year")

@@ -1,6 +1,7 @@
 """Reports on the change log, and on what the log leaves out."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,11 +9,12 @@ from pyspark.sql.types import StringType
 
 from policymill.functions.columns import column, compiled_apart
 from policymill.functions.dates import is_null_token
-from policymill.functions.numbers import parse_number, total
+from policymill.functions.numbers import parse_number, ratio, total
 from policymill.functions.text import is_white_space
-from policymill.operators.audit import REMOVAL_RULES, UNREADABLE_RULES
+from policymill.operators.audit import REMOVAL_RULES, UNREADABLE_RULES, change_log
 from policymill.operators.cleaning import find_date_columns
 from policymill.operators.frames import columns_of_type
+from policymill.operators.joins import lookup
 from policymill.operators.ranking import top_per_group
 from policymill.profiles import AUDITED
 from policymill.schema import KEY, START
@@ -105,3 +107,22 @@ def sample_repairs(log: DataFrame, size: int = 25, seed: int = 42, context: Sequ
     ticket = F.xxhash64(F.lit(seed), *_REPAIR, *details, *[F.col(name).isNull() for name in details])
     sizes = entries.groupBy(*_REPAIR).agg(F.count("*").alias("group_entries"))
     return top_per_group(entries, size, [ticket, *details], _REPAIR).drop("place").join(sizes, _REPAIR)
+
+
+def loss_by_source(raw: DataFrame, source: str, run_time: datetime) -> DataFrame:
+    """Per source and column that loses values in cleaning: its `loss_rate` beside the `overall_rate`.
+
+    `excess` is the difference in standard errors. Above about 4 it is no accident: the source has probably
+    changed its format.
+    """
+    log = change_log(raw, run_time, context=[source]).where(F.col("rule").isin(*REMOVAL_RULES))
+    losses = materialize(log.groupBy(source, "column_name").agg(F.count("*").alias("removed_values")))
+    sizes = materialize(raw.groupBy(source).agg(F.count("*").alias("records")))
+    all_records = sizes.agg(total("records")).first()[0]
+    overall = losses.groupBy("column_name").agg((F.sum("removed_values") / max(all_records, 1)).alias("overall_rate"))
+
+    rate, usual = ratio("removed_values", "records"), F.col("overall_rate")
+    excess = F.try_divide(rate - usual, F.sqrt(usual * (1 - usual) / F.col("records")))
+    return lookup(lookup(losses, sizes, [source]), overall, ["column_name"]).select(
+        source, "column_name", "records", "removed_values", rate.alias("loss_rate"), usual, excess.alias("excess")
+    )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from policymill.functions.columns import names_where
+from policymill.functions.columns import names_where, varies
 from policymill.functions.numbers import finite, money_total, total
 from policymill.operators.cleaning import number_reader
 from policymill.operators.conform import is_sound
@@ -16,9 +16,6 @@ _RAW_AMOUNT = "raw_amount"
 
 
 def _repeated_keys(dimension: DataFrame, name: str, key: str) -> DataFrame:
-    def varies(attribute: str):
-        return (F.min(attribute) != F.max(attribute)) | F.count(attribute).between(1, F.count("*") - 1)
-
     differing = names_where({attribute: varies(attribute) for attribute in dimension.columns if attribute != key})
     return (
         dimension.groupBy(key)

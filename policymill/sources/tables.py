@@ -20,6 +20,8 @@ from policymill.session import sql_settings
 
 log = logging.getLogger(__name__)
 
+_OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
+
 
 class SchemaChangeError(ValueError):
     """New rows don't have the columns and types of the table they are meant for."""
@@ -72,7 +74,9 @@ def require_same_schema(df: DataFrame, name: str) -> None:
 
 def _save(df: DataFrame, name: str, path: str, partition_by: Sequence[str]) -> None:
     writer = df.write.mode("overwrite").options(path=path, overwriteSchema=True)
-    writer.saveAsTable(name, partitionBy=list(partition_by) or None)
+    # In dynamic mode, the old partitions that get no new rows would stay.
+    with sql_settings(df.sparkSession, {_OVERWRITE_MODE: "static"} if partition_by else {}):
+        writer.saveAsTable(name, partitionBy=list(partition_by) or None)
 
 
 def replace_table(df: DataFrame, name: str, allow_schema_change: bool = True) -> DataFrame:
@@ -103,7 +107,7 @@ def overwrite_partitions(df: DataFrame, name: str) -> None:
 
     Spark stages the new files and exchanges the partitions only when all tasks have succeeded.
     """
-    with sql_settings(df.sparkSession, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+    with sql_settings(df.sparkSession, {_OVERWRITE_MODE: "dynamic"}):
         _in_table_order(df, name).write.insertInto(name, overwrite=True)
 
 

@@ -62,7 +62,7 @@ def test_export_survives_any_text_and_other_readers_agree(spark, workspace):
     source = random.Random(5)
 
     def text():
-        return "".join(source.choices('",\\\r\n \t#aé😀\x01', k=source.randrange(6)))
+        return "".join(source.choices('",\\\r\n \t#aé😀\x00\x01\x85\u2028', k=source.randrange(6)))
 
     numbers = [float("nan"), float("inf"), float("-inf"), 1e-300, None]
     rows = [(text(), source.choice(numbers), text()) for _ in range(5000)] + [(None, None, None), ("NA", 0.1, "null")]

@@ -64,6 +64,15 @@ def test_a_swap_keeps_the_partitioning(spark, workspace):
     assert partition_columns(spark, table) == ["part"]
 
 
+def test_a_partitioned_table_is_replaced_whole_even_in_a_dynamic_session(spark, workspace):
+    table, rows = workspace.table("days"), frame(spark, [(1, 10)], "value int, part int")
+    with sql_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+        for _ in range(2):
+            create_table(spark, table, rows.schema, ["part"])
+            append_rows(rows, table)
+    assert rows_of(spark.table(table)) == [(1, 10)]
+
+
 def test_appending_matches_columns_by_name_and_refuses_other_types(spark, workspace):
     table, rows = workspace.table("days"), frame(spark, [(10, 1)], "part int, value int")
     create_table(spark, table, rows.schema, ["part"])
