@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from policymill.jobs.outcome import Outcome, finished
-from policymill.operators.joins import fits_broadcast, lookup
-from policymill.sources.scratch import materialize
+from policymill.operators.joins import broadcast_if_small, lookup
 from policymill.sources.tables import overwrite_partitions, partition_columns, table_location
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
@@ -27,7 +26,7 @@ def _rewrite_crowded_partitions(spark: SparkSession, table: str, target_bytes: i
     """Rewrite each partition that has more files than its size calls for. Returns how many there were."""
     (partition,) = partition_columns(spark, table)
     sized = partition_files(spark, table).withColumn("wanted", F.ceil(F.col("bytes") / target_bytes))
-    crowded = materialize(sized.where(F.col("files") > F.col("wanted")).select(partition, "bytes", "wanted"))
+    crowded = broadcast_if_small(sized.where(F.col("files") > F.col("wanted")).select(partition, "bytes", "wanted"))
     # One row per partition, which is no more than the catalog keeps.
     plan = crowded.collect()
     if not plan:
@@ -42,7 +41,7 @@ def _rewrite_crowded_partitions(spark: SparkSession, table: str, target_bytes: i
     rows = spark.table(table).where(F.col(partition).isin([entry[partition] for entry in plan]))
     located = rows.withColumn("_place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
     task = F.pmod(F.hash(partition), F.lit(tasks)) + F.pmod("_place", "wanted")
-    dealt = lookup(located, F.broadcast(crowded) if fits_broadcast(crowded) else crowded, [partition])
+    dealt = lookup(located, crowded, [partition])
     overwrite_partitions(dealt.repartitionById(tasks, task.cast("int")).select(*rows.columns), table)
     return len(plan)
 

@@ -10,7 +10,7 @@ from policymill.clock import in_utc
 from policymill.jobs.star import quarantine_facts
 from policymill.operators.feed import clean_messages, keyless_messages, latest_messages, merge_customers, upsert
 from policymill.operators.history import current_customers
-from policymill.operators.joins import lookup
+from policymill.operators.joins import broadcast_if_small, lookup
 from policymill.operators.lineage import data_version, with_lineage, with_load_stamps
 from policymill.operators.partitioning import well_sized
 from policymill.operators.star import fact_rows
@@ -54,7 +54,8 @@ def refresh_facts(
     latest = _winning_messages(feed, keyless_table, run_time)
     arrivals = latest.where(~F.col("is_deleted"))
     gained = fact_rows(arrivals, run_time)
-    replaced = latest.withColumn(RENEWAL, F.col(RENEWAL).cast("date")).select(*POLICY_YEAR).toDF(*FACT_POLICY_YEAR)
+    keys = latest.withColumn(RENEWAL, F.col(RENEWAL).cast("date")).select(*POLICY_YEAR)
+    replaced = broadcast_if_small(keys.toDF(*FACT_POLICY_YEAR))
 
     # Finding the partitions reads the key columns only. There is at most one partition per calendar day.
     facts = read_table(spark, fact_table, FACT)

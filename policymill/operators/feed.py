@@ -12,7 +12,7 @@ from policymill.functions.columns import names_where
 from policymill.operators.cleaning import clean
 from policymill.operators.frames import all_filled, latest_per_key, select_once
 from policymill.operators.history import customer_columns
-from policymill.operators.joins import lookup
+from policymill.operators.joins import broadcast_if_small, lookup
 from policymill.operators.lineage import data_version
 from policymill.profiles import WAREHOUSE
 from policymill.schema import CUSTOMER_ATTRIBUTES, ENVELOPE_COLUMNS, KEY, MESSAGE_ORDER, POLICY_YEAR, RENEWAL
@@ -39,7 +39,7 @@ def upsert(stored: DataFrame, latest: DataFrame) -> DataFrame:
 
     `message_id` tells which message a row came from; it is null for rows that never came from one.
     """
-    untouched = lookup(stored, latest.select(*POLICY_YEAR), POLICY_YEAR, "left_anti")
+    untouched = lookup(stored, broadcast_if_small(latest.select(*POLICY_YEAR)), POLICY_YEAR, "left_anti")
     arrivals = latest.where(~F.col("is_deleted")).drop("changed_at", "received_at", "is_deleted")
     return untouched.unionByName(arrivals, allowMissingColumns=True)
 

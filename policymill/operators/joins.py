@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from policymill.sources.scratch import materialize
 
-BROADCAST_LIMIT_BYTES = 128 * 1024 * 1024
+BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
 
 def fits_broadcast(df: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> bool:
@@ -16,20 +16,19 @@ def fits_broadcast(df: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> b
     return (size or 0) <= limit_bytes
 
 
-def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", likely_small: bool = False
-) -> DataFrame:
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """Compute a table, measure it, and mark it for broadcast if it fits. Its join partner then isn't shuffled."""
+    stored = materialize(df)
+    return F.broadcast(stored) if fits_broadcast(stored) else stored
+
+
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join many rows to a table that has one row per key. Nulls in a key match each other.
 
     Adaptive execution splits a hot key over many tasks only if both sides come straight out of a shuffle,
     which is not so when `table` was just grouped by the same keys. Joining on a struct of the keys gives both
     sides a shuffle of their own. Spark still broadcasts `table` when its measured size allows.
-
-    With `likely_small`, `table` is computed and measured first. If it fits a broadcast, `rows` isn't shuffled.
     """
-    if likely_small:
-        table = materialize(table)
-        table = F.broadcast(table) if fits_broadcast(table) else table
     values = [name for name in table.columns if name not in keys]
     keyed = table.select(F.struct(*keys).alias("_key"), *values)
     return rows.join(keyed, F.struct(*keys) == F.col("_key"), how).drop("_key")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from policymill.operators.joins import lookup
+from policymill.operators.joins import broadcast_if_small, lookup
 from policymill.sources.scratch import materialize
 
 
@@ -33,7 +33,7 @@ def running_totals(
     )
     within_slice = Window.partitionBy(*slice_keys).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        lookup(sliced, offsets, slice_keys)
+        lookup(sliced, broadcast_if_small(offsets), slice_keys)
         .withColumn("running_total", F.col("_offset") + F.sum("_weight").over(within_slice))
         .select(*df.columns, "running_total", "group_total")
     )

@@ -12,7 +12,7 @@ from policymill.functions.dates import is_null_token, parse_date, spelling_of
 from policymill.functions.numbers import finite, total
 from policymill.operators.cleaning import TEMPORAL_TYPES, clean, date_reader, find_date_columns
 from policymill.operators.frames import columns_of_type, select_once
-from policymill.operators.joins import lookup
+from policymill.operators.joins import broadcast_if_small, lookup
 from policymill.operators.ranking import lower_medians
 from policymill.profiles import AUDITED, WAREHOUSE, CleaningProfile
 from policymill.schema import KEY, NEXT_RENEWAL, RENEWAL, START
@@ -172,7 +172,7 @@ def premium_outliers(cleaned: DataFrame, factor: float = 4.0) -> DataFrame:
     )
     direction = F.when(premium > median * factor, "high").when(premium < median / factor, "low")
     return (
-        lookup(rows, lower_medians(rows, "Premium", group), group, "inner", likely_small=True)
+        lookup(rows, broadcast_if_small(lower_medians(rows, "Premium", group)), group, "inner")
         .select(KEY, RENEWAL, "Type_risk", "Premium", median.alias("median_premium"), direction.alias("direction"))
         .where(F.col("direction").isNotNull())
     )

@@ -6,6 +6,7 @@ a join. No record may span lines.
 """
 
 from collections.abc import Sequence
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from policymill.functions.numbers import parse_number
 from policymill.functions.text import split_csv_line, undouble_quotes
 from policymill.operators.cleaning import read_numbers
 from policymill.operators.frames import select_once
-from policymill.operators.joins import fits_broadcast
+from policymill.operators.joins import broadcast_if_small, fits_broadcast, lookup
 from policymill.schema import KEY, RAW_POLICY
 from policymill.sources.scratch import materialize
 
@@ -64,48 +65,52 @@ def located_lines(text: DataFrame) -> DataFrame:
     )
 
 
+def with_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Give each line the `header` of its `file`. With too many files to broadcast, the lines are shuffled once."""
+    if fits_broadcast(headers):
+        return lines.join(F.broadcast(headers), "file")
+    return materialize(lookup(lines, headers, ["file"]))
+
+
 class Deliveries:
     """A set of delivered files. A file is accepted if its header is well-formed and names the key column.
 
     Args:
-        headers: One row per file: `file`, and `header`, its first line or null.
-        body: All other lines: `file` and `line`.
-        few_files: Whether the headers were measured to fit a broadcast. If not, the lines are shuffled by file,
-            and adaptive execution splits the large files.
+        headers: One row per file: `file`, and `header`, its first line ('' if it has none).
+        body: All other lines: `file`, `header` and `line`.
     """
 
-    def __init__(self, headers: DataFrame, body: DataFrame, few_files: bool, key: str = KEY):
+    def __init__(self, headers: DataFrame, body: DataFrame, key: str = KEY):
         header = F.col("header")
         names = F.coalesce(F.transform(F.when(header != "", split_csv_line(header)), undouble_quotes), F.array())
-        named = headers.select("file", names.alias("names"))
-        self._files = named.withColumn("accepted", F.array_contains("names", key))
+        layouts = headers.select(header).distinct().withColumn("names", names)
+        self._layouts = broadcast_if_small(layouts.withColumn("accepted", F.array_contains("names", key)))
+        self._headers = headers
         self._body = body
-        self._few_files = few_files
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str, key: str = KEY) -> "Deliveries":
+    def from_folder(cls, spark: SparkSession, folder: str, key: str = KEY) -> Self:
         """All files below a folder; `file` is a file's path."""
         return cls.from_lines(located_lines(spark.read.text(folder, recursiveFileLookup=True)), key)
 
     @classmethod
-    def from_lines(cls, lines: DataFrame, key: str = KEY) -> "Deliveries":
+    def from_lines(cls, lines: DataFrame, key: str = KEY) -> Self:
         """Whole files, as `located_lines` gives them and still in the order they were read."""
         opening = lines.where("in_first_split").withColumn("position", F.monotonically_increasing_id())
         headers = materialize(opening.groupBy("file").agg(F.min_by("line", "position").alias("header")))
-        few_files = fits_broadcast(headers)
 
         # Positions may differ from one scan to the next, so a header is removed by its text.
         # Any further line with that text is a record, and is put back.
-        marked = lines.join(F.broadcast(headers) if few_files else headers, "file")
+        marked = with_headers(lines, headers).select("file", "header", "line")
         like_header = F.col("line") == F.col("header")
-        repeats = materialize(marked.where(like_header).select("file", "line").exceptAll(headers))
-        return cls(headers, marked.where(~like_header).select("file", "line").union(repeats), few_files, key)
-
-    def _split_lines(self, *per_file: str | Column, accepted_only: bool = True) -> DataFrame:
-        """Each line with its `fields`, its `status` and some columns of its file."""
-        files = self._files.where("accepted") if accepted_only else self._files
-        files = files.select("file", F.size("names").alias("width"), *per_file)
-        joined = self._body.join(F.broadcast(files) if self._few_files else files, "file")
+        repeats = materialize(marked.where(like_header).exceptAll(headers.withColumn("line", F.col("header"))))
+        return cls(headers, marked.where(~like_header).union(repeats), key)
+
+    def _split_lines(self, *per_layout: Column, accepted_only: bool = True) -> DataFrame:
+        """Each line with its `fields`, its `status` and some values worked out once per distinct header."""
+        layouts = self._layouts.where("accepted") if accepted_only else self._layouts
+        layouts = layouts.select("header", F.size("names").alias("width"), *per_layout)
+        joined = self._body.join(layouts, "header").drop("header")
         fields, width = F.col("fields"), F.col("width")
         status = (
             F.when(F.col("line") == "", "empty")
@@ -115,12 +120,12 @@ class Deliveries:
         )
         return select_once(joined, "*", split_csv_line(F.col("line")).alias("fields")).withColumn("status", status)
 
-    def _record_lines(self, *per_file: str | Column) -> DataFrame:
-        return self._split_lines(*per_file).where(F.col("status").isin("short", "full"))
+    def _record_lines(self, *per_layout: Column) -> DataFrame:
+        return self._split_lines(*per_layout).where(F.col("status").isin("short", "full"))
 
     def files(self) -> DataFrame:
         """One row per `file`, with the `names` in its header and whether it is `accepted`."""
-        return self._files
+        return lookup(self._headers, self._layouts, ["header"]).drop("header")
 
     def records(self, schema: StructType = RAW_POLICY) -> DataFrame:
         """The records of the accepted files in a schema of text, int, bigint and double, after their `file`.
@@ -146,7 +151,7 @@ class Deliveries:
         lines = self._split_lines(accepted_only=False)
         tallies = lines.groupBy("file").agg(*[count.alias(name) for name, count in counts.items()])
         names, wanted = F.col("names"), F.lit(list(expected))
-        return self._files.join(tallies, "file", "left").select(
+        return lookup(self.files(), tallies, ["file"]).select(
             "file",
             "accepted",
             F.array_join(F.sort_array(F.array_except(wanted, names)), ",").alias("missing_columns"),

@@ -5,9 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from policymill.operators.joins import fits_broadcast
 from policymill.operators.partitioning import estimated_bytes, spread
-from policymill.sources.deliveries import Deliveries
+from policymill.sources.deliveries import Deliveries, with_headers
 from policymill.sources.scratch import materialize
 
 LINES_PER_PART = 100_000
@@ -16,14 +15,14 @@ _BYTES_PER_TASK = 64 * 1024 * 1024
 
 def _headers(archive: DataFrame) -> DataFrame:
     first_lines = archive.where(F.col("line_no") == 1).select("file_id", F.col("line_text").alias("header"))
-    return archive.select("file_id").distinct().join(first_lines, "file_id", "left")
+    return archive.select("file_id").distinct().join(first_lines, "file_id", "left").fillna({"header": ""})
 
 
 def archived_deliveries(archive: DataFrame) -> Deliveries:
     """Read archived files straight from the table; `file` is their `file_id`."""
     headers = materialize(_headers(archive).withColumnRenamed("file_id", "file"))
     body = spread(archive).where(F.col("line_no") != 1).select("file_id", "line_text").toDF("file", "line")
-    return Deliveries(headers, body, fits_broadcast(headers))
+    return Deliveries(headers, with_headers(body, headers))
 
 
 def restore_files(
@@ -41,7 +40,7 @@ def restore_files(
         lines.select(*parts)
         .distinct()
         .join(_headers(archive), "file_id")
-        .select(*parts, F.lit(None).alias("line_no"), F.coalesce("header", F.lit("")).alias("line_text"))
+        .select(*parts, F.lit(None).alias("line_no"), F.col("header").alias("line_text"))
     )
     (
         lines.where(F.col("line_no") != 1)

@@ -6,7 +6,9 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -98,16 +100,28 @@ def _signature(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
 
 
+def _sorted(table: pa.Table) -> pa.Table:
+    exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
+    return table.sort_by([(field.name, "ascending") for field in exact_first])
+
+
+def _equal_cells(one: pa.ChunkedArray, other: pa.ChunkedArray) -> np.ndarray:
+    if pa.types.is_floating(one.type):
+        equal = np.isclose(one.to_numpy(), other.to_numpy(), rtol=1e-9, atol=1e-9, equal_nan=True)
+    else:
+        equal = pc.equal(one, other.cast(one.type)).fill_null(True).to_numpy()
+    return equal & pc.equal(one.is_null(), other.is_null()).to_numpy()
+
+
 def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The same columns, types and rows in any order. Doubles may differ by what the order of a sum explains."""
     actual, expected = (table.toArrow() if isinstance(table, DataFrame) else table for table in (actual, expected))
     assert _signature(actual) == _signature(expected), (_signature(actual), _signature(expected))
     assert actual.num_rows == expected.num_rows, (actual.num_rows, expected.num_rows)
-    for got, wanted in zip(rows_of(actual), rows_of(expected)):
-        for name, one, other in zip(actual.column_names, got, wanted):
-            both_float = isinstance(one, float) and isinstance(other, float)
-            same = math.isclose(one, other, rel_tol=1e-9, abs_tol=1e-9) if both_float else one == other
-            assert same, f"{name}: {one!r} != {other!r} in {got}"
+    actual, expected = _sorted(actual), _sorted(expected)
+    for name in actual.column_names:
+        for row in np.flatnonzero(~_equal_cells(actual[name], expected[name])):
+            raise AssertionError(f"{name} should be {expected[name][row]!r} in {actual.slice(row, 1).to_pylist()}")
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
