@@ -11,7 +11,6 @@ expression rearranges text of any accepted shape into year-month-day, and a sing
 """
 
 import re
-from collections import Counter, defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -28,8 +27,8 @@ _FIELD_PATTERNS = {
     "Month": "(?=(?i:" + "|".join(MONTHS) + ")(?![A-Za-z]))(...)[A-Za-z]*+",
     "Mon": "((?i:" + "|".join(month[:3] for month in MONTHS) + "))",
     "Y": r"((?!0000)\d{4})",
-    "M": r"(\d\d?)",
-    "D": r"(\d\d?)",
+    "M": "(1[0-2]|0?[1-9])",
+    "D": r"([12]\d|3[01]|0?[1-9])",
     "h": r"(?:[01]?\d|2[0-3])",
     "m": r"[0-5]?\d",
     "s": r"[0-5]?\d",
@@ -54,36 +53,40 @@ def _any_shape(spellings: Sequence[str], *more: str) -> str:
     return r"(?s)^(?:" + "|".join([*map(_shape, spellings), *more]) + r")\z"
 
 
+def _is_preferred(spelling: str, spellings: Sequence[str]) -> bool:
+    """Whether a spelling is accepted, and not preceded by its twin with day and month exchanged."""
+    twin = spelling.translate(str.maketrans("DM", "MD"))
+    return spelling in spellings and twin not in spellings[: spellings.index(spelling)]
+
+
 def _year_month_day(text: Column, spellings: Sequence[str]) -> Column:
-    """Rearrange text by the one of `spellings` whose shape it has; the groups of the others stay empty."""
+    """Rearrange text by the first of `spellings` whose shape it has; the groups of the others stay empty."""
     orders = [_field_order(spelling) for spelling in spellings]
     template = "-".join(
         "".join(f"${3 * number + order.index(field) + 1}" for number, order in enumerate(orders)) for field in "YMD"
     )
     rearranged = F.regexp_replace(text, _any_shape(spellings, ".*"), template)
-    if "D/M/Y" not in spellings:
-        return rearranged
-    # Most values are padded and day-first. Slicing those costs a third of the general rewrite.
-    sliced = F.concat_ws("-", F.substring(text, 7, 4), F.substring(text, 4, 2), F.substring(text, 1, 2))
-    return F.when(text.rlike(r"^\d\d/\d\d/[12]\d\d\d\z"), sliced).otherwise(rearranged)
+
+    # Most values are padded and have one of two spellings, for which a third of that work will do.
+    if _is_preferred("Y-M-D", spellings):
+        rearranged = F.when(text.rlike(r"^[12]\d\d\d-(?:0\d|1[0-2])-\d\d\z"), text).otherwise(rearranged)
+    if _is_preferred("D/M/Y", spellings):
+        sliced = F.concat_ws("-", F.substring(text, 7, 4), F.substring(text, 4, 2), F.substring(text, 1, 2))
+        rearranged = F.when(text.rlike(r"^\d\d/(?:0\d|1[0-2])/[12]\d\d\d\z"), sliced).otherwise(rearranged)
+    return rearranged
 
 
 def parse_date(text: Column, spellings: Sequence[str]) -> Column:
     """The date by the first spelling that matches the whole text and gives a real day, else null."""
-    # Only spellings of the same shape compete, as D/M/Y and M/D/Y do. All others can share an attempt.
-    rivals: Counter[str] = Counter()
-    attempts = defaultdict(list)
-    for spelling in spellings:
-        attempts["Mon" in spelling, rivals[_shape(spelling)]].append(spelling)
-        rivals[_shape(spelling)] += 1
-
+    # One attempt is enough. If the first match is no real day, its day is above 28 and can't be another's month.
+    numeric = [spelling for spelling in spellings if "Mon" not in spelling]
+    named = [spelling for spelling in spellings if "Mon" in spelling]
     readings = []
-    for (month_is_named, _), group in sorted(attempts.items()):
-        rearranged = _year_month_day(text, group)
-        if month_is_named:
-            readings.append(F.when(text.rlike(_any_shape(group)), F.try_to_date(rearranged, "yyyy-MMM-d")))
-        else:
-            readings.append(rearranged.try_cast("date"))
+    if numeric:
+        readings.append(_year_month_day(text, numeric).try_cast("date"))
+    if named:
+        day = F.try_to_date(_year_month_day(text, named), "yyyy-MMM-d")
+        readings.append(F.when(text.rlike(_any_shape(named)), day))
     return F.coalesce(*readings)
 
 

@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from policymill.functions.columns import compiled_apart
 from policymill.models import features as f
 from policymill.models.features import Features
 from policymill.models.regression import fit_linear
@@ -30,7 +31,7 @@ _LENGTH_LIMIT = 100.0
 
 def _examples(cleaned: DataFrame, features: Features, *columns: str) -> tuple[DataFrame, list[str]]:
     """Compute the features once for both training and scoring. Returns the rows and the features' column names."""
-    named = {f"feature_{name}": value.cast("double") for name, value in features.items()}
+    named = {f"feature_{name}": compiled_apart(value.cast("double")) for name, value in features.items()}
     rows = non_finite_to_null(cleaned).withColumns(named).select(KEY, RENEWAL, *columns, *named)
     return materialize(rows), list(named)
 

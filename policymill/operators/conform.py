@@ -24,6 +24,7 @@ from pyspark.sql.types import (
 
 from policymill.functions.columns import column, first_label
 from policymill.functions.dates import utc_instant
+from policymill.operators.frames import select_once
 
 _INTEGER_BITS = {"tinyint": 8, "smallint": 16, "int": 32, "bigint": 64}
 _FLOATING = (DoubleType, FloatType)
@@ -112,4 +113,4 @@ def faulty_rows(df: DataFrame, schema: StructType, sources: Mapping[str, str] |
         details = F.lit(name).alias("column_name"), reason.alias("reason"), bad_value.cast("double").alias("bad_value")
         faults.append(F.struct(*details))
     found = F.filter(F.array(*faults), lambda fault: fault.reason.isNotNull())
-    return df.where(~is_sound(reasons)).withColumn("faults", found)
+    return select_once(df, "*", where=~is_sound(reasons)).withColumn("faults", found)

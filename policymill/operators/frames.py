@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from policymill.functions.columns import column
+from policymill.functions.columns import column, compiled_apart
 
 
 def require_columns(df: DataFrame, names: Iterable[str]) -> DataFrame:
@@ -48,8 +48,10 @@ def select_once(df: DataFrame, *columns: str | Column, where: Column | None = No
     Catalyst pushes a filter below a projection by copying the projection's expressions into it, so a test on
     a cleaned value would parse the text once per mention. A one-row generator is where the pushing stops.
     """
-    row = F.array(F.struct(*columns))
-    return df.select(F.inline(row if where is None else F.when(where, row)))
+    if where is None:
+        return df.select(F.inline(F.array(F.struct(*columns))))
+    rows = df.select(F.struct(*columns).alias("row"), compiled_apart(where).alias("keep"))
+    return rows.select(F.inline(F.when(F.col("keep"), F.array("row"))))
 
 
 def distinct_keys(df: DataFrame, key: str, keep_null: bool = False) -> DataFrame:

@@ -85,4 +85,4 @@ def fact_rows(
 
 def rejected_facts(clean: DataFrame) -> DataFrame:
     """The whole clean rows that `fact_rows` leaves out, with their `faults`."""
-    return faulty_rows(select_once(clean, "*", where=~is_sound(fact_faults(clean))), FACT, CLEAN_NAMES)
+    return faulty_rows(clean, FACT, CLEAN_NAMES)

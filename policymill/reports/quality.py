@@ -76,7 +76,8 @@ def compare_profiles(raw: DataFrame, run_time: datetime) -> DataFrame:
     verdicts = F.struct(*[column(name).isNotNull().alias(name) for name in names])
     second = clean(select_once(first, "_raw.*", verdicts.alias("_kept")), AUDITED, run_time, typed_dates=True)
     outcomes = [
-        (2 * F.col("_kept")[name].cast("int") + column(name).isNotNull().cast("int")).alias(name) for name in names
+        compiled_apart(2 * F.col("_kept")[name].cast("int") + column(name).isNotNull().cast("int")).alias(name)
+        for name in names
     ]
     labels = {0b11: "both_filled", 0b10: "only_warehouse", 0b01: "only_audited", 0b00: "both_null"}
     cells = second.select(*outcomes).unpivot([], None, "column_name", "outcome")

@@ -11,7 +11,9 @@ from pyspark.sql import SparkSession
 _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Recording a Python call site per expression triples the time it takes to build a wide projection.
+    # The JVM doesn't compile longer methods. Beyond this Spark generates several short ones instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Recording a Python call site per expression doubles the time it takes to build a wide projection.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }

@@ -46,7 +46,9 @@ def date_like_texts(count: int) -> list[str]:
     return [re.sub(r"Month|Mon|\w", lambda field: choose(fields.get(field[0], small)), text) for text in spellings]
 
 
-@pytest.mark.parametrize("spellings", [WAREHOUSE.spellings, AUDITED.spellings, ("M/D/Y", "D/M/Y")], ids=len)
+@pytest.mark.parametrize(
+    "spellings", [WAREHOUSE.spellings, AUDITED.spellings, ("M/D/Y", "D/M/Y", "Y-D-M", "Y-M-D")], ids=len
+)
 def test_dates_read_as_strptime_reads_them(spark, spellings):
     texts = date_like_texts(4000)
     found = evaluate(spark, lambda text: F.struct(parse_date(text, spellings), spelling_of(text, spellings)), texts)

@@ -3,7 +3,6 @@
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from policymill.jobs.cleaning import warehouse_rows
 from policymill.operators.audit import change_log
@@ -20,14 +19,14 @@ from tests.support import RUN_TIME, plan_of
 ROW_WISE_JOBS = {
     "clean": lambda raw, identities: warehouse_rows(identities.attach(raw), RUN_TIME),
     "log": lambda raw, identities: change_log(raw, RUN_TIME),
-    "facts": lambda raw, identities: fact_rows(warehouse_rows(identities.attach(raw), RUN_TIME), RUN_TIME),
+    "facts": lambda raw, identities: fact_rows(warehouse_rows(raw, RUN_TIME), RUN_TIME),
 }
 
 
 @pytest.fixture
 def raw(spark, data_dir):
     with sql_settings(spark, {"spark.sql.maxMetadataStringLength": "5000", "spark.sql.debug.maxToStringFields": "500"}):
-        yield load(spark, data_dir, "policies_raw")
+        yield load(spark, data_dir, "policies_pii")
 
 
 @pytest.mark.parametrize("job", ROW_WISE_JOBS)
@@ -43,7 +42,7 @@ def test_generated_methods_are_short_enough_for_the_jit_compiler(spark, raw, ide
 
 
 def test_checking_fact_rows_parses_no_value_a_second_time(raw):
-    cleaned = warehouse_rows(raw.withColumn("LicensePlateNumber", F.col("Type_fuel")), RUN_TIME)
+    cleaned = warehouse_rows(raw, RUN_TIME)
     checked = fact_rows(cleaned, RUN_TIME).where("Premium > 5")
     parses = [plan_of(rows).count("try_cast(Premium#") for rows in (cleaned, checked)]
     assert parses[0] == parses[1] > 0
