@@ -84,7 +84,7 @@ def standardize_dates(df: DataFrame, columns: Sequence[str], spellings: Sequence
 def read_numbers(df: DataFrame, types: Mapping[str, str], truncate_fractions: bool = False) -> DataFrame:
     """Convert columns to "int", "bigint" or "double", with null for whatever doesn't fit.
 
-    A typed number is judged by its text, so the double 12.0 is no integer. With `truncate_fractions` it is
+    A typed number is read through its text, so the double 12.0 is no integer. With `truncate_fractions` it is
     cut toward zero instead.
     """
     return df.withColumns(

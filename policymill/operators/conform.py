@@ -63,8 +63,8 @@ def _overflows(value: Column, source: DataType, target: DataType) -> Column | No
     if source == target or not isinstance(source, NumericType):
         return None
     if isinstance(target, DecimalType):
-        rounds_over = Decimal(f"{10**target.precision - 1}5e-{target.scale + 1}")
-        limit = float(rounds_over) if isinstance(source, _FLOATING) else rounds_over
+        first_too_large = Decimal(f"{10**target.precision - 1}5e-{target.scale + 1}")
+        limit = float(first_too_large) if isinstance(source, _FLOATING) else first_too_large
         too_large = (value >= limit) | (value <= -F.lit(limit))
     elif isinstance(target, IntegralType):
         limit = 2 ** (_INTEGER_BITS[target.simpleString()] - 1)

@@ -105,19 +105,19 @@ _SWAPS = f"""
                {date_of("text", ["M/D/Y", "M-D-Y"])} AS suggested_date
         FROM ({_DATE_CELLS} FROM numbered)
     ),
-    judged AS (
+    decided AS (
         SELECT *, stored_date <> suggested_date
             AND bool_or(stored_date IS NULL AND suggested_date IS NOT NULL) OVER same_row
             AND NOT bool_or(stored_date IS NOT NULL AND suggested_date IS NULL) OVER same_row AS is_swapped
         FROM readings WINDOW same_row AS (PARTITION BY row_no)
     )"""
 
-SUSPECT_DAY_MONTH_SWAPS = f"{_SWAPS} SELECT * EXCLUDE (row_no, is_swapped) FROM judged WHERE is_swapped"
+SUSPECT_DAY_MONTH_SWAPS = f"{_SWAPS} SELECT * EXCLUDE (row_no, is_swapped) FROM decided WHERE is_swapped"
 
 REPAIR_DAY_MONTH_SWAPS = f"""{_SWAPS}
     SELECT ID, {sql.each(DATES, lambda name: f"(max(day) FILTER (column_name = '{name}'))::VARCHAR")},
            (count(*) FILTER (is_swapped))::INTEGER AS swapped_cells
-    FROM (SELECT *, if(is_swapped, suggested_date, {date_of("raw_value")}) AS day FROM judged)
+    FROM (SELECT *, if(is_swapped, suggested_date, {date_of("raw_value")}) AS day FROM decided)
     GROUP BY row_no, ID"""
 
 _VARYING = listed(f"if(count(DISTINCT [{name}]) > 1, '{name}', NULL)" for name in sorted(POLICY + sql.PERSONAL))

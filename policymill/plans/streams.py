@@ -63,8 +63,8 @@ def stream_latest_policy_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the latest state of every policy year from a feed that comes out of order and has deletions."""
     workspace = Workspace(spark)
     replay, messages = _feed_replay(workspace, data_dir)
-    table = workspace.table("policy_state")
-    replay.run(partial(feed.start_policy_state, messages, table, workspace.folder("keyless_messages"), RUN_TIME))
+    table, keyless = workspace.table("policy_state"), workspace.folder("keyless_messages")
+    replay.run(partial(feed.start_policy_state, messages, table, keyless, RUN_TIME, prune_every=replay.batches))
     return feed.read_policy_state(spark, table)
 
 

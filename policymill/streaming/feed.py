@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from policymill.functions.dates import utc_instant
 from policymill.functions.numbers import finite
 from policymill.operators.audit import change_log
-from policymill.operators.feed import clean_messages, keyless_messages
+from policymill.operators.feed import clean_messages, keyless_messages, latest_messages
 from policymill.operators.frames import all_filled, latest_per_key, select_once
 from policymill.operators.joins import broadcast_if_small, lookup
 from policymill.operators.lineage import with_lineage
@@ -25,7 +25,7 @@ from policymill.operators.star import fact_rows, rejected_facts
 from policymill.schema import FACT, FEED, MESSAGE_ORDER, POLICY_YEAR, RENEWAL, START
 from policymill.session import run_together, sql_settings
 from policymill.sources.files import make_folder
-from policymill.sources.tables import create_table, overwrite_partitions, replace_table
+from policymill.sources.tables import append_rows, create_table, overwrite_partitions, replace_table
 from policymill.streaming.runner import StreamOptions
 
 LATE_AFTER_SECONDS = 3600
@@ -99,36 +99,41 @@ def read_fact_journal(spark: SparkSession, journal_folder: str) -> DataFrame:
 
 
 def start_policy_state(
-    feed: DataFrame, state_table: str, keyless_folder: str, run_time: datetime, options: StreamOptions
+    feed: DataFrame,
+    state_table: str,
+    keyless_folder: str,
+    run_time: datetime,
+    options: StreamOptions,
+    prune_every: int = 100,
 ) -> StreamingQuery:
-    """Keep the latest message of every policy year in a table; read it with `read_policy_state`.
+    """Keep the latest message of every policy year in a table, which `read_policy_state` reads.
 
-    Deletions stay in the table, so that an older message arriving late can't undo them. The table is partitioned
-    by renewal year, and a batch rewrites only the years it has messages for. Taking the latest of the same
-    messages again gives the same rows, so a batch that is run twice does no harm.
+    Each batch adds its own latest messages, so the state is current after every batch at a cost that doesn't grow
+    with the table. Every `prune_every` batches, the messages that have been superseded are taken out. Deletions
+    stay, so that an older message arriving late can't undo them. A batch that is run twice only adds copies.
     """
     spark = feed.sparkSession
     messages = clean_messages(feed, run_time).withColumn("renewal_year", F.year(RENEWAL))
     if not spark.catalog.tableExists(state_table):
         create_table(spark, state_table, messages.schema, ["renewal_year"])
 
-    def merge(batch: DataFrame, _: int) -> None:
-        keyed = batch.where(all_filled(POLICY_YEAR))
-        years = [row.renewal_year for row in keyed.select("renewal_year").distinct().collect()]
-        stored = batch.sparkSession.table(state_table).where(F.col("renewal_year").isin(years))
-        merged = latest_per_key(stored.unionByName(keyed), POLICY_YEAR, MESSAGE_ORDER)
-        overwrite_partitions(well_sized(merged, ["renewal_year"]), state_table)
+    def update(batch: DataFrame, batch_id: int) -> None:
+        append_rows(latest_messages(batch), state_table)
+        if (batch_id + 1) % prune_every == 0:
+            current = latest_messages(batch.sparkSession.table(state_table))
+            overwrite_partitions(well_sized(current, ["renewal_year"]), state_table)
         spark.catalog.refreshTable(state_table)
 
     def set_aside(batch: DataFrame, batch_id: int) -> None:
         keyless_messages(batch).write.parquet(f"{keyless_folder}/batch={batch_id}", "overwrite")
 
-    return options.start(spark, _fanning_out(messages, merge, set_aside))
+    return options.start(spark, _fanning_out(messages, update, set_aside))
 
 
 def read_policy_state(spark: SparkSession, state_table: str) -> DataFrame:
     """The policy years that exist now, each with the message that last changed it."""
-    state = spark.table(state_table).where(~F.col("is_deleted")).drop("received_at", "is_deleted", "renewal_year")
+    latest = latest_per_key(spark.table(state_table), POLICY_YEAR, MESSAGE_ORDER)
+    state = latest.where(~F.col("is_deleted")).drop("received_at", "is_deleted", "renewal_year")
     return state.withColumn("changed_at", utc_instant(F.col("changed_at")))
 
 

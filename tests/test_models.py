@@ -1,4 +1,4 @@
-"""The models are judged on policy years they never saw, and on small tables whose answer is known."""
+"""The models are measured on policy years they never saw, and on small tables whose answer is known."""
 
 import itertools
 import math

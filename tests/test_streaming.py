@@ -59,7 +59,7 @@ def test_the_journal_takes_each_message_once(spark, workspace, harness):
 
 def test_a_late_message_neither_overwrites_a_newer_one_nor_undoes_a_deletion(spark, workspace, harness):
     table, keyless = workspace.table("state"), workspace.folder("keyless")
-    start = partial(feed.start_policy_state, harness.messages, table, keyless, RUN_TIME)
+    start = partial(feed.start_policy_state, harness.messages, table, keyless, RUN_TIME, prune_every=3)
 
     def state():
         return rows_of(feed.read_policy_state(spark, table).select("ID", "message_id"))
@@ -71,6 +71,10 @@ def test_a_late_message_neither_overwrites_a_newer_one_nor_undoes_a_deletion(spa
     harness.deliver(start, message(5, 10), message(6, 10, ID=2), message(7, 30, ID=3), other_year)
     harness.redo_last_batch(start)
     assert state() == [(1, 1), (1, 8), (3, 7)]
+
+    harness.deliver(start, message(9, 20, ID=2))
+    assert state() == [(1, 1), (1, 8), (3, 7)]
+    assert rows_of(spark.table(table).select("message_id")) == [(1,), (2,), (7,), (8,)]
     assert rows_of(spark.read.parquet(keyless).select("message_id")) == [(4,)]
 
 
