@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from policymill.operators.cleaning import non_finite_to_null
 from policymill.operators.frames import all_filled, select_once
-from policymill.operators.joins import lookup
+from policymill.operators.joins import join_back
 from policymill.schema import CUSTOMER_ATTRIBUTES, DIM_CUSTOMER, KEY, PLATE, RENEWAL, VEHICLE_ATTRIBUTES
 
 MEASUREMENTS = ("Power", "Cylinder_capacity", "Weight", "Length")
@@ -75,16 +75,16 @@ def fill_vehicle_gaps(clean: DataFrame, columns: Sequence[str] = MEASUREMENTS) -
     vehicle_day = [*vehicle, RENEWAL]
     rows = non_finite_to_null(clean).withColumn(RENEWAL, _renewal_day())
     earlier = Window.partitionBy(*vehicle).orderBy(RENEWAL).rowsBetween(Window.unboundedPreceding, -1)
+    latest_known = F.struct(*[F.last(name, ignorenulls=True).over(earlier).alias(name) for name in columns])
+    size = F.count("*").alias("_rows")
     offers = (
         select_once(rows, *vehicle_day, *columns)
-        .where(all_filled(vehicle_day))
         .groupBy(*vehicle_day)
-        .agg(*[F.max(name).alias(name) for name in columns], F.bool_or(~all_filled(columns)).alias("has_gap"))
-        .withColumn("_offer", F.struct(*[F.last(name, ignorenulls=True).over(earlier).alias(name) for name in columns]))
-        .where("has_gap")
-        .select(*vehicle_day, "_offer")
+        .agg(*[F.max(F.when(all_filled(vehicle_day), F.col(name))).alias(name) for name in columns], size)
+        .select(*vehicle_day, latest_known.alias("_offer"), "_rows")
     )
     offer = F.col("_offer")
     filled = {name: F.coalesce(name, offer[name]) for name in columns}
     filled_cells = sum((F.col(name).isNull() & offer[name].isNotNull()).cast("int") for name in columns)
-    return lookup(rows, offers, vehicle_day).withColumns({**filled, "filled_cells": filled_cells}).drop("_offer")
+    offered = join_back(rows, offers, vehicle_day, "_rows")
+    return offered.withColumns({**filled, "filled_cells": filled_cells}).drop("_offer", "_rows")

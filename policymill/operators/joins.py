@@ -5,9 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from policymill.functions.columns import column
+from policymill.functions.numbers import total
 from policymill.sources.scratch import materialize
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
+HOT_SHARE = 0.001
 
 
 def fits_broadcast(df: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> bool:
@@ -34,6 +37,24 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(keyed, F.struct(*keys) == F.col("_key"), how).drop("_key")
 
 
+def join_back(rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
+    """Left-join rows to values that were aggregated from them. The column `size` counts a group's rows.
+
+    A group is hot if it has over `HOT_SHARE` of the rows, so there are fewer than 1/`HOT_SHARE` of them. They are
+    broadcast, and their rows pass the shuffle under a salt that spreads them out. Identical rows compress so well
+    that Spark, which looks at bytes, might not notice the skew by itself.
+    """
+    groups = materialize(groups)
+    hot_size = groups.agg(total(size)).first()[0] * HOT_SHARE
+    values = F.struct(*[name for name in groups.columns if name not in keys])
+    hot = groups.where(F.col(size) > hot_size).select(*keys, values.alias("_hot"))
+    others = groups.select(*keys, F.lit(None).cast("int").alias("_salt"), values.alias("_values"))
+
+    salt = F.when(F.col("_hot").isNotNull(), F.spark_partition_id())
+    joined = lookup(lookup(rows, F.broadcast(hot), keys).withColumn("_salt", salt), others, [*keys, "_salt"])
+    return joined.withColumn("_values", F.coalesce("_hot", "_values")).select(*map(column, rows.columns), "_values.*")
+
+
 def version_at(events: DataFrame, versions: DataFrame, key: str, day: str) -> DataFrame:
     """Give each event the attributes of its key's version that is valid on its `day`, or nulls.
 

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from policymill.operators.joins import lookup
+from policymill.operators.joins import join_back
 from policymill.operators.partitioning import before_fan_out
 from policymill.sources.scratch import materialize
 
@@ -58,9 +58,9 @@ def similar_pairs(df: DataFrame, key: str, text: str, block: Sequence[str]) -> D
         rows.groupBy(*block)
         .agg(F.count("*").alias("members"), (F.min("key") < F.max("key")).alias("is_shared"))
         .where("is_shared")
-        .select(*block, (F.floor(F.log10("members")) + MAX_EDITS + 1).cast("int").alias("pieces"))
+        .withColumn("pieces", (F.floor(F.log10("members")) + MAX_EDITS + 1).cast("int"))
     )
-    members = materialize(lookup(rows, shared_blocks, block, "inner"))
+    members = materialize(join_back(rows, shared_blocks, block, "members").where("is_shared"))
 
     # Texts are matched before keys, so a text that many keys share is compared only once.
     texts = before_fan_out(members.select(*block, "text", "pieces"), [*block, "text"]).distinct()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from policymill.functions.numbers import ratio
 from policymill.operators.components import connected_components
 from policymill.operators.frames import all_filled, distinct_keys, select_once
-from policymill.operators.joins import lookup
+from policymill.operators.joins import join_back
 from policymill.operators.ranking import running_totals
 from policymill.operators.similarity import similar_pairs
 from policymill.schema import KEY, PLATE
@@ -54,11 +54,11 @@ def linked_customers(rows: DataFrame, identifiers: Sequence[str] = IDENTIFIERS)
         .distinct()
     )
     shared = holders.groupBy(*token).agg(F.min(KEY).alias("least"), F.count("*").alias("holders")).where("holders > 1")
-    edges = lookup(holders, shared, token, "inner").select(F.col(KEY).alias("node"), F.col("least").alias("neighbour"))
+    edges = join_back(holders, shared, token, "holders").select(KEY, "least").dropna().toDF("node", "neighbour")
 
     labels = connected_components(edges)
     groups = labels.groupBy("component").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
-    linked = lookup(labels, groups, ["component"]).withColumnRenamed("node", KEY)
+    linked = join_back(labels, groups, ["component"], "group_size").withColumnRenamed("node", KEY)
     return (
         distinct_keys(rows, KEY)
         .join(linked, KEY, "left")
@@ -84,7 +84,7 @@ def reidentification_risk(cleaned: DataFrame) -> DataFrame:
     members = materialize(cleaned.where(all_filled([KEY])).withColumns(traits).select(KEY, *traits).distinct())
     sizes = members.groupBy(*traits).agg(F.count("*").alias("group_size"))
     histogram = (
-        lookup(members, sizes, list(traits))
+        join_back(members, sizes, list(traits), "group_size")
         .groupBy(KEY)
         .agg(F.min("group_size").alias("group_size"))
         .groupBy("group_size")

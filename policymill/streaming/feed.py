@@ -18,7 +18,7 @@ from policymill.functions.numbers import finite
 from policymill.operators.audit import change_log
 from policymill.operators.feed import clean_messages, keyless_messages, latest_messages
 from policymill.operators.frames import all_filled, latest_per_key, select_once
-from policymill.operators.joins import broadcast_if_small, lookup
+from policymill.operators.joins import broadcast_if_small, join_back, lookup
 from policymill.operators.lineage import with_lineage
 from policymill.operators.partitioning import well_sized
 from policymill.operators.star import fact_rows, rejected_facts
@@ -184,10 +184,11 @@ def start_premium_alerts(
     """
 
     def raise_alerts(batch: DataFrame, batch_id: int) -> None:
-        known, keys = batch.sparkSession.table(known_premiums), batch.select(*POLICY_YEAR).distinct()
-        needed = lookup(known, broadcast_if_small(keys), POLICY_YEAR, "left_semi")
+        keys = broadcast_if_small(batch.groupBy(*POLICY_YEAR).count())
+        needed = lookup(batch.sparkSession.table(known_premiums), keys, POLICY_YEAR, "inner")
         alerts = (
-            lookup(batch, needed, POLICY_YEAR, "inner")
+            join_back(batch, needed, POLICY_YEAR, "count")
+            .drop("count")
             .where(F.col("new_premium") != F.col("stored_premium"))
             .withColumn(RENEWAL, F.col(RENEWAL).cast("date"))
         )

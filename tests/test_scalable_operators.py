@@ -10,11 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from policymill.operators.components import connected_components
-from policymill.operators.joins import fits_broadcast, lookup, version_at
+from policymill.operators.joins import fits_broadcast, join_back, lookup, version_at
 from policymill.operators.ranking import lower_medians, number_keys, running_totals
 from policymill.operators.similarity import similar_pairs
 from policymill.session import sql_settings
-from tests.support import frame, plan_of, rows_of
+from tests.support import assert_same_table, frame, plan_of, rows_of
 
 
 @pytest.fixture
@@ -65,6 +65,14 @@ def test_lookup_lets_spark_split_a_hot_key_even_after_an_aggregation(spark, many
         assert "skew=true" in plan_of(joined)
 
 
+def test_join_back_is_exact_and_even_for_hot_and_ordinary_groups(spark, many_partitions):
+    rows = spark.range(8000, numPartitions=40).withColumn("key", F.when(F.rand(1) > 0.5, F.floor(F.col("id") / 3)))
+    groups = rows.groupBy("key").count().where("key IS NULL OR key < 2000")
+    joined = join_back(rows, groups, ["key"], "count")
+    assert_same_table(joined, lookup(rows, groups, ["key"]))
+    assert max(row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()) < 2000
+
+
 def test_broadcast_check_measures_bytes_not_rows(spark):
     assert fits_broadcast(spark.range(50), limit_bytes=1000)
     assert not fits_broadcast(frame(spark, [("x" * 2000,)], "text string"), limit_bytes=1000)
