@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from policymill.jobs.outcome import Outcome, finished
 from policymill.operators.joins import broadcast_if_small, lookup
-from policymill.sources.tables import overwrite_partitions, partition_columns, table_location
+from policymill.sources.tables import in_partitions, overwrite_partitions, partition_columns, table_location
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
+_MAX_PASSES = 8
 
 
 def partition_files(spark: SparkSession, table: str) -> DataFrame:
@@ -38,7 +39,7 @@ def _rewrite_crowded_partitions(spark: SparkSession, table: str, target_bytes: i
 
     # A partition's rows are dealt out to `wanted` consecutive tasks, each of which writes one file of it.
     # The deal goes by where a row is stored, so it is even for identical rows and the same in a retried task.
-    rows = spark.table(table).where(F.col(partition).isin([entry[partition] for entry in plan]))
+    rows = spark.table(table).where(in_partitions(partition, [entry[partition] for entry in plan]))
     located = rows.withColumn("_place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
     task = F.pmod(F.hash(partition), F.lit(tasks)) + F.pmod("_place", "wanted")
     dealt = lookup(located, crowded, [partition])
@@ -54,6 +55,9 @@ def compact_table(spark: SparkSession, table: str, target_bytes: int = TARGET_FI
     may then call for fewer still; the job goes on until none does, and running it again rewrites nothing.
     """
     rewrites = 0
-    while rewritten := _rewrite_crowded_partitions(spark, table, target_bytes):
+    for _ in range(_MAX_PASSES):
+        rewritten = _rewrite_crowded_partitions(spark, table, target_bytes)
+        if not rewritten:
+            return finished(table, spark.table(table), partition_rewrites=rewrites)
         rewrites += rewritten
-    return finished(table, spark.table(table), partition_rewrites=rewrites)
+    raise RuntimeError(f"{table} still has too many files; is it being written to, or do stray files lie in it?")

@@ -17,7 +17,14 @@ from policymill.operators.star import fact_rows
 from policymill.schema import FACT, FACT_POLICY_YEAR, POLICY_YEAR, RENEWAL, START
 from policymill.session import run_together
 from policymill.sources.scratch import materialize
-from policymill.sources.tables import drop_partitions, overwrite_partitions, read_table, replace_table, swap_table
+from policymill.sources.tables import (
+    drop_partitions,
+    in_partitions,
+    overwrite_partitions,
+    read_table,
+    replace_table,
+    swap_table,
+)
 
 log = logging.getLogger(__name__)
 
@@ -71,7 +78,7 @@ def refresh_facts(
     rewritten = [day[START] for day in touched if day.remains]
     emptied = [day[START] for day in touched if not day.remains]
 
-    kept = lookup(facts.where(F.col(START).isin(rewritten)), replaced, FACT_POLICY_YEAR, "left_anti")
+    kept = lookup(facts.where(in_partitions(START, rewritten)), replaced, FACT_POLICY_YEAR, "left_anti")
     overwrite_partitions(well_sized(kept.unionByName(gained), [START]), fact_table)
     drop_partitions(spark, fact_table, emptied)
     log.info("refreshed %s: %d partitions rewritten, %d removed", fact_table, len(rewritten), len(emptied))

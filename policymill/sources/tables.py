@@ -6,11 +6,11 @@ database's location. Renaming or dropping one therefore moves and deletes no fil
 
 import logging
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from policymill.functions.columns import column, quoted
@@ -55,6 +55,11 @@ def partition_columns(spark: SparkSession, name: str) -> list[str]:
     return listed[listed.index("# col_name") + 1 :] if "# col_name" in listed else []
 
 
+def in_partitions(partition_column: str, values: Iterable[date | int | str]) -> Column:
+    """A filter on partition values. They go as text, since a date literal from October 1582 would be shifted."""
+    return column(partition_column).isin([str(value) for value in values])
+
+
 def register_files(spark: SparkSession, name: str, path: str, file_format: str | None = None) -> str:
     """Make existing files known to the catalog as table `name`, without copying them. Returns the name."""
     spark.catalog.createTable(name, path, file_format)

@@ -10,8 +10,11 @@ from policymill.profiles import NUMBER_TYPES
 from policymill.schema import DATE_COLUMNS
 from tests.support import message, policy
 
+# One of the ten days that the change from the Julian calendar skipped.
+_CALENDAR_GAP = "1582-10-10"
+
 _DATES = [
-    *("0001-01-01", "01/01/0000", "31/12/9999", "1582-10-10", "29/02/2023", "29/02/2024", "12/25/2015", "13/13/2015"),
+    *("0001-01-01", "01/01/0000", "31/12/9999", _CALENDAR_GAP, "29/02/2023", "29/02/2024", "12/25/2015", "13/13/2015"),
     *("5/1/15", "2015-1-5 3:4:5", "2015-01-05 24:00:00", "2015-01-05 23:59:60", "2015-01-05 1:2:3.1234567"),
     *("MAY 5 2020", "5 sept 2020", "31 june 2020", "2020-01-05\n", " 2020-01-05", "٠٥/٠١/٢٠٢٠"),
     *("NaT", "", " ", "epoch"),
@@ -38,6 +41,7 @@ def _policies() -> list[dict]:
     rows += [policy(ID=400, R_Claims_history=value) for value in (float("nan"), float("-inf"), -0.0, 0.0, -2.675, 1e8)]
     rows += [policy(ID=401, Type_risk=code, N_doors=code, Area=code) for code in (-32769, -32768, 9, 10, 32768)]
     rows += [policy(ID=402, Date_last_renewal="31/01/1900", Date_next_renewal="31/12/9999")]
+    rows += [policy(ID=410 + code, Date_start_contract=_CALENDAR_GAP, Type_risk=code) for code in (1, 2)]
     rows += [policy(ID=403 + n, ZipCode="7", Last_Name="x" * 2000 + "yz"[:n]) for n in range(3)]
     return rows + [policy(ID=500, LicensePlateNumber="HOT-1", Weight="0")] * 300
 
@@ -51,6 +55,7 @@ def _messages() -> list[dict]:
         message(9_000_003, 1, **hot, is_deleted=True),
         message(9_000_004, ID=12, Date_last_renewal="31/12/9999", is_deleted=True),
         message(9_000_005, ID=400, Max_policies="40000"),
+        message(9_000_009, ID=411, Date_start_contract=_CALENDAR_GAP, Premium="9"),
         *[early] * 5,
         message(9_000_007, **dict.fromkeys(policy())),
         message(9_000_008, **dict.fromkeys(policy()) | {"ID": 600}),
