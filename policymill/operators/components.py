@@ -6,7 +6,7 @@ logarithmic number of passes, each cheaper than the last. See Boegeholz, Brand a
 component analysis", ICDE 2020.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from policymill.operators.joins import lookup
@@ -27,7 +27,7 @@ def _follow(df: DataFrame, name: str, moves: DataFrame) -> DataFrame:
 def _choose_moves(edges: DataFrame, seed: int) -> DataFrame:
     """Per node, whichever of itself and its neighbours has the lowest priority."""
 
-    def priority(name: str):
+    def priority(name: str) -> Column:
         return F.xxhash64(F.lit(seed), name)
 
     better = F.when(priority("neighbour") < priority("node"), F.col("neighbour")).otherwise(F.col("node"))
@@ -41,20 +41,23 @@ def _simplify(edges: DataFrame) -> DataFrame:
     return materialize(edges.where(F.col("node") != F.col("neighbour")).select(*ends).distinct())
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, broadcast_edges: int = 500_000) -> DataFrame:
     """Label the ends of undirected edges (`node`, `neighbour`; both bigint) with their `component`.
 
-    The label is one of the component's nodes. Nodes whose only edges are loops are left out.
+    The label is one of the component's nodes. Nodes whose only edges are loops are left out. Once no more than
+    `broadcast_edges` are left, and so at most twice as many nodes, the nodes are broadcast instead of shuffled.
     """
     edges = _simplify(edges)
     passes = []
-    while not edges.isEmpty():
+    while remaining := edges.count():
         moves = materialize(_choose_moves(edges, seed=len(passes)))
-        edges = _simplify(_follow(_follow(edges, "node", moves), "neighbour", moves))
-        passes.append(moves)
+        steps = F.broadcast(moves) if remaining <= broadcast_edges else moves
+        edges = _simplify(_follow(_follow(edges, "node", steps), "neighbour", steps))
+        passes.append((moves, remaining))
 
     # Working back from the last pass keeps every join as small as the pass it belongs to.
-    labels = passes.pop() if passes else edges.toDF("node", "component")
-    for moves in reversed(passes):
-        labels = _follow(moves, "component", labels)
+    labels, labelled_edges = edges.toDF("node", "component"), 0
+    for moves, edge_count in reversed(passes):
+        labels = _follow(moves, "component", F.broadcast(labels) if labelled_edges <= broadcast_edges else labels)
+        labelled_edges = edge_count
     return materialize(labels)

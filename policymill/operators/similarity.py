@@ -9,7 +9,7 @@ remainder and so fewer chance matches, and their work is spread over the cluster
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from policymill.operators.joins import join_back
@@ -33,7 +33,7 @@ def _signatures(texts: DataFrame, block: Sequence[str], alignments: Sequence[tup
     text, pieces, first, second, growth, shift = map(F.col, ["text", "pieces", "first", "second", "growth", "shift"])
     length = F.length(text) - growth
 
-    def cut(piece):
+    def cut(piece: Column) -> Column:
         return F.floor(piece * length / pieces).cast("int")
 
     before = F.substring(text, F.lit(1), cut(first))

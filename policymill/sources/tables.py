@@ -126,6 +126,11 @@ def drop_partitions(spark: SparkSession, name: str, days: Sequence[date]) -> Non
         spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {clause}")
 
 
+def _rename(spark: SparkSession, name: str, new_name: str) -> None:
+    without_catalog = ".".join(new_name.split(".")[-2:])
+    spark.sql(f"ALTER TABLE {name} RENAME TO {without_catalog}")
+
+
 def swap_table(df: DataFrame, name: str, allow_schema_change: bool = False) -> DataFrame:
     """Replace a table by rows computed from it, and return it as stored.
 
@@ -138,7 +143,7 @@ def swap_table(df: DataFrame, name: str, allow_schema_change: bool = False) -> D
     version = uuid.uuid4().hex[:12]
     staged, retired = f"{name}__{version}", f"{name}__before_{version}"
     _save(df, staged, _default_location(spark, staged), partition_columns(spark, name))
-    spark.sql(f"ALTER TABLE {name} RENAME TO {retired}")
-    spark.sql(f"ALTER TABLE {staged} RENAME TO {name}")
+    _rename(spark, name, retired)
+    _rename(spark, staged, name)
     log.info("replaced %s; its previous version is %s", name, retired)
     return spark.table(name)

@@ -1,4 +1,4 @@
-"""Delivered CSV files and CSV export."""
+"""Delivered CSV files and CSV export. The files, damaged lines included, are made up for the tests."""
 
 import csv
 import random

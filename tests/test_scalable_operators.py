@@ -102,7 +102,7 @@ def test_components_follow_long_chains_hubs_and_cycles(spark):
             merged = group_of.get(one, frozenset([one])) | group_of.get(other, frozenset([other]))
             group_of.update(dict.fromkeys(merged, merged))
 
-    labels = rows_of(connected_components(frame(spark, edges, "node bigint, neighbour bigint")))
+    labels = rows_of(connected_components(frame(spark, edges, "node bigint, neighbour bigint"), broadcast_edges=100))
     assert [node for node, _ in labels] == sorted(group_of)
     assert all(label in group_of[node] for node, label in labels)
     assert len({label for _, label in labels}) == len(set(group_of.values()))

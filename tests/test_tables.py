@@ -25,7 +25,7 @@ from tests.support import RUN_TIME, data_files, frame, policy, rows_of
 
 
 def test_cleaning_in_place_changes_the_schema_only_on_request(spark, workspace):
-    table = workspace.table("policies")
+    table = f"spark_catalog.{workspace.table('policies')}"
     before = rows_of(replace_table(frame(spark, [policy(Premium="-5")]), table))
     with pytest.raises(SchemaChangeError, match="Premium"):
         clean_in_place(spark, table, RUN_TIME)
