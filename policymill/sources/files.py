@@ -21,6 +21,16 @@ def make_folder(spark: SparkSession, path: str) -> str:
     return system.makeQualified(target).toString()
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file. It must not exist."""
+    system, target = _resolve(spark, path)
+    stream = system.create(target, False)
+    try:
+        stream.write(bytearray(content))
+    finally:
+        stream.close()
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder. The target must not exist."""
     system, origin = _resolve(spark, source)

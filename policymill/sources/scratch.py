@@ -30,6 +30,19 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """Make a folder of its own below the shared one, and return its fully qualified path."""
+    return make_folder(spark, f"{shared_folder(spark)}/{purpose}_{uuid.uuid4().hex}")
+
+
+def stage(df: DataFrame) -> DataFrame:
+    """Like `materialize`, but as Parquet: the copy is compressed, and readers fetch only what they need."""
+    spark = df.sparkSession
+    path = f"{new_folder(spark, 'stage')}/rows"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def create_database(spark: SparkSession, name: str, location: str) -> None:
     """Create a database whose tables lie below `location`, unless it exists."""
     literal = location.replace("\\", "\\\\").replace("'", "\\'")
