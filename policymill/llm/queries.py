@@ -15,7 +15,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from policymill.llm import chat, impact_search, pieces, secret_scan, url_rules, warc
+from policymill.llm import (
+    chat,
+    decontamination,
+    impact_search,
+    importance,
+    near_duplicates,
+    pieces,
+    secret_scan,
+    url_rules,
+    warc,
+)
+from policymill.llm.documents import ROW_KEY
+from policymill.llm.ppm import PpmModel
+from policymill.llm.word_model import WordModel
+from policymill.operators.joins import lookup
 from policymill.plans.dataset import RUN_TIME, load
 from policymill.sources.scratch import new_folder
 
@@ -43,6 +57,54 @@ def sampled_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     return pieces.encode(load(spark, data_dir, "documents"), piece_vocabulary(tokenizer_dir))
 
 
+def quality_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled documents, which are `wanted` if they are of good quality and not toxic."""
+    wanted = (F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1)
+    return load(spark, data_dir, "labels").select("doc_id", wanted.alias("wanted"))
+
+
+def quality_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's importance weight towards the good labelled ones, and whether resampling selects it."""
+    chosen = importance.select_by_example(load(spark, data_dir, "documents"), quality_examples(spark, data_dir))
+    return chosen.select("doc_id", F.col("selected").alias("keep"), "log_weight", "draw")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability by partial matching, beside that by word frequencies alone.
+
+    Both models ignore the case of A-Z, and learn from all but a seventh of the documents, which are `held_out`. A
+    document without an id is learnt from.
+    """
+    docs = load(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 7).eqNullSafe(2)
+    training = docs.where(~held_out)
+    words = WordModel.fit(training)
+    by_words = words.score(docs).withColumnRenamed("score", "base_score")
+    by_bytes = PpmModel.fit(training, lower_case=True).score(docs).dropDuplicates(ROW_KEY)
+    return lookup(by_words, by_bytes, ROW_KEY).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(words.tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+        "bits_per_byte",
+    )
+
+
+def shingle_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group and number of links, where linked documents share 85% of their 4-word shingles."""
+    groups = near_duplicates.similar_groups(load(spark, data_dir, "documents"), shingle_words=4, percent=85)
+    return groups.select("doc_id", "n_shingles", "component_id", "n_links")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, whether it holds items of the benchmark, and which."""
+    docs = load(spark, data_dir, "documents")
+    return decontamination.flag_documents(docs, decontamination.find_leaks(docs, load(spark, data_dir, "benchmark")))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's host and path, the longest of `URL_RULES` that fits it, and its verdict; without a rule, allow."""
     rules = spark.range(1).select(F.stack(F.lit(len(URL_RULES)), *[F.lit(part) for rule in URL_RULES for part in rule]))
@@ -86,4 +148,4 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "warc")
     warc.write_warc(load(spark, data_dir, "pages"), folder, RUN_TIME)
     records = warc.read_warc(spark, folder, payloads=False)
-    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "file", "offset")
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

@@ -128,13 +128,20 @@ class SecretLedger:
         found = self._with_findings(require_columns(files, [*keys, text_column]), keys, text_column)
         return found.select("row.*", "findings")
 
-    def redact(self, files: DataFrame, text_column: str = "text", marker: str = "[SECRET]") -> DataFrame:
-        """Like `scan`, but return all of `files`, with a `marker` for each stretch of overlapping findings."""
+    def redact(
+        self, files: DataFrame, text_column: str = "text", length_column: str | None = None, marker: str = "[SECRET]"
+    ) -> DataFrame:
+        """Like `scan`, but return all of `files`, with a `marker` for each stretch of overlapping findings.
+
+        Where the text changes, so does its length in `length_column`, if there is one. Other rows stay as they are.
+        """
         found = self._with_findings(require_columns(files, [text_column]), files.columns, text_column)
-        text = F.col("row")[text_column]
-        redacted = F.when(F.size("findings") > 0, _cut_out(text, F.col("findings"), marker)).otherwise(text)
-        kept = [(redacted if name == text_column else F.col("row")[name]).alias(name) for name in files.columns]
-        return found.select(*kept)
+        row, findings = F.col("row"), F.col("findings")
+        found = found.select(row, F.when(F.size(findings) > 0, _cut_out(row[text_column], findings, marker)).alias("new"))
+        changes = {length_column: F.length("new"), text_column: F.col("new")}
+        return found.select(
+            *[(F.coalesce(changes[name], row[name]) if name in changes else row[name]).alias(name) for name in files.columns]
+        )
 
     def _with_findings(self, files: DataFrame, kept: Sequence[str], text_column: str) -> DataFrame:
         text = F.coalesce(column(text_column), F.lit(""))

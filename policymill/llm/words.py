@@ -30,9 +30,14 @@ class Tokens:
         """For each token, the number of its text."""
         return owners_of(self.offsets)
 
+    def of(self, text: int) -> np.ndarray:
+        """The tokens of one text."""
+        return self.values[self.offsets[text] : self.offsets[text + 1]]
+
     def where(self, keep: np.ndarray) -> "Tokens":
         """The tokens for which `keep` is true."""
-        return Tokens(self.values[keep], offsets_of(keep)[self.offsets])
+        places = np.flatnonzero(keep)
+        return Tokens(self.values[places], np.searchsorted(places, self.offsets))
 
     def first(self, counts: np.ndarray) -> "Tokens":
         """So many tokens from the start of each text."""
