@@ -1,10 +1,11 @@
 """Choosing documents that resemble a target, by importance resampling.
 
-Target and raw text each get a generative model: a multinomial over hashed word unigrams and bigrams. A document's
-importance weight is the ratio of its probabilities under the two. Taking the k highest log weights after adding Gumbel
-noise samples k documents without replacement in proportion to their weights (Xie et al., "Data Selection for Language
-Models via Importance Resampling", NeurIPS 2023). The models have a fixed number of buckets, so they can be collected
-and broadcast at any scale, and no text is shuffled.
+Target and raw text each get a generative model: a multinomial over hashed n-grams. These are words, pairs of words,
+and pairs of word shapes, which can be learnt from few examples and in any language. A document's importance weight is
+the ratio of its probabilities under the two models. Taking the k highest log weights after adding Gumbel noise samples
+k documents without replacement in proportion to their weights (Xie et al., "Data Selection for Language Models via
+Importance Resampling", NeurIPS 2023). The models have a fixed number of buckets, so they can be collected and
+broadcast at any scale, and no text is shuffled.
 """
 
 from dataclasses import dataclass
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from policymill.llm.batches import Batches, map_batches, slices, with_columns
 from policymill.llm.documents import ROW_KEY, text_rows
-from policymill.llm.words import Tokens, split_words
+from policymill.llm.words import Tokens, split_words, word_shapes
 from policymill.operators.joins import broadcast_if_small
 from policymill.operators.ranking import running_totals
 from policymill.sources.scratch import stage
@@ -34,7 +35,8 @@ def _uniform(seed: int, *keys: str) -> Column:
 
 def _features(texts: pa.Array, buckets: int) -> list[Tokens]:
     words = split_words(texts)
-    return [Tokens((grams.values % buckets).view(np.int64), grams.offsets) for grams in (words, words.ngrams(2))]
+    kinds = words, words.ngrams(2), word_shapes(texts, words).ngrams(2)
+    return [Tokens((grams.values % buckets).view(np.int64), grams.offsets) for grams in kinds]
 
 
 @dataclass(frozen=True)
@@ -44,7 +46,7 @@ class ImportanceModel:
     log_ratios: np.ndarray
 
     @classmethod
-    def fit(cls, texts: DataFrame, buckets: int = 2**18, prior_count: float = 5.0) -> "ImportanceModel":
+    def fit(cls, texts: DataFrame, buckets: int = 2**18, prior_count: float = 20.0) -> "ImportanceModel":
         """Count the n-grams of every `text` for the models that it belongs to, by `in_raw` and `in_target`.
 
         The target model is smoothed towards the raw one by `prior_count` occurrences per bucket, so a bucket with

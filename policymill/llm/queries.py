@@ -58,9 +58,10 @@ def sampled_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
 
 def quality_examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labelled documents, which are `wanted` if they are of good quality and not toxic."""
-    wanted = (F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1)
-    return load(spark, data_dir, "labels").select("doc_id", wanted.alias("wanted"))
+    """The labelled documents, `wanted` if their quality is good. Well-written toxic ones are no example of either."""
+    wanted = F.col("quality") == 1
+    labels = load(spark, data_dir, "labels").where(~(wanted & F.col("toxic").eqNullSafe(1)))
+    return labels.select("doc_id", wanted.alias("wanted"))
 
 
 def quality_selection(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,9 +8,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
-from policymill.llm.batches import offsets_of, owners_of, ranges, scramble
+from policymill.llm.batches import byte_view, offsets_of, owners_of, ranges, scramble
 
 _PUNCTUATION = string.punctuation + "¡¿«»‘’‚“”„–—…"
+# What each byte looks like: a capital, a small or non-ASCII letter, a digit, white space, or else itself.
+_LOOKS = np.arange(256, dtype=np.uint8)
+_LOOKS[list(string.ascii_uppercase.encode())] = ord("A")
+_LOOKS[[*string.ascii_lowercase.encode(), *range(128, 256)]] = ord("a")
+_LOOKS[list(string.digits.encode())] = ord("0")
+_LOOKS[list(string.whitespace.encode())] = ord(" ")
 
 
 @dataclass(frozen=True)
@@ -86,3 +92,14 @@ def split_words(texts: pa.Array, loosely: bool = False) -> Tokens:
     is_word = pc.binary_length(spellings).to_numpy() > 0
     numbers = encoded.indices.to_numpy()
     return Tokens(hashes[numbers], lists.offsets.to_numpy()).where(is_word[numbers])
+
+
+def word_shapes(texts: pa.Array, words: Tokens) -> Tokens:
+    """For each of `split_words(texts)`: what its first and last bytes look like, and whether it repeats the last word."""
+    content, offsets = byte_view(texts)
+    looks = np.insert(_LOOKS[content], offsets, ord(" "))
+    edges = np.flatnonzero(np.diff(looks != ord(" ")))
+    repeats = words.values == np.roll(words.values, 1)
+    repeats[words.offsets[:-1][words.counts > 0]] = False
+    first, last = looks[edges[::2] + 1].astype(np.uint64), looks[edges[1::2]].astype(np.uint64)
+    return Tokens(first << 9 | last << 1 | repeats, words.offsets)

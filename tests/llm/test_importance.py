@@ -1,10 +1,12 @@
 import math
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from policymill.llm.importance import ImportanceModel, gumbel_top_k, select_by_example
+from policymill.llm.words import split_words, word_shapes
 from tests.llm.plain import ODD_DOCS, prose
 from tests.support import frame, rows_of
 
@@ -15,11 +17,19 @@ def test_a_weight_is_the_ratio_of_the_two_models(table):
     texts = table([("a a", True, True), ("b b", True, False)], "text string, in_raw boolean, in_target boolean")
     weights = ImportanceModel.fit(texts, prior_count=1).weigh(table([(1, "A a"), (2, "b"), (3, "c"), (4, "a " * 5000)]))
     # The target has half of all n-grams: it is expected to hold one 'a' and half an 'a a', and holds twice that.
+    # Both texts have the same shape, so shapes weigh nothing.
     word, pair = math.log(3 / 2), math.log(2 / 1.5)
-    expected = [2 * word + pair, math.log(1 / 2), 0, (5000 * word + 4999 * pair) * 512 / 9999]
+    expected = [2 * word + pair, math.log(1 / 2), 0, (5000 * word + 4999 * pair) * 512 / (5000 + 2 * 4999)]
     assert [weight for _, weight in rows_of(weights.select("doc_id", "log_weight"))] == pytest.approx(expected)
 
 
+def test_shapes_tell_case_digits_punctuation_and_repetition():
+    texts = pa.array(["Ab cd, cd,", None, "cd,\nÉé 42 "])
+    shapes = word_shapes(texts, split_words(texts))
+    spelled = [chr(shape >> 9) + chr(shape >> 1 & 255) + "+" * (shape & 1) for shape in shapes.values.tolist()]
+    assert (spelled, shapes.counts.tolist()) == (["Aa", "a,", "a,+", "a,", "aa", "00"], [3, 0, 3])
+
+
 def test_rows_are_drawn_in_proportion_to_their_weights(spark):
     weights = spark.range(90_000).select(
         F.col("id").alias("doc_id"), F.lit(0).alias("text_hash"), F.log(1 + 2.0 * (F.col("id") % 3)).alias("log_weight")
