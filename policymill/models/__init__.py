@@ -1 +1,5 @@
 """Pricing, lapse, imputation and anomaly models learned from clean policy rows."""
+
+
+class NotConvergedError(RuntimeError):
+    """A fit reached its limit of steps without settling."""

@@ -5,7 +5,7 @@ score is the most standard deviations by which one measure misses what another,
 Working pair by pair needs no filling of missing values and lets the score name its cause.
 """
 
-from itertools import combinations
+from itertools import combinations, permutations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ from policymill.sources.scratch import materialize
 ANOMALY_THRESHOLD = 6.0
 
 _AMOUNTS = ("Premium", "Value_vehicle", "Power", "Cylinder_capacity", "Weight", "Length")
+_ENGINE = ("Power", "Cylinder_capacity")
 
 # Values further than this many deviations from a first estimate of the mean are left out of the second.
 _TRIM = 4.0
@@ -73,6 +74,10 @@ def anomaly_scores(cleaned: DataFrame, threshold: float = ANOMALY_THRESHOLD) ->
 
     surprises = {f"{name} vs Type_risk": F.abs(name) for name in names}
     surprises |= {f"{one} vs {other}": compiled_apart(_surprise(one, other)) for one, other in combinations(names, 2)}
+    # A zero has no logarithm. Beside a real engine it is as far off as a 1 would be, and never less than anomalous.
+    for one, other in permutations(_ENGINE):
+        distance = F.greatest(F.abs(F.col(f"mean_{one}")) / F.col(f"deviation_{one}"), F.lit(threshold + 1))
+        surprises[f"{one} of 0 vs {other}"] = F.when((F.col("shown")[one] == 0) & (F.col("shown")[other] > 0), distance)
     score = F.array_max("surprises")
     reason = F.get(F.lit(list(surprises)), (F.array_position("surprises", score) - 1).cast("int"))
     return standardized.withColumn("surprises", F.array(*surprises.values())).select(

@@ -1,7 +1,7 @@
 """Features of a clean policy row whose dates are typed and whose numbers are finite.
 
-Cleaning lets absurd values through, such as a renewal in the year 9999 or a weight of 10^20. Each feature is
-therefore held to a plausible range, so that no single row can tilt a fit.
+Cleaning lets absurd values through, such as a renewal in the year 9999 or a weight of 10^20. Nothing here has a fixed
+range; `regression.fit_linear` learns from its training rows which values are absurd.
 """
 
 from pyspark.sql import Column
@@ -13,26 +13,12 @@ from policymill.schema import RENEWAL, START
 Features = dict[str, Column]
 
 RISK_TYPES = {1: "motorbike", 2: "van", 3: "car", 4: "farm_vehicle"}
-
-_PLAUSIBLE_MEASUREMENTS = {
-    "Power": (1, 2_000),
-    "Cylinder_capacity": (20, 30_000),
-    "Weight": (20, 60_000),
-    "Value_vehicle": (50, 5_000_000),
-}
-
-
-def clip(value: Column, low: float, high: float) -> Column:
-    """Limit a value to a range. Null stays null."""
-    return F.when(value < low, low).when(value > high, high).otherwise(value)
-
-
-def _plausible(value: Column, low: float, high: float) -> Column:
-    return F.when(value.between(low, high), value)
+_MEASUREMENTS = ("Power", "Cylinder_capacity", "Weight", "Value_vehicle")
 
 
 def _flag(name: str) -> Column:
-    return _plausible(F.col(name), 0, 1)
+    """A code of 0 or 1; any other is unknown."""
+    return F.when(F.col(name).isin(0, 1), F.col(name))
 
 
 def years_at_renewal(since: str) -> Column:
@@ -42,11 +28,11 @@ def years_at_renewal(since: str) -> Column:
 
 def policyholder() -> Features:
     """Age and experience, with extra terms for the young and the newly licensed, and where and who drives."""
-    age = _plausible(years_at_renewal("Date_birth"), 14, 110)
-    experience = _plausible(years_at_renewal("Date_driving_licence"), 0, 95)
+    age = years_at_renewal("Date_birth")
+    experience = years_at_renewal("Date_driving_licence")
     return {
         "age": age,
-        **{f"years_under_{limit}": clip(limit - age, 0, limit) for limit in (25, 32, 40)},
+        **{f"years_under_{limit}": F.when(age >= limit, 0).otherwise(limit - age) for limit in (25, 32, 40)},
         "experience": F.log1p(experience),
         "urban": _flag("Area"),
         "second_driver": _flag("Second_driver"),
@@ -57,16 +43,16 @@ def vehicle() -> Features:
     """Risk type, fuel, age and the logarithms of the vehicle's measurements."""
     return {
         **{kind: F.col("Type_risk").eqNullSafe(code) for code, kind in RISK_TYPES.items()},
-        **{name: F.log(_plausible(F.col(name), *bounds)) for name, bounds in _PLAUSIBLE_MEASUREMENTS.items()},
+        **{name: F.log(name) for name in _MEASUREMENTS},
         "doorless": F.col("N_doors") == 0,
         "diesel": F.col("Type_fuel").eqNullSafe("D"),
-        "vehicle_age": _plausible(F.year(RENEWAL) - F.col("Year_matriculation"), 0, 60),
+        "vehicle_age": F.year(RENEWAL) - F.col("Year_matriculation"),
     }
 
 
 def weight_by_risk_type() -> Features:
     """A slope on weight for each risk type: a heavier tractor isn't longer in the way a heavier van is."""
-    weight = F.log(_plausible(F.col("Weight"), *_PLAUSIBLE_MEASUREMENTS["Weight"]))
+    weight = F.log("Weight")
     return {f"{kind}_weight": F.when(F.col("Type_risk") == code, weight) for code, kind in RISK_TYPES.items()}
 
 
@@ -75,11 +61,11 @@ def contract() -> Features:
     return {
         "broker": _flag("Distribution_channel"),
         "half_yearly": _flag("Payment"),
-        "renewal_year": _plausible(F.year(RENEWAL) - 2000, -30, 60),
-        "contract_age": _plausible(years_at_renewal(START), 0, 80),
-        "seniority": _plausible(F.col("Seniority"), 0, 80),
-        "earlier_claims": F.log1p(_plausible(F.col("N_claims_history"), 0, 200)),
-        "earlier_claim_rate": F.log1p(_plausible(F.col("R_Claims_history"), 0, 20)),
+        "renewal_year": F.year(RENEWAL),
+        "contract_age": years_at_renewal(START),
+        "seniority": F.col("Seniority"),
+        "earlier_claims": F.log1p("N_claims_history"),
+        "earlier_claim_rate": F.log1p("R_Claims_history"),
     }
 
 
@@ -90,9 +76,9 @@ def risk() -> Features:
 
 def price() -> Features:
     """The year's premium."""
-    return {"premium": F.log(_plausible(F.col("Premium"), 10, 10_000))}
+    return {"premium": F.log("Premium")}
 
 
 def claims_this_year() -> Features:
     """Whether and how often the policyholder claimed in this policy year."""
-    return {"has_claim": F.col("N_claims_year") > 0, "claims": clip(F.col("N_claims_year"), 0, 10)}
+    return {"has_claim": F.col("N_claims_year") > 0, "claims": F.col("N_claims_year")}

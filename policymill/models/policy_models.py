@@ -51,16 +51,12 @@ def lapse_scores(cleaned: DataFrame, cutoff: date) -> DataFrame:
     return rows.where(~is_past).select(KEY, RENEWAL, lapse, model.prediction().alias("lapse_probability"))
 
 
-def claim_frequency_scores(cleaned: DataFrame, cutoff: date, max_claims: int = 25) -> DataFrame:
-    """The `expected_claims` of each policy year from `cutoff` on, by Poisson regression.
-
-    In training, a count above `max_claims` is taken for a keying error and counts as that many.
-    """
+def claim_frequency_scores(cleaned: DataFrame, cutoff: date) -> DataFrame:
+    """The `expected_claims` of each policy year from `cutoff` on, by Poisson regression."""
     claims, is_past = F.col("N_claims_year"), F.col(RENEWAL) < cutoff
     examples, features = _examples(cleaned, f.risk() | f.price(), "N_claims_year")
     rows = examples.where(claims.isNotNull())
-    label = f.clip(claims, 0, max_claims)
-    model = fit_linear(rows.where(is_past), label, features, "poisson", _DEFAULT_CLAIM_FREQUENCY)
+    model = fit_linear(rows.where(is_past), claims, features, "poisson", _DEFAULT_CLAIM_FREQUENCY)
     return rows.where(~is_past).select(KEY, RENEWAL, claims, model.prediction().alias("expected_claims"))
 
 

@@ -1,5 +1,6 @@
 """Generalized linear models that cope with missing features and score as a plain column expression."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -8,9 +9,14 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 # A slight penalty keeps the fit defined when features repeat each other or separate the labels perfectly.
 _RIDGE = 1e-3
 _TOLERANCE = 1e-3
+_MAX_STEPS = 100
+
+Fences = dict[str, tuple[float, float]]
 
 _INVERSE_LINKS = {"gaussian": lambda score: score, "poisson": F.exp, "binomial": lambda score: 1 / (1 + F.exp(-score))}
 
@@ -32,14 +38,29 @@ class LinearModel:
     highest: float
     intercept: float
     terms: dict[str, Term]
+    fences: Fences
 
     def prediction(self) -> Column:
         """The expected label, for rows that have the feature columns."""
-        parts = [F.coalesce(F.col(name) * term.slope, F.lit(term.if_missing)) for name, term in self.terms.items()]
+        parts = [
+            F.coalesce(_fenced(name, self.fences) * term.slope, F.lit(term.if_missing))
+            for name, term in self.terms.items()
+        ]
         expected = _INVERSE_LINKS[self.family](sum(parts, F.lit(self.intercept)))
         return F.least(F.greatest(expected, F.lit(self.lowest)), F.lit(self.highest))
 
 
+def _learn_fences(training: DataFrame, features: Sequence[str]) -> Fences:
+    """Per feature, its 1st to 99th percentile, widened on both sides by their distance. None if they are equal."""
+    percentiles = training.agg(F.count("*"), *[F.percentile_approx(name, [0.01, 0.99]) for name in features]).first()
+    spans = {name: span for name, span in zip(features, percentiles[1:]) if span and span[0] < span[1]}
+    return {name: (2 * low - high, 2 * high - low) for name, (low, high) in spans.items()}
+
+
+def _fenced(name: str, fences: Fences) -> Column:
+    return F.when(F.col(name).between(*fences[name]), F.col(name)) if name in fences else F.col(name)
+
+
 def _solve(
     rows: DataFrame, model: LinearModel, means: dict[str, float], gappy: list[str], weight: Column
 ) -> LinearModel:
@@ -49,9 +70,12 @@ def _solve(
     examples = rows.select("label", vector.alias("features"), weight.alias("weight")).persist()
     try:
         estimator = GeneralizedLinearRegression(
-            family=model.family, weightCol="weight", regParam=_RIDGE, tol=_TOLERANCE
+            family=model.family, weightCol="weight", regParam=_RIDGE, tol=_TOLERANCE, maxIter=_MAX_STEPS
         )
         fitted = estimator.fit(examples)
+        if fitted.summary.numIterations >= _MAX_STEPS:
+            # Where a feature separates the labels perfectly, its slope grows for ever, but the predictions hold.
+            log.warning("the %s fit hasn't settled after %d steps", model.family, _MAX_STEPS)
     finally:
         examples.unpersist()
     coefficients = fitted.coefficients.toArray().tolist()
@@ -65,13 +89,18 @@ def fit_linear(
 ) -> LinearModel:
     """Fit a "gaussian", "poisson" or "binomial" model on all training rows, in a few passes over them.
 
+    A feature's value counts as missing if it lies far outside the range that the training rows show, so that no single
+    row can tilt the fit. Labels are taken as they are.
+
     Args:
         training: Rows that are cheap to read again.
         features: Columns of finite doubles, which may be null.
         default: What to predict if there are no training rows.
         robust: Fit a second time with Huber weights, so that labels far off the first fit count less.
     """
-    rows = training.select(label.cast("double").alias("label"), *features)
+    fences = _learn_fences(training, features)
+    fenced = [_fenced(name, fences).alias(name) for name in features]
+    rows = training.select(label.cast("double").alias("label"), *fenced)
     statistics = [F.struct(F.count(name), F.min(name), F.max(name), F.avg(name)).alias(name) for name in rows.columns]
     summary = rows.agg(*statistics).first().asDict()
 
@@ -79,10 +108,10 @@ def fit_linear(
     means = {name: average for name, (count, low, high, average) in summary.items() if count and low < high}
     if not means or lowest == highest:
         constant = default if size == 0 else mean
-        return LinearModel(family, constant, constant, 0.0, {})
+        return LinearModel(family, constant, constant, 0.0, {}, fences)
 
     gappy = [name for name in means if summary[name][0] < size]
-    model = _solve(rows, LinearModel(family, lowest, highest, 0.0, {}), means, gappy, F.lit(1.0))
+    model = _solve(rows, LinearModel(family, lowest, highest, 0.0, {}, fences), means, gappy, F.lit(1.0))
     if robust:
         error = F.abs(F.col("label") - model.prediction())
         limit = 2 * rows.agg(F.avg(error)).first()[0]

@@ -9,6 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from policymill.models import NotConvergedError
 from policymill.sources.scratch import materialize
 
 SEGMENT_COLUMNS = ("Power", "Cylinder_capacity", "Weight", "Value_vehicle")
@@ -23,7 +24,11 @@ def _standardized_logarithms(rows: DataFrame, columns: Sequence[str]) -> list[Co
 
 
 def segment_vehicles(
-    vehicles: DataFrame, segments: int = 8, columns: Sequence[str] = SEGMENT_COLUMNS, seed: int = 42
+    vehicles: DataFrame,
+    segments: int = 8,
+    columns: Sequence[str] = SEGMENT_COLUMNS,
+    seed: int = 42,
+    max_steps: int = 300,
 ) -> DataFrame:
     """Give each dimension row whose `columns` are all above 0 a `segment`, numbered from small vehicles to large.
 
@@ -38,7 +43,9 @@ def segment_vehicles(
     # Many vehicles are of the same make, so the iterations run over distinct points with weights.
     makes = rows.groupBy(*columns).count()
     points = materialize(makes.select(array_to_vector(F.array(*point)).alias("features"), "count"))
-    model = KMeans(k=segments, seed=seed, weightCol="count", solver="row", maxIter=60, tol=0.01).fit(points)
+    model = KMeans(k=segments, seed=seed, weightCol="count", solver="row", maxIter=max_steps + 1, tol=0.01).fit(points)
+    if model.summary.numIter > max_steps:
+        raise NotConvergedError(f"the segments still move after {max_steps} steps")
     centres = sorted((centre.tolist() for centre in model.clusterCenters()), key=sum)
 
     distances = F.array(*[sum((axis - value) ** 2 for axis, value in zip(point, centre)) for centre in centres])

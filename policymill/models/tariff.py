@@ -13,11 +13,11 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from policymill.models import NotConvergedError
 from policymill.operators.frames import select_once
 
 RATING_FACTORS = {"Type_risk": (1, 2, 3, 4), "Area": (0, 1), "Second_driver": (0, 1), "Payment": (0, 1)}
 
-_MAX_STEPS = 200
 _NEGLIGIBLE_SHARE = 1e-14
 
 
@@ -29,7 +29,9 @@ def _newton_step(membership: np.ndarray, expected: np.ndarray, claims: np.ndarra
     return basis @ (axes.T @ (axes @ gradient / scales**2))
 
 
-def balanced_frequencies(membership: np.ndarray, exposure: np.ndarray, claims: np.ndarray) -> np.ndarray:
+def balanced_frequencies(
+    membership: np.ndarray, exposure: np.ndarray, claims: np.ndarray, max_steps: int = 200
+) -> np.ndarray:
     """Solve for each cell's frequency, given a 0/1 matrix that tells which levels (columns) a cell (row) has.
 
     Newton's method is used rather than proportional fitting because some cells may tend to 0 only in the limit.
@@ -37,7 +39,7 @@ def balanced_frequencies(membership: np.ndarray, exposure: np.ndarray, claims: n
     """
     live = ~membership[:, membership.T @ claims == 0].any(axis=1)
     expected = np.where(live, exposure * claims.sum() / max(exposure.sum(), 1), 0.0)
-    for _ in range(_MAX_STEPS):
+    for _ in range(max_steps):
         if not live.any():
             break
         change = _newton_step(membership[live], expected[live], claims[live])
@@ -48,6 +50,8 @@ def balanced_frequencies(membership: np.ndarray, exposure: np.ndarray, claims: n
         expected[~live] = 0
         if largest < 1e-9:
             break
+    else:
+        raise NotConvergedError(f"the tariff isn't balanced after {max_steps} steps")
     return expected / exposure
 
 

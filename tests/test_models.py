@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from policymill.models import policy_models
+from policymill.models import NotConvergedError, policy_models
 from policymill.models.anomalies import anomaly_scores
 from policymill.models.regression import fit_linear
 from policymill.models.segments import SEGMENT_COLUMNS, segment_vehicles
@@ -118,6 +118,20 @@ def test_a_row_without_features_is_scored_after_little_or_no_training(spark, pas
     assert 0 <= row.lapse_probability <= 1
 
 
+def test_large_claim_counts_and_premiums_are_learnt_as_they_are(spark):
+    past = [policy(Premium=str(20_000 + 500 * n), N_claims_year=str(40 + n)) for n in range(40)]
+    recent = [policy(Date_last_renewal="01/01/2024", Premium=premium) for premium in ("22000", "38000")]
+    scores = policy_models.claim_frequency_scores(cleaned(frame(spark, past + recent)), CUTOFF)
+    assert sorted(row.expected_claims for row in scores.collect()) == pytest.approx([44, 76], rel=0.02)
+
+
+def test_a_fit_that_does_not_settle_raises(spark, data_dir):
+    with pytest.raises(NotConvergedError):
+        balanced_frequencies(np.eye(2), np.array([10.0, 10]), np.array([1.0, 900]), max_steps=2)
+    with pytest.raises(NotConvergedError):
+        segment_vehicles(vehicle_rows(cleaned(load(spark, data_dir, "policies_pii")), RUN_TIME), max_steps=1)
+
+
 def test_robust_fit_recovers_a_line_despite_outliers_and_gaps(spark):
     points = [(float(x), 2.0 * x + 5) for x in range(200)] + [(3.0, 400.0), (5.0, 400.0)] + [(None, 50.0)] * 10
     rows = frame(spark, points, "x double, y double")
@@ -199,13 +213,16 @@ def test_planted_anomalies_are_flagged_with_their_cause(spark, data_dir):
         policy(ID=-3, Date_birth="21/05/2003", Date_driving_licence="14/09/1975"),
         policy(ID=-4),
         {"ID": -5},
+        policy(ID=-6, Power="0"),
+        policy(ID=-7, Cylinder_capacity="0"),
     ]
     raw = load(spark, data_dir, "policies_raw").union(frame(spark, planted, RAW_POLICY))
     scores = anomaly_scores(cleaned(raw)).toArrow().to_pandas()
     found = scores[scores.ID < 0].set_index("ID").sort_index(ascending=False)
 
     assert len(scores) == raw.count() and all(map(math.isfinite, scores.anomaly_score))
-    assert list(found.is_anomalous) == [True, True, True, False, False]
+    assert list(found.is_anomalous) == [True, True, True, False, False, True, True]
+    assert list(found.reason.loc[-6:]) == ["Power of 0 vs Cylinder_capacity", "Cylinder_capacity of 0 vs Power"]
     assert (found.reason[-1], found.reason[-3]) == ("Power vs Cylinder_capacity", "age vs years_licensed")
     assert (found.anomaly_score[-5], found.reason[-5]) == (0, None)
     assert scores.is_anomalous.mean() < 0.03
