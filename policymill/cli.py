@@ -3,53 +3,80 @@
 import argparse
 import logging
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-from policymill.jobs.cleaning import clean_table
+from policymill.jobs.cleaning import audit_table, clean_table
 from policymill.jobs.compaction import compact_table
-from policymill.jobs.deliveries import process_deliveries
-from policymill.jobs.feed import refresh_facts, upsert_feed
+from policymill.jobs.deliveries import process_deliveries, process_with_own_columns
+from policymill.jobs.erasure import erase_expired
+from policymill.jobs.feed import maintain_warehouse, refresh_facts, upsert_feed
 from policymill.jobs.identities import enrich_table
 from policymill.jobs.rebuild import WarehouseTables, rebuild_warehouse
-from policymill.jobs.star import StarTables, load_star
+from policymill.jobs.star import StarTables, load_star, recover_facts
 from policymill.operators.identities import DEFAULT_LOCALE, DEFAULT_SEED, Identities
 from policymill.profiles import AUDITED, WAREHOUSE
 from policymill.session import build_session
 from policymill.sources.scratch import create_database
-from policymill.sources.tables import register_files
+from policymill.sources.tables import convert_table, register_files
 
 _PROFILES = {"warehouse": WAREHOUSE, "audited": AUDITED}
 
 
 def _enrich(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Give every customer of a table a synthetic identity."""
-    return enrich_table(spark, args.source, args.target, args.name_pool, args.seed, args.locale).table
+    return enrich_table(spark, args.source, args.target, args.name_pool, args.seed, args.locale, args.format).table
 
 
 def _clean(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Clean a table and stamp lineage."""
-    return clean_table(spark, args.source, args.target, args.run_time, _PROFILES[args.profile]).table
+    """Clean a table, and either stamp lineage or, with --log, store the day's change log."""
+    tables, profile = (spark, args.source, args.target), _PROFILES[args.profile]
+    if args.log:
+        return audit_table(*tables, args.log, args.run_time, profile, args.format).table
+    return clean_table(*tables, args.run_time, profile, table_format=args.format).table
 
 
 def _load_star(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load the star schema of a database from a clean table."""
-    return load_star(spark, args.source, StarTables.in_database(args.database), args.run_time, args.strict)
+    return load_star(spark, args.source, StarTables.in_database(args.database), args.run_time, args.format, args.strict)
 
 
 def _rebuild(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Enrich and clean a raw table and load the star, or resume doing so."""
     tables = WarehouseTables.in_database(args.database)
-    settings = args.seed, args.locale, args.run_time, args.progress, args.stop_after
+    settings = args.seed, args.locale, args.run_time, args.progress, args.stop_after, args.format
     return rebuild_warehouse(spark, args.source, args.name_pool, tables, *settings).table
 
 
 def _process_csv(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Clean and enrich a folder of CSV files, and log the repairs."""
     identities = Identities(spark.table(args.name_pool), args.seed, args.locale)
-    return process_deliveries(spark, args.input, args.output, args.log, args.rejects, identities, args.run_time).table
+    process = process_with_own_columns if args.own_columns else process_deliveries
+    return process(spark, args.input, args.output, args.log, args.rejects, identities, args.run_time).table
+
+
+def _maintain(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Apply a feed to a clean table and the whole star of a database."""
+    tables = StarTables.in_database(args.database)
+    return maintain_warehouse(spark.table(args.feed), args.clean, tables, args.keyless, args.run_time).table
+
+
+def _recover(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Complete rejected fact rows from loaded rows of their contract, and load them."""
+    return recover_facts(spark, StarTables.in_database(args.database), args.run_time)
+
+
+def _erase(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Erase the customers whose last policy year ended before a day, from a clean table and its star."""
+    tables = StarTables.in_database(args.database)
+    return erase_expired(spark, args.clean, tables, date.fromisoformat(args.cutoff), args.also).table
+
+
+def _convert(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Store a table in another format."""
+    return convert_table(spark, args.target, args.new_format)
 
 
 def _upsert(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -85,6 +112,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--create-database", help="create a database at a location, unless it exists", **pairs)
     parser.add_argument("--register", help="make existing files known as a table", **pairs)
     parser.add_argument("--run-time", type=datetime.fromisoformat, help="ISO time, UTC if it has no zone; default now")
+    parser.add_argument("--format", help="the format of the tables that the job creates, such as parquet or orc")
     parser.add_argument("--show", type=int, default=10, metavar="ROWS", help="how many rows of the result to print")
     commands = parser.add_subparsers(required=True, metavar="job")
 
@@ -99,14 +127,22 @@ def build_parser() -> argparse.ArgumentParser:
         return subparser
 
     command("enrich", _enrich, "source", "name_pool", "target")
-    command("clean", _clean, "source", "target").add_argument("--profile", choices=_PROFILES, default="warehouse")
+    clean = command("clean", _clean, "source", "target")
+    clean.add_argument("--profile", choices=_PROFILES, default="warehouse")
+    clean.add_argument("--log", metavar="FOLDER", help="where the change log is kept")
     command("load-star", _load_star, "source", "database").add_argument("--strict", action="store_true")
     rebuild = command("rebuild", _rebuild, "source", "name_pool", "database")
     rebuild.add_argument("--progress", metavar="FOLDER", help="record finished stages here, and skip those recorded")
     rebuild.add_argument("--stop-after", choices=["enriched", "clean"])
-    command("process-csv", _process_csv, "input", "name_pool", "output", "log", "rejects")
+    process_csv = command("process-csv", _process_csv, "input", "name_pool", "output", "log", "rejects")
+    process_csv.add_argument("--own-columns", action="store_true", help="keep each file's columns, unknown ones too")
     command("upsert", _upsert, "feed", "target", "keyless")
     command("refresh-facts", _refresh_facts, "feed", "target", "keyless", "rejected")
+    command("maintain", _maintain, "feed", "clean", "database", "keyless")
+    command("recover", _recover, "database")
+    erase = command("erase", _erase, "clean", "database", "cutoff")
+    erase.add_argument("--also", action="append", default=[], metavar="TABLE", help="another table with an ID")
+    command("convert", _convert, "target", "new_format")
     command("compact", _compact, "target")
     command("query", _query, "name", "data_dir")
     return parser

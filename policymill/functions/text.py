@@ -36,3 +36,13 @@ def split_csv_line(line: Column) -> Column:
 def undouble_quotes(field: Column) -> Column:
     """The text of one field of `split_csv_line`."""
     return F.replace(field, F.lit('""'), F.lit('"'))
+
+
+def join_csv_line(values: Column) -> Column:
+    """An array of texts without line breaks as one line, quoted where needed. Null is an empty field."""
+
+    def field(value: Column) -> Column:
+        in_quotes = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(value.rlike('[",\ufeff]'), in_quotes).otherwise(value)
+
+    return F.array_join(F.transform(values, field), ",", "")

@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from policymill.clock import in_utc
@@ -16,8 +16,9 @@ from policymill.operators.masking import Masking, mask
 from policymill.operators.partitioning import spread
 from policymill.profiles import AUDITED, WAREHOUSE, CleaningProfile
 from policymill.schema import POLICY_COLUMNS
+from policymill.session import run_together
 from policymill.sources.change_log import replace_day
-from policymill.sources.tables import replace_table, swap_table
+from policymill.sources.tables import read_table, replace_table, store_table, swap_table
 
 
 def warehouse_rows(
@@ -41,14 +42,38 @@ def clean_table(
     profile: CleaningProfile = WAREHOUSE,
     masking: Masking | None = None,
     version_suffix: str | None = None,
+    table_format: str | None = None,
 ) -> Outcome:
     """Replace the rows and schema of `target` by the cleaned `source`. Counts `rows_before` and `rows_after`.
 
-    With `masking`, no unmasked row is ever stored.
+    With `masking`, no unmasked row is ever stored. Rows are counted on their way through the one pass.
     """
-    raw = spark.table(source)
-    stored = replace_table(warehouse_rows(spread(raw), in_utc(run_time), profile, masking, version_suffix), target)
-    return finished(target, stored, rows_before=raw.count(), rows_after=stored.count())
+    read = Observation()
+    raw = spread(read_table(spark, source)).observe(read, F.count("*").alias("rows"))
+    written = store_table(warehouse_rows(raw, in_utc(run_time), profile, masking, version_suffix), target, table_format)
+    return finished(target, spark.table(target), rows_before=read.get.get("rows", 0), rows_after=written)
+
+
+def audit_table(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    log_folder: str,
+    run_time: datetime | None = None,
+    profile: CleaningProfile = AUDITED,
+    table_format: str | None = None,
+) -> Outcome:
+    """Replace `target` by the cleaned `source`, and the run day's change log by the repairs. Counts `rows`.
+
+    No column is added or dropped, and a rerun leaves the same table and log.
+    """
+    raw, run_time = spread(read_table(spark, source)), in_utc(run_time)
+    rows, _ = run_together(
+        spark,
+        lambda: store_table(clean(raw, profile, run_time), target, table_format),
+        lambda: replace_day(change_log(raw, run_time, profile), log_folder, run_time),
+    )
+    return finished(target, spark.table(target), rows=rows)
 
 
 def clean_in_place(
@@ -59,7 +84,7 @@ def clean_in_place(
     Cleaning a raw table changes its types. Unless that is allowed, this raises SchemaChangeError and leaves the
     table as it was.
     """
-    return swap_table(warehouse_rows(spread(spark.table(table)), in_utc(run_time)), table, allow_schema_change)
+    return swap_table(warehouse_rows(spread(read_table(spark, table)), in_utc(run_time)), table, allow_schema_change)
 
 
 def clean_with_log(

@@ -1,4 +1,10 @@
-"""Merging the small files that many appends leave in a partitioned table."""
+"""Merging the small files that many appends leave in a partitioned table.
+
+A file is undersized below half the target, and only such files are read. Where a partition has nothing else, Spark
+exchanges it whole. Where it also has full files, those stay as they are: the merged files are moved in, and the
+undersized ones out, into an earlier version of the table. These moves are written down first, so that the next
+compaction can finish them after a crash.
+"""
 
 import math
 
@@ -7,56 +13,120 @@ from pyspark.sql import functions as F
 
 from policymill.jobs.outcome import Outcome, finished
 from policymill.operators.joins import broadcast_if_small, lookup
-from policymill.sources.tables import in_partitions, overwrite_partitions, partition_columns, table_location
+from policymill.sources import files
+from policymill.sources.tables import (
+    free_location,
+    in_partitions,
+    overwrite_partitions,
+    partition_columns,
+    partition_values,
+    read_table,
+    register_files,
+    retired_name,
+    table_details,
+    table_location,
+)
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 _MAX_PASSES = 8
 
 
-def partition_files(spark: SparkSession, table: str) -> DataFrame:
-    """Per partition of a table, the number of its data `files` and their `bytes`. No file is opened."""
+def _listing(spark: SparkSession, table: str) -> DataFrame:
+    """The `path`, `length` and partition of each data file. No file is opened."""
     schema = spark.table(table).schema
     partitions = [F.col(name).cast(schema[name].dataType).alias(name) for name in partition_columns(spark, table)]
     listing = spark.read.format("binaryFile").load(table_location(spark, table))
     # Without any partition folder the listing lacks the partition columns; the empty frame supplies them.
     typed = listing.unionByName(spark.table(table).select(*partitions).limit(0), allowMissingColumns=True)
-    return typed.groupBy(*partitions).agg(F.count("*").alias("files"), F.sum("length").alias("bytes")).dropna()
+    return typed.select("path", "length", *partitions).dropna()
 
 
-def _rewrite_crowded_partitions(spark: SparkSession, table: str, target_bytes: int) -> int:
-    """Rewrite each partition that has more files than its size calls for. Returns how many there were."""
-    (partition,) = partition_columns(spark, table)
-    sized = partition_files(spark, table).withColumn("wanted", F.ceil(F.col("bytes") / target_bytes))
-    crowded = broadcast_if_small(sized.where(F.col("files") > F.col("wanted")).select(partition, "bytes", "wanted"))
-    # One row per partition, which is no more than the catalog keeps.
-    plan = crowded.collect()
-    if not plan:
-        return 0
-    tasks = max(
-        spark.sparkContext.defaultParallelism,
-        math.ceil(sum(entry.bytes for entry in plan) / target_bytes),
-    )
+def partition_files(spark: SparkSession, table: str) -> DataFrame:
+    """Per partition of a table, the number of its data `files` and their `bytes`."""
+    sizes = F.count("*").alias("files"), F.sum("length").alias("bytes")
+    return _listing(spark, table).groupBy(*partition_columns(spark, table)).agg(*sizes)
+
 
-    # A partition's rows are dealt out to `wanted` consecutive tasks, each of which writes one file of it.
+def _merged(table: str, crowded: DataFrame, partition: str, values: list[str], target_bytes: int) -> DataFrame:
+    """The rows of the undersized files of some partitions, each partition's in as many tasks as it `wanted` files."""
+    spark = crowded.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(crowded.agg(F.sum("bytes")).first()[0] / target_bytes))
+    is_small = F.col("_metadata.file_size") < target_bytes / 2
+    rows = spark.table(table).where(in_partitions(partition, values) & is_small)
     # The deal goes by where a row is stored, so it is even for identical rows and the same in a retried task.
-    rows = spark.table(table).where(in_partitions(partition, [entry[partition] for entry in plan]))
-    located = rows.withColumn("_place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+    located = rows.withColumn("_place", F.xxhash64(F.monotonically_increasing_id()))
     task = F.pmod(F.hash(partition), F.lit(tasks)) + F.pmod("_place", "wanted")
-    dealt = lookup(located, crowded, [partition])
-    overwrite_partitions(dealt.repartitionById(tasks, task.cast("int")).select(*rows.columns), table)
-    return len(plan)
+    return lookup(located, crowded, [partition]).repartitionById(tasks, task.cast("int")).select(*rows.columns)
+
+
+def _finish_moves(spark: SparkSession, table: str) -> None:
+    details = table_details(spark, table)
+    journal = f"{details.location}__compaction"
+    if files.exists(spark, journal):
+        moves = spark.read.parquet(f"{journal}/moves")
+        retired, location = moves.select("retired", "location").first()
+        for move in moves.orderBy("step").toLocalIterator():
+            if files.exists(spark, move.source):
+                files.make_folder(spark, move.target.rpartition("/")[0])
+                files.move(spark, move.source, move.target)
+        if not spark.catalog.tableExists(retired):
+            register_files(spark, retired, location, details.table_format)
+        files.move(spark, journal, f"{location}/_compaction")
+        spark.catalog.refreshTable(table)
+
+
+def _exchange_files(table: str, merged: DataFrame, undersized: DataFrame) -> None:
+    spark = merged.sparkSession
+    details, retired = table_details(spark, table), retired_name(table)
+    journal, location = f"{details.location}__compaction", free_location(spark, retired)
+    draft = f"{location}__draft"
+    merged.write.save(draft, details.table_format, partitionBy=details.partition_by)
+
+    def moves(listing: DataFrame, step: int, source: str, target: str) -> DataFrame:
+        ends = [F.concat_ws("/", F.lit(folder), F.substring_index("path", "/", -2)) for folder in (source, target)]
+        return listing.select(F.lit(step), *ends, F.lit(retired), F.lit(location))
+
+    arrivals = moves(spark.read.format("binaryFile").load(draft), 1, journal, details.location)
+    plan = arrivals.union(moves(undersized, 2, details.location, location))
+    plan.toDF("step", "source", "target", "retired", "location").write.parquet(f"{draft}/moves")
+    files.move(spark, draft, journal)
+    _finish_moves(spark, table)
+
+
+def _merge_undersized_files(spark: SparkSession, table: str, target_bytes: int) -> int:
+    """Merge in each partition that has more undersized files than their size calls for. Returns how many there were."""
+    (partition,) = partition_columns(spark, table)
+    listing, is_small = _listing(spark, table), F.col("length") < target_bytes / 2
+    crowded = broadcast_if_small(
+        listing.groupBy(partition)
+        .agg(
+            F.count_if(is_small).alias("files"),
+            F.sum(F.when(is_small, F.col("length"))).alias("bytes"),
+            F.bool_and(is_small).alias("all_small"),
+        )
+        .withColumn("wanted", F.ceil(F.col("bytes") / target_bytes))
+        .where(F.col("files") > F.col("wanted"))
+    )
+    if mixed := partition_values(crowded.where(~F.col("all_small")), partition):
+        undersized = listing.where(is_small & in_partitions(partition, mixed))
+        _exchange_files(table, _merged(table, crowded, partition, mixed, target_bytes), undersized)
+    if whole := partition_values(crowded.where("all_small"), partition):
+        overwrite_partitions(_merged(table, crowded, partition, whole, target_bytes), table)
+    return len(mixed) + len(whole)
 
 
 def compact_table(spark: SparkSession, table: str, target_bytes: int = TARGET_FILE_BYTES) -> Outcome:
-    """Give each partition of a Parquet table as few files as its size allows. Counts `partition_rewrites`.
+    """Merge each partition's undersized files into as few as their size allows. Counts `partition_rewrites`.
 
     The table must be partitioned by one column that is never null. Rows, types and partitioning stay as they
     are, and old files are kept until the new ones are complete. Merged files compress better, so a partition
     may then call for fewer still; the job goes on until none does, and running it again rewrites nothing.
     """
+    read_table(spark, table)
+    _finish_moves(spark, table)
     rewrites = 0
     for _ in range(_MAX_PASSES):
-        rewritten = _rewrite_crowded_partitions(spark, table, target_bytes)
+        rewritten = _merge_undersized_files(spark, table, target_bytes)
         if not rewritten:
             return finished(table, spark.table(table), partition_rewrites=rewrites)
         rewrites += rewritten

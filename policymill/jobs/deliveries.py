@@ -1,21 +1,31 @@
-"""The job that turns delivered CSV files into clean, enriched CSV files and a change log."""
+"""The jobs that turn delivered CSV files into clean, enriched CSV files and a change log.
+
+The input is read twice: for its headers, and to split and store its lines. Everything else comes from that copy.
+"""
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from policymill.clock import in_utc
+from policymill.functions.dates import parse_date
+from policymill.functions.numbers import total
+from policymill.functions.text import is_white_space, join_csv_line
 from policymill.jobs.outcome import Outcome, finished
 from policymill.operators.audit import change_log
 from policymill.operators.cleaning import clean
+from policymill.operators.frames import select_once
 from policymill.operators.identities import Identities
 from policymill.operators.partitioning import well_sized
 from policymill.profiles import AUDITED
+from policymill.schema import KEY, PERSONAL_COLUMNS, POLICY_COLUMNS, START
 from policymill.session import run_together
 from policymill.sources.change_log import replace_day
 from policymill.sources.csv_files import read_csv, write_csv
-from policymill.sources.deliveries import Deliveries
+from policymill.sources.deliveries import Deliveries, write_deliveries
+from policymill.sources.files import qualified
+from policymill.sources.scratch import materialize
 
 
 def processed_rows(records: DataFrame, identities: Identities, run_time: datetime) -> DataFrame:
@@ -42,19 +52,87 @@ def process_deliveries(
     identities: Identities,
     run_time: datetime | None = None,
 ) -> Outcome:
-    """Clean and enrich all files in `input_folder`. Returns the output read back, and counts `rows_loaded`.
+    """Clean and enrich the policy columns of all files in `input_folder` into one table of CSV files.
 
-    The output, the rejects and the run day's change log are replaced, so a rerun does no harm.
+    Returns the output read back, and counts `rows_loaded`. The output, the rejects and the run day's change log are
+    replaced, so a rerun does no harm.
     """
-    run_time = in_utc(run_time)
+    run_time, written = in_utc(run_time), Observation()
     deliveries = Deliveries.from_folder(spark, input_folder)
     records = deliveries.records().drop("file")
     output = processed_rows(records, identities, run_time)
     run_together(
         spark,
-        lambda: write_csv(output, output_folder),
+        lambda: write_csv(output.observe(written, F.count("*").alias("rows")), output_folder),
         lambda: replace_day(change_log(records, run_time), log_folder, run_time),
         lambda: set_aside_unreadable(deliveries, reject_folder),
     )
     stored = read_csv(spark, output_folder, output.schema)
-    return finished(output_folder, stored, rows_loaded=stored.count())
+    return finished(output_folder, stored, rows_loaded=written.get.get("rows", 0))
+
+
+def _is_date(name: Column) -> Column:
+    return F.exists(F.lit(list(AUDITED.date_markers)), lambda marker: name.contains(marker))
+
+
+def _clean_extra(name: Column, value: Column) -> Column:
+    as_date = parse_date(value, AUDITED.spellings).cast("string")
+    return F.when(_is_date(name), as_date).when(~is_white_space(value), value)
+
+
+def _own_names() -> Column:
+    personal = F.lit(list(PERSONAL_COLUMNS))
+    return F.concat(F.array_except("names", personal), personal)
+
+
+def _own_lines(processed: DataFrame) -> DataFrame:
+    """Each record's `file`, `part` and `line` of output, with its delivery's columns and then the personal ones."""
+    known = [*POLICY_COLUMNS, *PERSONAL_COLUMNS]
+    texts = F.map_from_arrays(F.lit(known), F.array(*[F.col(name).cast("string") for name in known]))
+
+    def value(name: Column) -> Column:
+        return F.when(name.isin(known), F.col("texts")[name]).otherwise(_clean_extra(name, F.col("extras")[name]))
+
+    rows = select_once(processed, "file", "part", "names", "extras", texts.alias("texts"))
+    return rows.select("file", "part", join_csv_line(F.transform(_own_names(), value)).alias("line"))
+
+
+def _log_of_extras(records: DataFrame, run_time: datetime) -> DataFrame:
+    dates = F.explode(F.map_filter("extras", lambda name, _: _is_date(name))).alias("name", "Date")
+    cells = records.select(KEY, F.col(START).alias("start"), dates)
+    entries = change_log(cells, run_time, context=[KEY, "start", "name"])
+    return entries.drop("column_name").withColumnsRenamed({"start": START, "name": "column_name"})
+
+
+def process_with_own_columns(
+    spark: SparkSession,
+    input_folder: str,
+    output_folder: str,
+    log_folder: str,
+    reject_folder: str,
+    identities: Identities,
+    run_time: datetime | None = None,
+) -> Outcome:
+    """Like `process_deliveries`, but each delivery keeps all its columns in their order, before the personal fields.
+
+    An unknown column stays text. If its name has 'Date', it is standardized and logged like any date. A delivery goes
+    to `<output_folder>/delivery=<its path below input_folder>/`. Layouts are data here, so any number of them takes one
+    job. Returns the files that were read, and counts `rows_loaded`.
+    """
+    run_time = in_utc(run_time)
+    deliveries = Deliveries.from_folder(spark, input_folder)
+    records = deliveries.records(with_layout=True)
+    depth = qualified(spark, input_folder).count("/") + 1
+    delivery = F.regexp_replace("file", f"^([^/]*/){{{depth}}}", "").alias("delivery")
+    lines = _own_lines(processed_rows(records, identities, run_time)).select(delivery, "part", "line")
+    parts = deliveries.files().where("accepted").join(records.groupBy("file", "part").count(), "file", "left")
+    header = join_csv_line(_own_names()).alias("line")
+    headers = materialize(parts.select(delivery, F.zeroifnull("part").alias("part"), header, "count"))
+    entries = change_log(records, run_time).unionByName(_log_of_extras(records, run_time))
+    run_together(
+        spark,
+        lambda: write_deliveries(headers.drop("count"), lines, output_folder, ["delivery"], mode="overwrite"),
+        lambda: replace_day(entries, log_folder, run_time),
+        lambda: set_aside_unreadable(deliveries, reject_folder),
+    )
+    return finished(output_folder, deliveries.files(), rows_loaded=headers.agg(total("count")).first()[0])

@@ -1,98 +1,204 @@
-"""Jobs that bring stored tables up to date with the change feed. Applying a feed twice changes nothing more."""
+"""Jobs that bring stored tables up to date with the change feed, rewriting only the partitions that it touches.
 
-import logging
+Beside a table lies a history of which message last changed or deleted each policy year. A message that is older than
+that is passed over, so a feed gives the same table however it is split over runs, and repeating a run changes nothing.
+"""
+
+import zlib
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from policymill.clock import in_utc
-from policymill.jobs.star import quarantine_facts
-from policymill.operators.feed import clean_messages, keyless_messages, latest_messages, merge_customers, upsert
+from policymill.jobs.outcome import Outcome, finished
+from policymill.jobs.star import StarTables
+from policymill.operators import star
+from policymill.operators.feed import (
+    MONTH,
+    clean_messages,
+    customer_changes,
+    keyless_messages,
+    latest_messages,
+    stated_rows,
+    with_month,
+)
 from policymill.operators.history import current_customers
 from policymill.operators.joins import broadcast_if_small, lookup
 from policymill.operators.lineage import data_version, with_lineage, with_load_stamps
 from policymill.operators.partitioning import well_sized
-from policymill.operators.star import fact_rows
-from policymill.schema import FACT, FACT_POLICY_YEAR, POLICY_YEAR, RENEWAL, START
+from policymill.schema import FACT, FACT_POLICY_YEAR, KEY, MESSAGE_ORDER, PLATE, POLICY_YEAR, RENEWAL
 from policymill.session import run_together
 from policymill.sources.scratch import materialize
 from policymill.sources.tables import (
-    drop_partitions,
-    in_partitions,
-    overwrite_partitions,
+    accumulate_rows,
+    partition_columns,
     read_table,
-    replace_table,
+    replace_keys,
+    store_table,
     swap_table,
+    table_exists,
+    table_location,
 )
 
-log = logging.getLogger(__name__)
+_BUCKET = "customer_bucket"
+_CUSTOMER_BUCKETS = 32
+
+
+@dataclass(frozen=True)
+class _Run:
+    """One run's cleaned `messages`, the `last_change` of each policy year before it, and the `winners` that beat it."""
+
+    messages: DataFrame
+    last_changes: DataFrame
+    winners: DataFrame
 
 
-def _winning_messages(feed: DataFrame, keyless_table: str, run_time: datetime) -> DataFrame:
-    """Clean the feed once, store the messages without a key, and return the latest of each policy year."""
+def _change() -> Column:
+    return F.struct(*MESSAGE_ORDER)
+
+
+@contextmanager
+def _feed_run(feed: DataFrame, table: str, keyless_table: str, run_time: datetime) -> Iterator[_Run]:
+    """Work out what a feed changes in a table. Only if the block ends well does that enter the table's history."""
+    spark = feed.sparkSession
+    # A table that is loaded anew gets a new location, and so starts a new history.
+    history = f"{table}__changes_{zlib.crc32(table_location(spark, table).encode()):08x}"
     messages = materialize(with_lineage(clean_messages(feed, run_time), run_time))
-    latest, _ = run_together(
-        feed.sparkSession,
-        lambda: materialize(latest_messages(messages)),
-        lambda: replace_table(well_sized(keyless_messages(messages)), keyless_table),
+    earlier = spark.table(history) if table_exists(spark, history) else messages.limit(0)
+    last_changes = earlier.groupBy(*POLICY_YEAR).agg(F.max(_change()).alias("last_change"))
+    latest = lookup(latest_messages(messages), last_changes, POLICY_YEAR)
+    is_newer = F.isnull("last_change") | (_change() > F.col("last_change"))
+    winners = materialize(latest.where(is_newer).drop("last_change"))
+    yield _Run(messages, last_changes, winners)
+    run_together(
+        spark,
+        lambda: accumulate_rows(keyless_messages(messages).distinct(), keyless_table, once_per=["message_id"]),
+        lambda: accumulate_rows(winners.select(*POLICY_YEAR, *MESSAGE_ORDER, "is_deleted"), history),
     )
-    return latest
+
+
+def store_for_feed(clean: DataFrame, table: str, table_format: str | None = None) -> None:
+    """Create or replace a clean table in the layout that the feed needs: by `renewal_month`, with a `message_id`."""
+    rows = clean if "message_id" in clean.columns else clean.withColumn("message_id", F.lit(None).cast("bigint"))
+    store_table(well_sized(with_month(rows), [MONTH]), table, table_format, [MONTH])
+
+
+def _prepare_clean(feed: DataFrame, table: str) -> None:
+    stored = read_table(feed.sparkSession, table)
+    if partition_columns(feed.sparkSession, table) != [MONTH]:
+        store_for_feed(stored, table)
+
+
+def _update_clean(winners: DataFrame, table: str) -> None:
+    replace_keys(table, with_month(winners).select(MONTH, *POLICY_YEAR), with_month(stated_rows(winners)))
+
+
+def _update_facts(winners: DataFrame, fact_table: str, rejected_table: str, run_time: datetime) -> None:
+    keys = winners.withColumn(RENEWAL, F.col(RENEWAL).cast("date")).select(*POLICY_YEAR).toDF(*FACT_POLICY_YEAR)
+    run_together(
+        winners.sparkSession,
+        lambda: replace_keys(fact_table, keys, star.fact_rows(stated_rows(winners), run_time)),
+        lambda: accumulate_rows(star.rejected_facts(stated_rows(winners)), rejected_table, once_per=["message_id"]),
+    )
+
+
+def _update_dimensions(winners: DataFrame, clean: DataFrame, tables: StarTables, run_time: datetime) -> None:
+    """Derive the rows of the customers and plates that changed again from all their clean rows."""
+    spark = clean.sparkSession
+
+    def split(table: str, key: str, clean_key: str) -> tuple[DataFrame, DataFrame]:
+        changed = broadcast_if_small(winners.select(clean_key).distinct())
+        kept = lookup(read_table(spark, table), changed.toDF(key), [key], "left_anti")
+        return kept, lookup(clean, changed, [clean_key], "left_semi")
+
+    def customers() -> None:
+        kept, sources = split(tables.dim_customer, "customer_id", KEY)
+        swap_table(well_sized(kept.unionByName(star.customer_rows(sources, run_time))), tables.dim_customer)
+
+    def vehicles() -> None:
+        kept, sources = split(tables.dim_vehicle, "vehicle_id", PLATE)
+        found = materialize(star.vehicle_combinations(sources))
+        accumulate_rows(star.rejected_vehicles(found), tables.rejected_vehicles, once_per=found.columns)
+        swap_table(well_sized(kept.unionByName(star.fitting_vehicles(found, run_time))), tables.dim_vehicle)
+
+    run_together(spark, customers, vehicles)
 
 
 def upsert_feed(feed: DataFrame, clean_table: str, keyless_table: str, run_time: datetime | None = None) -> DataFrame:
     """Merge corrections, new policy years and deletions into the clean table, and return it as stored.
 
-    Within the feed the latest change wins. The feed as a whole is taken to be newer than the table.
+    The latest change of a policy year wins. `message_id` tells which message a row came from, if any. A table that
+    wasn't stored by `store_for_feed` is brought into that layout first.
     """
-    latest = _winning_messages(feed, keyless_table, in_utc(run_time))
-    return swap_table(upsert(feed.sparkSession.table(clean_table), latest), clean_table, allow_schema_change=True)
+    _prepare_clean(feed, clean_table)
+    with _feed_run(feed, clean_table, keyless_table, in_utc(run_time)) as run:
+        _update_clean(run.winners, clean_table)
+    return feed.sparkSession.table(clean_table).drop(MONTH)
 
 
 def refresh_facts(
     feed: DataFrame, fact_table: str, keyless_table: str, rejected_table: str, run_time: datetime | None = None
 ) -> DataFrame:
-    """Apply the feed to the fact table, rewriting only the partitions that lose or gain a row.
+    """Apply the feed to the fact table, and return it as stored.
 
-    A corrected contract start moves a row between partitions. A winning message that doesn't fit the table goes
+    A corrected contract start moves a row between partitions. A winning message that doesn't fit the table is added
     to `rejected_table`, and still removes the rows it replaces.
     """
     spark, run_time = feed.sparkSession, in_utc(run_time)
-    latest = _winning_messages(feed, keyless_table, run_time)
-    arrivals = latest.where(~F.col("is_deleted"))
-    gained = fact_rows(arrivals, run_time)
-    keys = latest.withColumn(RENEWAL, F.col(RENEWAL).cast("date")).select(*POLICY_YEAR)
-    replaced = broadcast_if_small(keys.toDF(*FACT_POLICY_YEAR))
-
-    # Finding the partitions reads the key columns only. There is at most one partition per calendar day.
-    facts = read_table(spark, fact_table, FACT)
-    marked = lookup(facts.select(START, *FACT_POLICY_YEAR), replaced.withColumn("lost", F.lit(True)), FACT_POLICY_YEAR)
-    touched_days = (
-        marked.select(START, F.col("lost").isNotNull().alias("changes"), F.col("lost").isNull().alias("remains"))
-        .union(gained.select(START, F.lit(True), F.lit(True)))
-        .groupBy(START)
-        .agg(F.bool_or("changes").alias("changes"), F.bool_or("remains").alias("remains"))
-        .where("changes")
-    )
-    touched, _ = run_together(spark, touched_days.collect, lambda: quarantine_facts(arrivals, rejected_table))
-    rewritten = [day[START] for day in touched if day.remains]
-    emptied = [day[START] for day in touched if not day.remains]
-
-    kept = lookup(facts.where(in_partitions(START, rewritten)), replaced, FACT_POLICY_YEAR, "left_anti")
-    overwrite_partitions(well_sized(kept.unionByName(gained), [START]), fact_table)
-    drop_partitions(spark, fact_table, emptied)
-    log.info("refreshed %s: %d partitions rewritten, %d removed", fact_table, len(rewritten), len(emptied))
+    read_table(spark, fact_table)
+    with _feed_run(feed, fact_table, keyless_table, run_time) as run:
+        _update_facts(run.winners, fact_table, rejected_table, run_time)
     return read_table(spark, fact_table, FACT)
 
 
+def maintain_warehouse(
+    feed: DataFrame, clean_table: str, tables: StarTables, keyless_table: str, run_time: datetime | None = None
+) -> Outcome:
+    """Apply one run's messages to the clean table and the whole star, and return the fact table.
+
+    Counts the distinct `messages`, and the `stale_messages` among them that lose to an earlier run's. What any run
+    sets aside is kept. After a failure, running the same messages again completes the work.
+    """
+    spark, run_time = feed.sparkSession, in_utc(run_time)
+    _prepare_clean(feed, clean_table)
+    with _feed_run(feed, clean_table, keyless_table, run_time) as run:
+        distinct = lookup(run.messages.select(*POLICY_YEAR, *MESSAGE_ORDER).distinct(), run.last_changes, POLICY_YEAR)
+        messages, stale = distinct.agg(F.count("*"), F.count_if(_change() < F.col("last_change"))).first()
+        if not run.winners.isEmpty():
+            _update_clean(run.winners, clean_table)
+            run_together(
+                spark,
+                lambda: _update_facts(run.winners, tables.fact_policy_activity, tables.rejected_facts, run_time),
+                lambda: _update_dimensions(run.winners, spark.table(clean_table), tables, run_time),
+            )
+    facts = read_table(spark, tables.fact_policy_activity, FACT)
+    return finished(tables.fact_policy_activity, facts, messages=messages, stale_messages=stale)
+
+
+def _with_bucket(customers: DataFrame) -> DataFrame:
+    return customers.withColumn(_BUCKET, F.pmod(F.hash("customer_id"), F.lit(_CUSTOMER_BUCKETS)))
+
+
 def store_current_customers(clean: DataFrame, table: str, run_time: datetime | None = None) -> DataFrame:
-    """Create or replace a customer dimension that has one row per customer, for `merge_customer_feed`."""
+    """Create or replace a customer dimension that has one row per customer, in buckets, for `merge_customer_feed`."""
     run_time = in_utc(run_time)
     customers = with_load_stamps(current_customers(clean), run_time)
-    return replace_table(customers.withColumn("dw_data_version", F.lit(data_version(run_time))), table)
+    stamped = _with_bucket(customers.withColumn("dw_data_version", F.lit(data_version(run_time))))
+    store_table(well_sized(stamped, [_BUCKET]), table, partition_by=[_BUCKET], required=["customer_id"])
+    return clean.sparkSession.table(table).drop(_BUCKET)
 
 
 def merge_customer_feed(feed: DataFrame, table: str, run_time: datetime | None = None) -> DataFrame:
-    """Upsert the feed's customer details into a one-row-per-customer dimension, and return it as stored."""
-    run_time = in_utc(run_time)
-    return swap_table(merge_customers(feed.sparkSession.table(table), clean_messages(feed, run_time), run_time), table)
+    """Upsert the feed's customer details into the table of `store_current_customers`, and return it as stored.
+
+    This dimension keeps no history: the feed as a whole is taken to be newer than the table.
+    """
+    spark, run_time = feed.sparkSession, in_utc(run_time)
+    changes = customer_changes(read_table(spark, table), clean_messages(feed, run_time), run_time)
+    changes = materialize(_with_bucket(changes))
+    replace_keys(table, changes.select(_BUCKET, "customer_id"), changes)
+    return spark.table(table).drop(_BUCKET)

@@ -8,7 +8,7 @@ from policymill.operators.frames import distinct_keys, require_columns
 from policymill.operators.identities import DEFAULT_LOCALE, DEFAULT_SEED, Identities
 from policymill.operators.partitioning import spread
 from policymill.schema import KEY
-from policymill.sources.tables import append_rows, replace_table
+from policymill.sources.tables import append_rows, read_table, replace_table, require_same_schema, store_table
 
 
 def enrich_table(
@@ -18,18 +18,22 @@ def enrich_table(
     name_pool: str,
     seed: int = DEFAULT_SEED,
     locale: str = DEFAULT_LOCALE,
+    table_format: str | None = None,
+    count_ids: bool = True,
 ) -> Outcome:
     """Store a copy of a table in which every customer has one repeatable synthetic identity.
 
     Personal fields that the source has are replaced without being read, so this also makes a shareable copy.
-    The target's rows are replaced, but its schema may not change. Counts `rows` and `distinct_ids`, among which
-    null is one value.
+    The target's rows are replaced, but its schema may not change. Counts `rows` and, with `count_ids`, in a
+    pass over the stored keys, `distinct_ids`, among which null is one value.
     """
-    raw = require_columns(spark.table(source), [KEY])
+    raw = require_columns(read_table(spark, source), [KEY])
     enriched = Identities(spark.table(name_pool), seed, locale).attach(spread(raw))
-    stored = replace_table(enriched, target, allow_schema_change=False)
-    rows, distinct_ids = stored.groupBy(KEY).count().agg(F.sum("count"), F.count("*")).first()
-    return finished(target, stored, rows=rows or 0, distinct_ids=distinct_ids)
+    require_same_schema(enriched, target)
+    counts = {"rows": store_table(enriched, target, table_format)}
+    if count_ids:
+        counts["distinct_ids"] = distinct_keys(spark.table(target), KEY, keep_null=True).count()
+    return finished(target, spark.table(target), **counts)
 
 
 def extend_identity_map(rows: DataFrame, identity_map: str, identities: Identities) -> DataFrame:

@@ -13,27 +13,24 @@ from policymill.clock import in_utc
 from policymill.jobs.cleaning import clean_table
 from policymill.jobs.identities import enrich_table
 from policymill.jobs.outcome import Outcome, finished
-from policymill.jobs.star import StarTables, load_dim_customer, load_dim_vehicle, load_fact, table_size
+from policymill.jobs.star import STAR_KEYS, StarTables, load_dim_customer, load_dim_vehicle, load_fact, table_size
 from policymill.operators.frames import require_columns, union_all
 from policymill.operators.identities import DEFAULT_LOCALE, DEFAULT_SEED
 from policymill.schema import FACT, KEY
 from policymill.session import run_together
 from policymill.sources.files import exists
-from policymill.sources.tables import read_table, register_files, table_location
+from policymill.sources.tables import read_table, register_files, table_details, table_exists
 
 log = logging.getLogger(__name__)
 
 # Each stage builds the table of its name. The stages of one wave depend only on earlier waves.
 WAVES = (("enriched",), ("clean",), ("fact_policy_activity", "dim_customer", "dim_vehicle"))
-STAGE_KEYS = {
-    "enriched": KEY,
-    "clean": KEY,
-    "dim_customer": "customer_id",
-    "dim_vehicle": "vehicle_id",
-    "fact_policy_activity": "customer_id",
-}
+STAGE_KEYS = {"enriched": KEY, "clean": KEY, **STAR_KEYS}
 
-_PROGRESS_SCHEMA = "built_in_run int, run_time string, location string, stored_rows bigint, stage string"
+_PROGRESS_SCHEMA = """
+    built_in_run int, run_time string, location string, table_format string, required array<string>,
+    stored_rows bigint, stage string
+"""
 
 
 class StageError(RuntimeError):
@@ -49,14 +46,14 @@ class WarehouseTables(StarTables):
 
 
 def read_progress(spark: SparkSession, progress_folder: str | None) -> dict[str, Row]:
-    """The record of each finished stage: built_in_run, run_time, location and stored_rows."""
+    """The record of each finished stage: built_in_run, run_time, stored_rows, and how its table is stored."""
     if progress_folder is None or not exists(spark, progress_folder):
         return {}
     records = spark.read.schema(_PROGRESS_SCHEMA).json(progress_folder)
     return {record.stage: record for record in records.where(F.col("stage").isin(*STAGE_KEYS)).collect()}
 
 
-def _record_stage(spark: SparkSession, progress_folder: str, stage: str, **facts: int | str) -> None:
+def _record_stage(spark: SparkSession, progress_folder: str, stage: str, **facts: int | str | list[str]) -> None:
     record = spark.range(1, numPartitions=1).select(*[F.lit(value).alias(name) for name, value in facts.items()])
     record.write.json(f"{progress_folder}/stage={stage}", mode="overwrite")
 
@@ -71,6 +68,7 @@ def rebuild_warehouse(
     run_time: datetime | None = None,
     progress_folder: str | None = None,
     stop_after: str | None = None,
+    table_format: str | None = None,
 ) -> Outcome:
     """Enrich the raw table, clean it and load the star. Counts each stage's rows and returns the fact table.
 
@@ -81,6 +79,7 @@ def rebuild_warehouse(
             of a stopped or failed run, this keeps that run's finished tables and its run time, and replaces
             whatever it left half-written. The record is enough even if the catalog has lost the tables.
         stop_after: "enriched" or "clean", to end the run there and return that table.
+        table_format: The format of all tables, such as "parquet" or "orc".
     """
     if stop_after not in (None, "enriched", "clean"):
         raise ValueError(f"a run can stop after 'enriched' or 'clean', not {stop_after!r}")
@@ -92,12 +91,20 @@ def rebuild_warehouse(
         run_time = in_utc(run_time)
     run = 1 + max((record.built_in_run for record in done.values()), default=0)
 
-    def star_stage(load: Callable[[DataFrame, StarTables, datetime], DataFrame]) -> int:
-        return load(spark.table(tables.clean), tables, run_time).count()
+    def enrich() -> int:
+        outcome = enrich_table(spark, source, tables.enriched, name_pool, seed, locale, table_format, count_ids=False)
+        return outcome.counts["rows"]
+
+    def clean() -> int:
+        outcome = clean_table(spark, tables.enriched, tables.clean, run_time, table_format=table_format)
+        return outcome.counts["rows_after"]
+
+    def star_stage(load: Callable[[DataFrame, StarTables, datetime, str | None], Outcome]) -> int:
+        return load(spark.table(tables.clean), tables, run_time, table_format).counts["loaded_rows"]
 
     builders: dict[str, Callable[[], int]] = {
-        "enriched": lambda: enrich_table(spark, source, tables.enriched, name_pool, seed, locale).counts["rows"],
-        "clean": lambda: clean_table(spark, tables.enriched, tables.clean, run_time).counts["rows_after"],
+        "enriched": enrich,
+        "clean": clean,
         "dim_customer": partial(star_stage, load_dim_customer),
         "dim_vehicle": partial(star_stage, load_dim_vehicle),
         "fact_policy_activity": partial(star_stage, load_fact),
@@ -105,18 +112,20 @@ def rebuild_warehouse(
 
     def complete(stage: str) -> int:
         table = getattr(tables, stage)
-        if stage in done:
-            if not spark.catalog.tableExists(table):
-                register_files(spark, table, done[stage].location)
-            return done[stage].stored_rows
+        if record := done.get(stage):
+            if not table_exists(spark, table):
+                register_files(spark, table, record.location, record.table_format, record.required or ())
+            return record.stored_rows
         try:
             rows = builders[stage]()
         except Exception as error:
             log.error("stage %s failed: %s", stage, error)
             raise StageError(f"stage {stage} failed") from error
         if progress_folder is not None:
-            facts = dict(built_in_run=run, run_time=run_time.isoformat(), location=table_location(spark, table))
-            _record_stage(spark, progress_folder, stage, stored_rows=rows, **facts)
+            stored = table_details(spark, table)
+            facts = dict(built_in_run=run, run_time=run_time.isoformat(), stored_rows=rows)
+            facts |= dict(location=stored.location, table_format=stored.table_format, required=stored.required)
+            _record_stage(spark, progress_folder, stage, **facts)
         return rows
 
     counts: dict[str, int] = {}

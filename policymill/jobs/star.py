@@ -1,20 +1,35 @@
-"""Jobs that load the star schema from a clean table."""
+"""Jobs that load the star schema from a clean table. A load that fails leaves the table as it was."""
 
 from dataclasses import dataclass, fields
 from datetime import datetime
+from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from policymill.clock import in_utc
 from policymill.functions.numbers import total
+from policymill.jobs.outcome import Outcome, finished
+from policymill.operators import star
 from policymill.operators.frames import union_all
 from policymill.operators.partitioning import well_sized
-from policymill.operators.star import customer_rows, fact_rows, rejected_facts, rejected_vehicles, vehicle_rows
-from policymill.schema import FACT, START
-from policymill.session import run_together
-from policymill.sources.tables import append_rows, create_table, read_table, replace_table
+from policymill.schema import DIM_CUSTOMER, DIM_VEHICLE, FACT, START
+from policymill.session import cached, run_together
+from policymill.sources.scratch import materialize
+from policymill.sources.tables import (
+    accumulate_rows,
+    append_rows,
+    convert_table,
+    read_table,
+    required_columns,
+    store_table,
+    swap_table,
+)
+
+# The key of each table of the star proper.
+STAR_KEYS = {"dim_customer": "customer_id", "dim_vehicle": "vehicle_id", "fact_policy_activity": "customer_id"}
 
 
 class FaultyRowsError(ValueError):
@@ -37,56 +52,82 @@ class StarTables:
         return cls(**{field.name: f"{database}.{field.name}" for field in fields(cls)})
 
 
-def load_dim_customer(clean: DataFrame, tables: StarTables, run_time: datetime) -> DataFrame:
-    """Create or replace the customer dimension, and return it as stored."""
-    return replace_table(well_sized(customer_rows(clean, run_time)), tables.dim_customer)
+def _store(rows: DataFrame, name: str, table_format: str | None, schema: StructType = StructType()) -> int:
+    partition_by = [START] if schema is FACT else []
+    return store_table(well_sized(rows, partition_by), name, table_format, partition_by, required_columns(schema))
 
 
-def load_dim_vehicle(clean: DataFrame, tables: StarTables, run_time: datetime) -> DataFrame:
-    """Create or replace the vehicle dimension and its rejects, and return the dimension as stored."""
-    stored, _ = run_together(
-        clean.sparkSession,
-        lambda: replace_table(well_sized(vehicle_rows(clean, run_time)), tables.dim_vehicle),
-        lambda: replace_table(well_sized(rejected_vehicles(clean)), tables.rejected_vehicles),
-    )
-    return stored
+def load_dim_customer(
+    clean: DataFrame, tables: StarTables, run_time: datetime, table_format: str | None = None
+) -> Outcome:
+    """Create or replace the customer dimension. Counts `loaded_rows`, and `rejected_rows`, of which there are none."""
+    loaded = _store(star.customer_rows(clean, run_time), tables.dim_customer, table_format, DIM_CUSTOMER)
+    stored = clean.sparkSession.table(tables.dim_customer)
+    return finished(tables.dim_customer, stored, loaded_rows=loaded, rejected_rows=0)
 
 
-def quarantine_facts(clean: DataFrame, rejected_table: str) -> DataFrame:
-    """Store the whole clean rows that don't fit the fact table with their `faults`, and return them."""
-    return replace_table(well_sized(rejected_facts(clean)), rejected_table)
+def load_dim_vehicle(
+    clean: DataFrame, tables: StarTables, run_time: datetime, table_format: str | None = None
+) -> Outcome:
+    """Create or replace the vehicle dimension and its rejects. Counts `loaded_rows` and `rejected_rows`."""
+    spark = clean.sparkSession
+    with cached(star.vehicle_combinations(clean)) as vehicles:
+        loaded, rejected = run_together(
+            spark,
+            lambda: _store(star.fitting_vehicles(vehicles, run_time), tables.dim_vehicle, table_format, DIM_VEHICLE),
+            lambda: _store(star.rejected_vehicles(vehicles), tables.rejected_vehicles, table_format),
+        )
+    return finished(tables.dim_vehicle, spark.table(tables.dim_vehicle), loaded_rows=loaded, rejected_rows=rejected)
 
 
-def load_fact(clean: DataFrame, tables: StarTables, run_time: datetime, strict: bool = False) -> DataFrame:
-    """Create or replace the fact table, partitioned by contract start, and return it as stored.
+def quarantine_facts(clean: DataFrame, rejected_table: str, table_format: str | None = None) -> Outcome:
+    """Store the whole clean rows that don't fit the fact table with their `faults`. Counts `rejected_rows`."""
+    rejected = _store(star.rejected_facts(clean), rejected_table, table_format)
+    return finished(rejected_table, clean.sparkSession.table(rejected_table), rejected_rows=rejected)
 
-    Rows that don't fit are set aside. With `strict`, one such row raises FaultyRowsError before the existing
-    fact table is touched.
-    """
-    spark, fact = clean.sparkSession, tables.fact_policy_activity
 
-    def load() -> None:
-        create_table(spark, fact, FACT, [START])
-        append_rows(fact_rows(clean, run_time), fact)
+def load_fact(
+    clean: DataFrame, tables: StarTables, run_time: datetime, table_format: str | None = None, strict: bool = False
+) -> Outcome:
+    """Create or replace the fact table, partitioned by contract start. Counts `loaded_rows` and `rejected_rows`.
 
-    if not strict:
-        run_together(spark, load, lambda: quarantine_facts(clean, tables.rejected_facts))
-    elif quarantine_facts(clean, tables.rejected_facts).isEmpty():
-        load()
-    else:
-        raise FaultyRowsError(f"{fact} was not loaded; the rows that don't fit are in {tables.rejected_facts}")
-    return read_table(spark, fact, FACT)
+    Rows that don't fit are set aside. With `strict`, one such row raises FaultyRowsError before any table is touched.
+    """
+    spark, fact = clean.sparkSession, tables.fact_policy_activity
+    if strict and (faulty := star.rejected_facts(clean).select("faults").first()):
+        raise FaultyRowsError(f"{fact} was not loaded, because a row has {faulty.faults}")
+    loaded = _store(star.fact_rows(clean, run_time), fact, table_format, FACT)
+    rejects = quarantine_facts(clean, tables.rejected_facts, table_format)
+    return finished(fact, read_table(spark, fact, FACT), loaded_rows=loaded, **rejects.counts)
 
 
 def append_facts(clean: DataFrame, fact_table: str, rejected_table: str, run_time: datetime) -> DataFrame:
     """Add another source's clean rows to the fact table without touching its files, and return the table.
 
-    Columns that the source lacks are null. `rejected_table` is replaced by the rows that this call sets aside.
+    Columns that the source lacks are null. The rows that don't fit are added to those in `rejected_table`.
     """
-    spark = clean.sparkSession
-    quarantine_facts(clean, rejected_table)
-    append_rows(fact_rows(clean, run_time), fact_table)
-    return read_table(spark, fact_table, FACT)
+    accumulate_rows(star.rejected_facts(clean), rejected_table)
+    append_rows(star.fact_rows(clean, run_time), fact_table)
+    return read_table(clean.sparkSession, fact_table, FACT)
+
+
+def recover_facts(spark: SparkSession, tables: StarTables, run_time: datetime | None = None) -> DataFrame:
+    """Complete rejected rows from loaded rows of the same contract, and move those that then fit to the fact table.
+
+    Returns all rows that had been set aside, as `operators.star.completed_rejects` describes them. Those that aren't
+    recovered stay set aside, with their `outcome`. No fact file is touched, and running this again adds nothing.
+    """
+    facts, rejects = (read_table(spark, name) for name in (tables.fact_policy_activity, tables.rejected_facts))
+    judged, is_recovered = materialize(star.completed_rejects(rejects, facts)), F.col("outcome") == "recovered"
+    # The rejects go first: if the append then fails, their previous version still has the rows.
+    swap_table(well_sized(judged.where(~is_recovered)), tables.rejected_facts, allow_schema_change=True)
+    append_rows(star.fact_rows(judged.where(is_recovered), in_utc(run_time)), tables.fact_policy_activity)
+    return judged
+
+
+def convert_star(spark: SparkSession, tables: StarTables, table_format: str) -> None:
+    """Move both dimensions and the fact to another table format, without changing a row."""
+    run_together(spark, *[partial(convert_table, spark, getattr(tables, name), table_format) for name in STAR_KEYS])
 
 
 def table_size(table: DataFrame, key: str) -> DataFrame:
@@ -95,34 +136,27 @@ def table_size(table: DataFrame, key: str) -> DataFrame:
 
 
 def load_star(
-    spark: SparkSession, clean_table: str, tables: StarTables, run_time: datetime | None = None, strict: bool = False
+    spark: SparkSession,
+    clean_table: str,
+    tables: StarTables,
+    run_time: datetime | None = None,
+    table_format: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
-    """Rebuild both dimensions and the fact with one run time.
+    """Rebuild both dimensions and the fact with one run time. Rows are counted while they are written.
 
     Returns a row per table with its source_rows, loaded_rows, rejected_rows and distinct_keys.
     """
-    clean, run_time = spark.table(clean_table), in_utc(run_time)
-    facts, customers, vehicles = run_together(
-        spark,
-        lambda: load_fact(clean, tables, run_time, strict),
-        lambda: load_dim_customer(clean, tables, run_time),
-        lambda: load_dim_vehicle(clean, tables, run_time),
-    )
-    source_rows, bad_vehicles, bad_facts = run_together(
-        spark, clean.count, spark.table(tables.rejected_vehicles).count, spark.table(tables.rejected_facts).count
-    )
-    loads = [
-        ("dim_customer", table_size(customers, "customer_id"), 0),
-        ("dim_vehicle", table_size(vehicles, "vehicle_id"), bad_vehicles),
-        ("fact_policy_activity", table_size(facts, "customer_id"), bad_facts),
-    ]
+    settings = read_table(spark, clean_table), tables, in_utc(run_time), table_format
+    loads = load_dim_customer, load_dim_vehicle, partial(load_fact, strict=strict)
+    outcomes = run_together(spark, *[partial(load, *settings) for load in loads])
+    source_rows = sum(outcomes[-1].counts.values())
     return union_all(
-        size.select(
+        table_size(outcome.table, key).select(
             F.lit(name).alias("table_name"),
             F.lit(source_rows).cast("bigint").alias("source_rows"),
-            F.col("stored_rows").alias("loaded_rows"),
-            F.lit(rejected).cast("bigint").alias("rejected_rows"),
+            *[F.lit(count).cast("bigint").alias(label) for label, count in outcome.counts.items()],
             "distinct_keys",
         )
-        for name, size, rejected in loads
+        for (name, key), outcome in zip(STAR_KEYS.items(), outcomes)
     )

@@ -1,7 +1,7 @@
 """Fitting rows to a declared schema, and finding those that can't be made to fit.
 
-A value is at fault if it is 'missing' from a required column, or would 'overflow' an integer or decimal type.
-Faults are found by comparing with the type's bounds, so no row has to fail a cast first.
+A value is at fault if it is 'missing' from a required column, would 'overflow' an integer or decimal type, or is
+text that is 'unreadable' as its column's type. All are found beforehand, so no row has to fail a load first.
 """
 
 from collections.abc import Mapping
@@ -77,8 +77,13 @@ def _overflows(value: Column, source: DataType, target: DataType) -> Column | No
     return too_large & ~F.isnan(value) if isinstance(source, _FLOATING) else too_large
 
 
+def _is_unreadable(text: Column, target: DataType) -> Column:
+    in_full = F.concat(text, F.lit("Z")) if isinstance(target, TimestampType) else text
+    return text.isNotNull() & in_full.try_cast(target).isNull()
+
+
 def fault_reasons(df: DataFrame, schema: StructType, sources: Mapping[str, str] | None = None) -> dict[str, Column]:
-    """For each column of `schema` that can be at fault: an expression giving 'missing', 'overflow' or null.
+    """For each column of `schema` that can be at fault: an expression that gives the reason, or null.
 
     `sources` names the column of `df` that feeds a schema column, where the two differ.
     """
@@ -94,6 +99,8 @@ def fault_reasons(df: DataFrame, schema: StructType, sources: Mapping[str, str]
         too_large = _overflows(column(name), types[name], field.dataType)
         if too_large is not None:
             cases.append((too_large, "overflow"))
+        if isinstance(types[name], StringType) and not isinstance(field.dataType, StringType):
+            cases.append((_is_unreadable(column(name), field.dataType), "unreadable"))
         if cases:
             reasons[field.name] = first_label(cases)
     return reasons

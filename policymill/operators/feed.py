@@ -12,12 +12,14 @@ from policymill.functions.columns import names_where
 from policymill.operators.cleaning import clean
 from policymill.operators.frames import all_filled, latest_per_key, select_once
 from policymill.operators.history import customer_columns
-from policymill.operators.joins import broadcast_if_small, lookup
+from policymill.operators.joins import lookup
 from policymill.operators.lineage import data_version
 from policymill.profiles import WAREHOUSE
 from policymill.schema import CUSTOMER_ATTRIBUTES, ENVELOPE_COLUMNS, KEY, MESSAGE_ORDER, POLICY_YEAR, RENEWAL
 from policymill.sources.scratch import materialize
 
+MONTH = "renewal_month"
+
 
 def clean_messages(feed: DataFrame, run_time: datetime) -> DataFrame:
     """Clean the row that each message carries by the warehouse profile, and leave its envelope alone."""
@@ -34,18 +36,18 @@ def latest_messages(messages: DataFrame) -> DataFrame:
     return latest_per_key(select_once(messages, "*", where=all_filled(POLICY_YEAR)), POLICY_YEAR, MESSAGE_ORDER)
 
 
-def upsert(stored: DataFrame, latest: DataFrame) -> DataFrame:
-    """Replace all stored rows of each policy year by its latest message, or by nothing if that is a deletion.
+def stated_rows(messages: DataFrame) -> DataFrame:
+    """The rows that messages carry, each with its `message_id`. Deletions carry none."""
+    return messages.where(~F.col("is_deleted")).drop("changed_at", "received_at", "is_deleted")
 
-    `message_id` tells which message a row came from; it is null for rows that never came from one.
-    """
-    untouched = lookup(stored, broadcast_if_small(latest.select(*POLICY_YEAR)), POLICY_YEAR, "left_anti")
-    arrivals = latest.where(~F.col("is_deleted")).drop("changed_at", "received_at", "is_deleted")
-    return untouched.unionByName(arrivals, allowMissingColumns=True)
+
+def with_month(rows: DataFrame) -> DataFrame:
+    """Add the `renewal_month` as yyyy-MM. It follows from a policy year's key, so no message moves a row to another."""
+    return rows.withColumn(MONTH, F.coalesce(F.col(RENEWAL).cast("string").substr(1, 7), F.lit("unknown")))
 
 
 def preview_upsert(stored: DataFrame, latest: DataFrame) -> DataFrame:
-    """What `upsert` would do to each policy year: insert, update, delete, ignore or leave it unchanged.
+    """What the `latest` messages would do to each policy year: insert, update, delete, ignore or leave it unchanged.
 
     Both sides are cleaned, so a value that is merely spelled differently is no change. `changed_columns` names
     the columns in which an update differs from any of the `stored_rows`.
@@ -79,24 +81,23 @@ def preview_upsert(stored: DataFrame, latest: DataFrame) -> DataFrame:
     )
 
 
-def merge_customers(dimension: DataFrame, messages: DataFrame, run_time: datetime) -> DataFrame:
-    """Upsert each customer's latest details into a dimension that has one row per customer.
+def customer_changes(dimension: DataFrame, messages: DataFrame, run_time: datetime) -> DataFrame:
+    """The rows that each customer's latest details add to, or change in, a dimension with one row per customer.
 
-    Nulls in a message erase nothing, and deletions are ignored. Only rows in which a value really changes get a
-    new update time and version; the creation time never changes.
+    Nulls in a message erase nothing, and deletions are ignored. The rows get a new update time and version; the
+    creation time never changes.
     """
     details = messages.where(~F.col("is_deleted") & all_filled([KEY])).select(*customer_columns(), *MESSAGE_ORDER)
     latest = latest_per_key(details, ["customer_id"], MESSAGE_ORDER)
     incoming = latest.select("customer_id", F.struct(*CUSTOMER_ATTRIBUTES).alias("_new"))
-    both = dimension.withColumn("_stored", F.lit(True)).join(incoming, "customer_id", "full")
+    both = dimension.withColumn("_stored", F.lit(True)).join(incoming, "customer_id", "right")
 
     merged = {name: F.coalesce(F.col("_new")[name], name) for name in CUSTOMER_ATTRIBUTES}
     is_new = F.col("_stored").isNull()
     is_changed = reduce(or_, [~value.eqNullSafe(F.col(name)) for name, value in merged.items()], is_new)
-    restamped = {
-        "dw_created_timestamp": F.when(is_new, in_utc(run_time)),
-        "dw_updated_timestamp": F.when(is_changed, in_utc(run_time)),
-        "dw_data_version": F.when(is_changed, data_version(run_time)),
+    stamps = {
+        "dw_created_timestamp": F.when(is_new, in_utc(run_time)).otherwise(F.col("dw_created_timestamp")),
+        "dw_updated_timestamp": F.lit(in_utc(run_time)),
+        "dw_data_version": F.lit(data_version(run_time)),
     }
-    stamps = {name: stamp.otherwise(F.col(name)) for name, stamp in restamped.items()}
-    return both.withColumns({**merged, **stamps}).select(*dimension.columns)
+    return both.where(is_changed).withColumns({**merged, **stamps}).select(*dimension.columns)

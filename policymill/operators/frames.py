@@ -42,12 +42,22 @@ def all_filled(names: Iterable[str]) -> Column:
     return reduce(and_, [column(name).isNotNull() for name in names])
 
 
+def _is_stored(df: DataFrame) -> bool:
+    plan = df._jdf.queryExecution().analyzed()
+    while plan.nodeName() == "SubqueryAlias":
+        plan = plan.child()
+    return plan.nodeName() == "LogicalRelation"
+
+
 def select_once(df: DataFrame, *columns: str | Column, where: Column | None = None) -> DataFrame:
     """Like `select`, but neither `where` nor any later filter makes Spark compute a value twice.
 
     Catalyst pushes a filter below a projection by copying the projection's expressions into it, so a test on
-    a cleaned value would parse the text once per mention. A one-row generator is where the pushing stops.
+    a cleaned value would parse the text once per mention. A one-row generator is where the pushing stops. A stored
+    table has no values to compute, so there filters are left to reach the scan.
     """
+    if _is_stored(df):
+        return (df if where is None else df.where(where)).select(*columns)
     if where is None:
         return df.select(F.inline(F.array(F.struct(*columns))))
     rows = df.select(F.struct(*columns).alias("row"), compiled_apart(where).alias("keep"))

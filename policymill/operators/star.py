@@ -9,14 +9,15 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
 from policymill.clock import in_utc
-from policymill.functions.columns import column
+from policymill.functions.columns import column, first_label
 from policymill.operators.conform import conform, fault_reasons, faulty_rows, is_sound
-from policymill.operators.frames import all_filled, require_columns, select_once
+from policymill.operators.frames import all_filled, columns_of_type, map_columns, require_columns, select_once
+from policymill.operators.joins import broadcast_if_small, lookup
 from policymill.operators.lineage import with_load_stamps
-from policymill.schema import DIM_CUSTOMER, DIM_VEHICLE, FACT, KEY, PLATE
+from policymill.schema import DIM_CUSTOMER, DIM_VEHICLE, FACT, KEY, PLATE, START
 
 # The star columns that are named unlike the clean column they come from.
 CLEAN_NAMES = {
@@ -40,28 +41,37 @@ def _renamed(clean: DataFrame, names: Sequence[str]) -> list[Column]:
     return [column(source).alias(name) for name, source in sources.items() if source in available]
 
 
-def _combinations(clean: DataFrame, dimension: StructType) -> DataFrame:
+def _combinations(clean: DataFrame, dimension: StructType, keep_keyless: bool) -> DataFrame:
     """The distinct combinations of a dimension's key and attributes, compared before any conversion."""
     key = [CLEAN_NAMES[dimension.names[0]]]
-    keyed = require_columns(clean, key).where(all_filled(key))
+    keyed = require_columns(clean, key).where(F.lit(True) if keep_keyless else all_filled(key))
     return select_once(keyed, *_renamed(clean, dimension.names)).distinct()
 
 
-def customer_rows(clean: DataFrame, run_time: datetime) -> DataFrame:
-    """The rows of dim_customer. Clean rows without an ID are skipped."""
-    return conform(with_load_stamps(_combinations(clean, DIM_CUSTOMER), run_time), DIM_CUSTOMER)
+def customer_rows(clean: DataFrame, run_time: datetime, keep_keyless: bool = False) -> DataFrame:
+    """The rows of dim_customer. Clean rows without an ID are skipped, unless `keep_keyless`."""
+    return conform(with_load_stamps(_combinations(clean, DIM_CUSTOMER, keep_keyless), run_time), DIM_CUSTOMER)
 
 
-def vehicle_rows(clean: DataFrame, run_time: datetime) -> DataFrame:
-    """The rows of dim_vehicle. Power 90.2 and 90.7 are two rows that both show 90."""
-    vehicles = _combinations(clean, DIM_VEHICLE)
-    sound = vehicles.where(is_sound(fault_reasons(vehicles, DIM_VEHICLE)))
+def vehicle_combinations(clean: DataFrame, keep_keyless: bool = False) -> DataFrame:
+    """Each distinct plate with its attributes. Clean rows without a plate are skipped, unless `keep_keyless`."""
+    return _combinations(clean, DIM_VEHICLE, keep_keyless)
+
+
+def fitting_vehicles(combinations: DataFrame, run_time: datetime) -> DataFrame:
+    """The `vehicle_combinations` that fit, as rows of dim_vehicle. Power 90.2 and 90.7 are two that both show 90."""
+    sound = combinations.where(is_sound(fault_reasons(combinations, DIM_VEHICLE.toNullable())))
     return conform(with_load_stamps(sound, run_time), DIM_VEHICLE)
 
 
-def rejected_vehicles(clean: DataFrame) -> DataFrame:
-    """The combinations that `vehicle_rows` leaves out because a value overflows, with their `faults`."""
-    return faulty_rows(_combinations(clean, DIM_VEHICLE), DIM_VEHICLE)
+def rejected_vehicles(combinations: DataFrame) -> DataFrame:
+    """The `vehicle_combinations` in which a value overflows, with their `faults`."""
+    return faulty_rows(combinations, DIM_VEHICLE)
+
+
+def vehicle_rows(clean: DataFrame, run_time: datetime, keep_keyless: bool = False) -> DataFrame:
+    """The rows of dim_vehicle."""
+    return fitting_vehicles(vehicle_combinations(clean, keep_keyless), run_time)
 
 
 def fact_faults(clean: DataFrame) -> dict[str, Column]:
@@ -70,19 +80,56 @@ def fact_faults(clean: DataFrame) -> dict[str, Column]:
 
 
 def fact_rows(
-    clean: DataFrame, run_time: datetime, columns: Sequence[str] = tuple(FACT.names), carry: Sequence[str] = ()
+    clean: DataFrame,
+    run_time: datetime,
+    columns: Sequence[str] = tuple(FACT.names),
+    carry: Sequence[str] = (),
+    keep_keyless: bool = False,
 ) -> DataFrame:
     """The rows of fact_policy_activity: one per clean row that fits, repeats kept.
 
     Args:
         columns: The fact columns wanted. Asking for fewer saves cleaning the rest; the rows are the same.
         carry: Columns of `clean` to put in front, as they are.
+        keep_keyless: Also return the rows whose only fault is a null in a required column.
     """
     wanted = StructType([*(clean.schema[name] for name in carry), *(FACT[name] for name in columns)])
-    sound = select_once(clean, *_renamed(clean, wanted.names), where=is_sound(fact_faults(clean)))
+    faults = fault_reasons(clean, FACT.toNullable() if keep_keyless else FACT, CLEAN_NAMES)
+    sound = select_once(clean, *_renamed(clean, wanted.names), where=is_sound(faults))
     return conform(sound.withColumn("dw_fact_load_timestamp", F.lit(in_utc(run_time))), wanted)
 
 
 def rejected_facts(clean: DataFrame) -> DataFrame:
-    """The whole clean rows that `fact_rows` leaves out, with their `faults`."""
-    return faulty_rows(clean, FACT, CLEAN_NAMES)
+    """The whole clean rows that `fact_rows` leaves out, with their `faults`. Dates are text, as in a clean table."""
+    rejected = faulty_rows(clean, FACT, CLEAN_NAMES)
+    return map_columns(rejected, columns_of_type(rejected, DateType), lambda day: day.cast("string"))
+
+
+def completed_rejects(rejects: DataFrame, facts: DataFrame) -> DataFrame:
+    """Fill in a rejected row's ID, plate or contract start, if it lacks just one and the facts leave no doubt.
+
+    `candidates` counts the values that facts which equal the row in the other two have. The `outcome` is the first
+    that applies: 'overflow' (a value doesn't fit its type), 'no_match', 'ambiguous' or 'recovered'.
+    """
+    contract = [KEY, PLATE, START]
+    rows = rejects.drop("candidates", "outcome")
+    loaded = facts.select("customer_id", "vehicle_id", F.col(START).cast("string")).toDF(*contract)
+    # Each contract is listed three times, each time with one part null, just as a row that lacks this part has it.
+    gapped = [F.struct(*[F.when(F.lit(name != gap), F.col(name)).alias(name) for name in contract]) for gap in contract]
+    offers = loaded.select(F.struct(*contract).alias("whole"), F.inline(F.array(*gapped)))
+    matches = (
+        lookup(offers, broadcast_if_small(rows.select(*contract).distinct()), contract, "left_semi")
+        .groupBy(*contract)
+        .agg(F.count_distinct("whole").alias("candidates"), F.min("whole").alias("_whole"))
+    )
+    candidates = F.zeroifnull("candidates")
+    outcome = first_label(
+        [
+            (F.exists("faults", lambda fault: fault.reason != "missing"), "overflow"),
+            (candidates == 0, "no_match"),
+            (candidates > 1, "ambiguous"),
+        ]
+    ).otherwise("recovered")
+    filled = {name: F.when(outcome == "recovered", F.col("_whole")[name]).otherwise(F.col(name)) for name in contract}
+    judged = lookup(rows, matches, contract).withColumns({**filled, "candidates": candidates, "outcome": outcome})
+    return judged.drop("_whole")

@@ -6,13 +6,21 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from policymill.jobs.cleaning import clean_in_place, clean_table, clean_with_log, consolidate, warehouse_rows
+from policymill.jobs.cleaning import (
+    audit_table,
+    clean_in_place,
+    clean_table,
+    clean_with_log,
+    consolidate,
+    warehouse_rows,
+)
 from policymill.operators import audit, cleaning
 from policymill.operators.column_rules import apply_rule_table
 from policymill.operators.frames import present
 from policymill.plans.dataset import RUN_TIME, load, load_spread, register
 from policymill.profiles import AUDITED, NUMBER_TYPES, WAREHOUSE
 from policymill.reports.quality import describe_columns
+from policymill.reports.repairs import value_account
 from policymill.schema import DATE_COLUMNS, KEY, POLICY_COLUMNS
 from policymill.sources.change_log import read_log, replace_day
 from policymill.sources.line_archive import archived_deliveries
@@ -33,6 +41,15 @@ def clean_audited(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_with_log(load_spread(spark, data_dir, "policies_raw"), Workspace(spark).folder("log"), RUN_TIME)
 
 
+def audit_named_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean a stored copy of policies_pii by the audited profile with a log, and account for every removed value."""
+    workspace = Workspace(spark)
+    source, target, folder = workspace.table("policies"), workspace.table("audited"), workspace.folder("log")
+    raw = replace_table(load(spark, data_dir, "policies_pii"), source)
+    cleaned = audit_table(spark, source, target, folder, RUN_TIME).table
+    return value_account(raw, cleaned, read_log(spark, folder))
+
+
 def change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a row for every repair that the audited profile makes to policies_raw, and return the stored log."""
     folder = Workspace(spark).folder("log")

@@ -12,6 +12,19 @@ CLEAN_TYPED_POLICIES = sql.CLEAN_TYPED
 
 CHANGE_LOG = f"SELECT *, {sql.RUN_TIME} AS logged_at, DATE '2025-06-01' AS run_date FROM ({sql.log_of('policies_raw')})"
 
+AUDIT_NAMED_TABLE = f"""
+    WITH raw AS (UNPIVOT (SELECT count(COLUMNS(*)) FROM policies_pii) ON COLUMNS(*) INTO NAME column_name VALUE n),
+    cleaned AS (
+        UNPIVOT (SELECT count(COLUMNS(*)) FROM ({sql.audited_clean("policies_pii", sql.PERSONAL)}))
+        ON COLUMNS(*) INTO NAME column_name VALUE n
+    )
+    SELECT column_name, raw.n AS raw_values, cleaned.n AS clean_values,
+           count(*) FILTER (rule = 'date_standardized') AS rewritten_dates,
+           count(*) FILTER (rule NOT IN ('date_standardized', 'birth_date_invalid')) AS logged_removals,
+           raw_values - clean_values - logged_removals AS unlogged_removals
+    FROM raw JOIN cleaned USING (column_name) LEFT JOIN ({sql.log_of("policies_pii")}) USING (column_name)
+    GROUP BY column_name, raw.n, cleaned.n"""
+
 RERUN_DAILY_CHANGE_LOG = union_all(
     f"""SELECT DATE '{day}' AS run_date, column_name, rule, count(*) AS entries
         FROM ({sql.log_of(table, day)}) GROUP BY ALL"""

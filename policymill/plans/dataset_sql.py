@@ -168,11 +168,11 @@ def with_lineage(cleaned: str) -> str:
         FROM ({cleaned})"""
 
 
-def audited_clean(source: str) -> str:
-    """`source` under the audited profile."""
+def audited_clean(source: str, texts: Iterable[str] = ()) -> str:
+    """`source` under the audited profile. `texts` are its text columns besides Type_fuel."""
     return f"""
         SELECT * REPLACE (
-            {each(DATES, _iso_text)}, {each(NUMBERS, audited_number)}, {each(["Type_fuel"], unless_white_space)}
+            {each(DATES, _iso_text)}, {each(NUMBERS, audited_number)}, {each(["Type_fuel", *texts], unless_white_space)}
         )
         FROM (SELECT * REPLACE ({each(DATES, audited_date)}, {each(NUMBERS, number_of)})
               FROM {source})"""

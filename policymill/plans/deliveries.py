@@ -2,19 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from policymill.jobs.deliveries import process_deliveries, set_aside_unreadable
+from policymill.jobs.deliveries import process_deliveries, process_with_own_columns, set_aside_unreadable
 from policymill.plans.dataset import RUN_TIME, default_identities, load, load_spread
-from policymill.schema import POLICY_COLUMNS
+from policymill.schema import PERSONAL_COLUMNS, POLICY_COLUMNS
 from policymill.sources.csv_files import read_csv, write_csv
 from policymill.sources.deliveries import Deliveries
 from policymill.sources.line_archive import archived_deliveries, restore_files, restored_file_id
 from policymill.sources.scratch import Workspace
 
 
-def _restored_inbox(workspace: Workspace, data_dir: str) -> str:
+def _restored_inbox(workspace: Workspace, data_dir: str, archive: str = "policy_csv_lines") -> str:
     inbox = workspace.folder("inbox")
-    restore_files(load(workspace.spark, data_dir, "policy_csv_lines"), inbox)
+    restore_files(load(workspace.spark, data_dir, archive), inbox)
     return inbox
 
 
@@ -34,6 +35,21 @@ def process_policy_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return process_deliveries(spark, inbox, output, log, rejects, default_identities(spark, data_dir), RUN_TIME).table
 
 
+def process_broker_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean and enrich the brokers' files with their own columns, and list the values of those in the output."""
+    workspace = Workspace(spark)
+    inbox = _restored_inbox(workspace, data_dir, "broker_csv_lines")
+    output, log, rejects = map(workspace.folder, ["output", "log", "rejects"])
+    process_with_own_columns(spark, inbox, output, log, rejects, default_identities(spark, data_dir), RUN_TIME)
+
+    shown = StructType.fromDDL("ID bigint, Date_last_renewal string, Premium double")
+    written = Deliveries.from_folder(spark, output).records(shown, with_layout=True)
+    # The delivery's name was escaped to name a folder, and that again as part of a URI.
+    file_id = restored_file_id(F.url_decode(F.url_decode("file"))).alias("file_id")
+    cells = written.select(file_id, *shown.names, F.explode("extras").alias("column_name", "clean_value"))
+    return cells.where(~F.col("column_name").isin("", *POLICY_COLUMNS, *PERSONAL_COLUMNS))
+
+
 def validate_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each delivered file's header and count its empty, malformed, short and full lines."""
     deliveries = archived_deliveries(load(spark, data_dir, "policy_csv_lines"))
@@ -47,9 +63,9 @@ def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the delivered files with the types that their values call for, instead of declared ones."""
-    deliveries = archived_deliveries(load(spark, data_dir, "policy_csv_lines"))
-    return deliveries.records(deliveries.infer_schema(POLICY_COLUMNS)).withColumnRenamed("file", "file_id")
+    """Read the delivered files with all their columns, in the types that their values call for."""
+    records = Deliveries.from_folder(spark, _restored_inbox(Workspace(spark), data_dir)).typed_records(["file_id"])
+    return records.withColumn("file", restored_file_id(F.col("file"))).withColumnRenamed("file", "file_id")
 
 
 def export_policy_csv(spark: SparkSession, data_dir: str) -> DataFrame:

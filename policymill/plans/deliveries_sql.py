@@ -1,5 +1,6 @@
 """DuckDB statements for the queries of `deliveries`."""
 
+from policymill.plans import dataset_sql as sql
 from policymill.plans.dataset_sql import CODES, POLICY, double_of, each, integer_of, only
 
 # Fields that stand for "no value".
@@ -8,13 +9,16 @@ _MISSING = """(
     '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN'
 )"""
 
-_LINES = """
+_LINES_OF = """
     WITH split AS (
         SELECT *, CASE WHEN regexp_full_match(line_text || ',', '(("([^"]|"")*"|[^",]*),)+') THEN list_transform(
             regexp_extract_all(line_text || ',', '("([^"]|"")*"|[^",]*),', 1),
             lambda field: if(field LIKE '"%', replace(field[2:-2], '""', '"'), field)
         ) END AS fields
-        FROM policy_csv_lines
+        FROM (
+            SELECT * REPLACE (if(line_no = 1 AND line_text ^@ chr(65279), line_text[2:], line_text) AS line_text)
+            FROM {archive}
+        )
     ),
     files AS (
         SELECT file_id, coalesce(any_value(fields) FILTER (line_no = 1 AND line_text <> ''), []) AS names
@@ -30,6 +34,8 @@ _LINES = """
         FROM split JOIN files USING (file_id) WHERE line_no <> 1
     ),
     records AS (FROM lines WHERE list_contains(names, 'ID') AND status IN ('short', 'full'))"""
+_LINES = _LINES_OF.format(archive="policy_csv_lines")
+_BROKER_LINES = _LINES_OF.format(archive="broker_csv_lines")
 
 
 def _field(name: str) -> str:
@@ -51,7 +57,29 @@ def _names_outside(names: str, others: str) -> str:
 
 READ_POLICY_CSV = f"{_LINES} SELECT file_id, {each(POLICY, _typed_field)} FROM records"
 
-RECORDS_AS_TEXT = f"{_LINES} SELECT file_id, {each(POLICY, lambda name: _field(repr(name)))} FROM records"
+DELIVERED_CELLS = f"""{_LINES}
+    SELECT file_id, column_name, {_field("column_name")} AS text
+    FROM (SELECT *, unnest(list_distinct(names)) AS column_name FROM records)"""
+
+
+def records_as(types: dict[str, str]) -> str:
+    """The records of policy_csv_lines with the given columns and types."""
+    columns = [f'({_field(repr(name))})::{sql_type} AS "{name}"' for name, sql_type in types.items()]
+    return f"{_LINES} SELECT file_id, {sql.listed(columns)} FROM records"
+
+
+PROCESS_BROKER_DELIVERIES = f"""{_BROKER_LINES},
+    cells AS (
+        SELECT file_id, {each(["ID", "Date_last_renewal", "Premium"], _typed_field)}, column_name,
+               {_field("column_name")} AS text
+        FROM (SELECT *, unnest(list_distinct(names)) AS column_name FROM records)
+        WHERE column_name NOT IN {("", *POLICY, *sql.PERSONAL)}
+    )
+    SELECT file_id, ID, {sql.audited_date("Date_last_renewal")}::VARCHAR AS Date_last_renewal,
+           {sql.audited_number(double_of("Premium"))} AS Premium, column_name,
+           if(column_name LIKE '%Date%', {sql.audited_date("text")}::VARCHAR, {sql.unless_white_space("text")})
+               AS clean_value
+    FROM cells"""
 
 VALIDATE_CSV_FILES = f"""{_LINES}
     SELECT file_id, list_contains(names, 'ID') AS accepted,
@@ -62,11 +90,8 @@ VALIDATE_CSV_FILES = f"""{_LINES}
     FROM files LEFT JOIN (SELECT file_id, status FROM lines) USING (file_id)
     GROUP BY file_id, names"""
 
-INFER_CSV_TYPES = f"""{_LINES},
-    cells AS (
-        SELECT file_id, column_name, {_field("column_name")} AS text
-        FROM (SELECT *, unnest(list_distinct(names)) AS column_name FROM records)
-    )
+INFER_CSV_TYPES = f"""
+    WITH cells AS ({DELIVERED_CELLS})
     SELECT file_id, column_name, CASE
                WHEN count({integer_of("text")}) = count(*) THEN 'bigint'
                WHEN count({double_of("text")}) = count(text) THEN 'double'

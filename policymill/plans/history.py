@@ -4,11 +4,12 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from policymill.jobs.feed import merge_customer_feed, store_current_customers, upsert_feed
+from policymill.jobs.cleaning import warehouse_rows
+from policymill.jobs.feed import merge_customer_feed, store_current_customers, store_for_feed, upsert_feed
 from policymill.operators import history
 from policymill.operators.cleaning import clean
 from policymill.operators.feed import clean_messages, latest_messages, preview_upsert
-from policymill.plans.dataset import RUN_TIME, clean_rows, load_spread, store_clean
+from policymill.plans.dataset import RUN_TIME, clean_rows, load_spread
 from policymill.profiles import WAREHOUSE
 from policymill.schema import KEY, PLATE, RENEWAL
 from policymill.sources.scratch import Workspace
@@ -20,8 +21,9 @@ FEED_START = datetime(2025, 3, 1, tzinfo=timezone.utc)
 def upsert_policy_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge policy_feed into the stored clean table, the latest change of each policy year winning."""
     workspace = Workspace(spark)
-    feed = load_spread(spark, data_dir, "policy_feed")
-    return upsert_feed(feed, store_clean(workspace, data_dir), workspace.table("keyless_messages"), RUN_TIME)
+    table, keyless = workspace.table("clean"), workspace.table("keyless_messages")
+    store_for_feed(warehouse_rows(load_spread(spark, data_dir, "policies_pii"), RUN_TIME), table)
+    return upsert_feed(load_spread(spark, data_dir, "policy_feed"), table, keyless, RUN_TIME)
 
 
 def diff_feed_against_stored(spark: SparkSession, data_dir: str) -> DataFrame:

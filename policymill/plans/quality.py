@@ -80,11 +80,11 @@ def conflicting_policy_years(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_policy_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holes in the yearly renewals of each contract of policies_pii, to ask the source for the lost rows."""
-    return completeness.missing_policy_years(clean_rows(spark, data_dir, "policies_pii"))
+    return completeness.missing_policy_years(clean_rows(spark, data_dir, "policies_pii"), RUN_TIME)
 
 
 def delivery_quality_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much more of each column a delivered file loses in cleaning than deliveries usually do."""
+    """How much more of each column a delivered file loses in cleaning than the other files do."""
     records = archived_deliveries(load(spark, data_dir, "policy_csv_lines")).records()
     return repairs.loss_by_source(records.withColumnRenamed("file", "file_id"), "file_id", RUN_TIME)
 

@@ -130,25 +130,32 @@ CONFLICTING_POLICY_YEARS = f"""
     FROM ({_KEYED_PII}) GROUP BY ALL HAVING differing_columns <> ''"""
 
 MISSING_POLICY_YEARS = f"""
-    WITH renewals AS MATERIALIZED ({_KEYED_PII})
-    SELECT ID, LicensePlateNumber, Date_start_contract, max(earlier.Date_last_renewal) AS renewal_before,
+    WITH renewals AS MATERIALIZED (
+        SELECT DISTINCT {sql.POLICY_YEAR}, Date_last_renewal BETWEEN '1901-01-01' AND '2026-12-31' AS is_real
+        FROM ({_KEYED_PII})
+    )
+    SELECT ID, LicensePlateNumber, 'hole' AS finding, max(earlier.Date_last_renewal) AS renewal_before,
            later.Date_last_renewal AS renewal_after,
            round((renewal_after - renewal_before) / 365.25)::INTEGER - 1 AS missing_years
-    FROM renewals earlier JOIN renewals later USING (ID, LicensePlateNumber, Date_start_contract)
-    WHERE earlier.Date_last_renewal < later.Date_last_renewal
-    GROUP BY ID, LicensePlateNumber, Date_start_contract, renewal_after HAVING missing_years > 0"""
+    FROM renewals earlier JOIN renewals later USING (ID, LicensePlateNumber, is_real)
+    WHERE is_real AND earlier.Date_last_renewal < later.Date_last_renewal
+    GROUP BY ID, LicensePlateNumber, renewal_after HAVING missing_years > 0
+    UNION ALL
+    SELECT ID, LicensePlateNumber, 'placeholder_date', NULL, Date_last_renewal, NULL FROM renewals WHERE NOT is_real"""
 
 DELIVERY_QUALITY_DRIFT = f"""
     WITH delivered AS MATERIALIZED ({READ_POLICY_CSV}),
     sizes AS (SELECT file_id, count(*) AS records, sum(count(*)) OVER () AS everything FROM delivered GROUP BY file_id),
     rates AS (
         SELECT file_id, column_name, records, count(*) AS removed_values, count(*) / records AS loss_rate,
-               sum(count(*)) OVER (PARTITION BY column_name) / everything AS overall_rate
+               sum(count(*)) OVER (PARTITION BY column_name) AS lost, everything
         FROM ({sql.log_of("delivered", context="file_id")}) JOIN sizes USING (file_id)
         WHERE rule NOT IN ('date_standardized', 'birth_date_invalid')
         GROUP BY file_id, column_name, records, everything
     )
-    SELECT *, (loss_rate - overall_rate) / nullif(sqrt(overall_rate * (1 - overall_rate) / records), 0) AS excess
+    SELECT * EXCLUDE (lost, everything), (lost - removed_values) / nullif(everything - records, 0) AS others_rate,
+           (loss_rate - others_rate) * sqrt(records * (everything - records) * everything::DOUBLE)
+               / nullif(sqrt(lost * (everything - lost)), 0) AS excess
     FROM rates"""
 
 CROSS_FIELD_VIOLATIONS = f"WITH cleaned AS MATERIALIZED ({CLEAN_RAW})" + union_all(

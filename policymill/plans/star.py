@@ -27,11 +27,10 @@ def _clean_and_targets(spark: SparkSession, data_dir: str) -> tuple[DataFrame, s
 
 
 def _store_facts(workspace: Workspace, data_dir: str) -> str:
-    """Store the fact rows of policies_pii as a partitioned table, and return its name."""
-    table = workspace.table("fact_policy_activity")
-    create_table(workspace.spark, table, FACT, [START])
-    append_rows(fact_rows(clean_rows(workspace.spark, data_dir, "policies_pii"), RUN_TIME), table)
-    return table
+    """Load the fact table and its `rejected_facts` from policies_pii, and return the fact table's name."""
+    tables = star.StarTables.in_database(workspace.database)
+    star.load_fact(workspace.spark.table(store_clean(workspace, data_dir)), tables, RUN_TIME)
+    return tables.fact_policy_activity
 
 
 def _totals_by_start(facts: DataFrame, rows: str, premium: str) -> DataFrame:
@@ -46,18 +45,18 @@ def _side_by_side(before: DataFrame, after: DataFrame, *columns: str) -> DataFra
 def load_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the customer dimension from the cleaned policies_pii."""
     tables = star.StarTables.in_database(Workspace(spark).database)
-    return star.load_dim_customer(clean_rows(spark, data_dir, "policies_pii"), tables, RUN_TIME)
+    return star.load_dim_customer(clean_rows(spark, data_dir, "policies_pii"), tables, RUN_TIME).table
 
 
 def load_dim_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the vehicle dimension from the cleaned policies_pii, setting aside vehicles that don't fit its types."""
     tables = star.StarTables.in_database(Workspace(spark).database)
-    return star.load_dim_vehicle(clean_rows(spark, data_dir, "policies_pii"), tables, RUN_TIME)
+    return star.load_dim_vehicle(clean_rows(spark, data_dir, "policies_pii"), tables, RUN_TIME).table
 
 
 def load_fact_policy_activity(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Load the partitioned fact table from the cleaned policies_pii, setting aside rows that don't fit."""
-    return star.load_fact(*_clean_and_targets(spark, data_dir), RUN_TIME, strict)
+    return star.load_fact(*_clean_and_targets(spark, data_dir), RUN_TIME, strict=strict).table
 
 
 def load_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +89,7 @@ def resume_warehouse_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the clean rows that don't fit the fact table, and list each column at fault with the reason."""
     cleaned = warehouse_rows(load_spread(spark, data_dir, "policies_pii"), RUN_TIME)
-    rejected = star.quarantine_facts(cleaned, Workspace(spark).table("rejected_facts"))
+    rejected = star.quarantine_facts(cleaned, Workspace(spark).table("rejected_facts")).table
     return rejected.select(KEY, PLATE, START, RENEWAL, F.inline("faults"))
 
 

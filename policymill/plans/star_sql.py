@@ -22,7 +22,8 @@ def _vehicle_combinations(cleaned: str) -> str:
         FROM ({cleaned}) WHERE LicensePlateNumber IS NOT NULL"""
 
 
-def _vehicles(cleaned: str) -> str:
+def vehicles_of(cleaned: str) -> str:
+    """The rows of the vehicle dimension for cleaned rows."""
     return f"""
         SELECT * REPLACE ({each(_VEHICLE_NUMBERS, _VEHICLE_NUMBERS.get)}), {_STAMPS}
         FROM ({_vehicle_combinations(cleaned)})
@@ -36,7 +37,7 @@ def with_stand_in_plates(cleaned: str) -> str:
 
 LOAD_DIM_CUSTOMER = f"SELECT DISTINCT {CUSTOMER}, {_STAMPS} FROM ({CLEAN_PII}) WHERE ID IS NOT NULL"
 
-LOAD_DIM_VEHICLE = _vehicles(CLEAN_PII)
+LOAD_DIM_VEHICLE = vehicles_of(CLEAN_PII)
 
 LOAD_FACT_POLICY_ACTIVITY = FACTS
 
@@ -66,7 +67,7 @@ RESUME_WAREHOUSE_REBUILD = union_all(
             "ID",
             f"SELECT DISTINCT ID, Date_birth, Date_driving_licence, Area FROM ({sql.CLEAN_RAW}) WHERE ID IS NOT NULL",
         ),
-        ("dim_vehicle", 2, "vehicle_id", _vehicles(ENRICHED_AND_CLEAN)),
+        ("dim_vehicle", 2, "vehicle_id", vehicles_of(ENRICHED_AND_CLEAN)),
         ("fact_policy_activity", 2, "customer_id", sql.facts_of(ENRICHED_AND_CLEAN)),
     ]
 )

@@ -11,11 +11,11 @@ from policymill.operators.audit import change_log
 from policymill.operators.conform import faulty_rows
 from policymill.operators.lineage import with_lineage
 from policymill.operators.star import CLEAN_NAMES
-from policymill.plans.dataset import RUN_TIME, facts, load, load_spread, register
+from policymill.plans.dataset import RUN_TIME, clean_rows, facts, load, load_spread, register
 from policymill.profiles import AUDITED, NUMBER_TYPES, WAREHOUSE
 from policymill.schema import DATE_COLUMNS, FACT, KEY, PERSONAL_COLUMNS, PLATE, RENEWAL, START
-from policymill.sources.scratch import Workspace
-from policymill.sources.tables import read_table, replace_table
+from policymill.sources.scratch import Workspace, materialize
+from policymill.sources.tables import append_rows, create_table, read_table, replace_table
 
 
 def _numbers(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
@@ -154,7 +154,14 @@ def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enforce_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw rows of policies_pii that lack a value which the fact table requires, once per such column."""
+    """Split the clean contracts of policies_pii between a table that requires their keys and one of rejects.
+
+    Returns the stored rejects, once per missing value.
+    """
+    workspace = Workspace(spark)
     required = StructType([field for field in FACT if not field.nullable])
-    incomplete = faulty_rows(load(spark, data_dir, "policies_pii"), required, CLEAN_NAMES)
-    return incomplete.select(KEY, PLATE, START, F.explode("faults.column_name").alias("column_name"))
+    contracts = materialize(clean_rows(spark, data_dir, "policies_pii").select(KEY, PLATE, START))
+    create_table(spark, workspace.table("contracts"), required)
+    append_rows(contracts.dropna().toDF(*required.names), workspace.table("contracts"))
+    rejects = replace_table(faulty_rows(contracts, required, CLEAN_NAMES), workspace.table("rejected_contracts"))
+    return rejects.select(KEY, PLATE, START, F.explode("faults.column_name").alias("column_name"))

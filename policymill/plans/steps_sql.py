@@ -62,11 +62,11 @@ STAMP_LINEAGE = sql.with_lineage(f"SELECT ID, Date_last_renewal FROM ({sql.CLEAN
 
 CONFORM_SCHEMA = sql.FACTS
 
-ENFORCE_NOT_NULL = """
-    SELECT ID, LicensePlateNumber, Date_start_contract, column_name
+ENFORCE_NOT_NULL = f"""
+    SELECT ID, LicensePlateNumber, Date_start_contract::DATE AS Date_start_contract, column_name
     FROM (
         SELECT *, unnest(['customer_id', 'vehicle_id', 'Date_start_contract']) AS column_name,
                unnest([ID IS NULL, LicensePlateNumber IS NULL, Date_start_contract IS NULL]) AS is_missing
-        FROM policies_pii
+        FROM ({sql.CLEAN_PII})
     )
     WHERE is_missing"""

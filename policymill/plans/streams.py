@@ -44,10 +44,8 @@ def stream_csv_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     folders = policies.DeliveryFolders(*map(workspace.folder, ["output", "log", "malformed_lines", "files_seen"]))
     identities = default_identities(spark, data_dir)
     replay.run(partial(policies.start_deliveries, spark, replay.inbox, identities, folders, RUN_TIME))
-
-    counts = [F.sum(name).alias(name) for name in ("records", "quarantined_lines", "log_entries")]
-    per_file = policies.delivery_receipts(spark, folders).groupBy(restored_file_id(F.col("file")).alias("file_id"))
-    return per_file.agg(F.bool_and("accepted").alias("accepted"), *counts)
+    receipts = policies.delivery_receipts(spark, folders)
+    return receipts.withColumn("file", restored_file_id(F.col("file"))).withColumnRenamed("file", "file_id")
 
 
 def stream_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +62,7 @@ def stream_latest_policy_state(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace(spark)
     replay, messages = _feed_replay(workspace, data_dir)
     table, keyless = workspace.table("policy_state"), workspace.folder("keyless_messages")
-    replay.run(partial(feed.start_policy_state, messages, table, keyless, RUN_TIME, prune_every=replay.batches))
+    replay.run(partial(feed.start_policy_state, messages, table, keyless, RUN_TIME))
     return feed.read_policy_state(spark, table)
 
 

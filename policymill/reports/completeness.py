@@ -1,12 +1,16 @@
 """Reports on whether each contract has each of its policy years exactly once."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from policymill.functions.columns import names_where, varies
 from policymill.operators.frames import all_filled, select_once
 from policymill.profiles import DAYS_PER_YEAR
-from policymill.schema import KEY, PLATE, POLICY_YEAR, RENEWAL, START
+from policymill.schema import KEY, PLATE, POLICY_YEAR, RENEWAL
+
+_PLACEHOLDER_YEAR = 1900
 
 
 def conflicting_policy_years(cleaned: DataFrame) -> DataFrame:
@@ -23,20 +27,21 @@ def conflicting_policy_years(cleaned: DataFrame) -> DataFrame:
     )
 
 
-def missing_policy_years(cleaned: DataFrame) -> DataFrame:
-    """The holes in each contract's yearly renewals: the renewals on either side, and the `missing_years` between.
+def missing_policy_years(cleaned: DataFrame, run_time: datetime) -> DataFrame:
+    """The holes in the yearly renewals of each ID and plate: the renewals on either side, and the `missing_years`.
 
-    The window sees one row per contract and renewal day, so its length is bounded by the calendar.
+    A renewal in 1900 or before, or after next year, stands for "unknown". It bounds no hole, and is listed by itself
+    as `renewal_after` with the `finding` 'placeholder_date'. The window sees one row per ID, plate and day, so its
+    length is bounded by the calendar.
     """
-    contract = [KEY, PLATE, START]
-    renewals = select_once(cleaned, *contract, RENEWAL, where=all_filled([*contract, RENEWAL])).distinct()
-    years_apart = F.round(F.datediff("renewal_after", "renewal_before") / DAYS_PER_YEAR).cast("int")
-    return (
-        renewals.select(
-            *contract,
-            F.lag(RENEWAL).over(Window.partitionBy(*contract).orderBy(RENEWAL)).alias("renewal_before"),
-            F.col(RENEWAL).alias("renewal_after"),
-        )
-        .withColumn("missing_years", years_apart - 1)
-        .where(F.col("missing_years") > 0)
-    )
+    renewals = select_once(cleaned, *POLICY_YEAR, where=all_filled(POLICY_YEAR)).distinct()
+    is_real = F.year(RENEWAL).between(_PLACEHOLDER_YEAR + 1, run_time.year + 1)
+    before = F.when(is_real, F.lag(RENEWAL).over(Window.partitionBy(KEY, PLATE, is_real).orderBy(RENEWAL)))
+    return renewals.select(
+        KEY,
+        PLATE,
+        F.when(is_real, "hole").otherwise("placeholder_date").alias("finding"),
+        before.alias("renewal_before"),
+        F.col(RENEWAL).alias("renewal_after"),
+        (F.round(F.datediff(RENEWAL, before) / DAYS_PER_YEAR).cast("int") - 1).alias("missing_years"),
+    ).where((F.col("missing_years") > 0) | (F.col("finding") != "hole"))

@@ -13,7 +13,7 @@ from policymill.functions.numbers import parse_number, ratio, total
 from policymill.functions.text import is_white_space
 from policymill.operators.audit import REMOVAL_RULES, UNREADABLE_RULES, change_log
 from policymill.operators.cleaning import find_date_columns
-from policymill.operators.frames import columns_of_type
+from policymill.operators.frames import columns_of_type, union_all
 from policymill.operators.joins import lookup
 from policymill.operators.ranking import top_per_group
 from policymill.profiles import AUDITED
@@ -109,20 +109,40 @@ def sample_repairs(log: DataFrame, size: int = 25, seed: int = 42, context: Sequ
     return top_per_group(entries, size, [ticket, *details], _REPAIR).drop("place").join(sizes, _REPAIR)
 
 
+def value_account(raw: DataFrame, cleaned: DataFrame, log: DataFrame) -> DataFrame:
+    """Per column: its non-null values before and after cleaning, and how many of the removals the log explains."""
+
+    def values(table: DataFrame, label: str) -> DataFrame:
+        counts = table.agg(*[F.count(column(name)).alias(name) for name in raw.columns])
+        return counts.unpivot([], None, "column_name", label)
+
+    logged = log.groupBy("column_name").agg(
+        F.count_if(F.col("rule") == "date_standardized").alias("rewritten_dates"),
+        F.count_if(F.col("rule").isin(*REMOVAL_RULES)).alias("logged_removals"),
+    )
+    figures = union_all([values(raw, "raw_values"), values(cleaned, "clean_values"), logged])
+    totals = figures.groupBy("column_name").agg(*[total(name).alias(name) for name in figures.columns[1:]])
+    unlogged = F.col("raw_values") - F.col("clean_values") - F.col("logged_removals")
+    return totals.withColumn("unlogged_removals", unlogged)
+
+
 def loss_by_source(raw: DataFrame, source: str, run_time: datetime) -> DataFrame:
-    """Per source and column that loses values in cleaning: its `loss_rate` beside the `overall_rate`.
+    """Per source and column that loses values in cleaning: its `loss_rate` beside the `others_rate` of all the rest.
 
-    `excess` is the difference in standard errors. Above about 4 it is no accident: the source has probably
-    changed its format.
+    `excess` is the difference in standard errors, and null without other sources. Above about 4 it is no accident:
+    the source has probably changed its format.
     """
     log = change_log(raw, run_time, context=[source]).where(F.col("rule").isin(*REMOVAL_RULES))
     losses = materialize(log.groupBy(source, "column_name").agg(F.count("*").alias("removed_values")))
     sizes = materialize(raw.groupBy(source).agg(F.count("*").alias("records")))
-    all_records = sizes.agg(total("records")).first()[0]
-    overall = losses.groupBy("column_name").agg((F.sum("removed_values") / max(all_records, 1)).alias("overall_rate"))
-
-    rate, usual = ratio("removed_values", "records"), F.col("overall_rate")
-    excess = F.try_divide(rate - usual, F.sqrt(usual * (1 - usual) / F.col("records")))
-    return lookup(lookup(losses, sizes, [source]), overall, ["column_name"]).select(
-        source, "column_name", "records", "removed_values", rate.alias("loss_rate"), usual, excess.alias("excess")
-    )
+    all_records = max(sizes.agg(total("records")).first()[0], 1)
+    overall = losses.groupBy("column_name").agg(F.sum("removed_values").alias("all_removed"))
+
+    other_records, pooled = all_records - F.col("records"), F.col("all_removed") / all_records
+    rate = ratio("removed_values", "records")
+    others_rate = F.try_divide(F.col("all_removed") - F.col("removed_values"), other_records)
+    variance = pooled * (1 - pooled) * (1 / F.col("records") + F.try_divide(F.lit(1), other_records))
+    excess = F.try_divide(rate - others_rate, F.sqrt(variance))
+    rates = {"loss_rate": rate, "others_rate": others_rate, "excess": excess}
+    joined = lookup(lookup(losses, sizes, [source]), overall, ["column_name"])
+    return joined.withColumns(rates).select(source, "column_name", "records", "removed_values", *rates)

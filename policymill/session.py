@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -15,6 +15,8 @@ _SESSION_SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a Python call site per expression doubles the time it takes to build a wide projection.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A partitioned write of few rows spends its time opening files, so it should stay on all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
@@ -49,6 +51,15 @@ def sql_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[N
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep a table on the executors for the length of a `with` block. What is lost with one is computed again."""
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent actions at once, so that one's last tasks don't leave the cluster idle.
 

@@ -3,11 +3,18 @@
 Spark's CSV reader applies one header to a whole folder and guesses its way past broken quotes. Here files are
 read as lines, which Spark splits among tasks however large a file is, and each line meets its file's header in
 a join. No record may span lines.
+
+A long delivery may come in parts that each begin with its header, laid out as `<delivery>/part=<n>/<any name>`. They
+count as one file, named by the delivery's folder.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from itertools import count
+from operator import itemgetter
 from typing import Self
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -16,9 +23,10 @@ from policymill.functions.numbers import parse_number
 from policymill.functions.text import split_csv_line, undouble_quotes
 from policymill.operators.cleaning import read_numbers
 from policymill.operators.frames import select_once
-from policymill.operators.joins import broadcast_if_small, fits_broadcast, lookup
+from policymill.operators.joins import fits_broadcast, lookup
+from policymill.operators.partitioning import before_fan_out
 from policymill.schema import KEY, RAW_POLICY
-from policymill.sources.scratch import materialize
+from policymill.sources.scratch import materialize, stage
 
 # Fields that stand for "no value". Case matters.
 MISSING_TOKENS = (
@@ -45,111 +53,187 @@ MISSING_TOKENS = (
 
 # The types that can be inferred, from narrow to wide.
 _INFERRED_TYPES = ("bigint", "double", "string")
+_INTEGER, _DECIMAL, _TEXT = range(len(_INFERRED_TYPES))
+
+_PART_OF_DELIVERY = r"/part=-?\d+/[^/]*$"
 
 
 def _value(field: Column) -> Column:
     return F.when(~field.isin(*MISSING_TOKENS), undouble_quotes(field))
 
 
+def _narrowest_type(value: Column) -> Column:
+    is_integer, is_decimal = (parse_number(value, kind).isNotNull() for kind in ("bigint", "double"))
+    return F.when(is_integer, _INTEGER).when(is_decimal, _DECIMAL).otherwise(_TEXT)
+
+
 def _index_in_header(name: Column) -> Column:
     """Where a name first stands in its file's header, from 0; -1 if it doesn't."""
     return (F.array_position("names", name) - 1).cast("int")
 
 
+def _plain_uri(uri: Column) -> Column:
+    """A local path is spelled with one slash after the scheme in some places, and with three in others."""
+    return F.regexp_replace(uri, "^([a-z]+):///", "$1:/")
+
+
 def located_lines(text: DataFrame) -> DataFrame:
     """Label the rows of Spark's text source, batch or stream, for `Deliveries.from_lines`."""
     return text.select(
-        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_path").alias("origin"),
+        F.xxhash64("_metadata.file_path", "_metadata.file_block_start").alias("part"),
         (F.col("_metadata.file_block_start") == 0).alias("in_first_split"),
         F.col("value").alias("line"),
     )
 
 
-def with_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Give each line the `header` of its `file`. With too many files to broadcast, the lines are shuffled once."""
-    if fits_broadcast(headers):
-        return lines.join(F.broadcast(headers), "file")
-    return materialize(lookup(lines, headers, ["file"]))
+def empty_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Each `file` of zero bytes below a folder. No scan shows them, so they are taken from Spark's own listing."""
+    scan = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
+    listed = spark.createDataFrame(pa.table({"file": pa.array(scan.inputFiles(), pa.string())}))
+    with_content = scan.select(_plain_uri(F.col("_metadata.file_path")))
+    return listed.select(_plain_uri(F.col("file")).alias("file")).subtract(with_content)
+
 
+def write_deliveries(
+    headers: DataFrame,
+    lines: DataFrame,
+    folder: str,
+    delivery: Sequence[str],
+    order_by: Sequence[str] = (),
+    mode: str = "error",
+) -> None:
+    """Write a file for each `delivery` and `part`: its `line` in `headers`, and then those in `lines`."""
+    parts = [*delivery, "part"]
+    tagged = headers.withColumn("_is_header", F.lit(True)).unionByName(lines, allowMissingColumns=True)
+    ordered = before_fan_out(tagged, parts).sortWithinPartitions(*parts, F.desc("_is_header"), *order_by)
+    writer = ordered.select(*parts, "line").write.option("partitionOverwriteMode", "static")
+    writer.mode(mode).partitionBy(*parts).text(folder)
 
+
+def _split(lines: DataFrame) -> DataFrame:
+    """Each line's `fields` and `status`. Its text is kept only if it is malformed."""
+    fields, width, status = F.col("fields"), F.col("width"), F.col("status")
+    kind = (
+        F.when(F.col("line") == "", "empty")
+        .when(fields.isNull() | (F.size(fields) > width), "malformed")
+        .when(F.size(fields) < width, "short")
+        .otherwise("full")
+    )
+    split = select_once(lines, "*", split_csv_line(F.col("line")).alias("fields")).withColumn("status", kind)
+    return split.drop("width").withColumns(
+        {"like_header": F.col("line") == F.col("header"), "line": F.when(status == "malformed", F.col("line"))}
+    )
+
+
+def _unique_names(names: Sequence[str], taken: Sequence[str]) -> list[str]:
+    """The names, with a number added to those that Spark couldn't tell from an earlier one or from one `taken`."""
+    unique, used = [], {name.lower() for name in taken}
+    for name in names:
+        options = (f"{name}_{number}" if number > 1 else name for number in count(1))
+        unique.append(next(option for option in options if option and option.lower() not in used))
+        used.add(unique[-1].lower())
+    return unique
+
+
+@dataclass(frozen=True)
 class Deliveries:
     """A set of delivered files. A file is accepted if its header is well-formed and names the key column.
 
-    Args:
-        headers: One row per file: `file`, and `header`, its first line ('' if it has none).
-        body: All other lines: `file`, `header` and `line`.
+    Attributes:
+        headers: Per stored file (`origin`): the `file` it belongs to, its `header`, and their `names`, and `accepted`.
+        lines: All other lines, split into fields.
+        few_files: Whether `headers` has measured small enough to be broadcast.
     """
 
-    def __init__(self, headers: DataFrame, body: DataFrame, key: str = KEY):
+    headers: DataFrame
+    lines: DataFrame
+    few_files: bool
+
+    @classmethod
+    def from_headers_and_lines(cls, headers: DataFrame, lines: DataFrame, key: str = KEY) -> Self:
+        """From `origin`, `file` and `header` ('' if there is none), and each line's `origin`, `part` and `line`."""
         header = F.col("header")
         names = F.coalesce(F.transform(F.when(header != "", split_csv_line(header)), undouble_quotes), F.array())
-        layouts = headers.select(header).distinct().withColumn("names", names)
-        self._layouts = broadcast_if_small(layouts.withColumn("accepted", F.array_contains("names", key)))
-        self._headers = headers
-        self._body = body
+        headers = materialize(headers.withColumn("names", names).withColumn("accepted", F.array_contains("names", key)))
+        few_files = fits_broadcast(headers)
+        known = headers.select("origin", "file", "header", "accepted", F.size("names").alias("width"))
+        joined = lookup(lines, F.broadcast(known) if few_files else known, ["origin"], "inner")
+        return cls(headers, _split(joined), few_files)
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, key: str = KEY) -> Self:
-        """All files below a folder; `file` is a file's path."""
-        return cls.from_lines(located_lines(spark.read.text(folder, recursiveFileLookup=True)), key)
+        """All files below a folder, empty ones too; `file` is a file's path."""
+        lines = located_lines(spark.read.text(folder, recursiveFileLookup=True))
+        return cls.from_lines(lines, empty_files(spark, folder), key)
 
     @classmethod
-    def from_lines(cls, lines: DataFrame, key: str = KEY) -> Self:
-        """Whole files, as `located_lines` gives them and still in the order they were read."""
+    def from_lines(cls, lines: DataFrame, empty: DataFrame, key: str = KEY) -> Self:
+        """Whole files, as `located_lines` gives them and still in the order they were read, and `empty_files`.
+
+        The lines are read twice, for the headers and to be split, and are then kept in the shared folder.
+        """
         opening = lines.where("in_first_split").withColumn("position", F.monotonically_increasing_id())
-        headers = materialize(opening.groupBy("file").agg(F.min_by("line", "position").alias("header")))
+        headers = opening.groupBy("origin").agg(F.min_by("line", "position").alias("header"))
+        file = F.regexp_replace(_plain_uri(F.col("origin")), _PART_OF_DELIVERY, "")
+        headers = headers.union(empty.select("file", F.lit(""))).withColumn("file", file)
+        whole = cls.from_headers_and_lines(headers, lines.drop("in_first_split"), key)
+        stored = stage(whole.lines)
 
         # Positions may differ from one scan to the next, so a header is removed by its text.
         # Any further line with that text is a record, and is put back.
-        marked = with_headers(lines, headers).select("file", "header", "line")
-        like_header = F.col("line") == F.col("header")
-        repeats = materialize(marked.where(like_header).exceptAll(headers.withColumn("line", F.col("header"))))
-        return cls(headers, marked.where(~like_header).union(repeats), key)
-
-    def _split_lines(self, *per_layout: Column, accepted_only: bool = True) -> DataFrame:
-        """Each line with its `fields`, its `status` and some values worked out once per distinct header."""
-        layouts = self._layouts.where("accepted") if accepted_only else self._layouts
-        layouts = layouts.select("header", F.size("names").alias("width"), *per_layout)
-        joined = self._body.join(layouts, "header").drop("header")
-        fields, width = F.col("fields"), F.col("width")
-        status = (
-            F.when(F.col("line") == "", "empty")
-            .when(fields.isNull() | (F.size(fields) > width), "malformed")
-            .when(F.size(fields) < width, "short")
-            .otherwise("full")
-        )
-        return select_once(joined, "*", split_csv_line(F.col("line")).alias("fields")).withColumn("status", status)
+        like_headers = stored.where("like_header").withColumn("part", F.xxhash64("origin"))
+        body = stored.where(~F.col("like_header")).union(like_headers.exceptAll(like_headers.distinct()))
+        return replace(whole, lines=body)
 
     def _record_lines(self, *per_layout: Column) -> DataFrame:
-        return self._split_lines(*per_layout).where(F.col("status").isin("short", "full"))
+        """The lines that give a record, with some values that are worked out once per file."""
+        layouts = self.headers.where("accepted").select("origin", *per_layout)
+        lines = self.lines.where(F.col("status").isin("short", "full"))
+        return lookup(lines, F.broadcast(layouts) if self.few_files else layouts, ["origin"], "inner")
 
     def files(self) -> DataFrame:
         """One row per `file`, with the `names` in its header and whether it is `accepted`."""
-        return lookup(self._headers, self._layouts, ["header"]).drop("header")
+        return self.headers.select("file", "names", "accepted").distinct()
 
-    def records(self, schema: StructType = RAW_POLICY) -> DataFrame:
+    def records(
+        self, schema: StructType = RAW_POLICY, header_names: Sequence[str] | None = None, with_layout: bool = False
+    ) -> DataFrame:
         """The records of the accepted files in a schema of text, int, bigint and double, after their `file`.
 
-        Fields go to columns by exact header name, the first if it repeats. Unknown names are ignored. Absent
-        columns, missing trailing fields, `MISSING_TOKENS` and unreadable numbers are null. Nothing is trimmed.
+        Fields go to columns by exact header name, the first if it repeats. Absent columns, missing trailing fields,
+        `MISSING_TOKENS` and unreadable numbers are null. Nothing is trimmed.
+
+        Args:
+            header_names: What the schema's columns are called in the headers, if not the same.
+            with_layout: Add the `part` of the input that a record lies in, the `names` in its header, and a map of its
+                `extras`: the text under each name that the schema lacks. Otherwise such names are ignored.
         """
-        lines = self._record_lines(F.transform(F.lit(schema.names), _index_in_header).alias("indexes"))
-        values = F.transform("indexes", lambda index: _value(F.get("fields", index)))
+        wanted = F.lit(list(header_names or schema.names)).cast("array<string>")
+        others = F.array_except("names", wanted)
+        lines = self._record_lines(
+            F.col("names"),
+            F.transform(wanted, _index_in_header).alias("indexes"),
+            F.map_from_arrays(others, F.transform(others, _index_in_header)).alias("others"),
+        )
+        values = F.transform("indexes", lambda index: _value(F.get("fields", index))).alias("values")
+        extras = F.transform_values("others", lambda _, index: _value(F.get("fields", index))).alias("extras")
+        rows = lines.select("file", *(["part", "names", extras] if with_layout else []), values)
         texts = [F.get("values", position).alias(name) for position, name in enumerate(schema.names)]
         numbers = {field.name: field.dataType.simpleString() for field in schema if field.dataType != StringType()}
-        return read_numbers(lines.select("file", values.alias("values")).select("file", *texts), numbers)
+        return read_numbers(rows.select(*rows.columns[:-1], *texts), numbers)
 
     def malformed_lines(self) -> DataFrame:
         """The lines of accepted files that give no record, with the `reason`. Empty lines aren't listed."""
         reason = F.when(F.col("fields").isNull(), "broken_quoting").otherwise("surplus_fields")
-        return self._split_lines().where(F.col("status") == "malformed").select("file", "line", reason.alias("reason"))
+        malformed = self.lines.where(F.col("accepted") & (F.col("status") == "malformed"))
+        return malformed.select("file", "line", reason.alias("reason"))
 
     def validate(self, expected: Sequence[str] = tuple(RAW_POLICY.names)) -> DataFrame:
         """Per file, rejected ones too: the columns it lacks or adds, and how many lines are of which kind."""
         kinds = ("empty", "malformed", "short", "full")
         counts = {f"{kind}_lines": F.count_if(F.col("status") == kind) for kind in kinds}
-        lines = self._split_lines(accepted_only=False)
-        tallies = lines.groupBy("file").agg(*[count.alias(name) for name, count in counts.items()])
+        tallies = self.lines.groupBy("file").agg(*[tally.alias(name) for name, tally in counts.items()])
         names, wanted = F.col("names"), F.lit(list(expected))
         return lookup(self.files(), tallies, ["file"]).select(
             "file",
@@ -159,36 +243,39 @@ class Deliveries:
             *[F.coalesce(name, F.lit(0)).alias(name) for name in counts],
         )
 
+    def _cells(self) -> DataFrame:
+        """Each record's `file`, once per `column_name`, with that column's `index` in the header and its `value`."""
+        named = F.transform(
+            F.array_distinct("names"),
+            lambda name: F.struct(name.alias("column_name"), _index_in_header(name).alias("index")),
+        )
+        cells = self._record_lines(named.alias("columns")).select("file", "fields", F.inline("columns"))
+        return cells.withColumn("value", _value(F.get("fields", "index")))
+
     def infer_types(self) -> DataFrame:
         """Per file and column, the narrowest type that holds all its values, and the number of missing values.
 
         As in most data-frame tools, an integer column with a missing value is a double column.
         """
-        named = F.transform(
-            F.array_distinct("names"),
-            lambda name: F.struct(name.alias("column_name"), _index_in_header(name).alias("index")),
-        )
         value = F.col("value")
-        integer, decimal, text = range(len(_INFERRED_TYPES))
-        narrowest = (
-            F.when(parse_number(value, "bigint").isNotNull(), integer)
-            .when(value.isNull() | parse_number(value, "double").isNotNull(), decimal)
-            .otherwise(text)
-        )
-        return (
-            self._record_lines(named.alias("columns"))
-            .select("file", "fields", F.inline("columns"))
-            .withColumn("value", _value(F.get("fields", "index")))
-            .groupBy("file", "column_name")
-            .agg(
-                F.get(F.lit(list(_INFERRED_TYPES)), F.max(narrowest)).alias("inferred_type"),
-                F.count_if(value.isNull()).alias("missing_values"),
-            )
+        narrowest = F.when(value.isNull(), _DECIMAL).otherwise(_narrowest_type(value))
+        return self._cells().groupBy("file", "column_name").agg(
+            F.get(F.lit(list(_INFERRED_TYPES)), F.max(narrowest)).alias("inferred_type"),
+            F.count_if(value.isNull()).alias("missing_values"),
         )
 
-    def infer_schema(self, columns: Sequence[str]) -> StructType:
-        """A schema for `records` with the narrowest type that holds each of `columns` in all files."""
-        types = self.infer_types().where(F.col("column_name").isin(*columns))
-        width = F.array_position(F.lit(list(_INFERRED_TYPES)), F.col("inferred_type"))
-        widest = dict(types.groupBy("column_name").agg(F.max_by("inferred_type", width)).collect())
-        return StructType([StructField(name, StructType.fromDDL(widest.get(name, "string"))) for name in columns])
+    def typed_records(self, reserved: Sequence[str] = ()) -> DataFrame:
+        """The records with every column that any has, each in the narrowest type that loses none of its values.
+
+        Integers stay integers beside missing values, and are text beside decimals if a double would round them. A name
+        that is empty, `reserved` or differs only in case from another gets a number added.
+        """
+        value = F.col("value")
+        widest = F.coalesce(F.max(F.when(value.isNotNull(), _narrowest_type(value))), F.lit(_TEXT))
+        would_round = F.bool_or(~parse_number(value, "bigint").between(-(2**53), 2**53))
+        lossless = F.when((widest == _DECIMAL) & would_round, _TEXT).otherwise(widest)
+        columns = self._cells().groupBy("column_name").agg(F.mode("index", True), lossless).collect()
+        columns.sort(key=itemgetter(1, 0))
+        names = [name for name, *_ in columns]
+        types = [StructType.fromDDL(_INFERRED_TYPES[kind]) for *_, kind in columns]
+        return self.records(StructType(list(map(StructField, _unique_names(names, ["file", *reserved]), types))), names)

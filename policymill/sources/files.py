@@ -14,6 +14,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(target)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its scheme, from the root of its file system."""
+    system, target = _resolve(spark, path)
+    return system.makeQualified(target).toString()
+
+
 def make_folder(spark: SparkSession, path: str) -> str:
     """Make a folder with its parents, and return its fully qualified path."""
     system, target = _resolve(spark, path)

@@ -5,55 +5,43 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from policymill.operators.partitioning import estimated_bytes, spread
-from policymill.sources.deliveries import Deliveries, with_headers
-from policymill.sources.scratch import materialize
+from policymill.operators.partitioning import spread
+from policymill.sources.deliveries import Deliveries, write_deliveries
 
 LINES_PER_PART = 100_000
-_BYTES_PER_TASK = 64 * 1024 * 1024
 
 
-def _headers(archive: DataFrame) -> DataFrame:
-    first_lines = archive.where(F.col("line_no") == 1).select("file_id", F.col("line_text").alias("header"))
-    return archive.select("file_id").distinct().join(first_lines, "file_id", "left").fillna({"header": ""})
+def _header() -> Column:
+    """An aggregate: the first line of a file, or '' if it has none."""
+    return F.coalesce(F.max(F.when(F.col("line_no") == 1, F.col("line_text"))), F.lit(""))
 
 
 def archived_deliveries(archive: DataFrame) -> Deliveries:
     """Read archived files straight from the table; `file` is their `file_id`."""
-    headers = materialize(_headers(archive).withColumnRenamed("file_id", "file"))
-    body = spread(archive).where(F.col("line_no") != 1).select("file_id", "line_text").toDF("file", "line")
-    return Deliveries(headers, with_headers(body, headers))
+    origin = F.col("file_id").alias("origin")
+    header = F.regexp_replace(_header(), "^\ufeff", "").alias("header")
+    headers = archive.groupBy(origin).agg(header).withColumn("file", F.col("origin"))
+    part = F.floor(F.col("line_no") / LINES_PER_PART).alias("part")
+    body = spread(archive).where(F.col("line_no") != 1).select(origin, part, F.col("line_text").alias("line"))
+    return Deliveries.from_headers_and_lines(headers, body)
 
 
 def restore_files(
     archive: DataFrame, folder: str, group_by: Sequence[str] = (), lines_per_part: int = LINES_PER_PART
 ) -> None:
-    """Write archived files out again, each to `<folder>/file_id=<id>/`. The folder must not exist yet.
+    """Write archived files out again, each as one delivery in `<folder>/file_id=<id>/`.
 
-    A long file comes back as several parts that each begin with its header, so no task writes it alone.
-    `group_by` names columns, constant within a file, that add levels of folders above it.
+    A long delivery is written in several parts, so no task writes it alone. `group_by` names columns, constant within
+    a file, that add levels of folders above it.
     """
-    parts = [*group_by, "file_id", "part"]
-    tasks = max(archive.sparkSession.sparkContext.defaultParallelism, estimated_bytes(archive) // _BYTES_PER_TASK)
+    delivery = [*group_by, "file_id"]
     lines = archive.withColumn("part", F.floor(F.col("line_no") / lines_per_part))
-    headers = (
-        lines.select(*parts)
-        .distinct()
-        .join(_headers(archive), "file_id")
-        .select(*parts, F.lit(None).alias("line_no"), F.col("header").alias("line_text"))
-    )
-    (
-        lines.where(F.col("line_no") != 1)
-        .select(*headers.columns)
-        .union(headers)
-        .repartition(tasks, *parts)
-        .sortWithinPartitions(*parts, "line_no")
-        .select(*parts, "line_text")
-        .write.partitionBy(*parts)
-        .text(folder)
-    )
+    files = lines.groupBy(*delivery).agg(F.collect_set("part").alias("parts"), _header().alias("line"))
+    headers = files.select(*delivery, F.explode("parts").alias("part"), "line")
+    body = lines.where(F.col("line_no") != 1).select(*delivery, "part", "line_no", F.col("line_text").alias("line"))
+    write_deliveries(headers, body, folder, delivery, order_by=["line_no"])
 
 
 def restored_file_id(path: Column) -> Column:
-    """The `file_id` of a file that `restore_files` wrote, from its path."""
-    return F.substring_index(F.substring_index(path, "/file_id=", -1), "/", 1).cast("bigint")
+    """The `file_id` of a delivery that `restore_files` wrote, from its path."""
+    return F.substring_index(F.substring_index(path, "file_id=", -1), "/", 1).cast("bigint")

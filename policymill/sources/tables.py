@@ -1,100 +1,224 @@
 """Catalog tables by name.
 
-Tables are written in the session's default format (`spark.sql.sources.default`) as external tables below their
-database's location. Renaming or dropping one therefore moves and deletes no files.
+Tables are external tables below their database's location, so renaming or dropping one moves and deletes no files.
+What a write needs to know is stored with the table as options. No write changes a session setting, so jobs on
+different tables can share a session.
 """
 
+import json
 import logging
 import uuid
 from collections.abc import Iterable, Sequence
-from datetime import date
+from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from policymill.functions.columns import column, quoted
 from policymill.operators.conform import conform
+from policymill.operators.joins import broadcast_if_small, lookup
 from policymill.operators.partitioning import well_sized
-from policymill.session import sql_settings
+from policymill.sources.files import exists
 
 log = logging.getLogger(__name__)
 
-_OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
+_OVERWRITE_MODE = "partitionOverwriteMode"
+_REQUIRED = "requiredColumns"
 
 
 class SchemaChangeError(ValueError):
     """New rows don't have the columns and types of the table they are meant for."""
 
 
+class MissingValueError(ValueError):
+    """New rows have nulls in `columns`, which their table requires."""
+
+    def __init__(self, table: str, columns: Sequence[str]):
+        super().__init__(f"no row was added to {table}, because some have a null in {list(columns)}")
+        self.columns = list(columns)
+
+
+@dataclass(frozen=True)
+class TableDetails:
+    """Where and how a table is stored."""
+
+    location: str
+    table_format: str
+    partition_by: list[str]
+    required: list[str]
+    overwrites_by_partition: bool
+
+
+def table_details(spark: SparkSession, name: str) -> TableDetails:
+    """What the catalog knows about an existing table."""
+    described = json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").first()[0])
+    options = {option.lower(): value for option, value in described.get("storage_properties", {}).items()}
+    return TableDetails(
+        described["location"],
+        described["provider"].lower(),
+        described.get("partition_columns", []),
+        json.loads(options.get(_REQUIRED.lower(), "[]")),
+        options.get(_OVERWRITE_MODE.lower(), "").lower() == "dynamic",
+    )
+
+
+def table_location(spark: SparkSession, name: str) -> str:
+    """The folder that holds a table's files. Each version of a table has its own."""
+    return table_details(spark, name).location
+
+
+def partition_columns(spark: SparkSession, name: str) -> list[str]:
+    """The columns that a table is partitioned by."""
+    return table_details(spark, name).partition_by
+
+
+def required_columns(schema: StructType) -> list[str]:
+    """The columns that a declared schema doesn't allow to be null."""
+    return [field.name for field in schema if not field.nullable]
+
+
+def _rename(spark: SparkSession, name: str, new_name: str) -> None:
+    without_catalog = ".".join(new_name.split(".")[-2:])
+    spark.sql(f"ALTER TABLE {name} RENAME TO {without_catalog}")
+
+
+def table_exists(spark: SparkSession, name: str) -> bool:
+    """Whether there is such a table. If its replacement was cut short between the two renames, that is finished."""
+    if spark.catalog.tableExists(name):
+        return True
+    if interrupted := spark.catalog.tableExists(f"{name}__next"):
+        _rename(spark, f"{name}__next", name)
+    return interrupted
+
+
 def read_table(spark: SparkSession, name: str, schema: StructType | None = None) -> DataFrame:
     """Read a table. With `schema`, the columns come in its order instead of with partition columns last."""
+    table_exists(spark, name)
     table = spark.table(name)
     return table if schema is None else table.select(*map(column, schema.names))
 
 
-def _details(spark: SparkSession, name: str) -> dict[str, str]:
-    rows = [(row.col_name, row.data_type) for row in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()]
-    return dict(rows[rows.index(("# Detailed Table Information", "")) :])
-
-
-def _default_location(spark: SparkSession, name: str) -> str:
+def free_location(spark: SparkSession, name: str) -> str:
+    """A folder for a table, below its database's, that doesn't exist yet."""
     database, _, table = name.rpartition(".")
     described = spark.sql(f"DESCRIBE DATABASE {database or quoted(spark.catalog.currentDatabase())}").collect()
-    return f"{unquote(dict(described)['Location'])}/{table.strip('`').lower()}"
+    usual = f"{unquote(dict(described)['Location'])}/{table.strip('`').lower()}"
+    return f"{usual}__{uuid.uuid4().hex[:12]}" if exists(spark, usual) else usual
 
 
-def table_location(spark: SparkSession, name: str) -> str:
-    """The folder that holds a table's files, or will once the table is written."""
-    return _details(spark, name)["Location"] if spark.catalog.tableExists(name) else _default_location(spark, name)
+def retired_name(name: str) -> str:
+    """A new name for rows that a table no longer holds."""
+    return f"{name}__before_{uuid.uuid4().hex[:12]}"
 
 
-def partition_columns(spark: SparkSession, name: str) -> list[str]:
-    """The columns that a table is partitioned by."""
-    listed = [row.col_name for row in spark.sql(f"DESCRIBE TABLE {name}").collect()]
-    return listed[listed.index("# col_name") + 1 :] if "# col_name" in listed else []
+def side_tables(spark: SparkSession, name: str, kind: str = "") -> list[str]:
+    """The tables `<name>__<kind>...` that belong to a table, such as its earlier versions, of the kind 'before'."""
+    database, dot, table = name.rpartition(".")
+    listed = spark.sql(f"SHOW TABLES {'IN ' + database if database else ''} LIKE '{table.strip('`')}__{kind}*'")
+    return [f"{database}{dot}{row.tableName}" for row in listed.collect()]
 
 
-def in_partitions(partition_column: str, values: Iterable[date | int | str]) -> Column:
+def in_partitions(partition_column: str, values: Iterable[object]) -> Column:
     """A filter on partition values. They go as text, since a date literal from October 1582 would be shifted."""
     return column(partition_column).isin([str(value) for value in values])
 
 
-def register_files(spark: SparkSession, name: str, path: str, file_format: str | None = None) -> str:
+def partition_values(df: DataFrame, partition_column: str) -> list[str]:
+    """The partitions that the rows belong to, as text. That is no more than a catalog keeps in memory."""
+    return [row[0] for row in df.select(column(partition_column).cast("string")).distinct().collect()]
+
+
+def _options(required: Sequence[str]) -> dict[str, str]:
+    return {_OVERWRITE_MODE: "dynamic", _REQUIRED: json.dumps(list(required))}
+
+
+def register_files(
+    spark: SparkSession, name: str, path: str, table_format: str | None = None, required: Sequence[str] = ()
+) -> str:
     """Make existing files known to the catalog as table `name`, without copying them. Returns the name."""
-    spark.catalog.createTable(name, path, file_format)
+    spark.catalog.createTable(name, path, table_format, **_options(required))
     if partition_columns(spark, name):
         spark.catalog.recoverPartitions(name)
     return name
 
 
+def store_table(
+    df: DataFrame,
+    name: str,
+    table_format: str | None = None,
+    partition_by: Sequence[str] = (),
+    required: Sequence[str] = (),
+) -> int:
+    """Create or replace a table, and return how many rows were written. They may be computed from the table itself.
+
+    A new version is written beside the old, and takes over the name only when it is complete. The old one stays as
+    `<name>__before_<id>` for readers still using it and for rolling back; its owner removes it. Without a
+    `table_format`, the table keeps its format, and a new one gets the session's default.
+    """
+    spark, written = df.sparkSession, Observation()
+    replaces = table_exists(spark, name)
+    draft = f"{name}__next" if replaces else name
+    if replaces:
+        table_format = table_format or table_details(spark, name).table_format
+        spark.sql(f"DROP TABLE IF EXISTS {draft}")
+    writer = df.observe(written, F.count("*").alias("rows")).write.options(**_options(required))
+    writer.saveAsTable(draft, table_format, partitionBy=list(partition_by) or None, path=free_location(spark, name))
+    if replaces:
+        _rename(spark, name, retired := retired_name(name))
+        _rename(spark, draft, name)
+        log.info("replaced %s; its previous version is %s", name, retired)
+    return written.get.get("rows", 0)
+
+
 def require_same_schema(df: DataFrame, name: str) -> None:
     """Raise SchemaChangeError if table `name` exists with other column names or types than `df`."""
     spark = df.sparkSession
-    if spark.catalog.tableExists(name):
+    if table_exists(spark, name):
         differences = set(df.dtypes) ^ set(spark.table(name).dtypes)
         if differences:
             raise SchemaChangeError(f"the new rows differ from {name} in {sorted(dict(differences))}")
 
 
-def _save(df: DataFrame, name: str, path: str, partition_by: Sequence[str]) -> None:
-    writer = df.write.mode("overwrite").options(path=path, overwriteSchema=True)
-    # In dynamic mode, the old partitions that get no new rows would stay.
-    with sql_settings(df.sparkSession, {_OVERWRITE_MODE: "static"} if partition_by else {}):
-        writer.saveAsTable(name, partitionBy=list(partition_by) or None)
-
-
 def replace_table(df: DataFrame, name: str, allow_schema_change: bool = True) -> DataFrame:
-    """Create or replace an unpartitioned table from rows that don't come from it, and return it as stored."""
+    """Create or replace an unpartitioned table by `store_table`, and return it as stored."""
     if not allow_schema_change:
         require_same_schema(df, name)
-    _save(df, name, table_location(df.sparkSession, name), ())
+    store_table(df, name)
     return df.sparkSession.table(name)
 
 
-def create_table(spark: SparkSession, name: str, schema: StructType, partition_by: Sequence[str] = ()) -> None:
-    """Create or replace an empty table with declared types."""
-    _save(conform(spark.range(0), schema), name, table_location(spark, name), partition_by)
+def swap_table(
+    df: DataFrame, name: str, allow_schema_change: bool = False, table_format: str | None = None
+) -> DataFrame:
+    """Replace the rows of an existing table, keeping its partitioning and required columns. Returns it as stored."""
+    spark = df.sparkSession
+    read_table(spark, name)
+    if not allow_schema_change:
+        require_same_schema(df, name)
+    details = table_details(spark, name)
+    store_table(df, name, table_format, details.partition_by, details.required)
+    return spark.table(name)
+
+
+def convert_table(spark: SparkSession, name: str, table_format: str) -> DataFrame:
+    """Store a table in another format, with the same rows, types and partitioning. If it has it, nothing is written."""
+    table, details = read_table(spark, name), table_details(spark, name)
+    if details.table_format == table_format.lower():
+        return table
+    return swap_table(well_sized(table, details.partition_by), name, table_format=table_format)
+
+
+def create_table(
+    spark: SparkSession,
+    name: str,
+    schema: StructType,
+    partition_by: Sequence[str] = (),
+    table_format: str | None = None,
+) -> None:
+    """Create or replace an empty table with declared types. Columns that aren't nullable are required."""
+    store_table(conform(spark.range(0), schema), name, table_format, partition_by, required_columns(schema))
 
 
 def _in_table_order(df: DataFrame, name: str) -> DataFrame:
@@ -103,47 +227,73 @@ def _in_table_order(df: DataFrame, name: str) -> DataFrame:
 
 
 def append_rows(df: DataFrame, name: str) -> None:
-    """Add rows in well-sized new files, matching columns by name and keeping the table's partitioning."""
-    well_sized(_in_table_order(df, name), partition_columns(df.sparkSession, name)).write.insertInto(name)
+    """Add rows in well-sized new files, matching columns by name and keeping the table's partitioning.
 
-
-def overwrite_partitions(df: DataFrame, name: str) -> None:
-    """Replace just the partitions that `df` has rows for. It may be read from the table itself.
-
-    Spark stages the new files and exchanges the partitions only when all tasks have succeeded.
+    One null in a column that the table requires raises MissingValueError, and no row is added.
     """
-    with sql_settings(df.sparkSession, {_OVERWRITE_MODE: "dynamic"}):
-        _in_table_order(df, name).write.insertInto(name, overwrite=True)
+    rows, details = _in_table_order(df, name), table_details(df.sparkSession, name)
+    if details.required:
+        has_null = rows.agg(*[F.bool_or(column(required).isNull()) for required in details.required]).first()
+        if at_fault := [required for required, found in zip(details.required, has_null) if found]:
+            raise MissingValueError(name, at_fault)
+    well_sized(rows, details.partition_by).write.insertInto(name)
 
 
-def drop_partitions(spark: SparkSession, name: str, days: Sequence[date]) -> None:
-    """Take whole days out of a table that is partitioned by one date column."""
-    (partition,) = partition_columns(spark, name)
+def accumulate_rows(df: DataFrame, name: str, once_per: Sequence[str] = ()) -> None:
+    """Add rows to a table that is created, or given more columns, as needed. Columns that they lack are null.
+
+    Rows whose values in `once_per` are already stored are left out, so that a run can be repeated.
+    """
+    spark = df.sparkSession
+    if not table_exists(spark, name):
+        store_table(well_sized(df), name)
+        return
+    known = {stored.lower() for stored in spark.table(name).columns}
+    if added := [field for field in df.schema if field.name.lower() not in known]:
+        spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({StructType(added).toNullable().toDDL()})")
+    stored = spark.table(name)
+    rows = df.unionByName(stored.limit(0), allowMissingColumns=True)
+    append_rows(lookup(rows, stored.select(*once_per).distinct(), once_per, "left_anti") if once_per else rows, name)
+
+
+def _drop_partitions(spark: SparkSession, name: str, partition: str, values: Iterable[str]) -> None:
     no_values = ", ".join("NULL" for other in spark.table(name).columns if other != partition)
-    for day in days:
-        clause = f"PARTITION ({quoted(partition)} = '{day.isoformat()}')"
+    for value in values:
+        clause = f"PARTITION ({quoted(partition)} = {json.dumps(value)})"
         spark.sql(f"INSERT OVERWRITE {name} {clause} SELECT {no_values} WHERE false")
         spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {clause}")
 
 
-def _rename(spark: SparkSession, name: str, new_name: str) -> None:
-    without_catalog = ".".join(new_name.split(".")[-2:])
-    spark.sql(f"ALTER TABLE {name} RENAME TO {without_catalog}")
+def overwrite_partitions(df: DataFrame, name: str, at_least: Iterable[str] = ()) -> None:
+    """Replace the partitions that `df` has rows for, and empty those of `at_least` that it has none for.
+
+    The table has one partition column, which is never null, and `df` may be read from it. Spark stages the new files
+    and exchanges the partitions only when all tasks have succeeded.
+    """
+    spark, written = df.sparkSession, Observation()
+    rows, details = _in_table_order(df, name), table_details(spark, name)
+    if not details.overwrites_by_partition:
+        raise ValueError(f"{name} lacks the table option {_OVERWRITE_MODE}=dynamic, so all its rows would be replaced")
+    (partition,) = details.partition_by
+    filled = F.collect_set(column(partition).cast("string")).alias("filled")
+    rows.observe(written, filled).write.insertInto(name, overwrite=True)
+    _drop_partitions(spark, name, partition, set(at_least) - set(written.get.get("filled", ())))
 
 
-def swap_table(df: DataFrame, name: str, allow_schema_change: bool = False) -> DataFrame:
-    """Replace a table by rows computed from it, and return it as stored.
+def replace_keys(name: str, keys: DataFrame, rows: DataFrame | None = None) -> None:
+    """Remove the stored rows that equal one of `keys` in its columns, and add `rows`.
 
-    The new version is written once, beside the old, and takes over the name only when it is complete. The old
-    version stays as `<name>__before_<id>` for readers still using it and for rolling back; its owner removes it.
+    Only the partitions that lose or gain a row are rewritten. If the partition column is among the keys, no other
+    partition is even read; if not, finding them reads just the key columns.
     """
-    spark = df.sparkSession
-    if not allow_schema_change:
-        require_same_schema(df, name)
-    version = uuid.uuid4().hex[:12]
-    staged, retired = f"{name}__{version}", f"{name}__before_{version}"
-    _save(df, staged, _default_location(spark, staged), partition_columns(spark, name))
-    _rename(spark, name, retired)
-    _rename(spark, staged, name)
-    log.info("replaced %s; its previous version is %s", name, retired)
-    return spark.table(name)
+    spark = keys.sparkSession
+    stored, keys = read_table(spark, name), broadcast_if_small(keys)
+    (partition,) = partition_columns(spark, name)
+    if partition in keys.columns:
+        stored = stored.where(in_partitions(partition, partition_values(keys, partition)))
+    rows = stored.limit(0) if rows is None else rows
+    lost = lookup(stored, keys, keys.columns, "left_semi")
+    if touched := partition_values(lost.select(partition).union(rows.select(partition)), partition):
+        kept = lookup(stored.where(in_partitions(partition, touched)), keys, keys.columns, "left_anti")
+        overwrite_partitions(well_sized(kept.unionByName(rows, allowMissingColumns=True), [partition]), name, touched)
+    log.info("rewrote %d partitions of %s", len(touched), name)

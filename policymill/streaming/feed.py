@@ -16,16 +16,23 @@ from pyspark.sql.types import StructType
 from policymill.functions.dates import utc_instant
 from policymill.functions.numbers import finite
 from policymill.operators.audit import change_log
-from policymill.operators.feed import clean_messages, keyless_messages, latest_messages
-from policymill.operators.frames import all_filled, latest_per_key, select_once
+from policymill.operators.feed import MONTH, clean_messages, keyless_messages, latest_messages, with_month
+from policymill.operators.frames import all_filled, select_once
 from policymill.operators.joins import broadcast_if_small, join_back, lookup
 from policymill.operators.lineage import with_lineage
 from policymill.operators.partitioning import well_sized
 from policymill.operators.star import fact_rows, rejected_facts
-from policymill.schema import FACT, FEED, MESSAGE_ORDER, POLICY_YEAR, RENEWAL, START
-from policymill.session import run_together, sql_settings
+from policymill.schema import FACT, FEED, POLICY_YEAR, RENEWAL, START
+from policymill.session import cached, run_together, sql_settings
 from policymill.sources.files import make_folder
-from policymill.sources.tables import append_rows, create_table, overwrite_partitions, replace_table
+from policymill.sources.tables import (
+    create_table,
+    in_partitions,
+    overwrite_partitions,
+    partition_values,
+    store_table,
+    table_exists,
+)
 from policymill.streaming.runner import StreamOptions
 
 LATE_AFTER_SECONDS = 3600
@@ -40,18 +47,20 @@ def _first_deliveries(messages: DataFrame) -> DataFrame:
     return messages.dropDuplicates(["message_id"])
 
 
+def _months_of(batch: DataFrame, table: str) -> DataFrame:
+    """The partitions of a table that a batch's policy years belong to."""
+    return batch.sparkSession.table(table).where(in_partitions(MONTH, partition_values(with_month(batch), MONTH)))
+
+
 def _fanning_out(rows: DataFrame, *sinks: Callable[[DataFrame, int], None]) -> DataStreamWriter:
     """Compute each batch once and hand it, with its number, to each sink."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
+        with cached(batch):
             # Counting fills the cache. What follows has no state, and may use adaptive execution against skew.
             batch.count()
             with sql_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
                 run_together(batch.sparkSession, *[partial(sink, batch, batch_id) for sink in sinks])
-        finally:
-            batch.unpersist()
 
     return rows.writeStream.foreachBatch(process)
 
@@ -59,7 +68,7 @@ def _fanning_out(rows: DataFrame, *sinks: Callable[[DataFrame, int], None]) -> D
 def _republishing(counts: DataFrame, table: str) -> DataStreamWriter:
     """Replace a table by all running counts after each batch. They grow with the calendar, not with the feed."""
     spark = counts.sparkSession
-    if not spark.catalog.tableExists(table):
+    if not table_exists(spark, table):
         create_table(spark, table, counts.schema)
 
     def publish(batch: DataFrame, _: int) -> None:
@@ -99,41 +108,33 @@ def read_fact_journal(spark: SparkSession, journal_folder: str) -> DataFrame:
 
 
 def start_policy_state(
-    feed: DataFrame,
-    state_table: str,
-    keyless_folder: str,
-    run_time: datetime,
-    options: StreamOptions,
-    prune_every: int = 100,
+    feed: DataFrame, state_table: str, keyless_folder: str, run_time: datetime, options: StreamOptions
 ) -> StreamingQuery:
-    """Keep the latest message of every policy year in a table, which `read_policy_state` reads.
+    """Keep one row per policy year in a table, its latest message. `read_policy_state` reads it.
 
-    Each batch adds its own latest messages, so the state is current after every batch at a cost that doesn't grow
-    with the table. Every `prune_every` batches, the messages that have been superseded are taken out. Deletions
-    stay, so that an older message arriving late can't undo them. A batch that is run twice only adds copies.
+    A batch reads and rewrites only the renewal months that it has messages for. Deletions stay as markers, so that an
+    older message arriving late can't undo them. A batch that is run twice gives the same rows again.
     """
     spark = feed.sparkSession
-    messages = clean_messages(feed, run_time).withColumn("renewal_year", F.year(RENEWAL))
-    if not spark.catalog.tableExists(state_table):
-        create_table(spark, state_table, messages.schema, ["renewal_year"])
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        append_rows(latest_messages(batch), state_table)
-        if (batch_id + 1) % prune_every == 0:
-            current = latest_messages(batch.sparkSession.table(state_table))
-            overwrite_partitions(well_sized(current, ["renewal_year"]), state_table)
+    messages = with_month(clean_messages(feed, run_time))
+    if not table_exists(spark, state_table):
+        create_table(spark, state_table, messages.schema, [MONTH])
+
+    def update(batch: DataFrame, _: int) -> None:
+        keyed = batch.where(all_filled(POLICY_YEAR))
+        merged = latest_messages(_months_of(keyed, state_table).unionByName(keyed))
+        overwrite_partitions(well_sized(merged, [MONTH]), state_table)
         spark.catalog.refreshTable(state_table)
 
     def set_aside(batch: DataFrame, batch_id: int) -> None:
-        keyless_messages(batch).write.parquet(f"{keyless_folder}/batch={batch_id}", "overwrite")
+        keyless_messages(batch).drop(MONTH).write.parquet(f"{keyless_folder}/batch={batch_id}", "overwrite")
 
     return options.start(spark, _fanning_out(messages, update, set_aside))
 
 
 def read_policy_state(spark: SparkSession, state_table: str) -> DataFrame:
     """The policy years that exist now, each with the message that last changed it."""
-    latest = latest_per_key(spark.table(state_table), POLICY_YEAR, MESSAGE_ORDER)
-    state = latest.where(~F.col("is_deleted")).drop("received_at", "is_deleted", "renewal_year")
+    state = spark.table(state_table).where(~F.col("is_deleted")).drop("received_at", "is_deleted", MONTH)
     return state.withColumn("changed_at", utc_instant(F.col("changed_at")))
 
 
@@ -167,11 +168,12 @@ def start_lateness(feed: DataFrame, table: str, options: StreamOptions) -> Strea
     return options.start(feed.sparkSession, _republishing(counts, table))
 
 
-def store_known_premiums(cleaned: DataFrame, table: str) -> DataFrame:
+def store_known_premiums(cleaned: DataFrame, table: str) -> None:
     """Store the greatest finite premium of each policy year once, so that no batch has to work it out again."""
     premiums = select_once(cleaned, *POLICY_YEAR, finite(F.col("Premium")).alias("Premium"))
     known = premiums.where(all_filled(premiums.columns))
-    return replace_table(known.groupBy(*POLICY_YEAR).agg(F.max("Premium").alias("stored_premium")), table)
+    greatest = with_month(known.groupBy(*POLICY_YEAR).agg(F.max("Premium").alias("stored_premium")))
+    store_table(well_sized(greatest, [MONTH]), table, partition_by=[MONTH])
 
 
 def start_premium_alerts(
@@ -179,13 +181,13 @@ def start_premium_alerts(
 ) -> StreamingQuery:
     """Append one alert for each message whose premium differs from that in the table of `store_known_premiums`.
 
-    A plain stream-to-table join would shuffle that whole table for every batch. Here a batch's distinct keys pick
-    out the few rows it needs.
+    A plain stream-to-table join would shuffle that whole table for every batch. Here a batch reads only its own
+    renewal months, and its distinct keys pick out the few rows it needs.
     """
 
     def raise_alerts(batch: DataFrame, batch_id: int) -> None:
         keys = broadcast_if_small(batch.groupBy(*POLICY_YEAR).count())
-        needed = lookup(batch.sparkSession.table(known_premiums), keys, POLICY_YEAR, "inner")
+        needed = lookup(_months_of(batch, known_premiums).drop(MONTH), keys, POLICY_YEAR, "inner")
         alerts = (
             join_back(batch, needed, POLICY_YEAR, "count")
             .drop("count")

@@ -17,7 +17,7 @@ from policymill.schema import KEY, PERSONAL_COLUMNS, POLICY_COLUMNS, START
 from policymill.session import run_together
 from policymill.sources.change_log import day_folder
 from policymill.sources.csv_files import read_csv, write_csv
-from policymill.sources.deliveries import Deliveries, located_lines
+from policymill.sources.deliveries import Deliveries, empty_files, located_lines
 from policymill.sources.files import make_folder
 from policymill.streaming.runner import StreamOptions, appending
 
@@ -59,11 +59,14 @@ def start_deliveries(
     """
 
     def process(lines: DataFrame, batch_id: int) -> None:
-        deliveries = Deliveries.from_lines(lines)
+        session = lines.sparkSession
+        seen = session.read.schema("file string, batch bigint").parquet(folders.files_seen)
+        new_empty_files = empty_files(session, inbox).join(seen.where(F.col("batch") < batch_id), "file", "left_anti")
+        deliveries = Deliveries.from_lines(lines, new_empty_files)
         records, batch = deliveries.records(), f"batch={batch_id}"
         entries = change_log(records, run_time, context=("file", KEY, START)).drop("run_date")
         run_together(
-            lines.sparkSession,
+            session,
             lambda: write_csv(processed_rows(records, identities, run_time), f"{folders.output}/{batch}"),
             lambda: entries.write.parquet(f"{day_folder(folders.log, run_time)}/{batch}", "overwrite"),
             lambda: deliveries.malformed_lines().write.parquet(f"{folders.malformed_lines}/{batch}", "overwrite"),

@@ -77,6 +77,7 @@ def _csv_lines() -> list[dict]:
         9003: ["", "ID", "1"],
         9004: ['ID,"Premium', "1,2", ""],
         9005: ['"ID",,"a ""b""",', "1e1,,,", " 5 ,x", "9," + '"' + '""' * 5000 + '"'],
+        9007: ["\ufeffID,Date_x,date_x,SSN,NOTES", "9007199254740993,1/2/2020,1/2/2020,9,\u00a0", "2,soon,none"],
     }
     rows = [(file, number, text) for file, lines in files.items() for number, text in enumerate(lines, start=1)]
     rows.append((9006, 2, "ID"))
@@ -91,6 +92,7 @@ def write_dataset_with_odd_rows(source: Path, target: Path) -> None:
         "policy_feed": _messages(),
         "policies_typed": _typed_policies(),
         "policy_csv_lines": _csv_lines(),
+        "broker_csv_lines": _csv_lines(),
         "name_pool": [],
         "column_rules": [],
     }

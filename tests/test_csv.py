@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from policymill.jobs.deliveries import process_deliveries
+from policymill.jobs.deliveries import process_deliveries, process_with_own_columns
 from policymill.plans.deliveries import csv_scan
-from policymill.plans.deliveries_sql import INFER_CSV_TYPES, RECORDS_AS_TEXT
+from policymill.plans.deliveries_sql import DELIVERED_CELLS, records_as
+from policymill.schema import PERSONAL_COLUMNS
 from policymill.session import sql_settings
 from policymill.sources import deliveries
 from policymill.sources.change_log import read_log
@@ -31,7 +32,7 @@ def test_a_file_split_among_tasks_loses_only_its_first_line(spark, tmp_path, mon
     assert found == [(None, "Premium")] * 29 + [(-1, None)] + [(n, f"{n}.5") for n in range(3000) if n % 100]
 
 
-def test_a_long_archived_file_is_restored_in_parts_that_each_have_the_header(spark, workspace):
+def test_a_long_archived_file_is_restored_in_parts_that_count_as_one_file(spark, workspace):
     lines = [(-7, number, text) for number, text in enumerate(["ID", *map(str, range(25))], start=1)]
     folder = workspace.folder("restored")
     archive = frame(spark, lines[::-1], "file_id bigint, line_no bigint, line_text string")
@@ -39,12 +40,13 @@ def test_a_long_archived_file_is_restored_in_parts_that_each_have_the_header(spa
     parts = [path.read_text().split() for path in sorted(data_files(folder))]
     assert [part[0] for part in parts] == ["ID"] * 3
     assert [text for part in parts for text in part[1:]] == list(map(str, range(25)))
-    assert rows_of(Deliveries.from_folder(spark, folder).files().select(restored_file_id(F.col("file")))) == [(-7,)] * 3
+    assert rows_of(Deliveries.from_folder(spark, folder).files().select(restored_file_id(F.col("file")))) == [(-7,)]
 
 
 def test_processing_sets_bad_input_aside_and_can_be_run_twice(spark, workspace, identities, tmp_path):
     (tmp_path / "good.csv").write_text('ID,Premium\n1,-5\n2,NA\n\n3,"4\n4,5,6\n,7\n')
     (tmp_path / "keyless.csv").write_text("id,Premium\n9,-5\n")
+    (tmp_path / "no bytes.csv").touch()
     output, log, rejects = map(workspace.folder, ["output", "log", "rejects"])
     for _ in range(2):
         outcome = process_deliveries(spark, str(tmp_path), output, log, rejects, identities, RUN_TIME)
@@ -54,8 +56,34 @@ def test_processing_sets_bad_input_aside_and_can_be_run_twice(spark, workspace,
     assert rows_of(read_log(spark, log).select("ID", "rule")) == [(1, "negative_removed")]
     malformed = spark.read.parquet(f"{rejects}/malformed_lines").drop("file")
     assert rows_of(malformed) == [('3,"4', "broken_quoting"), ("4,5,6", "surplus_fields")]
-    [rejected] = spark.read.parquet(f"{rejects}/rejected_files").collect()
-    assert rejected.file.endswith("keyless.csv")
+    rejected = rows_of(spark.read.parquet(f"{rejects}/rejected_files").select(F.substring_index("file", "/", -1)))
+    assert rejected == [("keyless.csv",), ("no%20bytes.csv",)]
+
+
+def test_once_the_lines_are_split_the_input_is_not_read_again(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('ID\n1\n"\n')
+    delivered = Deliveries.from_folder(spark, str(tmp_path))
+    (tmp_path / "a.csv").write_text("ID\n2\n3\n")
+    assert (rows_of(delivered.records().select("ID")), delivered.malformed_lines().count()) == ([(1,)], 1)
+
+
+def test_each_delivery_can_keep_its_own_columns(spark, workspace, identities, tmp_path):
+    (tmp_path / "a.csv").write_text('Ref.,ID,PaymentDate,Premium,Ref.\n"0,""7",1,31/1/2020,-5,x\n\t,,soon,2\n')
+    (tmp_path / "b.csv").write_text("ID,updated_by\n")
+    output, log, rejects = map(workspace.folder, ["output", "log", "rejects"])
+    for _ in range(2):
+        outcome = process_with_own_columns(spark, str(tmp_path), output, log, rejects, identities, RUN_TIME)
+    assert outcome.counts == {"rows_loaded": 2}
+    written = {path.parts[-3]: list(csv.reader(path.read_text().splitlines())) for path in data_files(output)}
+    assert written["delivery=b.csv"] == [["ID", "updated_by", *PERSONAL_COLUMNS]]
+    header, *records = written["delivery=a.csv"]
+    assert header == ["Ref.", "ID", "PaymentDate", "Premium", *PERSONAL_COLUMNS]
+    assert sorted(record[:4] for record in records) == [["", "", "", "2.0"], ['0,"7', "1", "2020-01-31", ""]]
+    assert rows_of(read_log(spark, log).select("ID", "column_name", "rule")) == [
+        (None, "PaymentDate", "date_unparsable"),
+        (1, "PaymentDate", "date_standardized"),
+        (1, "Premium", "negative_removed"),
+    ]
 
 
 def test_export_survives_any_text_and_other_readers_agree(spark, workspace):
@@ -78,16 +106,23 @@ def test_export_survives_any_text_and_other_readers_agree(spark, workspace):
     assert sorted(texts) == sorted((one or "", other or "") for one, _, other in rows)
 
 
-def test_one_odd_value_in_any_file_widens_the_inferred_type(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("ID,gappy,fraction,word\n1,1,1,1\n2,2,2,2\n")
-    (tmp_path / "b.csv").write_text("ID,gappy,fraction,word\n3,NA,3.5,x\n")
-    schema = Deliveries.from_folder(spark, str(tmp_path)).infer_schema(["ID", "gappy", "fraction", "word", "absent"])
-    assert schema.simpleString() == "struct<ID:bigint,gappy:double,fraction:double,word:string,absent:string>"
+def test_a_scan_keeps_every_column_in_a_type_that_loses_no_value(spark, tmp_path):
+    large = 2**53 + 1
+    (tmp_path / "a.csv").write_text(f"ID,fraction,word,wide\n{large},1,1,{large}\nNA,2,2,2\n")
+    (tmp_path / "b.csv").write_text("ID,fraction,word,wide,Word,file\n3,3.5,x,0.5,a.b,7\n")
+    scanned = Deliveries.from_folder(spark, str(tmp_path)).typed_records().drop("file")
+    assert scanned.columns == ["ID", "fraction", "word", "wide", "Word_2", "file_2"]
+    assert rows_of(scanned) == [
+        (None, 2.0, "2", "2", None, None),
+        (3, 3.5, "x", "0.5", "a.b", 7),
+        (large, 1.0, "1", str(large), None, None),
+    ]
 
 
-def test_a_scan_with_inferred_types_loses_no_value(spark, data_dir):
+def test_a_scan_of_the_standard_files_loses_no_value(spark, data_root):
+    data_dir = str(data_root / "sf0.01")
     scanned = csv_scan(spark, data_dir)
-    widest_types = f"SELECT column_name, max(inferred_type) FROM ({INFER_CSV_TYPES}) GROUP BY ALL"
-    widest = dict(rows_of(run_sql(widest_types, data_dir)))
-    columns = ", ".join(f"{name}::{widest.get(name, 'bigint')} AS {name}" for name in scanned.columns)
-    assert_same_table(scanned, run_sql(f"SELECT {columns} FROM ({RECORDS_AS_TEXT})", data_dir))
+    types = dict(scanned.dtypes[1:])
+    assert set(types) == set(run_sql(DELIVERED_CELLS, data_dir)["column_name"].to_pylist())
+    assert (types["ID"], types["Notes"]) == ("bigint", "string")
+    assert_same_table(scanned, run_sql(records_as(types), data_dir))

@@ -14,6 +14,7 @@ from policymill.plans.dataset import load
 from policymill.profiles import WAREHOUSE
 from policymill.reports.exposure import coverage_spells
 from policymill.session import sql_settings
+from policymill.sources.tables import replace_table
 from tests.support import RUN_TIME, plan_of
 
 ROW_WISE_JOBS = {
@@ -60,5 +61,14 @@ def test_large_tables_are_not_spread_and_are_rebalanced_for_writing(spark):
     assert "REBALANCE_PARTITIONS_BY_COL" in plan_of(well_sized(large, ["id"]))
 
 
+def test_small_tables_are_rebalanced_for_writing_too(spark):
+    assert "REBALANCE_PARTITIONS_BY_COL" in plan_of(well_sized(spark.range(10), ["id"]))
+
+
+def test_a_filter_on_fact_rows_reaches_a_stored_clean_table(raw, workspace):
+    stored = replace_table(warehouse_rows(raw.limit(5), RUN_TIME), workspace.table("clean"))
+    assert "EqualTo(ID,7)" in plan_of(fact_rows(stored, RUN_TIME).where("customer_id = 7"))
+
+
 def test_top_rows_are_trimmed_before_the_shuffle(raw):
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan_of(top_per_group(raw, 20, ["ID"], ["Area"])))

@@ -3,20 +3,41 @@
 from datetime import date, datetime
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from policymill import cli
 from policymill.jobs import rebuild
 from policymill.jobs.cleaning import warehouse_rows
-from policymill.jobs.feed import merge_customer_feed, refresh_facts, store_current_customers, upsert_feed
-from policymill.jobs.star import FaultyRowsError, StarTables, append_facts, load_fact, load_star
+from policymill.jobs.erasure import erase_expired
+from policymill.jobs.feed import (
+    maintain_warehouse,
+    merge_customer_feed,
+    refresh_facts,
+    store_current_customers,
+    store_for_feed,
+    upsert_feed,
+)
+from policymill.jobs.star import (
+    FaultyRowsError,
+    StarTables,
+    append_facts,
+    convert_star,
+    load_fact,
+    load_star,
+    recover_facts,
+)
 from policymill.operators.conform import conform, fault_reasons, faulty_rows, is_sound
 from policymill.plans.dataset_sql import FACTS, money_sum
 from policymill.plans.star import compact_fact_table
 from policymill.reports.retention import contracts_started
 from policymill.schema import DIM_CUSTOMER, DIM_VEHICLE, FEED, RAW_POLICY, START
-from policymill.sources.tables import partition_columns, replace_table, table_location
+from policymill.sources.change_log import read_log
+from policymill.sources.scratch import Workspace
+from policymill.sources.tables import partition_columns, replace_table, table_details, table_location
 from tests.support import RUN_TIME, assert_same_table, data_files, frame, message, policy, rows_of, run_sql
 
 
@@ -72,12 +93,120 @@ def test_the_star_has_its_declared_types_keeps_its_rejects_and_can_be_loaded_twi
 
 
 def test_a_strict_load_fails_before_touching_the_fact_table(spark, tables):
-    loaded = rows_of(load_fact(cleaned(spark, policy()), tables, RUN_TIME, strict=True).select("customer_id"))
+    loaded = rows_of(load_fact(cleaned(spark, policy()), tables, RUN_TIME, strict=True).table.select("customer_id"))
     with pytest.raises(FaultyRowsError):
         load_fact(cleaned(spark, policy(ID=2), policy(Date_start_contract="soon")), tables, RUN_TIME, strict=True)
     assert rows_of(spark.table(tables.fact_policy_activity).select("customer_id")) == loaded == [(1,)]
 
 
+def test_a_failed_load_leaves_the_old_fact_table_and_unreadable_text_is_a_fault(spark, tables):
+    load_fact(cleaned(spark, policy()), tables, RUN_TIME)
+    broken = F.raise_error("broken on purpose").cast("int")
+    failing = cleaned(spark, policy(ID=2)).repartition(2).withColumn("Lapse", broken)
+    with pytest.raises(PySparkException, match="broken on purpose"):
+        load_fact(failing, tables, RUN_TIME)
+    unreadable = cleaned(spark, policy(ID=3)).withColumn("Last_Modified", F.lit("yesterday-ish"))
+    with pytest.raises(FaultyRowsError, match="unreadable"):
+        load_fact(unreadable, tables, RUN_TIME, strict=True)
+    assert rows_of(spark.table(tables.fact_policy_activity).select("customer_id")) == [(1,)]
+    assert load_fact(unreadable, tables, RUN_TIME).counts == {"loaded_rows": 0, "rejected_rows": 1}
+
+
+def test_loaded_and_rejected_rows_add_up_after_a_load_and_two_appends(spark, tables):
+    load_fact(cleaned(spark, policy(), policy(ID=None)), tables, RUN_TIME)
+    other_source = cleaned(spark, policy(ID=2), policy(ID=3, Max_policies="40000")).withColumn("Notes", F.lit("x"))
+    for more in (other_source.drop("Max_products"), cleaned(spark, policy(ID=4))):
+        facts = append_facts(more, tables.fact_policy_activity, tables.rejected_facts, RUN_TIME)
+    assert rows_of(facts.select("customer_id")) == [(1,), (2,), (4,)]
+    rejects = spark.table(tables.rejected_facts)
+    assert rows_of(rejects["ID", "Notes", "Max_products"]) == [(None, None, 1), (3, "x", None)]
+
+
+def test_a_feed_split_over_runs_gives_the_same_tables_in_either_order(spark, workspace):
+    early = [message(1, Premium="1"), message(2, ID=2), message(3, ID=3, is_deleted=True), message(7, ID=None)]
+    late = [message(4, 9, Premium="2"), message(5, 9, ID=2, is_deleted=True), message(6, 9, ID=3), message(8, ID=None)]
+    for runs in ([early, late], [late, early]):
+        tables = rebuild.WarehouseTables.in_database(Workspace(spark).database)
+        stored = cleaned(spark, policy(), policy(ID=2), policy(ID=9, Date_last_renewal="1/1/2019"))
+        store_for_feed(stored, tables.clean)
+        load_fact(stored, tables, RUN_TIME)
+        [untouched] = (path for path in files_of(spark, tables.clean) if "2019-01" in path.parent.name)
+        keyless = f"{tables.clean}_keyless"
+        for messages in runs:
+            feed = frame(spark, messages, FEED)
+            merged = upsert_feed(feed, tables.clean, keyless, RUN_TIME)
+            facts = refresh_facts(feed, tables.fact_policy_activity, keyless, tables.rejected_facts, RUN_TIME)
+        assert rows_of(merged["ID", "message_id"]) == [(1, 4), (3, 6), (9, None)] and untouched.exists()
+        assert rows_of(facts["customer_id", "Premium"]) == [(1, 2), (3, 400.5), (9, 400.5)]
+        assert rows_of(spark.table(keyless).select("message_id")) == [(7,), (8,)]
+
+
+def test_repeating_a_maintenance_run_changes_no_table(spark, workspace, tables):
+    replace_table(cleaned(spark, policy(), policy(ID=2, LicensePlateNumber="B")), tables.clean)
+    load_star(spark, tables.clean, tables, RUN_TIME)
+    newer = [message(1, 20, Area=1, Length="100"), message(2, 20, ID=2, LicensePlateNumber="B", is_deleted=True)]
+    older = [message(3, 10), message(4, ID=None), message(5, ID=5, Premium="inf")]
+    names = [workspace.table("keyless"), *(name for name in vars(tables).values() if name != tables.enriched)]
+
+    def run(messages):
+        counts = maintain_warehouse(frame(spark, messages, FEED), tables.clean, tables, names[0], RUN_TIME).counts
+        return counts["stale_messages"], [rows_of(spark.table(name)) for name in names]
+
+    run(newer)
+    stale, contents = run(older)
+    assert stale == 1 and run(newer) == (0, contents) and run(older) == (1, contents)
+    assert rows_of(spark.table(tables.dim_customer)["customer_id", "Area"]) == [(1, "1"), (5, "0")]
+    assert [spark.table(name).count() for name in (tables.rejected_facts, tables.rejected_vehicles)] == [1, 1]
+
+
+def test_rejected_rows_are_completed_only_where_there_is_no_doubt(spark, tables):
+    loaded = [policy(), policy(), policy(ID=2, LicensePlateNumber="B"), policy(ID=2, LicensePlateNumber="C")]
+    rejected = [policy(ID=None), policy(ID=2, LicensePlateNumber=None), policy(ID=3, Date_start_contract="?")]
+    load_fact(cleaned(spark, *loaded, *rejected, policy(ID=None, Premium="inf")), tables, RUN_TIME)
+    files = files_of(spark, tables.fact_policy_activity)
+    staying = [(None, 1, "overflow"), (2, 2, "ambiguous"), (3, 0, "no_match")]
+    for expected in ([*staying, (1, 1, "recovered")], staying):
+        assert set(rows_of(recover_facts(spark, tables, RUN_TIME)["ID", "candidates", "outcome"])) == set(expected)
+        assert rows_of(spark.table(tables.rejected_facts)["ID", "candidates", "outcome"]) == staying
+        assert spark.table(tables.fact_policy_activity).count() == 5
+    assert files < files_of(spark, tables.fact_policy_activity)
+
+
+def test_erasure_leaves_no_trace_in_any_file_but_keeps_a_shared_vehicle(spark, workspace, tables):
+    ended = dict(ID=777_777, Last_Name="Gonecroft", Date_next_renewal="31/5/2020")
+    gone = [policy(**ended), policy(**ended, Power="77"), policy(**ended, Length="100", Premium="inf")]
+    gone.append(policy(**ended, LicensePlateNumber="GONE-1", Date_start_contract="1/1/2010"))
+    staying = [policy(Date_next_renewal="1/6/2020"), policy(ID=2, Date_next_renewal=None)]
+    staying.append(policy(ID=None, Date_next_renewal="31/5/2020"))
+    for _ in range(2):
+        replace_table(cleaned(spark, *gone, *staying), tables.clean)
+        load_star(spark, tables.clean, tables, RUN_TIME)
+    assert erase_expired(spark, tables.clean, tables, date(2020, 6, 1)).counts == {"erased_customers": 1}
+
+    files = data_files(workspace.root)
+    values = {str(value) for path in files for row in pq.ParquetFile(path).read().to_pylist() for value in row.values()}
+    assert not values & {"777777", "Gonecroft", "GONE-1", "77", "100.0"}
+    assert rows_of(spark.table(tables.clean).select("ID")) == [(None,), (1,), (2,)]
+    assert rows_of(spark.table(tables.dim_vehicle)["vehicle_id", "Power"]) == [("AAA-0001", 110)]
+    erase_expired(spark, tables.clean, tables, date(2020, 6, 1))
+    assert data_files(workspace.root) == files
+
+
+def test_a_job_chooses_its_format_and_conversion_keeps_all_else(spark, workspace, tables):
+    replace_table(cleaned(spark, policy(), policy()), tables.clean)
+    load_star(spark, tables.clean, tables, RUN_TIME, table_format="orc")
+    fact = tables.fact_policy_activity
+    before, rows = table_details(spark, fact), spark.table(fact).toArrow()
+    convert_star(spark, tables, "parquet")
+    after = table_details(spark, fact)
+    assert (before.table_format, after.table_format, after.partition_by) == ("orc", "parquet", [START])
+    assert before.required == after.required == ["customer_id", "vehicle_id", START]
+    assert_same_table(spark.table(fact), rows)
+    files = data_files(workspace.root)
+    convert_star(spark, tables, "parquet")
+    assert data_files(workspace.root) == files
+
+
 def test_appending_leaves_existing_files_alone_and_a_range_reads_only_its_partitions(spark, workspace, tables):
     fact = tables.fact_policy_activity
     load_fact(cleaned(spark, policy()), tables, RUN_TIME)
@@ -136,7 +265,7 @@ def inputs(spark, workspace, name_pool):
 
 
 def test_a_failed_rebuild_resumes_from_its_stored_progress_alone(spark, workspace, tables, inputs, monkeypatch):
-    def fail_halfway(clean, tables: StarTables, run_time):
+    def fail_halfway(clean, tables: StarTables, *settings):
         replace_table(spark.range(9), tables.dim_vehicle)
         raise OSError("disk full")
 
@@ -174,6 +303,15 @@ def test_the_command_line_runs_a_job_on_registered_files(spark, workspace, data_
     assert "2030-01-02 03:04:05" in capsys.readouterr().out
 
 
+def test_the_command_line_cleans_a_table_with_a_log(spark, workspace, inputs):
+    target, log = workspace.table("target"), workspace.folder("log")
+    arguments = ["--format", "orc", "clean", inputs[0], target, "--profile", "audited", "--log", log]
+    for _ in range(2):
+        cli.run(spark, cli.build_parser().parse_args(["--run-time", "2025-06-01", *arguments]))
+    assert spark.table(target).columns == RAW_POLICY.names and table_details(spark, target).table_format == "orc"
+    assert rows_of(read_log(spark, log).groupBy("rule").count()) == [("date_standardized", 3 * 5)]
+
+
 def test_compacting_the_fact_table_keeps_its_rows_in_one_file_per_day(spark, data_dir):
     table = compact_fact_table(spark, data_dir).toArrow()
     expected = f"SELECT {START}, count(*) AS policy_rows, {money_sum('Premium')} AS premium FROM ({FACTS}) GROUP BY ALL"

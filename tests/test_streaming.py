@@ -8,10 +8,11 @@ from shutil import copytree, ignore_patterns
 import pytest
 
 from policymill.jobs.cleaning import warehouse_rows
-from policymill.schema import FEED, POLICY_COLUMNS
+from policymill.schema import FEED, POLICY_COLUMNS, POLICY_YEAR
+from policymill.sources.tables import table_location
 from policymill.streaming import feed, policies
 from policymill.streaming.runner import StreamOptions
-from tests.support import RUN_TIME, frame, message, policy, rows_of
+from tests.support import RUN_TIME, data_files, frame, message, policy, rows_of
 
 
 class Harness:
@@ -59,9 +60,10 @@ def test_the_journal_takes_each_message_once(spark, workspace, harness):
 
 def test_a_late_message_neither_overwrites_a_newer_one_nor_undoes_a_deletion(spark, workspace, harness):
     table, keyless = workspace.table("state"), workspace.folder("keyless")
-    start = partial(feed.start_policy_state, harness.messages, table, keyless, RUN_TIME, prune_every=3)
+    start = partial(feed.start_policy_state, harness.messages, table, keyless, RUN_TIME)
 
     def state():
+        assert spark.table(table).groupBy(*POLICY_YEAR).count().where("count > 1").isEmpty()
         return rows_of(feed.read_policy_state(spark, table).select("ID", "message_id"))
 
     deletion = message(2, 30, ID=2, is_deleted=True)
@@ -72,7 +74,9 @@ def test_a_late_message_neither_overwrites_a_newer_one_nor_undoes_a_deletion(spa
     harness.redo_last_batch(start)
     assert state() == [(1, 1), (1, 8), (3, 7)]
 
+    [other_month] = (path for path in data_files(table_location(spark, table)) if "2019-01" in path.parent.name)
     harness.deliver(start, message(9, 20, ID=2))
+    assert other_month.exists()
     assert state() == [(1, 1), (1, 8), (3, 7)]
     assert rows_of(spark.table(table).select("message_id")) == [(1,), (2,), (7,), (8,)]
     assert rows_of(spark.read.parquet(keyless).select("message_id")) == [(4,)]
@@ -116,7 +120,10 @@ def test_each_delivered_file_is_processed_once(spark, workspace, harness, identi
     start = partial(policies.start_deliveries, spark, str(harness.inbox), identities, folders, RUN_TIME)
     (harness.inbox / "a.csv").write_text('ID,Premium\n1,-5\n2,5\n3,"\n')
     (harness.inbox / "b.csv").write_text("id\n1\n")
+    (harness.inbox / "c.csv").touch()
+    harness.deliver(start)
+    (harness.inbox / "d.csv").write_text("ID\n1\n")
     harness.deliver(start)
     harness.redo_last_batch(start)
     receipts = rows_of(policies.delivery_receipts(spark, folders))
-    assert [row[1:] for row in receipts] == [(True, 2, 1, 1), (False, 0, 0, 0)]
+    assert [row[1:] for row in receipts] == [(True, 2, 1, 1), (False, 0, 0, 0), (False, 0, 0, 0), (True, 1, 0, 0)]

@@ -1,23 +1,31 @@
 """Replacing, swapping and compacting stored tables, and the stored change log."""
 
 from datetime import date, timedelta
+from functools import partial
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from policymill.jobs.cleaning import clean_in_place, clean_table, clean_with_log
 from policymill.jobs.compaction import compact_table, partition_files
-from policymill.session import sql_settings
+from policymill.session import run_together, sql_settings
+from policymill.sources import files, tables
 from policymill.sources.change_log import read_log
 from policymill.sources.scratch import Workspace, shared_folder
 from policymill.sources.tables import (
+    MissingValueError,
     SchemaChangeError,
     append_rows,
     create_table,
+    overwrite_partitions,
     partition_columns,
+    read_table,
+    replace_keys,
     replace_table,
+    store_table,
     swap_table,
     table_location,
 )
@@ -98,10 +106,88 @@ def test_compaction_merges_small_files_splits_large_partitions_and_spares_the_re
 
     assert rows_of(compact_table(spark, table, target).table) == before
     assert {row.day: row.files for row in partition_files(spark, table).collect()} == {large: 3, small: 1, tidy: 1}
-    files = data_files(table_location(spark, table))
-    assert tidy_files < files
+    merged = data_files(table_location(spark, table))
+    assert tidy_files < merged
     compact_table(spark, table, target)
-    assert data_files(table_location(spark, table)) == files
+    assert data_files(table_location(spark, table)) == merged
+
+
+def test_appending_refuses_nulls_in_required_columns(spark, workspace):
+    table = workspace.table("keyed")
+    schema = StructType.fromDDL("a int not null, b int not null, c int not null, d int")
+    create_table(spark, table, schema, ["c"])
+    with pytest.raises(MissingValueError) as refusal:
+        append_rows(frame(spark, [(1, 1, 1, 1), (None, 1, 1, 1), (1, 1, None, None)], schema.toNullable()), table)
+    assert refusal.value.columns == ["a", "c"] and spark.table(table).isEmpty()
+    append_rows(frame(spark, [(1, 1, 1, None)], schema.toNullable()), table)
+    assert spark.table(table).count() == 1
+
+
+def test_a_replacement_that_stopped_between_its_renames_is_finished_by_the_next_call(spark, workspace, monkeypatch):
+    table, rename = workspace.table("numbers"), tables._rename
+    replace_table(spark.range(1), table)
+
+    def crash_at_the_second(session, name, new_name):
+        if new_name == table:
+            raise OSError("power cut")
+        rename(session, name, new_name)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(tables, "_rename", crash_at_the_second)
+        replace_table(spark.range(2), table)
+    assert read_table(spark, table).count() == 2
+
+
+def test_jobs_on_different_tables_keep_all_rows_when_run_side_by_side(spark, workspace):
+    rows = spark.range(6).select("id", (F.col("id") % 3).alias("part"))
+    names = [workspace.table(name) for name in ("compacted", "also_compacted", "refreshed", "loaded")]
+    for name in names:
+        store_table(rows.coalesce(1), name, partition_by=["part"])
+
+    def compact(name):
+        append_rows(rows.where("id = 0"), name)
+        compact_table(spark, name)
+
+    for attempt in range(1, 7):
+        run_together(
+            spark,
+            *[partial(compact, name) for name in names[:2]],
+            lambda: replace_keys(names[2], rows.where("id = 1").select("id"), rows.where("id = 1")),
+            lambda: store_table(rows, names[3], partition_by=["part"]),
+        )
+        assert [spark.table(name).count() for name in names] == [6 + attempt, 6 + attempt, 6, 6]
+    assert spark.conf.get("spark.sql.sources.partitionOverwriteMode", None) is None
+
+
+def test_a_table_that_would_be_wiped_refuses_to_have_partitions_overwritten(spark, workspace):
+    table, rows = workspace.table("foreign"), frame(spark, [(1, 10), (2, 20)], "value int, part int")
+    rows.write.saveAsTable(table, partitionBy="part")
+    with pytest.raises(ValueError, match="partitionOverwriteMode"):
+        overwrite_partitions(rows.limit(1), table)
+    assert spark.table(table).count() == 2
+
+
+@pytest.mark.parametrize("crash", [False, True])
+def test_compaction_leaves_full_files_as_they_are(spark, workspace, monkeypatch, crash):
+    table, move = workspace.table("days"), files.move
+    rows = spark.range(40_000, numPartitions=2).select(F.rand(1).alias("value"), F.lit("a b").alias("day"))
+    store_table(rows, table, partition_by=["day"])
+    full = data_files(table_location(spark, table))
+    for _ in range(3):
+        append_rows(rows.limit(5), table)
+    before = rows_of(spark.table(table))
+
+    def crash_at_the_first_removal(session, source, target):
+        if "__before_" in target:
+            raise OSError("power cut")
+        move(session, source, target)
+
+    if crash:
+        with monkeypatch.context() as patch, pytest.raises(OSError):
+            patch.setattr(files, "move", crash_at_the_first_removal)
+            compact_table(spark, table, 200_000)
+    assert rows_of(compact_table(spark, table, 200_000).table) == before
+    assert len(data_files(table_location(spark, table)) - full) == 1 and all(path.exists() for path in full)
 
 
 def test_a_rerun_that_logs_nothing_empties_its_day_only(spark, workspace):
