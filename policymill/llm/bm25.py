@@ -53,7 +53,7 @@ class Bm25Index:
         return self._terms.get_indexer(terms.view(np.int64))
 
     def search(self, queries: np.ndarray, terms: np.ndarray, threshold: float) -> list[tuple[int, int, float]]:
-        """All (query, entry, score) at or above `threshold`, for queries given as pairs of a query and a term number."""
+        """All (query, entry, score) at or above `threshold`. Queries come as pairs of a query and a term number."""
         needed = max(int(threshold * _UNITS), 1)
         pairs = np.sort(queries * len(self._terms) + terms)
         query, term = np.divmod(pairs[run_starts(pairs)], max(len(self._terms), 1))

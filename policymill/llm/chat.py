@@ -62,7 +62,9 @@ class ChatTokenizer:
     @cached_property
     def encoding(self) -> tiktoken.Encoding:
         """The vocabulary with the markers, for decoding."""
-        return tiktoken.Encoding("chat", pat_str=_SPLIT_PATTERN, mergeable_ranks=self.ranks, special_tokens=self.markers)
+        return tiktoken.Encoding(
+            "chat", pat_str=_SPLIT_PATTERN, mergeable_ranks=self.ranks, special_tokens=self.markers
+        )
 
     def segment(self, text: str, opens: bool = False, closes: bool = False) -> tuple[str, np.ndarray]:
         """Ordinary text and its ids, with a marker before or after it."""

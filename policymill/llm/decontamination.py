@@ -129,7 +129,8 @@ def _shards(items: DataFrame, criteria: Criteria, shard_bytes: int) -> Iterator[
         own = frequencies.where(F.array_contains("shards", shard)).select("term", "holders").toArrow()
         table = items.where(F.col("shard") == shard).toArrow()
         batch = pa.record_batch([values.combine_chunks() for values in table.columns], table.column_names)
-        yield _ItemShard(batch, criteria, pd.Series(own["holders"].to_numpy(), own["term"].to_numpy()), size, length or 1)
+        holders = pd.Series(own["holders"].to_numpy(), own["term"].to_numpy())
+        yield _ItemShard(batch, criteria, holders, size, length or 1)
 
 
 def _scan(rows: DataFrame, shard: _ItemShard) -> DataFrame:
@@ -178,7 +179,9 @@ def find_leaks(
     return union_all(_scan(rows, shard) for shard in _shards(prepared, criteria, shard_bytes))
 
 
-def flag_documents(docs: DataFrame, leaks: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def flag_documents(
+    docs: DataFrame, leaks: DataFrame, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
     """Per row of `docs`: `doc_id`, whether it is `contaminated`, the `item_ids` it holds, and its highest `overlap`."""
     overlap = F.max(F.coalesce("question_overlap", "answer_overlap")).alias("overlap")
     found = leaks.groupBy(*ROW_KEY).agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"), overlap)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
+from policymill.functions.columns import column
 from policymill.llm.batches import Batches, list_array, map_batches, slices, with_columns
 from policymill.llm.documents import ROW_KEY, only, text_rows, without
 from policymill.llm.set_join import link_sets
@@ -80,9 +81,8 @@ def _with_sets(rows: DataFrame, words: int) -> DataFrame:
 def _groups(described: DataFrame, percent: int) -> DataFrame:
     """Per `digest`: its `copies`, each copy's `n_links`, and the key of the `first` document of its group."""
     rank = F.struct(F.col("doc_id").isNull().alias("last"), *ROW_KEY)
-    distinct = stage(
-        described.groupBy("digest").agg(F.min("set").alias("set"), F.count("*").alias("copies"), F.min(rank).alias("own"))
-    )
+    summary = F.min("set").alias("set"), F.count("*").alias("copies"), F.min(rank).alias("own")
+    distinct = stage(described.groupBy("digest").agg(*summary))
     sets = described.select("set", "size", "tokens").join(broadcast_if_small(distinct.select("set", "copies")), "set")
     links = link_sets(sets, percent)
     labels = connected_components(links.select(F.col("set").alias("node"), "neighbour")).toDF("set", "component")
@@ -93,8 +93,8 @@ def _groups(described: DataFrame, percent: int) -> DataFrame:
         .withColumn("component", F.coalesce("component", "set"))
     )
     firsts = labelled.groupBy("component").agg(F.min("own").alias("first"), F.count("*").alias("sets"))
-    n_links = F.zeroifnull("links") + F.col("copies") - 1
-    return join_back(labelled, firsts, ["component"], "sets").select("digest", "copies", n_links.alias("n_links"), "first")
+    n_links = (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links")
+    return join_back(labelled, firsts, ["component"], size="sets").select("digest", "copies", n_links, "first")
 
 
 def similar_groups(
@@ -112,8 +112,8 @@ def similar_groups(
     if shingle_words < 1 or not 1 <= percent <= 100:
         raise ValueError("shingle_words must be at least 1, and percent from 1 to 100")
     loners = _loners(text_rows(docs, id_column, text_column), shingle_words, percent)
-    others = text_rows(without(docs.select(id_column, text_column), loners, id_column, text_column), id_column, text_column)
-    described = _with_sets(others, shingle_words)
+    others = without(docs.select(column(id_column), column(text_column)), loners, id_column, text_column)
+    described = _with_sets(text_rows(others, id_column, text_column), shingle_words)
     filled = described.where(F.col("size") > 0)
 
     first = F.col("first")

@@ -65,7 +65,8 @@ class PieceVocabulary:
         if not all(model.is_byte(byte_ids)):
             raise ValueError(f"{model_file} has no byte pieces, so it can't encode every text without loss")
         ids = list(range(model.vocab_size()))
-        special = np.any([test(ids) for test in (model.is_byte, model.is_control, model.is_unknown, model.is_unused)], 0)
+        kinds = model.is_byte, model.is_control, model.is_unknown, model.is_unused
+        special = np.any([is_kind(ids) for is_kind in kinds], axis=0)
         spellings = [
             b"" if skip else piece.replace(_SPACE_MARK, " ").encode()
             for piece, skip in zip(model.id_to_piece(ids), special)

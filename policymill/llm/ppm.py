@@ -74,7 +74,8 @@ def _build_trie(counts: DataFrame, order: int) -> DataFrame:
     parents = nodes.select(F.col("node").alias("parent"), F.struct("counts", "mass").alias("above"))
     depth, above, symbols = F.col("depth"), F.col("above"), F.map_keys("counts")
     excluded_count = F.aggregate(symbols, F.lit(0).cast("bigint"), lambda total, symbol: total + above.counts[symbol])
-    share_left = F.when(depth == 0, 1 - F.size(symbols) / _SYMBOLS).otherwise((above.mass - excluded_count) / above.mass)
+    left_of_all_bytes = 1 - F.size(symbols) / _SYMBOLS
+    share_left = F.when(depth == 0, left_of_all_bytes).otherwise((above.mass - excluded_count) / above.mass)
     log_escape = F.log10(F.try_divide(F.size(symbols) / F.col("mass"), share_left))
     children = nodes.withColumn("parent", F.when(depth > 0, _node(F.col("node"), depth - 1)))
     return stage(children.join(parents, "parent", "left").select(*nodes.columns, log_escape.alias("log_escape")))
@@ -106,7 +107,11 @@ class PpmModel:
         return cls(counts, _build_trie(counts, order), order, lower_case)
 
     def score(
-        self, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", broadcast_keys: int = BROADCAST_KEYS
+        self,
+        docs: DataFrame,
+        id_column: str = "doc_id",
+        text_column: str = "text",
+        broadcast_keys: int = BROADCAST_KEYS,
     ) -> DataFrame:
         """Per row: `doc_id`, `text_hash`, the log10 probability of its whole text as `score`, and `bits_per_byte`.
 

@@ -137,11 +137,10 @@ class SecretLedger:
         """
         found = self._with_findings(require_columns(files, [text_column]), files.columns, text_column)
         row, findings = F.col("row"), F.col("findings")
-        found = found.select(row, F.when(F.size(findings) > 0, _cut_out(row[text_column], findings, marker)).alias("new"))
-        changes = {length_column: F.length("new"), text_column: F.col("new")}
-        return found.select(
-            *[(F.coalesce(changes[name], row[name]) if name in changes else row[name]).alias(name) for name in files.columns]
-        )
+        redacted = F.when(F.size(findings) > 0, _cut_out(row[text_column], findings, marker))
+        changes = {length_column: F.length("redacted"), text_column: F.col("redacted")}
+        columns = [F.coalesce(changes.get(name, F.lit(None)), row[name]).alias(name) for name in files.columns]
+        return found.withColumn("redacted", redacted).select(*columns)
 
     def _with_findings(self, files: DataFrame, kept: Sequence[str], text_column: str) -> DataFrame:
         text = F.coalesce(column(text_column), F.lit(""))
@@ -172,7 +171,8 @@ class SecretLedger:
         kinds = F.lit([rule.kind for rule in self.rules])
 
         def named(span: Column) -> Column:
-            return F.struct(F.get(kinds, span.number - 1).alias("kind"), span.start.alias("start"), span.end.alias("end"))
+            kind = F.get(kinds, span.number - 1)
+            return F.struct(kind.alias("kind"), span.start.alias("start"), span.end.alias("end"))
 
         ordered = F.sort_array(F.collect_set(F.struct("start", "number", "end")))
         return spans.groupBy("blob").agg(F.transform(ordered, named).alias("findings"))

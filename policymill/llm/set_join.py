@@ -42,7 +42,7 @@ def _ceil_ratio(numerator: Column, denominator: int) -> Column:
 
 
 def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
-    """The sets that share a token of their prefix: how many tokens are `private`, the rest of the `prefix`, an `anchor`.
+    """The sets that share a token of their prefix, with the number of `private` tokens, the rest, and an `anchor`.
 
     The anchor is the smallest of the tokens that are about as frequent as the last of the prefix. Near copies mostly
     agree on it, since both their own edits and boilerplate fall outside that range.
@@ -124,10 +124,11 @@ def _candidate_rings(members: DataFrame, percent: int) -> DataFrame:
 
     # A set is only ever probed by sets at least as large, so it needs fewer entries in the index than it probes with.
     page = F.pmod(F.xxhash64("ring"), _ceil_ratio(F.col("frequency"), _BLOCK_ENTRIES))
+    by_position = F.sort_array(F.collect_list(F.struct("position", "ring")))
     blocks = (
         entries.where(F.col("position") <= last_position("size", "size"))
         .groupBy("token", F.col("size").alias("block_size"), F.floor(F.col("position") / _BLOCK_POSITIONS), page)
-        .agg(F.min("position").alias("start"), F.sort_array(F.collect_list(F.struct("position", "ring"))).alias("block"))
+        .agg(F.min("position").alias("start"), by_position.alias("block"))
         .select(F.struct("token").alias("list"), "block_size", "start", "block")
     )
     reach = last_position("block_size", "size")

@@ -151,7 +151,8 @@ def write_warc(
     url = F.make_valid_utf8(F.coalesce(column(url_column), F.lit("")))
     payload = F.coalesce(column(html_column).cast("binary"), F.lit(b""))
     # The id and the digest let the records of one frequent URL spread over several shards.
-    sort_key = F.concat_ws(" ", url.substr(1, _SORTED_URL_CHARACTERS), F.lpad(F.hex(page_id), 16, "0"), F.crc32(payload))
+    tie_breakers = F.lpad(F.hex(page_id), 16, "0"), F.crc32(payload)
+    sort_key = F.concat_ws(" ", url.substr(1, _SORTED_URL_CHARACTERS), *tie_breakers)
     records = require_columns(pages, [id_column, url_column, html_column]).select(
         page_id.alias("page_id"),
         url.alias("url"),

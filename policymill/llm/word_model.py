@@ -35,7 +35,11 @@ class WordModel:
         return cls(counts, *counts.agg(F.zeroifnull(F.sum("count")), F.count("*")).first())
 
     def score(
-        self, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", broadcast_keys: int = BROADCAST_KEYS
+        self,
+        docs: DataFrame,
+        id_column: str = "doc_id",
+        text_column: str = "text",
+        broadcast_keys: int = BROADCAST_KEYS,
     ) -> DataFrame:
         """Per row: `doc_id`, `text_hash`, `n_tokens`, `n_known` and the log10 probability as `score`."""
         rows = text_rows(docs, id_column, text_column)

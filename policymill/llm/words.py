@@ -95,7 +95,7 @@ def split_words(texts: pa.Array, loosely: bool = False) -> Tokens:
 
 
 def word_shapes(texts: pa.Array, words: Tokens) -> Tokens:
-    """For each of `split_words(texts)`: what its first and last bytes look like, and whether it repeats the last word."""
+    """For each of `split_words(texts)`: how its first and last bytes look, and whether it repeats the one before."""
     content, offsets = byte_view(texts)
     looks = np.insert(_LOOKS[content], offsets, ord(" "))
     edges = np.flatnonzero(np.diff(looks != ord(" ")))

@@ -22,7 +22,7 @@ ODD_DOCS = [
     (9004, "Said TWICE in the same words"),
     (9004, "Said TWICE in the same words"),
     (9004, "the same id with another text"),
-    (9005, "ÉCOLE école no-break 😀 \x00 nul"),
+    (9005, "ÉCOLE école\u00a0no-break 😀 \x00 nul"),
 ]
 
 

@@ -35,7 +35,8 @@ def test_each_speaker_becomes_the_assistant_once(table, tokenizer):
     for speaker, example in examples.items():
         assert trained(example) == [text + END for name, text in said if name == speaker]
         assert tokenizer.encoding.decode(example.token_ids) == example.text
-        assert tokenizer.encoding.decode(list(compress(example.token_ids, example.loss_mask))) == "".join(trained(example))
+        learnt = list(compress(example.token_ids, example.loss_mask))
+        assert tokenizer.encoding.decode(learnt) == "".join(trained(example))
 
 
 def test_markers_in_a_message_or_name_are_ordinary_text(table, tokenizer):

@@ -11,7 +11,8 @@ from tests.support import frame, rows_of
 
 _generator = random.Random(2)
 TRAINING = [*((n, " ".join(prose(_generator, 40))) for n in range(40)), (40, "abracadabra"), (41, None), (42, "a")]
-SCORED = [*TRAINING[30:], *ODD_DOCS, (50, "abracadabrx"), (51, " ".join(prose(_generator, 300))), (52, "w1 x" * 700_000)]
+SCORED = [*TRAINING[30:], *ODD_DOCS, (50, "abracadabrx"), (51, " ".join(prose(_generator, 300)))]
+SCORED.append((52, "w1 x" * 700_000))
 
 
 def test_the_plain_matcher_is_a_probability_distribution():
@@ -37,7 +38,8 @@ def test_an_escape_excludes_the_symbols_of_the_longer_context(table):
 
 def test_empty_tables(table):
     untrained = PpmModel.fit(table([]))
-    assert [row.bits_per_byte for row in untrained.score(table(ODD_DOCS)).collect()] == pytest.approx([8] * len(ODD_DOCS))
+    bits = [row.bits_per_byte for row in untrained.score(table(ODD_DOCS)).collect()]
+    assert bits == pytest.approx([8] * len(ODD_DOCS))
     assert untrained.score(table([])).count() == 0
     assert rows_of(WordModel.fit(table([])).score(table([(1, "a b")])).drop("text_hash")) == [(1, 3, 0, 0.0)]
 

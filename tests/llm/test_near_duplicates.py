@@ -10,7 +10,7 @@ from tests.support import frame, rows_of
 
 
 def found(docs, size: int, percent: int) -> Counter:
-    return Counter(rows_of(similar_groups(docs, size, percent).select("doc_id", "n_shingles", "component_id", "n_links")))
+    return Counter(rows_of(similar_groups(docs, size, percent)["doc_id", "n_shingles", "component_id", "n_links"]))
 
 
 def edited(generator: random.Random, words: list[str], edits: int) -> list[str]:

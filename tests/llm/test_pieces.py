@@ -22,7 +22,8 @@ TINY = PieceVocabulary(
 def segmentations(text: bytes) -> list[tuple[bytes, ...]]:
     if not text:
         return [()]
-    return [(piece, *rest) for piece in _CHANCES if text.startswith(piece) for rest in segmentations(text[len(piece) :])]
+    openings = [piece for piece in _CHANCES if text.startswith(piece)]
+    return [(piece, *rest) for piece in openings for rest in segmentations(text[len(piece) :])]
 
 
 @pytest.mark.parametrize("alpha", [0.0, 0.5, 2.0])
@@ -52,7 +53,7 @@ def test_samples_depend_on_key_and_seed_but_not_on_neighbours(table, vocabulary)
 
 
 def test_odd_and_long_texts_come_back_unchanged(table, vocabulary):
-    texts = ["  two  spaces ", " ", "▁ the mark ▁itself", "<s></s><unk><0x41>", "ﬁ ½ é", "=" * 30_000, "ab " * 900_000]
+    texts = ["  two  spaces ", " ", "▁ the mark ▁itself", "<s></s><unk><0x41>", "ﬁ ½ e\u0301", "=" * 30_000, "ab " * 900_000]
     docs = table([*ODD_DOCS, *enumerate(texts)])
     encoded = encode(docs, vocabulary)
     assert rows_of(decode(encoded, vocabulary)) == rows_of(docs.select("doc_id", "text"))

@@ -33,8 +33,9 @@ def holders_of_items(corpus_dir: str, texts: dict[int, str]) -> set[int]:
 
 
 def base_spans(text: str | None) -> list[tuple[str, int, int]]:
+    assignment = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     rules = [
-        ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+        ("assign", f"(?ai){assignment}", 2, 6),
         ("access", "AKIA[A-Z0-9]+", 0, 20),
         ("hex", "[0-9a-f]+", 0, 24),
     ]
@@ -49,7 +50,8 @@ def base_spans(text: str | None) -> list[tuple[str, int, int]]:
 
 @pytest.mark.parametrize("name", ["url_verdicts", "nearest_embeddings", "archived_pages"])
 def test_query_matches_its_sql(spark, corpus_dir, name):
-    assert_same_table(getattr(queries, name)(spark, corpus_dir), run_sql(getattr(queries_sql, name.upper()), corpus_dir))
+    expected = run_sql(getattr(queries_sql, name.upper()), corpus_dir)
+    assert_same_table(getattr(queries, name)(spark, corpus_dir), expected)
 
 
 def test_sampled_pieces_are_decoded_by_the_model_s_own_library(spark, corpus_dir, texts):
@@ -77,7 +79,8 @@ def test_language_model_scores(spark, corpus_dir, texts):
         seen = [counts[token] for token in [*words(texts[doc_id]), None]]
         assert (held_out, train_tokens) == (doc_id not in training, total)
         assert (n_tokens, n_known) == (len(seen), sum(map(bool, seen)))
-        assert base_score == pytest.approx(sum(math.log10((c + 1) / (total + len(counts) + 1)) for c in seen), rel=1e-10)
+        chances = [(count + 1) / (total + len(counts) + 1) for count in seen]
+        assert base_score == pytest.approx(sum(map(math.log10, chances)), rel=1e-10)
         assert not held_out or score == pytest.approx(matcher.score(lower(texts[doc_id])), rel=1e-10)
 
 

@@ -26,7 +26,7 @@ def test_spans_by_hand(spark, table, tmp_path):
         "API_KEY:short passwd':'sixsix": [("assign", 23, 29)],
         "secret=token = longenough": [],
         "secret=token=longenough": [("assign", 7, 23)],
-        "toKen=longenough": [],
+        "to\u212aen=longenough": [],
         key: [("private_key", 0, len(key))],
         "ghp_" + "X" * 36: [("service_token", 0, 40)],
         f"eyJ{'x' * 8}.eyJ{'y' * 8}.{'z' * 16}": [("web_token", 0, 40)],

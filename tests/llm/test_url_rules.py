@@ -31,7 +31,8 @@ def test_many_nested_rules_give_what_trying_each_gives(spark, table):
         return ("/" + "".join(generator.choices("xy/😀", k=most)))[: generator.randint(0, most)]
 
     rules = [(host(1), path(4), generator.choice(["allow", "block"])) for _ in range(150)]
-    urls = [f"http://{'A.b' if n % 3 == 0 else host(0)}{path(6)}{generator.choice(['', '?x/y', '#/'])}" for n in range(3000)]
+    endings = generator.choices(["", "?x/y", "#/"], k=3000)
+    urls = [f"http://{'A.b' if n % 3 == 0 else host(0)}{path(6)}{ending}" for n, ending in enumerate(endings)]
     # Small ranges, so that stacks have to be carried from one to the next.
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")

@@ -36,7 +36,8 @@ def test_files_are_sorted_rolled_listed_and_the_same_on_every_run(spark, table,
     records = read_warc(spark, str(tmp_path / "one run")).orderBy("file", "offset").collect()
     assert [(row.page_id, row.url, row.payload.decode()) for row in records] == sorted(CRAWL, key=lambda page: page[1])
     assert len({row.file[:11] for row in records if row.url.endswith("/000")}) > 1
-    assert gzip.decompress(written[records[5].file][records[5].offset :]).startswith(b"WARC/1.1\r\nWARC-Type: response\r\n")
+    from_its_offset = gzip.decompress(written[records[5].file][records[5].offset :])
+    assert from_its_offset.startswith(b"WARC/1.1\r\nWARC-Type: response\r\n")
 
 
 @pytest.mark.parametrize("small", [True, False])
@@ -57,8 +58,9 @@ def test_revisits_and_odd_rows(spark, table, tmp_path, monkeypatch, small):
     write_warc(table([page[:3] for page in expected], PAGES), str(tmp_path), CAPTURED)
     records = read_warc(spark, str(tmp_path))
     assert records.select("record_id").distinct().count() == records.count() == len(expected)
-    assert set(rows_of(records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "payload"))) == {
-        (page_id, len(body), hashlib.sha1(body).hexdigest(), *(("revisit", to, None) if to else ("response", None, body)))
+    described = records["page_id", "payload_bytes", "payload_digest", "refers_to", "record_type", "payload"]
+    assert set(rows_of(described)) == {
+        (page_id, len(body), hashlib.sha1(body).hexdigest(), to, *(("revisit", None) if to else ("response", body)))
         for page_id, _, html, to in expected
         for body in [(html or "").encode()]
     }
