@@ -48,8 +48,16 @@ def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
 
 
 def _lengths(matrix: np.ndarray) -> np.ndarray:
-    """The rows' Euclidean lengths, with room for rounding."""
-    return np.linalg.norm(matrix, axis=1) * (1 + 1e-9)
+    """The rows' Euclidean lengths, rounded up."""
+    return np.ceil(np.linalg.norm(matrix, axis=1) * (1 + 1e-9)).astype(np.int64)
+
+
+def _reached_by_k_rows(values: np.ndarray, k: int) -> np.ndarray:
+    """Per column, a value that at least k rows reach, or all if there are fewer: the k-th best of some groups' best."""
+    group_size = max(len(values) // (_RESCORED_PER_RESULT * k), 1)
+    groups = len(values) // group_size
+    best = values[: groups * group_size].reshape(groups, group_size, -1).max(axis=1)
+    return np.sort(best, axis=0)[max(groups - k, 0)]
 
 
 class ImpactIndex:
@@ -74,33 +82,33 @@ class ImpactIndex:
             tier = [segment for segment in segments if lowest <= abs(segment[0]) // step < 2 * lowest]
             if tier or lowest == 1:
                 self.tiers.append((tier, _lengths(vectors - np.where(levels >= lowest, impacts, 0))))
-        self.longest = _lengths(vectors).max()
+        self.longest = int(_lengths(vectors).max(initial=1))
         self.postings_read = 0
 
     def possible_members(self, queries: np.ndarray, k: int, barred: np.ndarray) -> Iterator[np.ndarray]:
         """Pairs of a query and a row that include each query's top k. `barred[row, query]` rules a pair out."""
         reach = _lengths(queries)
         # No accumulator, bound or difference of the two is further from zero than this.
-        extreme = 2 * ceil(max(reach.max(), 1) * max(self.longest, 1)) + 2
+        extreme = 2 * int(reach.max(initial=1)) * self.longest
         integers = np.min_scalar_type(-extreme - 1)
         active, weights = np.arange(len(queries)), np.ascontiguousarray(queries.T, integers)
         scores = np.zeros((len(self.vectors), len(queries)), integers)
-        place = max(len(self.vectors) - k, 0)
 
         for number, (segments, remainders) in enumerate(self.tiers, start=1):
             for impact, dimension, rows in segments:
                 scores[rows] += weights[dimension] * impact
                 self.postings_read += len(rows) * len(active)
-            doubt = np.ceil(np.outer(remainders, reach[active])).astype(integers)
-            assured = np.partition(np.where(barred, -extreme, scores - doubt), place, axis=0)[place]
+            doubt = np.outer(remainders.astype(integers), reach[active].astype(integers))
+            assured = _reached_by_k_rows(np.where(barred, -extreme, scores - doubt), k)
             possible = (scores + doubt >= assured) & ~barred
-            proven = (possible.sum(axis=0) <= _RESCORED_PER_RESULT * k) | (number == len(self.tiers))
-            rows, chosen = np.nonzero(possible & proven)
-            yield np.stack([active[chosen], rows])
-            active = active[~proven]
-            if not len(active):
-                return
-            weights, scores, barred = (np.ascontiguousarray(table[:, ~proven]) for table in (weights, scores, barred))
+            proven = (possible.sum(axis=0, dtype=np.int32) <= _RESCORED_PER_RESULT * k) | (number == len(self.tiers))
+            if proven.any():
+                rows, chosen = np.divmod(np.flatnonzero(possible & proven), len(active))
+                yield np.stack([active[chosen], rows])
+                if proven.all():
+                    return
+                active = active[~proven]
+                weights, scores, barred = (table.compress(~proven, axis=1) for table in (weights, scores, barred))
 
     def search(self, queries: np.ndarray, k: int, barred: np.ndarray) -> np.ndarray:
         """Three rows of numbers: query, row and exact score of each query's top k. Ties go to the earlier row."""
@@ -163,9 +171,9 @@ def top_k(
     tasks = min(shards * blocks, max(shards, int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
 
     def dealt(df: DataFrame, own_count: int, own_step: int, other_count: int, other_step: int) -> DataFrame:
-        first = F.pmod(F.xxhash64("id", "vector"), F.lit(own_count)) * own_step
-        cells = F.sequence(first, first + (other_count - 1) * other_step, F.lit(other_step).cast("bigint"))
-        return df.withColumn("cell", F.explode(cells)).repartition(tasks, "cell")
+        first = F.pmod(F.hash("id", "vector"), F.lit(own_count)) * own_step
+        cells = F.sequence(first, first + (other_count - 1) * other_step, F.lit(other_step))
+        return df.withColumn("cell", F.explode(cells)).repartitionById(tasks, "cell")
 
     best_per_shard = (
         dealt(rows, shards, blocks, blocks, 1)
