@@ -1,6 +1,7 @@
 """Running NumPy code on Arrow batches of a bounded size."""
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
@@ -34,7 +35,7 @@ def ship_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(archive, "w") as files:
             for source in root.rglob("*.py"):
                 files.writestr(str(source.relative_to(root.parent)), source.read_bytes())
-        path = f"{new_folder(spark, 'code')}/policymill.zip"
+        path = f"{new_folder(spark, 'code')}/policymill-{uuid.uuid4().hex}.zip"
         write_bytes(spark, path, archive.getvalue())
         spark.sparkContext.addPyFile(path)
     _supplied.add(spark.sparkContext)

@@ -53,7 +53,8 @@ def test_samples_depend_on_key_and_seed_but_not_on_neighbours(table, vocabulary)
 
 
 def test_odd_and_long_texts_come_back_unchanged(table, vocabulary):
-    texts = ["  two  spaces ", " ", "▁ the mark ▁itself", "<s></s><unk><0x41>", "ﬁ ½ e\u0301", "=" * 30_000, "ab " * 900_000]
+    texts = ["  two  spaces ", " ", "▁ the mark ▁itself", "<s></s><unk><0x41>", "ﬁ ½ e\u0301"]
+    texts += ["=" * 30_000, "ab " * 900_000]
     docs = table([*ODD_DOCS, *enumerate(texts)])
     encoded = encode(docs, vocabulary)
     assert rows_of(decode(encoded, vocabulary)) == rows_of(docs.select("doc_id", "text"))
