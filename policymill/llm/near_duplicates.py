@@ -1,7 +1,7 @@
 """Groups of documents whose sets of word shingles are similar. The join is exact; shingles are 64-bit hashes.
 
-Most documents resemble no other, and that is proven from about a quarter of their shingles. Of the rest, equal sets
-are joined once, by `set_join`. Links are turned into groups by distributed connected components.
+Documents with equal sets are treated as one. Most sets resemble no other, and that is proven from about a quarter of
+their shingles. The rest are joined by `set_join`, and links are turned into groups by distributed connected components.
 """
 
 import numpy as np
@@ -10,13 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from policymill.functions.columns import column
 from policymill.llm.batches import Batches, list_array, map_batches, slices, with_columns
 from policymill.llm.documents import ROW_KEY, only, text_rows, without
 from policymill.llm.set_join import link_sets
 from policymill.llm.words import Tokens, split_words
 from policymill.operators.components import connected_components
-from policymill.operators.joins import broadcast_if_small, join_back
+from policymill.operators.joins import broadcast_if_small, join_back, lookup
 from policymill.sources.scratch import stage
 
 
@@ -24,18 +23,18 @@ def _shingle_sets(texts: pa.Array, words: int) -> Tokens:
     return split_words(texts).ngrams(words, keep_short=True).as_sets()
 
 
-def _loners(rows: DataFrame, words: int, percent: int) -> DataFrame:
-    """The key and the `size` of documents that certainly have no link.
+def _summaries(rows: DataFrame, words: int, percent: int) -> DataFrame:
+    """Per row: its key, a unique number as `set`, the `size` and `digest` of its set, and its smallest shingles.
 
-    A set of n shingles has at most n - ceil(threshold * n) that a partner lacks. If every set shows that many of its
-    smallest shingles plus some extra ones, partners therefore show at least as many common ones as the smaller has
-    extras. A set that shows too many shingles which nobody else shows has no partner.
+    A set of n shingles has at most n - ceil(threshold * n) that a partner lacks. If every set has that many of its
+    smallest shingles `shown`, plus some extra ones, partners therefore show at least as many common ones as the smaller
+    has extras. So only a `tolerated` number of those that a set with a partner shows can be shown by nobody else.
     """
 
     def extras(sizes: np.ndarray) -> np.ndarray:
         return 1 + sizes // 10
 
-    def show(batches: Batches) -> Batches:
+    def summarize(batches: Batches) -> Batches:
         for batch in slices(batches):
             sets = _shingle_sets(batch["text"], words)
             smallest_partner = -(-sets.counts * percent // 100)
@@ -43,50 +42,47 @@ def _loners(rows: DataFrame, words: int, percent: int) -> DataFrame:
             yield with_columns(
                 batch.select(ROW_KEY),
                 size=sets.counts,
+                digest=pa.array([xxh3_128_digest(sets.of(row)) for row in range(batch.num_rows)], pa.binary()),
                 tolerated=shown.counts - extras(smallest_partner),
                 shown=list_array(shown.values.view(np.int64), shown.offsets),
             )
 
-    owner = [*ROW_KEY, "size", "tolerated"]
-    return stage(
-        map_batches(rows, show, ROW_KEY, "size bigint, tolerated bigint, shown array<bigint>")
-        .select(*owner, F.explode("shown").alias("shingle"))
+    columns = "size bigint, digest binary, tolerated bigint, shown array<bigint>"
+    return stage(map_batches(rows, summarize, ROW_KEY, columns).withColumn("set", F.monotonically_increasing_id()))
+
+
+def _suspects(summaries: DataFrame, distinct: DataFrame) -> DataFrame:
+    """The key, `set` and `copies` of those distinct sets that may have a partner."""
+    further_copies = broadcast_if_small(summaries.select("set").join(distinct, "set", "left_anti"))
+    unshared = (
+        summaries.join(further_copies, "set", "left_anti")
+        .select("set", F.explode("shown").alias("shingle"))
         .groupBy("shingle")
-        .agg(F.count("*").alias("holders"), *[F.max(name).alias(name) for name in owner])
+        .agg(F.count("*").alias("holders"), F.max("set").alias("set"))
         .where(F.col("holders") == 1)
-        .groupBy(*owner)
+        .groupBy("set")
         .count()
-        .where(F.col("count") > F.col("tolerated"))
-        .select(*ROW_KEY, "size")
     )
+    counted = summaries.join(distinct.select("set", "copies"), "set").join(unshared, "set", "left")
+    return counted.where(F.zeroifnull("count") <= F.col("tolerated")).select(*ROW_KEY, "set", "copies")
 
 
-def _with_sets(rows: DataFrame, words: int) -> DataFrame:
-    """Per row: its key, a unique number as `set`, and the `size`, `digest` and `tokens` of its set."""
+def _whole_sets(rows: DataFrame, suspects: DataFrame, words: int) -> DataFrame:
+    """The suspects as `link_sets` needs them, from a second scan of the texts."""
 
-    def describe(batches: Batches) -> Batches:
+    def spell_out(batches: Batches) -> Batches:
         for batch in slices(batches):
             sets = _shingle_sets(batch["text"], words)
-            yield with_columns(
-                batch.select(ROW_KEY),
-                size=sets.counts,
-                digest=pa.array([xxh3_128_digest(sets.of(row)) for row in range(batch.num_rows)], pa.binary()),
-                tokens=list_array(sets.values.view(np.int64), sets.offsets),
-            )
+            tokens = list_array(sets.values.view(np.int64), sets.offsets)
+            yield with_columns(batch.select(["set", "copies"]), size=sets.counts, tokens=tokens)
 
-    described = map_batches(rows, describe, ROW_KEY, "size bigint, digest binary, tokens array<bigint>")
-    return stage(described.withColumn("set", F.monotonically_increasing_id()))
+    texts = lookup(rows, broadcast_if_small(suspects), ROW_KEY, "inner").drop(*ROW_KEY).dropDuplicates(["set"])
+    return stage(map_batches(texts, spell_out, ["set", "copies"], "size bigint, tokens array<bigint>"))
 
 
-def _groups(described: DataFrame, percent: int) -> DataFrame:
+def _groups(distinct: DataFrame, links: DataFrame) -> DataFrame:
     """Per `digest`: its `copies`, each copy's `n_links`, and the key of the `first` document of its group."""
-    rank = F.struct(F.col("doc_id").isNull().alias("last"), *ROW_KEY)
-    summary = F.min("set").alias("set"), F.count("*").alias("copies"), F.min(rank).alias("own")
-    distinct = stage(described.groupBy("digest").agg(*summary))
-    sets = described.select("set", "size", "tokens").join(broadcast_if_small(distinct.select("set", "copies")), "set")
-    links = link_sets(sets, percent)
     labels = connected_components(links.select(F.col("set").alias("node"), "neighbour")).toDF("set", "component")
-
     labelled = stage(
         distinct.join(links.groupBy("set").agg(F.sum("links").alias("links")), "set", "left")
         .join(labels, "set", "left")
@@ -98,12 +94,18 @@ def _groups(described: DataFrame, percent: int) -> DataFrame:
 
 
 def similar_groups(
-    docs: DataFrame, shingle_words: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame,
+    shingle_words: int = 5,
+    percent: int = 80,
+    count_links: bool = True,
+    id_column: str = "doc_id",
+    text_column: str = "text",
 ) -> DataFrame:
     """Link documents that share at least `percent` of the union of their shingles, and return one row for each row.
 
     The columns are `doc_id`, `text_hash`, `n_shingles`, `component_id` (the smallest id that links lead to, its own
     included), `n_links` (the other rows that it is directly linked to) and whether it `is_first` of its group.
+    Without `count_links` there is no `n_links`, which saves comparing near copies that are connected anyway.
 
     Words are split at ASCII white space, with A-Z lower-cased. A text of fewer than `shingle_words` words has one
     shingle. A null or blank text has none, and is linked to nothing. Repeated rows are linked copies that get the same
@@ -111,19 +113,22 @@ def similar_groups(
     """
     if shingle_words < 1 or not 1 <= percent <= 100:
         raise ValueError("shingle_words must be at least 1, and percent from 1 to 100")
-    loners = _loners(text_rows(docs, id_column, text_column), shingle_words, percent)
-    others = without(docs.select(column(id_column), column(text_column)), loners, id_column, text_column)
-    described = _with_sets(text_rows(others, id_column, text_column), shingle_words)
-    filled = described.where(F.col("size") > 0)
-
-    first = F.col("first")
-    is_first = first.doc_id.eqNullSafe(F.col("doc_id")) & (first.text_hash == F.col("text_hash"))
-    joined = join_back(filled.select(*loners.columns, "digest"), _groups(filled, percent), ["digest"], size="copies")
-    alone = loners.union(described.where(F.col("size") == 0).select(*loners.columns))
-    return (
-        joined.select(*loners.columns, first.doc_id, "n_links", is_first)
-        .union(alone.select("*", "doc_id", F.lit(0), F.lit(True)))
-        .toDF(*ROW_KEY, "n_shingles", "component_id", "n_links", "is_first")
+    rows = text_rows(docs, id_column, text_column)
+    summaries = _summaries(rows, shingle_words, percent)
+    rank = F.struct(F.col("doc_id").isNull().alias("last"), *ROW_KEY)
+    first_copy = F.min("set").alias("set"), F.count("*").alias("copies"), F.min(rank).alias("own")
+    distinct = stage(summaries.where(F.col("size") > 0).groupBy("digest").agg(*first_copy))
+    links = link_sets(_whole_sets(rows, _suspects(summaries, distinct), shingle_words), percent, count_links)
+
+    keyed = summaries.select(*ROW_KEY, "size", "digest")
+    grouped = join_back(keyed.where(F.col("size") > 0), _groups(distinct, links), ["digest"], size="copies")
+    first = F.coalesce("first", rank)
+    return grouped.unionByName(keyed.where(F.col("size") == 0), allowMissingColumns=True).select(
+        *ROW_KEY,
+        F.col("size").alias("n_shingles"),
+        first.doc_id.alias("component_id"),
+        *([F.zeroifnull("n_links").alias("n_links")] if count_links else []),
+        (first == rank).alias("is_first"),
     )
 
 

@@ -47,7 +47,7 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     The anchor is the smallest of the tokens that are about as frequent as the last of the prefix. Near copies mostly
     agree on it, since both their own edits and boilerplate fall outside that range.
     """
-    tokens = sets.select("set", "size", "copies", F.explode("tokens").alias("token"))
+    tokens = sets.select("set", F.explode("tokens").alias("token"))
     frequencies = tokens.groupBy("token").agg(F.count("*").alias("frequency")).where(F.col("frequency") > 1)
     size, shared = F.col("size"), F.col("shared")
     room = F.size(shared) - _ceil_ratio(size * percent, 100).cast("int") + 1
@@ -56,8 +56,9 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     return stage(
         lookup(tokens, frequencies, ["token"], "inner")
         .repartition("set")
-        .groupBy("set", "size", "copies")
+        .groupBy("set")
         .agg(F.sort_array(F.collect_list(F.struct("frequency", "token"))).alias("shared"))
+        .join(sets.drop("tokens"), "set")
         .where(room > 0)
         .select(
             "set",
@@ -266,13 +267,14 @@ def _links_in_bulk(pairs: DataFrame, members: DataFrame) -> DataFrame:
     return within.union(between).toDF("set", "links", "neighbour")
 
 
-def link_sets(sets: DataFrame, percent: int) -> DataFrame:
+def link_sets(sets: DataFrame, percent: int, count_links: bool = True) -> DataFrame:
     """Join distinct, non-empty sets to those with which they share at least `percent` of their union.
 
     `sets` is read several times. It has a unique `set` number from 0 to 2^58, distinct bigint `tokens`, their number
     as `size`, and the `copies` that the set stands for. The result has rows of `set`, `links` and `neighbour`. A set's
     `links` add up to the copies of all other sets that it is linked to, and the edges from `set` to `neighbour` connect
-    exactly what the links do.
+    exactly what the links do. Without `count_links`, only the edges are right; sets that are already connected through
+    their pivots are then never compared.
     """
     members = _members(sets, _prefixes(sets, percent))
     load = F.sum(F.size("added") + F.size("removed") + _CHUNK_TOKENS // _CHUNK_SETS)
@@ -292,7 +294,8 @@ def link_sets(sets: DataFrame, percent: int) -> DataFrame:
 
     limit, spread = 1 - percent / 100, F.col("left_ring.radius") + F.col("right_ring.radius") + _ROUNDING
     pairs = stage(pairs.where(F.col("distance") - spread <= limit))
-    all_linked = F.col("distance") + spread <= limit
+    longest_step = F.greatest("left_ring.radius", "distance", "right_ring.radius") + _ROUNDING
+    settled = (F.col("distance") + spread if count_links else longest_step) <= limit
     members = join_back(members.drop("prefix"), rings, ["ring"], size="sets")
-    in_bulk = _links_in_bulk(pairs.where(all_linked), members)
-    return stage(in_bulk.union(_links_in_tiles(pairs.where(~all_linked), members, percent)))
+    in_bulk = _links_in_bulk(pairs.where(settled), members)
+    return stage(in_bulk.union(_links_in_tiles(pairs.where(~settled), members, percent)))

@@ -38,6 +38,12 @@ def test_groups_and_links_equal_those_from_all_pairs(table, size, percent):
     assert found(table(rows), size, percent) == jaccard_groups(rows, size, percent)
 
 
+def test_groups_are_the_same_when_links_are_not_counted(table):
+    rows = [*tangled_corpus(9), *ODD_DOCS]
+    groups = similar_groups(table(rows), count_links=False)["doc_id", "n_shingles", "component_id"]
+    assert Counter(rows_of(groups)) == Counter(row[:3] for row in jaccard_groups(rows, 5, 80).elements())
+
+
 def test_a_large_group_around_the_threshold_is_cut_into_tiles_without_losing_a_link(table):
     generator = random.Random(7)
     original = prose(generator, 110)
