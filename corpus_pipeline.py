@@ -23,7 +23,8 @@ def select_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, with the smallest id, of each group that is linked by sharing 80% of its 5-word shingles."""
-    return near_duplicates.keep_first(docs, near_duplicates.similar_groups(docs, shingle_words=5, percent=80))
+    groups = near_duplicates.similar_groups(docs, shingle_words=5, percent=80, count_links=False)
+    return near_duplicates.keep_first(docs, groups)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
