@@ -159,7 +159,8 @@ class SecretLedger:
         seen = self.entries().groupBy("blob").agg(F.collect_set("rule_version").alias("seen"))
         unseen = F.array_except(F.lit(self._versions), F.coalesce("seen", F.array()))
         due = stage(blobs.join(seen, "blob", "left").select("blob", unseen.alias("unseen")).where(F.size("unseen") > 0))
-        if fits_broadcast(due.select("blob")):
+        # Where most is known already, the known texts needn't even be shuffled.
+        if not self.entries().isEmpty() and fits_broadcast(due.select("blob")):
             texts = texts.join(F.broadcast(due.select("blob")), "blob", "left_semi")
         # Each task sends one copy of a text, however many it has read.
         distinct = texts.groupBy("blob").agg(F.any_value("text").alias("text"))
