@@ -39,11 +39,12 @@ def _carry_forward(events: DataFrame, order_by: Sequence[str], names: Sequence[s
     last_values = [F.max_by(name, F.when(F.col(name).isNotNull(), place)).alias(name) for name in names]
     earlier_slices = Window.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     inherited = F.struct(*[F.last(name, ignorenulls=True).over(earlier_slices).alias(name) for name in names])
-    starts = sliced.groupBy("slice").agg(*last_values).select("slice", inherited.alias("inherited"))
+    starts = broadcast_if_small(sliced.groupBy("slice").agg(*last_values).select("slice", inherited.alias("inherited")))
 
     so_far = Window.partitionBy("slice").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
     filled = {name: F.coalesce(F.last(name, ignorenulls=True).over(so_far), f"inherited.{name}") for name in names}
-    return sliced.join(broadcast_if_small(starts), "slice").withColumns(filled).select(*events.columns)
+    one_per_task = sliced.join(starts, "slice").repartitionById(max(starts.count(), 1), "slice")
+    return one_per_task.withColumns(filled).select(*events.columns)
 
 
 def prefix_stacks(probes: DataFrame, prefixes: DataFrame) -> DataFrame:
