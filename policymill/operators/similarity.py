@@ -17,6 +17,7 @@ from policymill.operators.partitioning import before_fan_out
 from policymill.sources.scratch import materialize
 
 MAX_EDITS = 2
+_KEYS_PER_SALT = 256
 
 # (how much longer the other text is, how far its middle part is shifted) for all that two edits can bring about
 _ALIGNMENTS = [
@@ -76,10 +77,18 @@ def similar_pairs(df: DataFrame, key: str, text: str, block: Sequence[str]) -> D
         .distinct()
     )
     owners = members.select(*block, "text", "key")
-    other_owners = owners.withColumnsRenamed({"text": "other_text", "key": "other_key"})
+    # The keys of a common text are salted, and its partners repeated for each salt, so that many tasks pair them.
+    salts = F.ceil(F.col("count") / _KEYS_PER_SALT)
+    counts = owners.groupBy(*block, "text").count()
+    salted = join_back(owners, counts, [*block, "text"], "count").withColumn("salt", F.pmod(F.xxhash64("key"), salts))
+    partners = (
+        close_texts.join(counts, [*block, "text"])
+        .join(owners.withColumnsRenamed({"text": "other_text", "key": "other_key"}), [*block, "other_text"])
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    )
     return (
-        close_texts.join(owners, [*block, "text"])
-        .join(other_owners, [*block, "other_text"])
+        before_fan_out(salted.drop("count"), [*block, "text", "salt"])
+        .join(partners, [*block, "text", "salt"])
         .where(F.col("key") != F.col("other_key"))
         .groupBy(F.least("key", "other_key").alias("key_a"), F.greatest("key", "other_key").alias("key_b"))
         .agg(F.min("distance").alias("distance"))
