@@ -13,7 +13,6 @@ from policymill.operators.cleaning import clean
 from policymill.operators.frames import present, union_all
 from policymill.operators.lineage import MASKED_VERSION, UNMASKED_VERSION, with_lineage
 from policymill.operators.masking import Masking, mask
-from policymill.operators.partitioning import spread
 from policymill.profiles import AUDITED, WAREHOUSE, CleaningProfile
 from policymill.schema import POLICY_COLUMNS
 from policymill.session import run_together
@@ -49,7 +48,7 @@ def clean_table(
     With `masking`, no unmasked row is ever stored. Rows are counted on their way through the one pass.
     """
     read = Observation()
-    raw = spread(read_table(spark, source)).observe(read, F.count("*").alias("rows"))
+    raw = read_table(spark, source).observe(read, F.count("*").alias("rows"))
     written = store_table(warehouse_rows(raw, in_utc(run_time), profile, masking, version_suffix), target, table_format)
     return finished(target, spark.table(target), rows_before=read.get.get("rows", 0), rows_after=written)
 
@@ -67,7 +66,7 @@ def audit_table(
 
     No column is added or dropped, and a rerun leaves the same table and log.
     """
-    raw, run_time = spread(read_table(spark, source)), in_utc(run_time)
+    raw, run_time = read_table(spark, source), in_utc(run_time)
     rows, _ = run_together(
         spark,
         lambda: store_table(clean(raw, profile, run_time), target, table_format),
@@ -84,7 +83,7 @@ def clean_in_place(
     Cleaning a raw table changes its types. Unless that is allowed, this raises SchemaChangeError and leaves the
     table as it was.
     """
-    return swap_table(warehouse_rows(spread(read_table(spark, table)), in_utc(run_time)), table, allow_schema_change)
+    return swap_table(warehouse_rows(read_table(spark, table), in_utc(run_time)), table, allow_schema_change)
 
 
 def clean_with_log(

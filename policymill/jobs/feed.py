@@ -68,7 +68,10 @@ def _feed_run(feed: DataFrame, table: str, keyless_table: str, run_time: datetim
     # A table that is loaded anew gets a new location, and so starts a new history.
     history = f"{table}__changes_{zlib.crc32(table_location(spark, table).encode()):08x}"
     messages = materialize(with_lineage(clean_messages(feed, run_time), run_time))
-    earlier = spark.table(history) if table_exists(spark, history) else messages.limit(0)
+    earlier = messages.limit(0)
+    if table_exists(spark, history):
+        mentioned = broadcast_if_small(messages.select(*POLICY_YEAR).distinct())
+        earlier = lookup(spark.table(history), mentioned, POLICY_YEAR, "left_semi")
     last_changes = earlier.groupBy(*POLICY_YEAR).agg(F.max(_change()).alias("last_change"))
     latest = lookup(latest_messages(messages), last_changes, POLICY_YEAR)
     is_newer = F.isnull("last_change") | (_change() > F.col("last_change"))

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from policymill.jobs.outcome import Outcome, finished
 from policymill.operators.frames import distinct_keys, require_columns
 from policymill.operators.identities import DEFAULT_LOCALE, DEFAULT_SEED, Identities
-from policymill.operators.partitioning import spread
 from policymill.schema import KEY
 from policymill.sources.tables import append_rows, read_table, replace_table, require_same_schema, store_table
 
@@ -28,7 +27,7 @@ def enrich_table(
     pass over the stored keys, `distinct_ids`, among which null is one value.
     """
     raw = require_columns(read_table(spark, source), [KEY])
-    enriched = Identities(spark.table(name_pool), seed, locale).attach(spread(raw))
+    enriched = Identities(spark.table(name_pool), seed, locale).attach(raw)
     require_same_schema(enriched, target)
     counts = {"rows": store_table(enriched, target, table_format)}
     if count_ids:

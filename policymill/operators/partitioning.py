@@ -1,38 +1,14 @@
-"""How rows are shared among tasks before costly per-row work, and before a write."""
+"""How rows are shared among tasks before they multiply, and before a write."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-_MB = 1024 * 1024
-
-# Spark gives a task at least 4 MB of files, which for these well-compressed rows is seconds of parsing.
-_BYTES_PER_PARSING_TASK = _MB // 8
-_SMALL_INPUT_BYTES = 16 * _MB
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's estimate of a table's size. For a plain scan that is the size of the files."""
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def _cores(df: DataFrame) -> int:
-    return df.sparkSession.sparkContext.defaultParallelism
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Share a table of a few small files among the cores. Any other is returned as it is, without a shuffle."""
-    size = estimated_bytes(df)
-    tasks = min(size // _BYTES_PER_PARSING_TASK, _cores(df))
-    if size <= _SMALL_INPUT_BYTES and tasks >= 2 * max(len(df.inputFiles()), 1):
-        return df.repartition(tasks)
-    return df
-
 
 def before_fan_out(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Shuffle by `keys` into partitions that aren't merged for being small, since each row will become many."""
     configured = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(max(configured, _cores(df)), *keys)
+    return df.repartition(max(configured, df.sparkSession.sparkContext.defaultParallelism), *keys)
 
 
 def well_sized(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -17,7 +17,7 @@ from policymill.jobs.cleaning import (
 from policymill.operators import audit, cleaning
 from policymill.operators.column_rules import apply_rule_table
 from policymill.operators.frames import present
-from policymill.plans.dataset import RUN_TIME, load, load_spread, register
+from policymill.plans.dataset import RUN_TIME, load, register
 from policymill.profiles import AUDITED, NUMBER_TYPES, WAREHOUSE
 from policymill.reports.quality import describe_columns
 from policymill.reports.repairs import value_account
@@ -38,7 +38,7 @@ def clean_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_audited(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean policies_raw by the audited profile, storing its repairs as the day's change log."""
-    return clean_with_log(load_spread(spark, data_dir, "policies_raw"), Workspace(spark).folder("log"), RUN_TIME)
+    return clean_with_log(load(spark, data_dir, "policies_raw"), Workspace(spark).folder("log"), RUN_TIME)
 
 
 def audit_named_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +53,7 @@ def audit_named_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a row for every repair that the audited profile makes to policies_raw, and return the stored log."""
     folder = Workspace(spark).folder("log")
-    replace_day(audit.change_log(load_spread(spark, data_dir, "policies_raw"), RUN_TIME), folder, RUN_TIME)
+    replace_day(audit.change_log(load(spark, data_dir, "policies_raw"), RUN_TIME), folder, RUN_TIME)
     return read_log(spark, folder)
 
 
@@ -62,25 +62,25 @@ def rerun_daily_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = Workspace(spark).folder("log")
     runs = [(RUN_TIME - timedelta(days=1), "policies_pii"), (RUN_TIME, "policy_feed"), (RUN_TIME, "policies_raw")]
     for run_time, table in runs:
-        rows = load_spread(spark, data_dir, table).select(*POLICY_COLUMNS)
+        rows = load(spark, data_dir, table).select(*POLICY_COLUMNS)
         replace_day(audit.change_log(rows, run_time), folder, run_time)
     return read_log(spark, folder).groupBy("run_date", "column_name", "rule").agg(F.count("*").alias("entries"))
 
 
 def standardize_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the dates of policies_raw, in any of fourteen spellings, as yyyy-MM-dd text."""
-    dates = load_spread(spark, data_dir, "policies_raw").select(KEY, *DATE_COLUMNS)
+    dates = load(spark, data_dir, "policies_raw").select(KEY, *DATE_COLUMNS)
     return cleaning.standardize_dates(dates, DATE_COLUMNS, WAREHOUSE.spellings)
 
 
 def safe_cast_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert the text numbers of policies_raw, with null for whatever can't be read."""
-    return cleaning.read_numbers(load_spread(spark, data_dir, "policies_raw").select(KEY, *NUMBER_TYPES), NUMBER_TYPES)
+    return cleaning.read_numbers(load(spark, data_dir, "policies_raw").select(KEY, *NUMBER_TYPES), NUMBER_TYPES)
 
 
 def clean_typed_policies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the warehouse profile on policies_typed, which has typed dates, lacks a column and adds others."""
-    return warehouse_rows(load_spread(spark, data_dir, "policies_typed"), RUN_TIME)
+    return warehouse_rows(load(spark, data_dir, "policies_typed"), RUN_TIME)
 
 
 def coerce_typed_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +91,7 @@ def coerce_typed_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_column_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the text numbers of policies_raw by the rules in column_rules."""
-    numbers = load_spread(spark, data_dir, "policies_raw").select(KEY, *NUMBER_TYPES)
+    numbers = load(spark, data_dir, "policies_raw").select(KEY, *NUMBER_TYPES)
     return apply_rule_table(numbers, load(spark, data_dir, "column_rules"), list(NUMBER_TYPES))
 
 
@@ -108,7 +108,7 @@ def preview_clean_rows(spark: SparkSession, data_dir: str, rows: int = 20) -> Da
 def clean_table_in_place(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean a stored copy of policies_raw under its own name, and describe the columns it then has."""
     table = Workspace(spark).table("policies")
-    replace_table(load_spread(spark, data_dir, "policies_raw"), table)
+    replace_table(load(spark, data_dir, "policies_raw"), table)
     try:
         clean_in_place(spark, table, RUN_TIME)
     except SchemaChangeError as refusal:
@@ -120,6 +120,6 @@ def clean_table_in_place(spark: SparkSession, data_dir: str) -> DataFrame:
 def consolidate_policy_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the text, typed and CSV sources as one clean table of a single schema."""
     tables = ("policies_raw", "policies_pii", "policies_typed")
-    sources = {table: load_spread(spark, data_dir, table) for table in tables}
+    sources = {table: load(spark, data_dir, table) for table in tables}
     sources["policy_csv_lines"] = archived_deliveries(load(spark, data_dir, "policy_csv_lines")).records()
     return consolidate(sources, Workspace(spark).table("all_policies"), RUN_TIME)

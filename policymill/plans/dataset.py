@@ -17,7 +17,6 @@ from policymill.jobs.cleaning import warehouse_rows
 from policymill.operators.cleaning import clean
 from policymill.operators.identities import Identities
 from policymill.operators.lineage import with_lineage
-from policymill.operators.partitioning import spread
 from policymill.operators.star import fact_rows
 from policymill.profiles import WAREHOUSE
 from policymill.session import tune
@@ -32,11 +31,6 @@ def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return tune(spark).read.parquet(f"{data_dir}/{table}.parquet")
 
 
-def load_spread(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """One table of the dataset, for work that costs much per row."""
-    return spread(load(spark, data_dir, table))
-
-
 def register(workspace: Workspace, data_dir: str, table: str) -> str:
     """Give one table of the dataset a name in the workspace's database, and return that name."""
     return register_files(tune(workspace.spark), workspace.table(table), f"{data_dir}/{table}.parquet", "parquet")
@@ -49,7 +43,7 @@ def default_identities(spark: SparkSession, data_dir: str) -> Identities:
 
 def clean_rows(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A table cleaned by the warehouse profile, with lineage and typed dates. Only the columns used are cleaned."""
-    return with_lineage(clean(load_spread(spark, data_dir, table), WAREHOUSE, RUN_TIME, typed_dates=True), RUN_TIME)
+    return with_lineage(clean(load(spark, data_dir, table), WAREHOUSE, RUN_TIME, typed_dates=True), RUN_TIME)
 
 
 def facts(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -60,5 +54,5 @@ def facts(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 def store_clean(workspace: Workspace, data_dir: str, table: str = "policies_pii") -> str:
     """Store the clean version of a table in the workspace, and return its name."""
     name = workspace.table(f"{table}_clean")
-    replace_table(warehouse_rows(load_spread(workspace.spark, data_dir, table), RUN_TIME), name)
+    replace_table(warehouse_rows(load(workspace.spark, data_dir, table), RUN_TIME), name)
     return name

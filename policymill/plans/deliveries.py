@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from policymill.jobs.deliveries import process_deliveries, process_with_own_columns, set_aside_unreadable
-from policymill.plans.dataset import RUN_TIME, default_identities, load, load_spread
+from policymill.plans.dataset import RUN_TIME, default_identities, load
 from policymill.schema import PERSONAL_COLUMNS, POLICY_COLUMNS
 from policymill.sources.csv_files import read_csv, write_csv
 from policymill.sources.deliveries import Deliveries
@@ -70,6 +70,6 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_policy_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export policies_pii as CSV files and return them as read back."""
-    policies, folder = load_spread(spark, data_dir, "policies_pii"), Workspace(spark).folder("export")
+    policies, folder = load(spark, data_dir, "policies_pii"), Workspace(spark).folder("export")
     write_csv(policies, folder)
     return read_csv(spark, folder, policies.schema)

@@ -9,7 +9,7 @@ from policymill.jobs.feed import merge_customer_feed, store_current_customers, s
 from policymill.operators import history
 from policymill.operators.cleaning import clean
 from policymill.operators.feed import clean_messages, latest_messages, preview_upsert
-from policymill.plans.dataset import RUN_TIME, clean_rows, load_spread
+from policymill.plans.dataset import RUN_TIME, clean_rows, load
 from policymill.profiles import WAREHOUSE
 from policymill.schema import KEY, PLATE, RENEWAL
 from policymill.sources.scratch import Workspace
@@ -22,14 +22,14 @@ def upsert_policy_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge policy_feed into the stored clean table, the latest change of each policy year winning."""
     workspace = Workspace(spark)
     table, keyless = workspace.table("clean"), workspace.table("keyless_messages")
-    store_for_feed(warehouse_rows(load_spread(spark, data_dir, "policies_pii"), RUN_TIME), table)
-    return upsert_feed(load_spread(spark, data_dir, "policy_feed"), table, keyless, RUN_TIME)
+    store_for_feed(warehouse_rows(load(spark, data_dir, "policies_pii"), RUN_TIME), table)
+    return upsert_feed(load(spark, data_dir, "policy_feed"), table, keyless, RUN_TIME)
 
 
 def diff_feed_against_stored(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview what merging policy_feed would do to each policy year."""
-    stored = clean(load_spread(spark, data_dir, "policies_pii"), WAREHOUSE, RUN_TIME)
-    messages = clean_messages(load_spread(spark, data_dir, "policy_feed"), RUN_TIME)
+    stored = clean(load(spark, data_dir, "policies_pii"), WAREHOUSE, RUN_TIME)
+    messages = clean_messages(load(spark, data_dir, "policy_feed"), RUN_TIME)
     return preview_upsert(stored, latest_messages(messages))
 
 
@@ -42,7 +42,7 @@ def merge_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the current customers as of the feed's start, then upsert the feed's details into them."""
     table = Workspace(spark).table("dim_customer")
     store_current_customers(clean_rows(spark, data_dir, "policies_pii"), table, FEED_START)
-    return merge_customer_feed(load_spread(spark, data_dir, "policy_feed"), table, RUN_TIME)
+    return merge_customer_feed(load(spark, data_dir, "policy_feed"), table, RUN_TIME)
 
 
 def dim_vehicle_history(spark: SparkSession, data_dir: str) -> DataFrame:

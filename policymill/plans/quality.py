@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from policymill.operators.audit import change_log
 from policymill.operators.cleaning import standardize_dates
 from policymill.operators.date_order import repair_swaps, suspect_swaps
-from policymill.plans.dataset import RUN_TIME, clean_rows, load, load_spread
+from policymill.plans.dataset import RUN_TIME, clean_rows, load
 from policymill.profiles import NUMBER_TYPES, WAREHOUSE
 from policymill.reports import completeness, quality, repairs
 from policymill.schema import DATE_COLUMNS, KEY, PERSONAL_COLUMNS, POLICY_COLUMNS
@@ -13,7 +13,7 @@ from policymill.sources.line_archive import archived_deliveries
 
 
 def _raw_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return change_log(load_spread(spark, data_dir, "policies_raw"), RUN_TIME)
+    return change_log(load(spark, data_dir, "policies_raw"), RUN_TIME)
 
 
 def change_log_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +23,7 @@ def change_log_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unlogged_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values that the audited profile removes without a row in the change log."""
-    return repairs.unlogged_removals(load_spread(spark, data_dir, "policies_raw"))
+    return repairs.unlogged_removals(load(spark, data_dir, "policies_raw"))
 
 
 def most_repaired_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,12 +48,12 @@ def discover_date_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_cleaning_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the warehouse and the audited profile keep or lose different values, column by column."""
-    return quality.compare_profiles(load_spread(spark, data_dir, "policies_raw"), RUN_TIME)
+    return quality.compare_profiles(load(spark, data_dir, "policies_raw"), RUN_TIME)
 
 
 def column_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, distinct values and numeric range of every column, before and after cleaning."""
-    return quality.column_profile(load_spread(spark, data_dir, "policies_raw"), WAREHOUSE, RUN_TIME)
+    return quality.column_profile(load(spark, data_dir, "policies_raw"), WAREHOUSE, RUN_TIME)
 
 
 def date_format_census(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +68,7 @@ def suspect_day_month_swaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repair_day_month_swaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dates of policies_raw as yyyy-MM-dd text, read month-first in the rows that prove to be written so."""
-    repaired = repair_swaps(load_spread(spark, data_dir, "policies_raw").select(KEY, *DATE_COLUMNS), DATE_COLUMNS)
+    repaired = repair_swaps(load(spark, data_dir, "policies_raw").select(KEY, *DATE_COLUMNS), DATE_COLUMNS)
     return standardize_dates(repaired, DATE_COLUMNS, WAREHOUSE.spellings)
 
 

@@ -12,7 +12,7 @@ from policymill.jobs.compaction import compact_table, partition_files
 from policymill.jobs.feed import refresh_facts
 from policymill.operators.cleaning import clean
 from policymill.operators.star import customer_rows, fact_rows, vehicle_rows
-from policymill.plans.dataset import RUN_TIME, clean_rows, default_identities, load_spread, register, store_clean
+from policymill.plans.dataset import RUN_TIME, clean_rows, default_identities, load, register, store_clean
 from policymill.profiles import WAREHOUSE
 from policymill.reports import star_health
 from policymill.reports.retention import contracts_started
@@ -88,7 +88,7 @@ def resume_warehouse_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the clean rows that don't fit the fact table, and list each column at fault with the reason."""
-    cleaned = warehouse_rows(load_spread(spark, data_dir, "policies_pii"), RUN_TIME)
+    cleaned = warehouse_rows(load(spark, data_dir, "policies_pii"), RUN_TIME)
     rejected = star.quarantine_facts(cleaned, Workspace(spark).table("rejected_facts")).table
     return rejected.select(KEY, PLATE, START, RENEWAL, F.inline("faults"))
 
@@ -98,7 +98,7 @@ def append_fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace(spark)
     table = _store_facts(workspace, data_dir)
     before = materialize(_totals_by_start(spark.table(table), "rows_before", "premium_before"))
-    enriched = default_identities(spark, data_dir).attach(load_spread(spark, data_dir, "policies_typed"))
+    enriched = default_identities(spark, data_dir).attach(load(spark, data_dir, "policies_typed"))
     after = star.append_facts(warehouse_rows(enriched, RUN_TIME), table, workspace.table("rejected_facts"), RUN_TIME)
     totals = _totals_by_start(after, "rows_after", "premium_after")
     return _side_by_side(before, totals, "rows_before", "rows_after", "premium_after")
@@ -132,7 +132,7 @@ def refresh_fact_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     table = _store_facts(workspace, data_dir)
     before = materialize(_totals_by_start(spark.table(table), "rows_before", "premium_before"))
     keyless, rejected = workspace.table("keyless_messages"), workspace.table("rejected_facts")
-    after = refresh_facts(load_spread(spark, data_dir, "policy_feed"), table, keyless, rejected, RUN_TIME)
+    after = refresh_facts(load(spark, data_dir, "policy_feed"), table, keyless, rejected, RUN_TIME)
     totals = _totals_by_start(after, "rows_after", "premium_after")
     return _side_by_side(before, totals, "rows_before", "rows_after", "premium_before", "premium_after")
 
@@ -152,5 +152,5 @@ def star_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_premiums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every row of policies_pii and its premium on the way into the fact table."""
-    raw = star_health.with_raw_amount(load_spread(spark, data_dir, "policies_pii"))
+    raw = star_health.with_raw_amount(load(spark, data_dir, "policies_pii"))
     return star_health.premium_reconciliation(clean(raw, WAREHOUSE, RUN_TIME, typed_dates=True))

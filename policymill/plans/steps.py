@@ -11,7 +11,7 @@ from policymill.operators.audit import change_log
 from policymill.operators.conform import faulty_rows
 from policymill.operators.lineage import with_lineage
 from policymill.operators.star import CLEAN_NAMES
-from policymill.plans.dataset import RUN_TIME, clean_rows, facts, load, load_spread, register
+from policymill.plans.dataset import RUN_TIME, clean_rows, facts, load, register
 from policymill.profiles import AUDITED, NUMBER_TYPES, WAREHOUSE
 from policymill.schema import DATE_COLUMNS, FACT, KEY, PERSONAL_COLUMNS, PLATE, RENEWAL, START
 from policymill.sources.scratch import Workspace, materialize
@@ -74,7 +74,7 @@ def null_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standardize_dates_audited(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw dates as yyyy-MM-dd text, by the audited profile's six spellings."""
-    dates = load_spread(spark, data_dir, "policies_raw").select(KEY, *DATE_COLUMNS)
+    dates = load(spark, data_dir, "policies_raw").select(KEY, *DATE_COLUMNS)
     return cleaning.standardize_dates(dates, DATE_COLUMNS, AUDITED.spellings)
 
 
@@ -138,7 +138,7 @@ def whitespace_to_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repair_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text numbers after the warehouse profile's conversions and its sign and year rules."""
-    numbers = load_spread(spark, data_dir, "policies_raw").select(KEY, *NUMBER_TYPES)
+    numbers = load(spark, data_dir, "policies_raw").select(KEY, *NUMBER_TYPES)
     return cleaning.repair_values(numbers, WAREHOUSE, RUN_TIME)
 
 

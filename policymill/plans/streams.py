@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from policymill.functions.hashing import draw
 from policymill.operators.cleaning import clean
-from policymill.plans.dataset import RUN_TIME, default_identities, load, load_spread
+from policymill.plans.dataset import RUN_TIME, default_identities, load
 from policymill.profiles import WAREHOUSE
 from policymill.schema import FEED, RAW_POLICY
 from policymill.sources.line_archive import restore_files, restored_file_id
@@ -28,7 +28,7 @@ def stream_enrich_and_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich and clean the rows of policies_raw as they arrive, appending each exactly once."""
     workspace = Workspace(spark)
     replay, folder = Replay(workspace), workspace.folder("clean")
-    raw = replay.stage_table(load_spread(spark, data_dir, "policies_raw"), RAW_POLICY)
+    raw = replay.stage_table(load(spark, data_dir, "policies_raw"), RAW_POLICY)
     identities = default_identities(spark, data_dir)
     replay.run(partial(policies.start_enrich_and_clean, raw, identities, folder, RUN_TIME))
     return spark.read.schema(policies.enriched_and_clean(raw, identities, RUN_TIME).schema).parquet(folder)
@@ -79,7 +79,7 @@ def stream_premium_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert whenever a feed message states another premium than the cleaned policies_pii does."""
     workspace = Workspace(spark)
     replay, messages = _feed_replay(workspace, data_dir)
-    cleaned = clean(load_spread(spark, data_dir, "policies_pii"), WAREHOUSE, RUN_TIME)
+    cleaned = clean(load(spark, data_dir, "policies_pii"), WAREHOUSE, RUN_TIME)
     known, folder = workspace.table("known_premiums"), workspace.folder("alerts")
     feed.store_known_premiums(cleaned, known)
     replay.run(partial(feed.start_premium_alerts, messages, known, folder, RUN_TIME))

@@ -12,7 +12,7 @@ from policymill.operators.feed import clean_messages
 from policymill.operators.frames import all_filled, union_all
 from policymill.operators.lineage import with_lineage
 from policymill.operators.star import customer_rows, fact_rows, vehicle_rows
-from policymill.plans.dataset import RUN_TIME, load_spread, store_clean
+from policymill.plans.dataset import RUN_TIME, load, store_clean
 from policymill.schema import KEY, PLATE, RENEWAL, START
 from policymill.sources.scratch import Workspace, materialize
 from policymill.sources.tables import MissingValueError, append_rows, table_details
@@ -50,7 +50,7 @@ def maintain_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     month = F.col("received_at").cast("string").substr(1, 7)
     results = [measured(0)]
     for run, is_due in enumerate([month < "2025-04", month == "2025-04", month > "2025-04"], start=1):
-        due = load_spread(spark, data_dir, "policy_feed").where(is_due)
+        due = load(spark, data_dir, "policy_feed").where(is_due)
         results.append(measured(run, **feed.maintain_warehouse(due, clean, tables, keyless, RUN_TIME).counts))
     return union_all(results)
 
@@ -58,7 +58,7 @@ def maintain_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 def guard_star_inserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer each star table the feed's rows, first with and then without those that lack a required value."""
     _, tables = _warehouse(spark, data_dir)
-    messages = load_spread(spark, data_dir, "policy_feed").where(~F.col("is_deleted")).distinct()
+    messages = load(spark, data_dir, "policy_feed").where(~F.col("is_deleted")).distinct()
     cleaned = materialize(with_lineage(clean_messages(messages, RUN_TIME), RUN_TIME))
     results = []
     for name, rows_for in zip(star.STAR_KEYS, (customer_rows, vehicle_rows, fact_rows)):

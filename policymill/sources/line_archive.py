@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from policymill.operators.partitioning import spread
 from policymill.sources.deliveries import Deliveries, write_deliveries
 
 LINES_PER_PART = 100_000
@@ -22,7 +21,7 @@ def archived_deliveries(archive: DataFrame) -> Deliveries:
     header = F.regexp_replace(_header(), "^\ufeff", "").alias("header")
     headers = archive.groupBy(origin).agg(header).withColumn("file", F.col("origin"))
     part = F.floor(F.col("line_no") / LINES_PER_PART).alias("part")
-    body = spread(archive).where(F.col("line_no") != 1).select(origin, part, F.col("line_text").alias("line"))
+    body = archive.where(F.col("line_no") != 1).select(origin, part, F.col("line_text").alias("line"))
     return Deliveries.from_headers_and_lines(headers, body)
 
 

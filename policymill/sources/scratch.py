@@ -43,6 +43,14 @@ def stage(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Free the executors' disks of the shuffles behind staged tables, before the next large ones are written.
+
+    Spark drops a shuffle once its plan has been garbage-collected, which left to itself can take half an hour.
+    """
+    spark._jvm.System.gc()
+
+
 def create_database(spark: SparkSession, name: str, location: str) -> None:
     """Create a database whose tables lie below `location`, unless it exists."""
     literal = location.replace("\\", "\\\\").replace("'", "\\'")

@@ -7,9 +7,10 @@ import pytest
 from policymill.jobs.cleaning import warehouse_rows
 from policymill.operators.audit import change_log
 from policymill.operators.cleaning import clean
-from policymill.operators.partitioning import spread, well_sized
+from policymill.operators.partitioning import well_sized
 from policymill.operators.ranking import top_per_group
 from policymill.operators.star import customer_rows, fact_rows
+from policymill.plans.cleaning import standardize_dates
 from policymill.plans.dataset import load
 from policymill.profiles import WAREHOUSE
 from policymill.reports.exposure import coverage_spells
@@ -55,14 +56,13 @@ def test_reports_read_only_the_columns_they_need_and_push_key_filters_down(raw):
     assert "PushedFilters: [IsNotNull(ID)]" in plan_of(customer_rows(warehouse_rows(raw, RUN_TIME), RUN_TIME))
 
 
-def test_large_tables_are_not_spread_and_are_rebalanced_for_writing(spark):
-    large = spark.range(10**10)
-    assert spread(large) is large
-    assert "REBALANCE_PARTITIONS_BY_COL" in plan_of(well_sized(large, ["id"]))
+@pytest.mark.parametrize("rows", [10, 10**10])
+def test_tables_of_any_size_are_rebalanced_for_writing(spark, rows):
+    assert "REBALANCE_PARTITIONS_BY_COL" in plan_of(well_sized(spark.range(rows), ["id"]))
 
 
-def test_small_tables_are_rebalanced_for_writing_too(spark):
-    assert "REBALANCE_PARTITIONS_BY_COL" in plan_of(well_sized(spark.range(10), ["id"]))
+def test_a_small_input_gets_no_shuffle_that_a_large_one_would_not(spark, data_root):
+    assert "Exchange" not in plan_of(standardize_dates(spark, str(data_root / "sf0.1")))
 
 
 def test_a_filter_on_fact_rows_reaches_a_stored_clean_table(raw, workspace):
