@@ -150,7 +150,7 @@ def top_k(
     k: int,
     skip_own_id: bool = True,
     shard_rows: int = 8192,
-    block_queries: int = 1024,
+    block_queries: int = 8192,
     id_column: str = "vec_id",
     vector_column: str = "vector",
 ) -> DataFrame:
