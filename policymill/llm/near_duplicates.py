@@ -16,7 +16,7 @@ from policymill.llm.set_join import link_sets
 from policymill.llm.words import Tokens, split_words
 from policymill.operators.components import connected_components
 from policymill.operators.joins import broadcast_if_small, join_back, lookup
-from policymill.sources.scratch import stage
+from policymill.sources.scratch import release_shuffles, stage
 
 
 def _shingle_sets(texts: pa.Array, words: int) -> Tokens:
@@ -64,7 +64,7 @@ def _suspects(summaries: DataFrame, distinct: DataFrame) -> DataFrame:
         .count()
     )
     counted = summaries.join(distinct.select("set", "copies"), "set").join(unshared, "set", "left")
-    return counted.where(F.zeroifnull("count") <= F.col("tolerated")).select(*ROW_KEY, "set", "copies")
+    return stage(counted.where(F.zeroifnull("count") <= F.col("tolerated")).select(*ROW_KEY, "set", "copies"))
 
 
 def _whole_sets(rows: DataFrame, suspects: DataFrame, words: int) -> DataFrame:
@@ -118,7 +118,9 @@ def similar_groups(
     rank = F.struct(F.col("doc_id").isNull().alias("last"), *ROW_KEY)
     first_copy = F.min("set").alias("set"), F.count("*").alias("copies"), F.min(rank).alias("own")
     distinct = stage(summaries.where(F.col("size") > 0).groupBy("digest").agg(*first_copy))
-    links = link_sets(_whole_sets(rows, _suspects(summaries, distinct), shingle_words), percent, count_links)
+    sets = _whole_sets(rows, _suspects(summaries, distinct), shingle_words)
+    release_shuffles(docs.sparkSession)
+    links = link_sets(sets, percent, count_links)
 
     keyed = summaries.select(*ROW_KEY, "size", "digest")
     grouped = join_back(keyed.where(F.col("size") > 0), _groups(distinct, links), ["digest"], size="copies")
