@@ -20,7 +20,8 @@ from policymill.sources.scratch import new_folder
 
 Batches = Iterator[pa.RecordBatch]
 
-SLICE_BYTES = 2 * 1024 * 1024
+SLICE_BYTES = 1024 * 1024
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _supplied: WeakSet[SparkContext] = WeakSet()
 
@@ -42,8 +43,15 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def map_batches(df: DataFrame, function: Callable[[Batches], Batches], kept: Iterable[str], added: str) -> DataFrame:
-    """`mapInArrow` for a function that returns the input's `kept` columns and then the `added` ones (as DDL)."""
-    ship_package(df.sparkSession)
+    """`mapInArrow` for a function that returns the input's `kept` columns and then the `added` ones (as DDL).
+
+    Spark's default batches of whole documents take much memory outside the heap, on both sides of the transfer. Unless
+    the session has a limit of its own, it gets a lower one.
+    """
+    spark = df.sparkSession
+    ship_package(spark)
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 4 * SLICE_BYTES)
     schema = StructType([*(df.schema[name] for name in kept), *StructType.fromDDL(added)])
     return df.mapInArrow(function, schema.toNullable())
 

@@ -38,7 +38,7 @@ from policymill.operators.frames import require_columns
 
 _SPACE_MARK = "▁"
 _SPACE = ord(" ")
-_SLICE_BYTES = 1024 * 1024
+_SLICE_BYTES = 512 * 1024
 # A byte piece weighs so little that it is never drawn where an ordinary piece would do.
 _BYTE_LOG_WEIGHT = -1000.0
 _COUNTER_STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -243,8 +243,8 @@ def encode(
 
     `alpha` 0 makes all segmentations equally likely; large values approach the most probable one. Use another `seed`
     for each epoch. There is one result per row, and repeated rows get the same one. An empty text has no pieces. A
-    null text has null `piece_ids` and 0 pieces. A null id seeds like any other. A task holds 1 MB of text at a time,
-    or one whole text if that is longer.
+    null text has null `piece_ids` and 0 pieces. A null id seeds like any other. A task works on 512 KB at a time, or
+    on one whole text if that is longer.
     """
     if alpha < 0:
         raise ValueError("alpha must not be negative")
