@@ -4,14 +4,21 @@ In each pass every node moves to the neighbour with the lowest random priority,
 edges between the nodes moved to. A constant share of nodes vanishes per pass, so even one long chain takes a
 logarithmic number of passes, each cheaper than the last. See Boegeholz, Brand and Todor, "In-database connected
 component analysis", ICDE 2020.
+
+Priorities hold for two passes, which is enough to contract a star of any size. The first are the nodes' own numbers,
+so a star around its smallest node takes only one.
 """
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from policymill.operators.joins import lookup
 from policymill.sources.scratch import materialize
 
+_EDGES_PER_TASK = 100_000
+
 
 def _both_ways(edges: DataFrame) -> DataFrame:
     ends = F.stack(F.lit(2), "node", "neighbour", "neighbour", "node").alias("node", "neighbour")
@@ -28,7 +35,7 @@ def _choose_moves(edges: DataFrame, seed: int) -> DataFrame:
     """Per node, whichever of itself and its neighbours has the lowest priority."""
 
     def priority(name: str) -> Column:
-        return F.xxhash64(F.lit(seed), name)
+        return F.xxhash64(F.lit(seed), name) if seed else F.col(name)
 
     better = F.when(priority("neighbour") < priority("node"), F.col("neighbour")).otherwise(F.col("node"))
     options = _both_ways(edges).select("node", better.alias("option"))
@@ -50,7 +57,8 @@ def connected_components(edges: DataFrame, broadcast_edges: int = 500_000) -> Da
     edges = _simplify(edges)
     passes = []
     while remaining := edges.count():
-        moves = materialize(_choose_moves(edges, seed=len(passes)))
+        edges = edges.coalesce(ceil(remaining / _EDGES_PER_TASK))
+        moves = materialize(_choose_moves(edges, seed=len(passes) // 2))
         steps = F.broadcast(moves) if remaining <= broadcast_edges else moves
         edges = _simplify(_follow(_follow(edges, "node", steps), "neighbour", steps))
         passes.append((moves, remaining))

@@ -5,10 +5,12 @@ from datetime import date
 from functools import cache
 from itertools import accumulate, combinations
 from statistics import median_low
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from policymill.operators import components
 from policymill.operators.components import connected_components
 from policymill.operators.joins import fits_broadcast, join_back, lookup, version_at
 from policymill.operators.ranking import lower_medians, number_keys, running_totals
@@ -140,3 +142,12 @@ def test_similar_pairs_misses_nothing_in_small_or_crowded_blocks(spark):
 
     table = frame(spark, [*rows, (900, None, "a"), (901, None, "a"), (902, 0, None)], "key int, block int, name string")
     assert {(a, b): distance for a, b, distance in rows_of(similar_pairs(table, "key", "name", ["block"]))} == expected
+
+
+@pytest.mark.parametrize(("centre", "passes"), [(0, 1), (2500, 2)])
+def test_a_star_of_any_size_is_contracted_at_once(spark, monkeypatch, centre, passes):
+    choose_moves = Mock(wraps=components._choose_moves)
+    monkeypatch.setattr(components, "_choose_moves", choose_moves)
+    star = spark.range(5000).select(F.col("id").alias("node"), F.lit(centre).cast("bigint").alias("neighbour"))
+    assert rows_of(connected_components(star).groupBy("component").count()) == [(0, 5000)]
+    assert choose_moves.call_count == passes
