@@ -137,7 +137,7 @@ def rotate_perspectives(
     A dialogue longer than `part_characters` is cut between messages into parts, which different tasks render, each
     for those who speak in it. No message is dropped or shortened. Messages are ordered by turn, with null first, then
     by speaker and text; repeated ones are all kept. A null text is empty, a null speaker is 'unknown', and the rows
-    without an id form one dialogue. Other columns are ignored.
+    without an id form one dialogue. Other columns are ignored, and an empty table gives no rows.
     """
     messages = require_columns(turns, [id_column, turn_column, speaker_column, text_column]).select(
         column(id_column).alias("conv_id"),

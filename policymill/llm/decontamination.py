@@ -110,7 +110,7 @@ class _ItemShard:
 
 
 def _shards(items: DataFrame, criteria: Criteria, shard_bytes: int) -> Iterator[_ItemShard]:
-    """At least one shard. Only one shard's items are on the driver at a time."""
+    """At least one shard. Only one shard's items are collected at a time."""
     count = max(ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / shard_bytes), 1)
     items = stage(items.distinct().withColumn("shard", F.pmod(F.xxhash64("item_id", "text"), F.lit(count))))
 

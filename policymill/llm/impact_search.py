@@ -161,7 +161,7 @@ def top_k(
 
     A row takes no part if its id, its vector or a component is null, or if the vector is longer than 2^30. A short or
     empty vector counts as padded with zeros. Repeated rows count once; the results of different queries that share an
-    id are ranked together. Other columns are ignored.
+    id are ranked together. Other columns are ignored, and if either table is empty, so is the result.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

@@ -133,6 +133,7 @@ def select_by_example(
 
     Examples with a null are ignored, and one that is both wanted and not counts as unwanted. A null or blank text is
     never selected. Long texts are weighed whole, repeated rows each get a result, and an empty table gives none.
+    Other columns are ignored.
     """
     examples = examples.dropna(subset=["doc_id", "wanted"])
     sampled = examples.where(_uniform(seed + 1, "doc_id") < max_examples / max(examples.count(), 1))

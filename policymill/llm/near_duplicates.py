@@ -109,7 +109,8 @@ def similar_groups(
 
     Words are split at ASCII white space, with A-Z lower-cased. A text of fewer than `shingle_words` words has one
     shingle. A null or blank text has none, and is linked to nothing. Repeated rows are linked copies that get the same
-    result. A null id ranks after all others. Long texts are compared whole, and other columns are ignored.
+    result. A null id ranks after all others. Long texts are compared whole, other columns are ignored, and an empty
+    table gives no rows.
     """
     if shingle_words < 1 or not 1 <= percent <= 100:
         raise ValueError("shingle_words must be at least 1, and percent from 1 to 100")

@@ -244,7 +244,7 @@ def encode(
     `alpha` 0 makes all segmentations equally likely; large values approach the most probable one. Use another `seed`
     for each epoch. There is one result per row, and repeated rows get the same one. An empty text has no pieces. A
     null text has null `piece_ids` and 0 pieces. A null id seeds like any other. A task works on 512 KB at a time, or
-    on one whole text if that is longer.
+    on one whole text if that is longer. Other columns are ignored, and an empty table gives no rows.
     """
     if alpha < 0:
         raise ValueError("alpha must not be negative")

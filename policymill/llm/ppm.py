@@ -116,7 +116,8 @@ class PpmModel:
         """Per row: `doc_id`, `text_hash`, the log10 probability of its whole text as `score`, and `bits_per_byte`.
 
         The end of the text counts as one more byte, so a null or empty text has a score too. Repeated rows and null
-        ids are kept. A model that has learnt from no rows spends 8 bits on every byte.
+        ids are kept, other columns are ignored, and an empty table gives no rows. A model that has learnt from no rows
+        spends 8 bits on every byte.
         """
         tokenize = partial(_byte_grams, order=self.order, lower_case=self.lower_case)
         frequent = most_frequent(self.counts, broadcast_keys)

@@ -123,7 +123,7 @@ class SecretLedger:
 
         Findings are structs of `kind`, `start` and `end`, in code points from 0 with the end excluded. They are
         ordered by start, then like the rules. Null counts as an empty text, which has no findings. Repeated rows and
-        null keys are kept, texts of any length are scanned whole, and other columns are ignored.
+        null keys are kept, long texts are scanned whole, other columns are ignored, and an empty table gives no rows.
         """
         found = self._with_findings(require_columns(files, [*keys, text_column]), keys, text_column)
         return found.select("row.*", "findings")

@@ -109,7 +109,8 @@ def judge_urls(
     ignored, and one without a path fits every path.
 
     The host follows the first '://' and has A-Z lower-cased; the path ends before '?' or '#'. Both are empty for a
-    URL that is null or lacks '://'. Repeated rows and null ids are kept, and other columns are ignored.
+    URL that is null or lacks '://'. Repeated rows and null ids are kept, long URLs are matched whole, and other
+    columns are ignored. No pages give no rows.
     """
     if default not in VERDICTS:
         raise ValueError(f"default must be one of {VERDICTS}")
