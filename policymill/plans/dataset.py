@@ -5,6 +5,7 @@
     policies_typed      a source that inferred its own types
     policy_feed         changes to policies_pii
     policy_csv_lines    the lines of delivered CSV files
+    broker_csv_lines    the same for files that have columns of their own
     name_pool           names to draw identities from
     column_rules        a user's own number rules
 """

@@ -60,6 +60,12 @@ def test_processing_sets_bad_input_aside_and_can_be_run_twice(spark, workspace,
     assert rejected == [("keyless.csv",), ("no%20bytes.csv",)]
 
 
+def test_files_with_awkward_names_are_listed_once(spark, tmp_path):
+    for name in ("a b.csv", "100%.csv", "a%20b.csv", "é+#.csv"):
+        (tmp_path / name).write_text("ID\n1\n")
+    assert rows_of(Deliveries.from_folder(spark, str(tmp_path)).files().select("accepted")) == [(True,)] * 4
+
+
 def test_once_the_lines_are_split_the_input_is_not_read_again(spark, tmp_path):
     (tmp_path / "a.csv").write_text('ID\n1\n"\n')
     delivered = Deliveries.from_folder(spark, str(tmp_path))
