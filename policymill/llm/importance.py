@@ -6,6 +6,10 @@ the ratio of its probabilities under the two models. Taking the k highest log we
 k documents without replacement in proportion to their weights (Xie et al., "Data Selection for Language Models via
 Importance Resampling", NeurIPS 2023). The models have a fixed number of buckets, so they can be collected and
 broadcast at any scale, and no text is shuffled.
+
+A few insults hardly move the ratio of a whole text. Examples of text to avoid therefore get a ratio of their own, to
+the target, over the hashed beginnings of words, so that one stem stands for all its forms. Documents in which it is
+high take no part in the draw. Both ratios come from the same two scans.
 """
 
 from dataclasses import dataclass
@@ -17,15 +21,19 @@ from pyspark.sql import functions as F
 
 from policymill.llm.batches import Batches, map_batches, slices, with_columns
 from policymill.llm.documents import ROW_KEY, text_rows
-from policymill.llm.words import Tokens, split_words, word_shapes
+from policymill.llm.words import Tokens, split_words, word_beginnings, word_shapes
 from policymill.operators.joins import broadcast_if_small
 from policymill.operators.ranking import running_totals
 from policymill.sources.scratch import stage
 
 # Weights are those of an average stretch of this many n-grams, so that length alone doesn't decide.
 _WINDOW_NGRAMS = 512
-# One in so many wanted examples is kept out of the target, to see how unseen good documents fare.
+_BEGINNING_BYTES = (4, 5, 6, 7, 8)
+_WINDOW_BEGINNINGS = 256 * len(_BEGINNING_BYTES)
+# One in so many wanted or avoided examples is kept out of the models, to see how unseen documents fare.
 _FOLDS = 4
+_SIDES = ("in_raw", "in_target", "in_avoided")
+_COUNTS = ("raw_ngrams", "target_ngrams", "target_beginnings", "avoided_beginnings")
 
 
 def _uniform(seed: int, *keys: str) -> Column:
@@ -39,71 +47,103 @@ def _features(texts: pa.Array, buckets: int) -> list[Tokens]:
     return [Tokens((grams.values % buckets).view(np.int64), grams.offsets) for grams in kinds]
 
 
+def _beginnings(texts: pa.Array, buckets: int) -> Tokens:
+    beginnings = word_beginnings(texts, _BEGINNING_BYTES)
+    return Tokens((beginnings.values % buckets).view(np.int64), beginnings.offsets)
+
+
+def _log_ratios(counts: np.ndarray, background: np.ndarray, prior_count: float) -> np.ndarray:
+    expected = background * counts.sum() / max(background.sum(), 1)
+    return np.log((counts + prior_count) / (expected + prior_count))
+
+
 @dataclass(frozen=True)
 class ImportanceModel:
-    """Per bucket, the log of its probability in target text over that in raw text."""
+    """Per bucket, the log of its probability in target text over raw text, and in avoided text over target text."""
 
     log_ratios: np.ndarray
+    avoid_ratios: np.ndarray
 
     @classmethod
-    def fit(cls, texts: DataFrame, buckets: int = 2**18, prior_count: float = 20.0) -> "ImportanceModel":
-        """Count the n-grams of every `text` for the models that it belongs to, by `in_raw` and `in_target`.
+    def fit(
+        cls,
+        texts: DataFrame,
+        buckets: int = 2**18,
+        prior_count: float = 20.0,
+        prior_texts: float = 2.0,
+        telling_log_ratio: float = 1.5,
+    ) -> "ImportanceModel":
+        """Count every `text` for the models that it belongs to, by `in_raw`, `in_target` and, if there, `in_avoided`.
 
         The target model is smoothed towards the raw one by `prior_count` occurrences per bucket, so a bucket with
-        little evidence has a ratio near 1, and without any target text all ratios are 1.
+        little evidence has a ratio near 1, and without any target text all ratios are 1. A word beginning counts once
+        per text, is smoothed by `prior_texts`, and only speaks for avoiding a text if it reaches `telling_log_ratio`.
         """
+        sides = _SIDES if "in_avoided" in texts.columns else _SIDES[:2]
 
         def count(batches: Batches) -> Batches:
-            counts = {"in_raw": np.zeros(buckets, np.int64), "in_target": np.zeros(buckets, np.int64)}
+            counts = np.zeros((len(_COUNTS), buckets), np.int64)
             for batch in slices(batches):
+                members = [batch[side].fill_null(False).to_numpy(zero_copy_only=False) for side in sides]
                 for grams in _features(batch["text"], buckets):
-                    for side, total in counts.items():
-                        belongs = batch[side].fill_null(False).to_numpy(zero_copy_only=False)
+                    for total, belongs in zip(counts[:2], members):
                         total += np.bincount(grams.values[belongs.repeat(grams.counts)], minlength=buckets)
-            used = np.flatnonzero(sum(counts.values()))
-            yield pa.record_batch({"bucket": used} | {side: total[used] for side, total in counts.items()})
-
-        rows = texts.select("text", "in_raw", "in_target")
-        partial = map_batches(rows, count, [], "bucket bigint, in_raw bigint, in_target bigint")
-        summed = partial.groupBy("bucket").sum("in_raw", "in_target").toArrow()
-        raw, target = np.zeros((2, buckets))
-        used, raw[used], target[used] = (values.to_numpy() for values in summed.columns)
-        expected = raw * target.sum() / max(raw.sum(), 1)
-        return cls(np.log((target + prior_count) / (expected + prior_count)))
+                for total, belongs in zip(counts[2:], members[1:]):
+                    if belongs.any():
+                        distinct = _beginnings(batch["text"].filter(belongs), buckets).as_sets()
+                        total += np.bincount(distinct.values, minlength=buckets)
+            used = np.flatnonzero(counts.any(axis=0))
+            yield pa.record_batch([used, *counts[:, used]], ["bucket", *_COUNTS])
+
+        columns = ", ".join(f"{name} bigint" for name in ("bucket", *_COUNTS))
+        summed = map_batches(texts.select("text", *sides), count, [], columns).groupBy("bucket").sum(*_COUNTS).toArrow()
+        used, *totals = (values.to_numpy() for values in summed.columns)
+        raw, target, target_beginnings, avoided_beginnings = (np.bincount(used, total, buckets) for total in totals)
+        avoid_ratios = _log_ratios(avoided_beginnings, target_beginnings, prior_texts)
+        return cls(_log_ratios(target, raw, prior_count), np.where(avoid_ratios >= telling_log_ratio, avoid_ratios, 0))
 
     def weigh(self, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-        """Per row: `doc_id`, `text_hash` and the `log_weight` of its whole text, which is null if it has no words."""
-        shared = docs.sparkSession.sparkContext.broadcast(self.log_ratios)
+        """Per row: `doc_id`, `text_hash`, and its whole text's `log_weight` (null without words) and `avoid_weight`."""
+        shared = docs.sparkSession.sparkContext.broadcast((self.log_ratios, self.avoid_ratios))
 
         def score(batches: Batches) -> Batches:
+            log_ratios, avoid_ratios = shared.value
             for batch in slices(batches):
-                features = _features(batch["text"], len(shared.value))
+                features = _features(batch["text"], len(log_ratios))
                 sizes = sum(grams.counts for grams in features)
-                totals = sum(grams.sums(shared.value[grams.values]) for grams in features)
-                weights = totals * _WINDOW_NGRAMS / np.maximum(sizes, _WINDOW_NGRAMS)
-                yield with_columns(batch.select(ROW_KEY), log_weight=pa.array(weights, mask=sizes == 0))
+                totals = sum(grams.sums(log_ratios[grams.values]) for grams in features)
+                beginnings = _beginnings(batch["text"], len(avoid_ratios))
+                to_avoid = beginnings.sums(avoid_ratios[beginnings.values])
+                yield with_columns(
+                    batch.select(ROW_KEY),
+                    log_weight=pa.array(totals * _WINDOW_NGRAMS / np.maximum(sizes, _WINDOW_NGRAMS), mask=sizes == 0),
+                    avoid_weight=to_avoid * _WINDOW_BEGINNINGS / np.maximum(beginnings.counts, _WINDOW_BEGINNINGS),
+                )
 
-        return map_batches(text_rows(docs, id_column, text_column), score, ROW_KEY, "log_weight double")
+        rows = text_rows(docs, id_column, text_column)
+        return map_batches(rows, score, ROW_KEY, "log_weight double, avoid_weight double")
 
 
-def gumbel_top_k(weights: DataFrame, k: int, seed: int = 0) -> DataFrame:
+def gumbel_top_k(weights: DataFrame, k: int, seed: int = 0, eligible: Column | None = None) -> DataFrame:
     """Add to the result of `weigh` each row's `draw`, from 1, and whether it is `selected` as one of the first k.
 
     The noise depends on the seed, the id and the text alone, so repeated rows are drawn one after the other. Rows
-    without a weight come last and are never selected. No task sorts more than its own range of the rows.
+    that have no weight or aren't `eligible` come last and are never selected. No task sorts more than its own range
+    of the rows.
     """
-    perturbed = F.col("log_weight") - F.log(-F.log(_uniform(seed, *ROW_KEY)))
+    log_weight = F.col("log_weight") if eligible is None else F.when(eligible, F.col("log_weight"))
+    perturbed = log_weight - F.log(-F.log(_uniform(seed, *ROW_KEY)))
     keyed = weights.withColumns({"perturbed": perturbed, "origin": F.spark_partition_id()})
     drawn = running_totals(keyed, F.lit(1), [F.desc("perturbed"), *ROW_KEY, "origin"])
     draw = F.col("running_total")
-    selected = (draw <= k) & F.col("log_weight").isNotNull()
+    selected = (draw <= k) & log_weight.isNotNull()
     return drawn.select(*weights.columns, draw.alias("draw"), selected.alias("selected"))
 
 
-def _least_wanted_weight(judged: DataFrame, loss_cost: float) -> float:
-    """The whole log weight that best parts the rows that are `wanted` from the others: the middle of the best ones."""
+def _least_wanted(judged: DataFrame, merit: Column, loss_cost: float) -> float:
+    """The `merit` that best parts the rows that are `wanted` from the others: the middle of the best whole ones."""
     outcomes = F.count_if(F.col("wanted")).alias("wanted"), F.count_if(~F.col("wanted")).alias("unwanted")
-    histogram = judged.dropna(subset="log_weight").groupBy(F.floor("log_weight").alias("level")).agg(*outcomes)
+    histogram = judged.where(merit.isNotNull()).groupBy(F.floor(merit).alias("level")).agg(*outcomes)
     levels, wanted, unwanted = (values.to_numpy() for values in histogram.toArrow().sort_by("level").columns)
     if not wanted.any() or not unwanted.any():
         return -np.inf
@@ -114,6 +154,17 @@ def _least_wanted_weight(judged: DataFrame, loss_cost: float) -> float:
     return float(levels[last_rejected] + 1 + levels[last_rejected + 1]) / 2
 
 
+def _labels(examples: DataFrame, avoided: DataFrame | None, max_examples: int, seed: int) -> DataFrame:
+    """Per sampled `doc_id`, whether it is `wanted`, is one to `avoid`, and is `held_out` of the models."""
+    examples = examples.select("doc_id", "wanted", F.lit(False).alias("avoid"))
+    if avoided is not None:
+        examples = examples.union(avoided.select("doc_id", F.lit(False), F.lit(True)))
+    examples = examples.dropna()
+    sampled = examples.where(_uniform(seed + 1, "doc_id") < max_examples / max(examples.count(), 1))
+    labels = sampled.groupBy("doc_id").agg(F.bool_and("wanted").alias("wanted"), F.bool_or("avoid").alias("avoid"))
+    return broadcast_if_small(labels.withColumn("held_out", _uniform(seed + 2, "doc_id") <= 1 / _FOLDS))
+
+
 def select_by_example(
     docs: DataFrame,
     examples: DataFrame,
@@ -123,27 +174,32 @@ def select_by_example(
     seed: int = 0,
     id_column: str = "doc_id",
     text_column: str = "text",
+    avoided: DataFrame | None = None,
 ) -> DataFrame:
-    """Resample all documents towards some of them: `doc_id`, `text_hash`, `log_weight`, `draw` and `selected` per row.
+    """Resample all documents towards some of them. Per row: those of `weigh`, `avoided`, `draw` and `selected`.
 
     `examples` has `doc_id` and `wanted`; a sample of about `max_examples` of them is used if there are more. Most of
     the wanted ones are the target, and all documents are the raw text. Unless `k` is given, it is the number of
     documents above the weight that best parts the other examples, if losing a wanted document costs `loss_cost` times
     as much as keeping an unwanted one. Without examples of both kinds, every document with words is selected.
 
+    `avoided` has the `doc_id` of further examples, which are unwanted for some of their words, however well they are
+    written. Documents like them are never selected. That limit is found in the same way, on held-out examples.
+
     Examples with a null are ignored, and one that is both wanted and not counts as unwanted. A null or blank text is
     never selected. Long texts are weighed whole, repeated rows each get a result, and an empty table gives none.
     Other columns are ignored.
     """
-    examples = examples.dropna(subset=["doc_id", "wanted"])
-    sampled = examples.where(_uniform(seed + 1, "doc_id") < max_examples / max(examples.count(), 1))
-    in_target = F.col("wanted") & (_uniform(seed + 2, "doc_id") > 1 / _FOLDS)
-    labels = sampled.groupBy("doc_id").agg(F.bool_and("wanted").alias("wanted")).withColumn("in_target", in_target)
-    labels = broadcast_if_small(labels)
-
-    texts = text_rows(docs, id_column, text_column).join(labels, "doc_id", "left").withColumn("in_raw", F.lit(True))
+    labels = _labels(examples, avoided, max_examples, seed)
+    wanted, avoid, held_out = map(F.col, ["wanted", "avoid", "held_out"])
+    sides = dict(zip(_SIDES, [F.lit(True), wanted & ~held_out, avoid & ~held_out]))
+    texts = text_rows(docs, id_column, text_column).join(labels, "doc_id", "left").withColumns(sides)
     weights = stage(ImportanceModel.fit(texts).weigh(docs, id_column, text_column))
+
+    unseen = weights.join(labels, "doc_id").where(~sides["in_target"] & ~sides["in_avoided"])
+    tolerated = -_least_wanted(unseen.where(wanted | avoid), -F.col("avoid_weight"), loss_cost)
+    weights, eligible = weights.withColumn("avoided", F.col("avoid_weight") > tolerated), ~F.col("avoided")
     if k is None:
-        least = _least_wanted_weight(weights.join(labels, "doc_id").where(~F.col("in_target")), loss_cost)
-        k = weights.where(F.col("log_weight") >= least).count()
-    return gumbel_top_k(weights, k, seed)
+        least = _least_wanted(unseen.where(~avoid), F.col("log_weight"), loss_cost)
+        k = weights.where(eligible & (F.col("log_weight") >= least)).count()
+    return gumbel_top_k(weights, k, seed, eligible)

@@ -64,10 +64,21 @@ def quality_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.select("doc_id", wanted.alias("wanted"))
 
 
+def toxic_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled documents that are toxic but well written, and so differ from good ones only in what they say."""
+    return load(spark, data_dir, "labels").where((F.col("quality") == 1) & (F.col("toxic") == 1)).select("doc_id")
+
+
+def select_like_labelled(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Resample documents towards the good labelled ones, and away from the toxic ones."""
+    examples, toxic = quality_examples(spark, data_dir), toxic_examples(spark, data_dir)
+    return importance.select_by_example(docs, examples, avoided=toxic)
+
+
 def quality_selection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's importance weight towards the good labelled ones, and whether resampling selects it."""
-    chosen = importance.select_by_example(load(spark, data_dir, "documents"), quality_examples(spark, data_dir))
-    return chosen.select("doc_id", F.col("selected").alias("keep"), "log_weight", "draw")
+    """Every document's weights towards the good and the toxic labelled ones, and whether resampling selects it."""
+    chosen = select_like_labelled(spark, load(spark, data_dir, "documents"), data_dir)
+    return chosen.select("doc_id", F.col("selected").alias("keep"), "log_weight", "draw", "avoid_weight")
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Words and word n-grams of a batch of texts, as 64-bit hashes."""
 
 import string
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -103,3 +104,15 @@ def word_shapes(texts: pa.Array, words: Tokens) -> Tokens:
     repeats[words.offsets[:-1][words.counts > 0]] = False
     first, last = looks[edges[::2] + 1].astype(np.uint64), looks[edges[1::2]].astype(np.uint64)
     return Tokens(first << 9 | last << 1 | repeats, words.offsets)
+
+
+def word_beginnings(texts: pa.Array, sizes: Sequence[int]) -> Tokens:
+    """For each of `split_words(texts)` and each size up to 8: so many first bytes, or the whole of a shorter word."""
+    content, offsets = byte_view(pc.ascii_lower(texts))
+    spaced = np.insert(content, np.concatenate([offsets, np.full(8, offsets[-1])]), ord(" "))
+    edges = np.flatnonzero(np.diff(_LOOKS[spaced] != ord(" "))) + 1
+    starts, lengths = edges[::2], (edges[1::2] - edges[::2]).astype(np.uint64)
+    heads = np.ndarray(len(spaced) - 7, ">u8", spaced, strides=1)[starts].astype(np.uint64)
+    hashes = [scramble(scramble(heads >> (64 - 8 * np.minimum(lengths, size))) + size) for size in sizes]
+    first_words = np.searchsorted(starts, offsets + np.arange(len(offsets)))
+    return Tokens(np.stack(hashes, axis=1).ravel(), first_words * len(sizes))

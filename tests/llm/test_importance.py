@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from policymill.llm.importance import ImportanceModel, gumbel_top_k, select_by_example
-from policymill.llm.words import split_words, word_shapes
+from policymill.llm.words import split_words, word_beginnings, word_shapes
 from tests.llm.plain import ODD_DOCS, prose
 from tests.support import frame, rows_of
 
@@ -30,6 +30,13 @@ def test_shapes_tell_case_digits_punctuation_and_repetition():
     assert (spelled, shapes.counts.tolist()) == (["Aa", "a,", "a,+", "a,", "aa", "00"], [3, 0, 3])
 
 
+def test_beginnings_are_shared_as_far_as_words_agree():
+    beginnings = word_beginnings(pa.array(["Grumbling ox", None, " \n", "grumpy\tOX", "grum"]), (4, 8))
+    first, second, third = (beginnings.of(text) for text in (0, 3, 4))
+    assert beginnings.counts.tolist() == [4, 0, 0, 4, 2]
+    assert (first == second).tolist() == [True, False, True, True] and (first[:2] == third).tolist() == [True, False]
+
+
 def test_rows_are_drawn_in_proportion_to_their_weights(spark):
     weights = spark.range(90_000).select(
         F.col("id").alias("doc_id"), F.lit(0).alias("text_hash"), F.log(1 + 2.0 * (F.col("id") % 3)).alias("log_weight")
@@ -52,6 +59,24 @@ def test_unlabelled_junk_goes_and_unlabelled_prose_stays(spark, table):
     assert select_by_example(table(rows), examples, k=50).where("selected").count() == 50
 
 
+def test_unseen_forms_of_avoided_words_keep_a_text_out_of_any_draw(spark, table):
+    generator = random.Random(2)
+
+    def text(number: int) -> str:
+        # Every fifth document has three forms of a made-up insult, which no other document has.
+        insults = [f"grumbl{generator.getrandbits(32):x}" for _ in range(3 * (number % 5 == 0))]
+        words = [*prose(generator, generator.randint(50, 300)), *insults]
+        return " ".join(generator.sample(words, len(words)))
+
+    docs = table([*((n, text(n)) for n in range(900)), (900, None), (901, "")])
+    examples = frame(spark, [(n, True) for n in range(400)], EXAMPLES)
+    avoided = table([*((n,) for n in range(0, 400, 5)), (0,), (None,), (900,)], "doc_id bigint")
+    for k in (None, 10_000):
+        chosen = select_by_example(docs, examples, k, avoided=avoided)
+        assert rows_of(chosen.where("selected").select("doc_id")) == [(n,) for n in range(900) if n % 5]
+    assert select_by_example(docs, examples.limit(0), avoided=avoided).where("selected").count() == 900
+
+
 @pytest.mark.parametrize("examples", [[], [(9004, True), (9004, True), (None, False), (9005, None)]])
 def test_without_examples_of_both_kinds_only_blank_texts_go(spark, table, examples):
     chosen = select_by_example(table([*ODD_DOCS, (1, "long " * 700_000)]), frame(spark, examples, EXAMPLES))

@@ -69,6 +69,15 @@ def test_quality_selection_on_labels_that_it_has_not_seen(spark, corpus_dir, tex
     assert queries.quality_selection(spark, corpus_dir).count() == len(texts)
 
 
+def test_quality_selection_on_toxic_labels_that_it_has_not_seen(spark, data_root):
+    folder, is_seen = str(data_root / "sf0.1"), "doc_id % 3 != 0"
+    good, toxic = queries.quality_examples(spark, folder), queries.toxic_examples(spark, folder)
+    chosen = select_by_example(load(spark, folder, "documents"), good.where(is_seen), avoided=toxic.where(is_seen))
+    judged = chosen.join(load(spark, folder, "labels").where(f"not {is_seen} and quality = 1"), "doc_id")
+    kept = dict(rows_of(judged.selectExpr("toxic", "double(selected) AS kept").groupBy("toxic").avg("kept")))
+    assert kept[0] >= 0.99 and kept[1] <= 0.25
+
+
 def test_language_model_scores(spark, corpus_dir, texts):
     training = {doc_id: text for doc_id, text in texts.items() if zlib.crc32(str(doc_id).encode()) % 7 != 2}
     counts = Counter(token for text in training.values() for token in [*words(text), None])
