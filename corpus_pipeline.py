@@ -7,17 +7,17 @@ describes. All but the last return the columns they were given, whatever those a
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from policymill.llm import decontamination, importance, near_duplicates, pieces
+from policymill.llm import decontamination, near_duplicates, pieces
 from policymill.llm.documents import without
-from policymill.llm.queries import piece_vocabulary, quality_examples
+from policymill.llm.queries import piece_vocabulary, select_like_labelled
 from policymill.llm.secret_scan import SecretLedger
 from policymill.plans.dataset import load
 from policymill.sources.scratch import new_folder, stage
 
 
 def select_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what importance resampling towards the good labelled documents rejects. Null and blank texts go too."""
-    chosen = importance.select_by_example(docs, quality_examples(spark, sf_dir))
+    """Drop what importance resampling by the labels rejects as badly written or toxic. Null and blank texts go."""
+    chosen = select_like_labelled(spark, docs, sf_dir)
     return without(docs, chosen.where(~F.col("selected")))
 
 
