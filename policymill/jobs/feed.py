@@ -4,8 +4,7 @@ Beside a table lies a history of which message last changed or deleted each poli
 that is passed over, so a feed gives the same table however it is split over runs, and repeating a run changes nothing.
 """
 
-import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
@@ -32,6 +31,7 @@ from policymill.operators.lineage import data_version, with_lineage, with_load_s
 from policymill.operators.partitioning import well_sized
 from policymill.schema import FACT, FACT_POLICY_YEAR, KEY, MESSAGE_ORDER, PLATE, POLICY_YEAR, RENEWAL
 from policymill.session import run_together
+from policymill.sources.feed_history import history_name, read_history
 from policymill.sources.scratch import materialize
 from policymill.sources.tables import (
     accumulate_rows,
@@ -40,8 +40,6 @@ from policymill.sources.tables import (
     replace_keys,
     store_table,
     swap_table,
-    table_exists,
-    table_location,
 )
 
 _BUCKET = "customer_bucket"
@@ -62,25 +60,27 @@ def _change() -> Column:
 
 
 @contextmanager
-def _feed_run(feed: DataFrame, table: str, keyless_table: str, run_time: datetime) -> Iterator[_Run]:
-    """Work out what a feed changes in a table. Only if the block ends well does that enter the table's history."""
+def _feed_run(feed: DataFrame, tables: Sequence[str], keyless_table: str, run_time: datetime) -> Iterator[_Run]:
+    """Work out what a feed changes in the first table. Only if the block ends well does that enter all histories."""
     spark = feed.sparkSession
-    # A table that is loaded anew gets a new location, and so starts a new history.
-    history = f"{table}__changes_{zlib.crc32(table_location(spark, table).encode()):08x}"
     messages = materialize(with_lineage(clean_messages(feed, run_time), run_time))
     earlier = messages.limit(0)
-    if table_exists(spark, history):
+    if (history := read_history(spark, tables[0])) is not None:
         mentioned = broadcast_if_small(messages.select(*POLICY_YEAR).distinct())
-        earlier = lookup(spark.table(history), mentioned, POLICY_YEAR, "left_semi")
+        earlier = lookup(history, mentioned, POLICY_YEAR, "left_semi")
     last_changes = earlier.groupBy(*POLICY_YEAR).agg(F.max(_change()).alias("last_change"))
     latest = lookup(latest_messages(messages), last_changes, POLICY_YEAR)
     is_newer = F.isnull("last_change") | (_change() > F.col("last_change"))
     winners = materialize(latest.where(is_newer).drop("last_change"))
     yield _Run(messages, last_changes, winners)
+    applied = winners.select(*POLICY_YEAR, *MESSAGE_ORDER, "is_deleted")
+    # The first table's history is written last, because it is what tells a rerun that the work is done.
+    for table in tables[1:]:
+        accumulate_rows(applied, history_name(spark, table))
     run_together(
         spark,
         lambda: accumulate_rows(keyless_messages(messages).distinct(), keyless_table, once_per=["message_id"]),
-        lambda: accumulate_rows(winners.select(*POLICY_YEAR, *MESSAGE_ORDER, "is_deleted"), history),
+        lambda: accumulate_rows(applied, history_name(spark, tables[0])),
     )
 
 
@@ -138,7 +138,7 @@ def upsert_feed(feed: DataFrame, clean_table: str, keyless_table: str, run_time:
     wasn't stored by `store_for_feed` is brought into that layout first.
     """
     _prepare_clean(feed, clean_table)
-    with _feed_run(feed, clean_table, keyless_table, in_utc(run_time)) as run:
+    with _feed_run(feed, [clean_table], keyless_table, in_utc(run_time)) as run:
         _update_clean(run.winners, clean_table)
     return feed.sparkSession.table(clean_table).drop(MONTH)
 
@@ -153,7 +153,7 @@ def refresh_facts(
     """
     spark, run_time = feed.sparkSession, in_utc(run_time)
     read_table(spark, fact_table)
-    with _feed_run(feed, fact_table, keyless_table, run_time) as run:
+    with _feed_run(feed, [fact_table], keyless_table, run_time) as run:
         _update_facts(run.winners, fact_table, rejected_table, run_time)
     return read_table(spark, fact_table, FACT)
 
@@ -168,7 +168,7 @@ def maintain_warehouse(
     """
     spark, run_time = feed.sparkSession, in_utc(run_time)
     _prepare_clean(feed, clean_table)
-    with _feed_run(feed, clean_table, keyless_table, run_time) as run:
+    with _feed_run(feed, [clean_table, tables.fact_policy_activity], keyless_table, run_time) as run:
         distinct = lookup(run.messages.select(*POLICY_YEAR, *MESSAGE_ORDER).distinct(), run.last_changes, POLICY_YEAR)
         messages, stale = distinct.agg(F.count("*"), F.count_if(_change() < F.col("last_change"))).first()
         if not run.winners.isEmpty():

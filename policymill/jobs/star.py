@@ -17,6 +17,7 @@ from policymill.operators.frames import union_all
 from policymill.operators.partitioning import well_sized
 from policymill.schema import DIM_CUSTOMER, DIM_VEHICLE, FACT, START
 from policymill.session import cached, run_together
+from policymill.sources.feed_history import read_history
 from policymill.sources.scratch import materialize
 from policymill.sources.tables import (
     accumulate_rows,
@@ -115,10 +116,12 @@ def recover_facts(spark: SparkSession, tables: StarTables, run_time: datetime |
     """Complete rejected rows from loaded rows of the same contract, and move those that then fit to the fact table.
 
     Returns all rows that had been set aside, as `operators.star.completed_rejects` describes them. Those that aren't
-    recovered stay set aside, with their `outcome`. No fact file is touched, and running this again adds nothing.
+    recovered stay set aside, with their `outcome`; so do those whose policy year the feed has since replaced or
+    withdrawn. No fact file is touched, and running this again adds nothing.
     """
     facts, rejects = (read_table(spark, name) for name in (tables.fact_policy_activity, tables.rejected_facts))
-    judged, is_recovered = materialize(star.completed_rejects(rejects, facts)), F.col("outcome") == "recovered"
+    judged = materialize(star.completed_rejects(rejects, facts, read_history(spark, tables.fact_policy_activity)))
+    is_recovered = F.col("outcome") == "recovered"
     # The rejects go first: if the append then fails, their previous version still has the rows.
     swap_table(well_sized(judged.where(~is_recovered)), tables.rejected_facts, allow_schema_change=True)
     append_rows(star.fact_rows(judged.where(is_recovered), in_utc(run_time)), tables.fact_policy_activity)

@@ -17,7 +17,7 @@ from policymill.operators.conform import conform, fault_reasons, faulty_rows, is
 from policymill.operators.frames import all_filled, columns_of_type, map_columns, require_columns, select_once
 from policymill.operators.joins import broadcast_if_small, lookup
 from policymill.operators.lineage import with_load_stamps
-from policymill.schema import DIM_CUSTOMER, DIM_VEHICLE, FACT, KEY, PLATE, START
+from policymill.schema import DIM_CUSTOMER, DIM_VEHICLE, FACT, KEY, MESSAGE_ORDER, PLATE, POLICY_YEAR, RENEWAL, START
 
 # The star columns that are named unlike the clean column they come from.
 CLEAN_NAMES = {
@@ -105,11 +105,23 @@ def rejected_facts(clean: DataFrame) -> DataFrame:
     return map_columns(rejected, columns_of_type(rejected, DateType), lambda day: day.cast("string"))
 
 
-def completed_rejects(rejects: DataFrame, facts: DataFrame) -> DataFrame:
+def _mark_superseded(rows: DataFrame, history: DataFrame | None) -> DataFrame:
+    """Add `_superseded`: whether a message other than its own last changed the policy year of a row made `_whole`."""
+    if history is None:
+        return rows.withColumn("_superseded", F.lit(False))
+    last_message = F.max_by("message_id", F.struct(*MESSAGE_ORDER)).alias("_last")
+    changed = history.groupBy(F.struct(*POLICY_YEAR).alias("_year")).agg(last_message)
+    own, last = F.col("message_id") if "message_id" in rows.columns else F.lit(None), F.col("_last")
+    joined = lookup(rows.withColumn("_year", F.struct(f"_whole.{KEY}", f"_whole.{PLATE}", RENEWAL)), changed, ["_year"])
+    return joined.withColumn("_superseded", last.isNotNull() & ~last.eqNullSafe(own)).drop("_year", "_last")
+
+
+def completed_rejects(rejects: DataFrame, facts: DataFrame, history: DataFrame | None = None) -> DataFrame:
     """Fill in a rejected row's ID, plate or contract start, if it lacks just one and the facts leave no doubt.
 
     `candidates` counts the values that facts which equal the row in the other two have. The `outcome` is the first
-    that applies: 'overflow' (a value doesn't fit its type), 'no_match', 'ambiguous' or 'recovered'.
+    that applies: 'overflow' (a value doesn't fit its type), 'no_match', 'ambiguous', 'superseded' (by the feed's
+    `history`, another message has replaced or withdrawn its policy year) or 'recovered'.
     """
     contract = [KEY, PLATE, START]
     rows = rejects.drop("candidates", "outcome")
@@ -128,8 +140,9 @@ def completed_rejects(rejects: DataFrame, facts: DataFrame) -> DataFrame:
             (F.exists("faults", lambda fault: fault.reason != "missing"), "overflow"),
             (candidates == 0, "no_match"),
             (candidates > 1, "ambiguous"),
+            (F.col("_superseded"), "superseded"),
         ]
     ).otherwise("recovered")
     filled = {name: F.when(outcome == "recovered", F.col("_whole")[name]).otherwise(F.col(name)) for name in contract}
-    judged = lookup(rows, matches, contract).withColumns({**filled, "candidates": candidates, "outcome": outcome})
-    return judged.drop("_whole")
+    judged = _mark_superseded(lookup(rows, matches, contract), history)
+    return judged.withColumns({**filled, "candidates": candidates, "outcome": outcome}).drop("_whole", "_superseded")

@@ -8,6 +8,7 @@ different tables can share a session.
 import json
 import logging
 import uuid
+import zlib
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
@@ -26,6 +27,7 @@ log = logging.getLogger(__name__)
 
 _OVERWRITE_MODE = "partitionOverwriteMode"
 _REQUIRED = "requiredColumns"
+_LOAD_ID = "loadId"
 
 
 class SchemaChangeError(ValueError):
@@ -42,13 +44,14 @@ class MissingValueError(ValueError):
 
 @dataclass(frozen=True)
 class TableDetails:
-    """Where and how a table is stored."""
+    """Where and how a table is stored. Versions that descend from one full load have the same `load_id`."""
 
     location: str
     table_format: str
     partition_by: list[str]
     required: list[str]
     overwrites_by_partition: bool
+    load_id: str
 
 
 def table_details(spark: SparkSession, name: str) -> TableDetails:
@@ -61,6 +64,7 @@ def table_details(spark: SparkSession, name: str) -> TableDetails:
         described.get("partition_columns", []),
         json.loads(options.get(_REQUIRED.lower(), "[]")),
         options.get(_OVERWRITE_MODE.lower(), "").lower() == "dynamic",
+        options.get(_LOAD_ID.lower(), f"{zlib.crc32(described['location'].encode()):08x}"),
     )
 
 
@@ -150,12 +154,14 @@ def store_table(
     table_format: str | None = None,
     partition_by: Sequence[str] = (),
     required: Sequence[str] = (),
+    load_id: str | None = None,
 ) -> int:
     """Create or replace a table, and return how many rows were written. They may be computed from the table itself.
 
     A new version is written beside the old, and takes over the name only when it is complete. The old one stays as
     `<name>__before_<id>` for readers still using it and for rolling back; its owner removes it. Without a
-    `table_format`, the table keeps its format, and a new one gets the session's default.
+    `table_format`, the table keeps its format, and a new one gets the session's default. Without a `load_id`, the
+    rows count as a new load.
     """
     spark, written = df.sparkSession, Observation()
     replaces = table_exists(spark, name)
@@ -163,7 +169,8 @@ def store_table(
     if replaces:
         table_format = table_format or table_details(spark, name).table_format
         spark.sql(f"DROP TABLE IF EXISTS {draft}")
-    writer = df.observe(written, F.count("*").alias("rows")).write.options(**_options(required))
+    options = {**_options(required), _LOAD_ID: load_id or uuid.uuid4().hex[:12]}
+    writer = df.observe(written, F.count("*").alias("rows")).write.options(**options)
     writer.saveAsTable(draft, table_format, partitionBy=list(partition_by) or None, path=free_location(spark, name))
     if replaces:
         _rename(spark, name, retired := retired_name(name))
@@ -192,13 +199,13 @@ def replace_table(df: DataFrame, name: str, allow_schema_change: bool = True) ->
 def swap_table(
     df: DataFrame, name: str, allow_schema_change: bool = False, table_format: str | None = None
 ) -> DataFrame:
-    """Replace the rows of an existing table, keeping its partitioning and required columns. Returns it as stored."""
+    """Replace the rows of an existing table, keeping its partitioning, required columns and load id. Returns it."""
     spark = df.sparkSession
     read_table(spark, name)
     if not allow_schema_change:
         require_same_schema(df, name)
     details = table_details(spark, name)
-    store_table(df, name, table_format, details.partition_by, details.required)
+    store_table(df, name, table_format, details.partition_by, details.required, details.load_id)
     return spark.table(name)
 
 

@@ -37,7 +37,7 @@ from policymill.reports.retention import contracts_started
 from policymill.schema import DIM_CUSTOMER, DIM_VEHICLE, FEED, RAW_POLICY, START
 from policymill.sources.change_log import read_log
 from policymill.sources.scratch import Workspace
-from policymill.sources.tables import partition_columns, replace_table, table_details, table_location
+from policymill.sources.tables import convert_table, partition_columns, replace_table, table_details, table_location
 from tests.support import RUN_TIME, assert_same_table, data_files, frame, message, policy, rows_of, run_sql
 
 
@@ -159,6 +159,38 @@ def test_repeating_a_maintenance_run_changes_no_table(spark, workspace, tables):
     assert [spark.table(name).count() for name in (tables.rejected_facts, tables.rejected_vehicles)] == [1, 1]
 
 
+def test_converting_the_facts_keeps_their_history_and_a_new_load_starts_another(spark, workspace, tables):
+    def premiums_after(*messages):
+        names = tables.fact_policy_activity, workspace.table("keyless"), tables.rejected_facts
+        return rows_of(refresh_facts(frame(spark, list(messages), FEED), *names, RUN_TIME).select("Premium"))
+
+    clean, older = cleaned(spark, policy()), message(2, 10, Premium="100")
+    load_fact(clean, tables, RUN_TIME)
+    assert premiums_after(message(1, 20, Premium="200")) == [(200,)]
+    convert_table(spark, tables.fact_policy_activity, "orc")
+    assert premiums_after(older) == [(200,)]
+    load_fact(clean, tables, RUN_TIME)
+    assert premiums_after(older) == [(100,)]
+
+
+def test_recovery_does_not_undo_what_the_feed_has_changed(spark, workspace, tables):
+    other_years = [policy(ID=customer, Date_last_renewal="15/03/2021") for customer in (1, 2, 3, 4)]
+    rejected = [policy(ID=customer, Date_start_contract="?") for customer in (1, 2, 3, 4)]
+    replace_table(cleaned(spark, *other_years, *rejected), tables.clean)
+    load_star(spark, tables.clean, tables, RUN_TIME)
+    messages = [
+        message(1, is_deleted=True),
+        message(2, ID=2, Premium="20"),
+        message(3, ID=3, Premium="30", Date_start_contract="?"),
+    ]
+    maintain_warehouse(frame(spark, messages, FEED), tables.clean, tables, workspace.table("keyless"), RUN_TIME)
+    staying = [(customer, "superseded") for customer in (1, 2, 3)]
+    for expected in ([*staying, (3, "recovered"), (4, "recovered")], staying):
+        assert rows_of(recover_facts(spark, tables, RUN_TIME)["ID", "outcome"]) == sorted(expected)
+        facts = spark.table(tables.fact_policy_activity).where("Date_last_renewal = '2022-03-15'")
+        assert rows_of(facts["customer_id", "Premium"]) == [(2, 20), (3, 30), (4, 400.5)]
+
+
 def test_rejected_rows_are_completed_only_where_there_is_no_doubt(spark, tables):
     loaded = [policy(), policy(), policy(ID=2, LicensePlateNumber="B"), policy(ID=2, LicensePlateNumber="C")]
     rejected = [policy(ID=None), policy(ID=2, LicensePlateNumber=None), policy(ID=3, Date_start_contract="?")]
