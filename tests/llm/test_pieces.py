@@ -1,10 +1,12 @@
 import math
+import struct
 from collections import Counter
 
 import numpy as np
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
 
 from policymill.llm.pieces import PieceVocabulary, decode, encode
 from tests.llm.plain import ODD_DOCS
@@ -26,6 +28,29 @@ def segmentations(text: bytes) -> list[tuple[bytes, ...]]:
     return [(piece, *rest) for piece in openings for rest in segmentations(text[len(piece) :])]
 
 
+def unigram_model() -> bytes:
+    """A model file with the made-up pieces above, written out by hand as protocol buffers."""
+
+    def field(number: int, content: bytes) -> bytes:
+        return bytes([number << 3 | 2, len(content)]) + content
+
+    def piece(spelling: str, kind: int, score: float = 0.0) -> bytes:
+        return field(1, field(1, spelling.encode()) + b"\x15" + struct.pack("<f", score) + bytes([0x18, kind]))
+
+    ordinary, unknown, byte, with_byte_fallback = 1, 2, 6, b"\x98\x02\x01"
+    pieces = [piece("<unk>", unknown), *(piece(f"<0x{value:02X}>", byte) for value in range(256))]
+    pieces += [piece(text.decode().replace(" ", "▁"), ordinary, math.log(chance)) for text, chance in _CHANCES.items()]
+    return b"".join([*pieces, field(2, with_byte_fallback), field(3, field(1, b"identity"))])
+
+
+def test_a_unigram_model_keeps_its_probabilities_and_its_best_segmentations(table, tmp_path):
+    (path := tmp_path / "unigram.model").write_bytes(unigram_model())
+    vocabulary, texts = PieceVocabulary.load(str(path)), ["babab ba", "bé a", "bbaa"]
+    assert np.exp(vocabulary.log_probabilities[257:]) == pytest.approx(list(_CHANCES.values()))
+    encoded = rows_of(encode(table(list(enumerate(texts))), vocabulary, alpha=200))
+    assert [ids for _, ids, *_ in encoded] == SentencePieceProcessor(model_file=str(path)).encode(texts)
+
+
 @pytest.mark.parametrize("alpha", [0.0, 0.5, 2.0])
 def test_segmentations_are_drawn_with_their_probabilities(table, alpha):
     draws = 20_000
