@@ -28,14 +28,13 @@ _QUERIES_AT_ONCE = 256
 _PAIRS_AT_ONCE = 16_384
 # A query stops when no more than this many rows per wanted result can still be among them.
 _RESCORED_PER_RESULT = 16
-# Products of vectors up to this squared length, and their bounds, fit in 64 bits.
-_MAX_SQUARED_LENGTH = 2.0**60
+_BIGINT = np.iinfo(np.int64)
 
 
 def quantize(vector: Column, scale: float) -> Column:
-    """Each component x as floor(scale * x). Null if the vector has a component that is null, not finite or huge."""
+    """Each component x as floor(scale * x). Null if one of them is null, not finite or beyond the range of bigint."""
     scaled = F.transform(vector, lambda x: x.cast("double") * scale)
-    is_usable = F.forall(scaled, lambda x: x.isNotNull() & (F.abs(x) < 2.0**62))
+    is_usable = F.forall(scaled, lambda x: x.isNotNull() & (x >= -(2.0**63)) & (x < 2.0**63))
     return F.when(is_usable, F.transform(scaled, lambda x: F.floor(x)))
 
 
@@ -48,8 +47,14 @@ def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
 
 
 def _lengths(matrix: np.ndarray) -> np.ndarray:
-    """The rows' Euclidean lengths, rounded up."""
-    return np.ceil(np.linalg.norm(matrix, axis=1) * (1 + 1e-9)).astype(np.int64)
+    """The rows' Euclidean lengths, rounded up; as Python integers if one needs more than 64 bits."""
+    lengths = np.ceil(np.linalg.norm(matrix, axis=1) * (1 + 1e-9))
+    return lengths.astype(np.int64) if lengths.max(initial=0) < 2.0**63 else np.frompyfunc(int, 1, 1)(lengths)
+
+
+def _saturated(values: np.ndarray) -> np.ndarray:
+    """Python integers as the nearest bigint. This never reverses an order, so a bound stays a bound."""
+    return values.clip(_BIGINT.min, _BIGINT.max).astype(np.int64) if values.dtype == object else values
 
 
 def _reached_by_k_rows(values: np.ndarray, k: int) -> np.ndarray:
@@ -65,8 +70,9 @@ class ImpactIndex:
 
     def __init__(self, vectors: np.ndarray):
         self.vectors = vectors
-        step = max(ceil(int(np.abs(vectors).max(initial=0)) / _IMPACT_LEVELS), 1)
-        levels = np.abs(vectors) // step
+        magnitudes = np.abs(vectors).astype(np.uint64)
+        step = max(ceil(int(magnitudes.max(initial=0)) / _IMPACT_LEVELS), 1)
+        levels = (magnitudes // step).astype(np.int64)
         impacts = np.sign(vectors) * levels * step
         dimensions, rows = np.nonzero(levels.T)
         order = np.lexsort((impacts[rows, dimensions], -levels[rows, dimensions]))
@@ -85,11 +91,14 @@ class ImpactIndex:
         self.longest = int(_lengths(vectors).max(initial=1))
         self.postings_read = 0
 
+    def _extreme(self, queries: np.ndarray) -> int:
+        """No accumulator, bound or difference of the two is further from zero than this."""
+        return 2 * int(_lengths(queries).max(initial=1)) * self.longest
+
     def possible_members(self, queries: np.ndarray, k: int, barred: np.ndarray) -> Iterator[np.ndarray]:
         """Pairs of a query and a row that include each query's top k. `barred[row, query]` rules a pair out."""
         reach = _lengths(queries)
-        # No accumulator, bound or difference of the two is further from zero than this.
-        extreme = 2 * int(reach.max(initial=1)) * self.longest
+        extreme = self._extreme(queries)
         integers = np.min_scalar_type(-extreme - 1)
         active, weights = np.arange(len(queries)), np.ascontiguousarray(queries.T, integers)
         scores = np.zeros((len(self.vectors), len(queries)), integers)
@@ -99,8 +108,8 @@ class ImpactIndex:
                 scores[rows] += weights[dimension] * impact
                 self.postings_read += len(rows) * len(active)
             doubt = np.outer(remainders.astype(integers), reach[active].astype(integers))
-            assured = _reached_by_k_rows(np.where(barred, -extreme, scores - doubt), k)
-            possible = (scores + doubt >= assured) & ~barred
+            assured = _reached_by_k_rows(_saturated(np.where(barred, -extreme, scores - doubt)), k)
+            possible = (_saturated(scores + doubt) >= assured) & ~barred
             proven = (possible.sum(axis=0, dtype=np.int32) <= _RESCORED_PER_RESULT * k) | (number == len(self.tiers))
             if proven.any():
                 rows, chosen = np.divmod(np.flatnonzero(possible & proven), len(active))
@@ -114,10 +123,11 @@ class ImpactIndex:
         """Three rows of numbers: query, row and exact score of each query's top k. Ties go to the earlier row."""
         asked, rows = np.hstack(list(self.possible_members(queries, k, barred)))
         scores = np.zeros(len(rows), np.int64)
+        queries = queries.astype(object) if self._extreme(queries) > _BIGINT.max else queries
         for start in range(0, len(rows), _PAIRS_AT_ONCE):
             part = slice(start, start + _PAIRS_AT_ONCE)
-            scores[part] = np.einsum("ij,ij->i", queries[asked[part]], self.vectors[rows[part]])
-        found = np.stack([asked, rows, scores])[:, np.lexsort((rows, -scores, asked))]
+            scores[part] = _saturated(np.einsum("ij,ij->i", queries[asked[part]], self.vectors[rows[part]]))
+        found = np.stack([asked, rows, scores])[:, np.lexsort((rows, ~scores, asked))]
         return found[:, np.arange(len(rows)) - np.searchsorted(found[0], found[0]) < k]
 
 
@@ -138,8 +148,7 @@ def _search_shard(shard: pa.Table, block: pa.Table, k: int, skip_own_id: bool) -
 
 def _usable(df: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     vector = column(vector_column).cast("array<bigint>")
-    squared_length = F.aggregate(vector, F.lit(0.0), lambda total, x: total + F.pow(x, 2))
-    kept = F.when(column(id_column).isNotNull() & (squared_length <= _MAX_SQUARED_LENGTH), F.array(vector))
+    kept = F.when(column(id_column).isNotNull() & F.forall(vector, lambda x: x.isNotNull()), F.array(vector))
     rows = require_columns(df, [id_column, vector_column])
     return stage(rows.select(column(id_column).cast("bigint").alias("id"), F.explode(kept).alias("vector")).distinct())
 
@@ -159,9 +168,10 @@ def top_k(
     Both tables hold an integer id and a vector of integers; see `quantize`. Ties go to the smaller id, and a query
     gets all rows if there are fewer than k. With `skip_own_id`, it never gets a row that has its own id.
 
-    A row takes no part if its id, its vector or a component is null, or if the vector is longer than 2^30. A short or
-    empty vector counts as padded with zeros. Repeated rows count once; the results of different queries that share an
-    id are ranked together. Other columns are ignored, and if either table is empty, so is the result.
+    A row takes no part if its id, its vector or a component is null. Products are exact for components of any size; one
+    beyond the range of bigint scores as the nearest bigint. A short or empty vector counts as padded with zeros.
+    Repeated rows count once; the results of different queries that share an id are ranked together. Other columns are
+    ignored, and if either table is empty, so is the result.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

@@ -41,12 +41,31 @@ def test_odd_vectors(table):
     rows = table([*enumerate(embeddings), (1, [0.5]), (None, [1.0, 1.0])], "vec_id bigint, embedding array<float>")
     vectors = rows.withColumn("vector", quantize(F.col("embedding"), 64))
     assert rows_of(top_k(vectors, vectors.where("vec_id != 1"), k=20)) == [
-        (0, 1, 1, 64 * 32),
-        (0, 2, 2, 0),
+        (0, 1, 8, 64 * 64 * 10**9),
+        (0, 2, 1, 64 * 32),
+        (0, 3, 2, 0),
         (2, 1, 0, 0),
         (2, 2, 1, 0),
+        (2, 3, 8, 0),
+        (8, 1, 0, 64 * 64 * 10**9),
+        (8, 2, 1, 32 * 64 * 10**9),
+        (8, 3, 2, 0),
     ]
-    assert rows_of(top_k(vectors, vectors.where("vec_id = 0"), 1, skip_own_id=False)) == [(0, 1, 0, 64 * 64 + 1)]
+    with_itself = top_k(vectors, vectors.where("vec_id = 0"), 2, skip_own_id=False)
+    assert rows_of(with_itself) == [(0, 1, 8, 64 * 64 * 10**9), (0, 2, 0, 64 * 64 + 1)]
+
+
+def test_huge_components_take_part_and_scores_stop_at_the_ends_of_bigint(table):
+    least, most = -(2**63), 2**63 - 1
+    huge = [[most] * 3, [least] * 3, [2**62, -(2**62), 1], [2**40, 2**40, 7], [least, 0, 0], [-(2**50)] * 3]
+    vectors = np.array(huge + np.random.default_rng(8).integers(-3, 4, (200, 3)).tolist(), object)
+    expected = []
+    for query in range(20):
+        scores = (vectors @ vectors[query]).clip(least, most)
+        best = sorted((-score, other) for other, score in enumerate(scores) if other != query)
+        expected += [(query, rank, other, -score) for rank, (score, other) in enumerate(best[:3], start=1)]
+    rows = table(list(enumerate(vectors.tolist())), VECTORS)
+    assert rows_of(top_k(rows, rows.where("vec_id < 20"), k=3, shard_rows=70, block_queries=7)) == expected
 
 
 def test_nothing_to_find(table):
