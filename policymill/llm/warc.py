@@ -6,7 +6,8 @@ whenever the next compressed record would overfill the present one. A file gets
 belongs to the archive only once the manifest, which Spark commits last, lists it. A retried task writes the same bytes
 to the same names, and what a lost one leaves behind is never read.
 
-Tasks reach the folder through PyArrow, so it can be a shared mount, HDFS or an object store.
+Tasks reach the folder through PyArrow, so it can be a shared mount, HDFS or an object store. PyArrow takes credentials
+from the executors' environment, not from Hadoop's settings.
 """
 
 import hashlib
@@ -17,6 +18,7 @@ from datetime import datetime, timezone
 from itertools import groupby
 from math import ceil
 from operator import itemgetter
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -44,12 +46,18 @@ _HEADER_BYTES = 500
 _MAX_SHARDS = 20_000
 _SAMPLES_PER_SHARD = 32
 _SORTED_URL_CHARACTERS = 100
+# Hadoop's schemes that PyArrow knows under another name.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
+
+def arrow_uri(folder: str) -> str:
+    """A qualified Hadoop path, in which nothing is escaped, as a URI for PyArrow."""
+    scheme, _, place = folder.partition(":")
+    return f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(place, safe='/:@')}"
 
 
 def _file_system(folder: str) -> tuple[fs.FileSystem, str]:
-    if folder.startswith("file:"):
-        return fs.LocalFileSystem(), "/" + folder.removeprefix("file:").lstrip("/")
-    return fs.FileSystem.from_uri(folder)
+    return fs.FileSystem.from_uri(arrow_uri(folder))
 
 
 def _mark_revisits(pages: DataFrame, index: DataFrame, min_bytes: int) -> DataFrame:

@@ -86,5 +86,17 @@ def test_only_committed_and_intact_files_are_read(spark, table, tmp_path):
         read_warc(spark, str(tmp_path)).collect()
 
 
+def test_hadoop_paths_become_uris_that_pyarrow_knows():
+    # The bucket and the host are made up for the test.
+    assert warc.arrow_uri("s3a://example-bucket/crawl 1") == "s3://example-bucket/crawl%201"
+    assert warc.arrow_uri("hdfs://example.org:8020/50%/#1") == "hdfs://example.org:8020/50%25/%231"
+
+
+def test_a_folder_may_have_characters_that_a_uri_escapes(spark, table, tmp_path):
+    folder = tmp_path / "crawl #1 é%20"
+    write_warc(table(CRAWL[:5], PAGES), str(folder), CAPTURED)
+    assert files(folder) and read_warc(spark, str(folder)).count() == 5
+
+
 def test_an_empty_table_gives_an_empty_archive(spark, table, tmp_path):
     assert write_warc(table([], PAGES), str(tmp_path), CAPTURED).count() == read_warc(spark, str(tmp_path)).count() == 0
