@@ -1,4 +1,4 @@
-"""Jobs that load the star schema from a clean table. A load that fails leaves the table as it was."""
+"""Jobs that load the star schema from a clean table. A load that fails replaces no table."""
 
 from dataclasses import dataclass, fields
 from datetime import datetime
@@ -20,12 +20,13 @@ from policymill.session import cached, run_together
 from policymill.sources.feed_history import read_history
 from policymill.sources.scratch import materialize
 from policymill.sources.tables import (
+    Draft,
     accumulate_rows,
     append_rows,
     convert_table,
+    draft_table,
     read_table,
     required_columns,
-    store_table,
     swap_table,
 )
 
@@ -53,37 +54,71 @@ class StarTables:
         return cls(**{field.name: f"{database}.{field.name}" for field in fields(cls)})
 
 
-def _store(rows: DataFrame, name: str, table_format: str | None, schema: StructType = StructType()) -> int:
+def _draft(rows: DataFrame, name: str, table_format: str | None, schema: StructType = StructType()) -> Draft:
     partition_by = [START] if schema is FACT else []
-    return store_table(well_sized(rows, partition_by), name, table_format, partition_by, required_columns(schema))
+    return draft_table(well_sized(rows, partition_by), name, table_format, partition_by, required_columns(schema))
+
+
+@dataclass(frozen=True)
+class _Load:
+    """The drafts of a table of the star and, if it can have any, of its rejects."""
+
+    schema: StructType
+    loaded: Draft
+    rejected: Draft | None = None
+
+    def publish(self) -> Outcome:
+        loaded, rejected = self.loaded.publish(), self.rejected.publish() if self.rejected else 0
+        table = read_table(self.loaded.spark, self.loaded.name, self.schema)
+        return finished(self.loaded.name, table, loaded_rows=loaded, rejected_rows=rejected)
+
+
+def _draft_customers(clean: DataFrame, tables: StarTables, run_time: datetime, table_format: str | None) -> _Load:
+    rows = star.customer_rows(clean, run_time)
+    return _Load(DIM_CUSTOMER, _draft(rows, tables.dim_customer, table_format, DIM_CUSTOMER))
+
+
+def _draft_vehicles(clean: DataFrame, tables: StarTables, run_time: datetime, table_format: str | None) -> _Load:
+    with cached(star.vehicle_combinations(clean)) as vehicles:
+        drafts = run_together(
+            clean.sparkSession,
+            lambda: _draft(star.fitting_vehicles(vehicles, run_time), tables.dim_vehicle, table_format, DIM_VEHICLE),
+            lambda: _draft(star.rejected_vehicles(vehicles), tables.rejected_vehicles, table_format),
+        )
+    return _Load(DIM_VEHICLE, *drafts)
+
+
+def _draft_facts(clean: DataFrame, tables: StarTables, run_time: datetime, table_format: str | None) -> _Load:
+    drafts = run_together(
+        clean.sparkSession,
+        lambda: _draft(star.fact_rows(clean, run_time), tables.fact_policy_activity, table_format, FACT),
+        lambda: _draft(star.rejected_facts(clean), tables.rejected_facts, table_format),
+    )
+    return _Load(FACT, *drafts)
+
+
+def _require_fitting_facts(clean: DataFrame, tables: StarTables) -> None:
+    if faulty := star.rejected_facts(clean).select("faults").first():
+        raise FaultyRowsError(f"{tables.fact_policy_activity} was not loaded, because a row has {faulty.faults}")
 
 
 def load_dim_customer(
     clean: DataFrame, tables: StarTables, run_time: datetime, table_format: str | None = None
 ) -> Outcome:
     """Create or replace the customer dimension. Counts `loaded_rows`, and `rejected_rows`, of which there are none."""
-    loaded = _store(star.customer_rows(clean, run_time), tables.dim_customer, table_format, DIM_CUSTOMER)
-    stored = clean.sparkSession.table(tables.dim_customer)
-    return finished(tables.dim_customer, stored, loaded_rows=loaded, rejected_rows=0)
+    return _draft_customers(clean, tables, run_time, table_format).publish()
 
 
 def load_dim_vehicle(
     clean: DataFrame, tables: StarTables, run_time: datetime, table_format: str | None = None
 ) -> Outcome:
     """Create or replace the vehicle dimension and its rejects. Counts `loaded_rows` and `rejected_rows`."""
-    spark = clean.sparkSession
-    with cached(star.vehicle_combinations(clean)) as vehicles:
-        loaded, rejected = run_together(
-            spark,
-            lambda: _store(star.fitting_vehicles(vehicles, run_time), tables.dim_vehicle, table_format, DIM_VEHICLE),
-            lambda: _store(star.rejected_vehicles(vehicles), tables.rejected_vehicles, table_format),
-        )
-    return finished(tables.dim_vehicle, spark.table(tables.dim_vehicle), loaded_rows=loaded, rejected_rows=rejected)
+    return _draft_vehicles(clean, tables, run_time, table_format).publish()
 
 
 def quarantine_facts(clean: DataFrame, rejected_table: str, table_format: str | None = None) -> Outcome:
     """Store the whole clean rows that don't fit the fact table with their `faults`. Counts `rejected_rows`."""
-    rejected = _store(star.rejected_facts(clean), rejected_table, table_format)
+    rejected = _draft(star.rejected_facts(clean), rejected_table, table_format).publish()
     return finished(rejected_table, clean.sparkSession.table(rejected_table), rejected_rows=rejected)
 
 
@@ -94,12 +129,9 @@ def load_fact(
 
     Rows that don't fit are set aside. With `strict`, one such row raises FaultyRowsError before any table is touched.
     """
-    spark, fact = clean.sparkSession, tables.fact_policy_activity
-    if strict and (faulty := star.rejected_facts(clean).select("faults").first()):
-        raise FaultyRowsError(f"{fact} was not loaded, because a row has {faulty.faults}")
-    loaded = _store(star.fact_rows(clean, run_time), fact, table_format, FACT)
-    rejects = quarantine_facts(clean, tables.rejected_facts, table_format)
-    return finished(fact, read_table(spark, fact, FACT), loaded_rows=loaded, **rejects.counts)
+    if strict:
+        _require_fitting_facts(clean, tables)
+    return _draft_facts(clean, tables, run_time, table_format).publish()
 
 
 def append_facts(clean: DataFrame, fact_table: str, rejected_table: str, run_time: datetime) -> DataFrame:
@@ -148,11 +180,15 @@ def load_star(
 ) -> DataFrame:
     """Rebuild both dimensions and the fact with one run time. Rows are counted while they are written.
 
+    No table is replaced until all are written, so a failed write never leaves new dimensions beside old facts.
     Returns a row per table with its source_rows, loaded_rows, rejected_rows and distinct_keys.
     """
-    settings = read_table(spark, clean_table), tables, in_utc(run_time), table_format
-    loads = load_dim_customer, load_dim_vehicle, partial(load_fact, strict=strict)
-    outcomes = run_together(spark, *[partial(load, *settings) for load in loads])
+    clean = read_table(spark, clean_table)
+    if strict:
+        _require_fitting_facts(clean, tables)
+    settings = clean, tables, in_utc(run_time), table_format
+    writes = [partial(draft, *settings) for draft in (_draft_customers, _draft_vehicles, _draft_facts)]
+    outcomes = [load.publish() for load in run_together(spark, *writes)]
     source_rows = sum(outcomes[-1].counts.values())
     return union_all(
         table_size(outcome.table, key).select(

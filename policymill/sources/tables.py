@@ -148,35 +148,66 @@ def register_files(
     return name
 
 
-def store_table(
+@dataclass(frozen=True)
+class Draft:
+    """A completely written version of table `name`, with so many `rows`. If it `replaces` one, that is still in use."""
+
+    spark: SparkSession
+    name: str
+    rows: int
+    replaces: bool
+
+    def publish(self) -> int:
+        """Let this version take over the name, and return its number of rows. No file is touched."""
+        if self.replaces:
+            _rename(self.spark, self.name, retired := retired_name(self.name))
+            _rename(self.spark, f"{self.name}__next", self.name)
+            log.info("replaced %s; its previous version is %s", self.name, retired)
+        return self.rows
+
+
+def draft_table(
     df: DataFrame,
     name: str,
     table_format: str | None = None,
     partition_by: Sequence[str] = (),
     required: Sequence[str] = (),
     load_id: str | None = None,
-) -> int:
-    """Create or replace a table, and return how many rows were written. They may be computed from the table itself.
+) -> Draft:
+    """The writing half of `store_table`, for tables that are to be replaced only once all of them are complete.
 
-    A new version is written beside the old, and takes over the name only when it is complete. The old one stays as
-    `<name>__before_<id>` for readers still using it and for rolling back; its owner removes it. Without a
-    `table_format`, the table keeps its format, and a new one gets the session's default. Without a `load_id`, the
-    rows count as a new load.
+    A table's first version has its name at once. A draft that was never published is retired by the next one, so the
+    catalog still knows its files.
     """
     spark, written = df.sparkSession, Observation()
     replaces = table_exists(spark, name)
     draft = f"{name}__next" if replaces else name
     if replaces:
         table_format = table_format or table_details(spark, name).table_format
-        spark.sql(f"DROP TABLE IF EXISTS {draft}")
+        if spark.catalog.tableExists(draft):
+            _rename(spark, draft, retired_name(name))
     options = {**_options(required), _LOAD_ID: load_id or uuid.uuid4().hex[:12]}
     writer = df.observe(written, F.count("*").alias("rows")).write.options(**options)
     writer.saveAsTable(draft, table_format, partitionBy=list(partition_by) or None, path=free_location(spark, name))
-    if replaces:
-        _rename(spark, name, retired := retired_name(name))
-        _rename(spark, draft, name)
-        log.info("replaced %s; its previous version is %s", name, retired)
-    return written.get.get("rows", 0)
+    return Draft(spark, name, written.get.get("rows", 0), replaces)
+
+
+def store_table(
+    df: DataFrame,
+    name: str,
+    table_format: str | None = None,
+    partition_by: Sequence[str] = (),
+    required: Sequence[str] = (),
+    load_id: str | None = None,
+) -> int:
+    """Create or replace a table, and return how many rows were written. They may be computed from the table itself.
+
+    A new version is written beside the old, and takes over the name only when it is complete. The old one stays as
+    `<name>__before_<id>` for readers still using it and for rolling back; its owner removes it. Without a
+    `table_format`, the table keeps its format, and a new one gets the session's default. Without a `load_id`, the
+    rows count as a new load.
+    """
+    return draft_table(df, name, table_format, partition_by, required, load_id).publish()
 
 
 def require_same_schema(df: DataFrame, name: str) -> None:

@@ -1,5 +1,6 @@
 """What the jobs on the star store, what they leave alone, and how they fail."""
 
+from dataclasses import fields
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -30,6 +31,7 @@ from policymill.jobs.star import (
     load_star,
     recover_facts,
 )
+from policymill.operators import star
 from policymill.operators.conform import conform, fault_reasons, faulty_rows, is_sound
 from policymill.plans.dataset_sql import FACTS, money_sum
 from policymill.plans.star import compact_fact_table
@@ -99,6 +101,26 @@ def test_a_strict_load_fails_before_touching_the_fact_table(spark, tables):
     assert rows_of(spark.table(tables.fact_policy_activity).select("customer_id")) == loaded == [(1,)]
 
 
+def test_a_failed_star_load_replaces_no_table_and_the_next_replaces_all(spark, tables, monkeypatch):
+    names = [getattr(tables, field.name) for field in fields(StarTables)]
+    replace_table(cleaned(spark, policy()), tables.clean)
+    load_star(spark, tables.clean, tables, RUN_TIME)
+    before = files_of(spark, *names)
+
+    replace_table(cleaned(spark, policy(ID=2), policy(ID=None)), tables.clean)
+    with pytest.raises(FaultyRowsError):
+        load_star(spark, tables.clean, tables, RUN_TIME, strict=True)
+    with monkeypatch.context() as patch, pytest.raises(PySparkException, match="broken on purpose"):
+        broken = F.raise_error("broken on purpose").cast("int")
+        patch.setattr(star, "rejected_facts", lambda clean: clean.withColumn("faults", broken))
+        load_star(spark, tables.clean, tables, RUN_TIME)
+    assert files_of(spark, *names) == before
+
+    load_star(spark, tables.clean, tables, RUN_TIME)
+    assert files_of(spark, *names).isdisjoint(before)
+    assert rows_of(spark.table(tables.fact_policy_activity).select("customer_id")) == [(2,)]
+
+
 def test_a_failed_load_leaves_the_old_fact_table_and_unreadable_text_is_a_fault(spark, tables):
     load_fact(cleaned(spark, policy()), tables, RUN_TIME)
     broken = F.raise_error("broken on purpose").cast("int")
