@@ -80,13 +80,13 @@ def _header(speaker: str) -> str:
     return f"{SYSTEM}\n" if speaker == SYSTEM else f"user name={name}\n"
 
 
-def _examples(messages: list[dict], tokenizer: ChatTokenizer) -> Iterator[dict]:
+def _examples(messages: list[dict], participants: list[str], tokenizer: ChatTokenizer) -> Iterator[dict]:
     speakers = dict.fromkeys(message["speaker"] for message in messages)
     headers = {speaker: tokenizer.segment(_header(speaker), opens=True) for speaker in speakers}
     own_header, line_break = tokenizer.segment("assistant\n", opens=True), tokenizer.segment("\n")
     bodies = [tokenizer.segment(message["text"], closes=True) for message in messages]
 
-    for speaker in (name for name in speakers if name != SYSTEM):
+    for speaker in (name for name in participants if name != SYSTEM):
         segments, trained = [], []
         for message, body in zip(messages, bodies):
             is_own = message["speaker"] == speaker
@@ -105,7 +105,10 @@ def _examples(messages: list[dict], tokenizer: ChatTokenizer) -> Iterator[dict]:
 
 
 def _parts(messages: DataFrame, part_characters: int) -> DataFrame:
-    """One row per dialogue and `part`, with its `messages` in order. Only long dialogues need to be range-sorted."""
+    """One row per dialogue and `part`, with its `messages` in order and the `participants` of the whole dialogue.
+
+    Only long dialogues need to be range-sorted, and to have their participants looked up.
+    """
     size = F.length("speaker") + F.length("text") + _FRAME_CHARACTERS
     sizes = messages.groupBy("conv_id").agg(F.sum(size).alias("size"))
     long_ones = broadcast_if_small(sizes.where(F.col("size") > part_characters).select("conv_id"))
@@ -116,7 +119,11 @@ def _parts(messages: DataFrame, part_characters: int) -> DataFrame:
     totals = running_totals(long, size, ["turn", "speaker", "text", "origin"], ["conv_id"])
     cut = totals.select(*messages.columns, F.floor((F.col("running_total") - size) / part_characters).alias("part"))
     in_order = F.sort_array(F.collect_list(F.struct("turn", "speaker", "text")))
-    return short.unionByName(cut).groupBy("conv_id", "part").agg(in_order.alias("messages"))
+    parts = short.unionByName(cut).groupBy("conv_id", "part").agg(in_order.alias("messages"))
+
+    in_long_ones = broadcast_if_small(long.groupBy("conv_id").agg(F.collect_set("speaker").alias("participants")))
+    participants = F.coalesce(F.sort_array("participants"), F.array_distinct("messages.speaker"))
+    return lookup(parts, in_long_ones, ["conv_id"]).withColumn("participants", participants)
 
 
 def rotate_perspectives(
@@ -135,9 +142,13 @@ def rotate_perspectives(
     example and get none of their own, so a dialogue of nothing else gives no row.
 
     A dialogue longer than `part_characters` is cut between messages into parts, which different tasks render, each
-    for those who speak in it. No message is dropped or shortened. Messages are ordered by turn, with null first, then
-    by speaker and text; repeated ones are all kept. A null text is empty, a null speaker is 'unknown', and the rows
-    without an id form one dialogue. Other columns are ignored, and an empty table gives no rows.
+    for all speakers of the whole dialogue. An example then takes several rows, which in the order of `part` add up
+    to the uncut one. `n_messages` and `loss_spans` count within a row, and a part in which its speaker is silent has
+    no loss. Part numbers can skip where one message is longer than a part.
+
+    No message is dropped or shortened. Messages are ordered by turn, with null first, then by speaker and text;
+    repeated ones are all kept. A null text is empty, a null speaker is 'unknown', and the rows without an id form one
+    dialogue. Other columns are ignored, and an empty table gives no rows.
     """
     messages = require_columns(turns, [id_column, turn_column, speaker_column, text_column]).select(
         column(id_column).alias("conv_id"),
@@ -151,7 +162,7 @@ def rotate_perspectives(
     def render(batches: Batches) -> Batches:
         examples, held = [], 0
         for dialogue in (row.as_py() for batch in batches for row in batch.to_struct_array()):
-            for example in _examples(dialogue["messages"], shared.value):
+            for example in _examples(dialogue["messages"], dialogue["participants"], shared.value):
                 examples.append(dialogue | example)
                 held += len(example["text"])
                 if held >= SLICE_BYTES:

@@ -56,6 +56,33 @@ def test_a_long_dialogue_is_cut_between_messages_and_loses_none(table, tokenizer
     assert rows_of(rotate_perspectives(table(rows[::-1], TURNS, 5), tokenizer, 1000)) == rows_of(examples)
 
 
+def joined(examples) -> dict[tuple, tuple]:
+    """By dialogue and speaker: the messages, text, spans, ids and mask of all parts, end to end."""
+    whole = {}
+    for part in examples.orderBy("part").collect():
+        count, text, spans, ids, mask = whole.get((part.conv_id, part.speaker), (0, "", [], [], []))
+        whole[part.conv_id, part.speaker] = (
+            count + part.n_messages,
+            text + part.text,
+            spans + [(len(text) + start, len(text) + end) for start, end in part.loss_spans],
+            ids + part.token_ids,
+            mask + part.loss_mask,
+        )
+    return whole
+
+
+def test_a_speaker_s_parts_add_up_to_the_uncut_example(table, tokenizer):
+    # Made up so that the system message, the prompt and the replies each fall into a part of their own.
+    said = [("system", "Be kind. " * 120), ("Ana", "Why? " * 220), ("Bo", "Because."), (None, "Yes 😀")]
+    rows = [(conv_id, turn, *message) for conv_id in (1, None) for turn, message in enumerate(said)]
+    turns = table([*rows, (1, 4, "Cy", "Late"), (2, 0, "Di", "short"), (3, 0, *said[0])], TURNS)
+    cut, uncut = (rotate_perspectives(turns, tokenizer, size) for size in (1000, 10**9))
+    assert joined(cut) == joined(uncut)
+    assert rows_of(cut.where("conv_id = 1").select("part", "speaker")) == [
+        (part, speaker) for part in range(3) for speaker in ("Ana", "Bo", "Cy", "unknown")
+    ]
+
+
 def test_odd_rows(table, tokenizer):
     long = "x" * 1_200_000 + " word" * 50_000
     rows = [(None, 1, None, None), (None, None, "a", ""), (2, 0, "a", "hm"), (2, 0, "a", "hm"), (3, 0, "system", "x")]
