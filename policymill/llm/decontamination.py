@@ -39,8 +39,10 @@ class Criteria:
 
     It is retrieved where a passage earns `bm25_share` of the BM25 score that a piece of the item earns for itself. An
     overlap is the share of the distinct word trigrams of the question, or of the answer, that occur around that
-    passage; a shorter answer must occur whole. Set `answer_overlap` to 0 to catch questions without their answers.
-    An item of fewer than `min_words` words can't be told from chance and is never reported.
+    passage; a shorter answer must occur whole. A long question or answer also passes if any 96 of its distinct
+    trigrams in a row reach the share, so a quote counts however long the rest is; the overlap that is reported is
+    still that of the whole. Set `answer_overlap` to 0 to catch questions without their answers. An item of fewer than
+    `min_words` words can't be told from chance and is never reported.
     """
 
     bm25_share: float = 0.4
@@ -59,13 +61,16 @@ def _pieces(items: pa.RecordBatch, min_words: int) -> tuple[Tokens, np.ndarray]:
     return Tokens(terms.values, np.append(starts, len(terms.values))), item
 
 
-def _overlap(part: np.ndarray, surroundings: np.ndarray) -> float | None:
+def _overlap(part: np.ndarray, surroundings: np.ndarray, bar: float) -> tuple[float | None, bool]:
+    """The overlap of a question or answer, and whether it, or that of any half passage of it, reaches `bar`."""
     if not len(part):
-        return None
+        return None, True
     both = Tokens(np.concatenate([part, surroundings]), offsets_of([len(part), len(surroundings)]))
     grams = both.ngrams(min(len(part), _OVERLAP_WORDS))
-    wanted, present = (set(grams.of(number).tolist()) for number in (0, 1))
-    return len(wanted & present) / len(wanted)
+    wanted, present = dict.fromkeys(grams.of(0).tolist()), set(grams.of(1).tolist())
+    found = offsets_of([gram in present for gram in wanted])
+    overlap, stretch = int(found[-1]) / len(wanted), min(len(wanted), _HALF_PASSAGE)
+    return overlap, max(overlap, int((found[stretch:] - found[:-stretch]).max()) / stretch) >= bar
 
 
 class _ItemShard:
@@ -86,10 +91,10 @@ class _ItemShard:
             question, answer = self.questions.of(item), self.answers.of(item)
             margin = len(question) + len(answer)
             surroundings = words.of(text)[max(first_word - margin, 0) : first_word + 2 * _HALF_PASSAGE + margin]
-            overlaps = _overlap(question, surroundings), _overlap(answer, surroundings)
-            least = self.criteria.question_overlap, self.criteria.answer_overlap
-            if all(overlap is None or overlap >= bar for overlap, bar in zip(overlaps, least)):
-                best[text, item] = max((*overlaps, score), best.get((text, item), ()))
+            question_overlap, has_question = _overlap(question, surroundings, self.criteria.question_overlap)
+            answer_overlap, has_answer = _overlap(answer, surroundings, self.criteria.answer_overlap)
+            if has_question and has_answer:
+                best[text, item] = max((question_overlap, answer_overlap, score), best.get((text, item), ()))
         return best
 
     def _retrieve(self, words: Tokens) -> Iterator[tuple[int, int, int, float]]:

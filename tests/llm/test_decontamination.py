@@ -64,6 +64,29 @@ def test_items_are_found_at_any_place_and_in_any_dress(table, shard_bytes):
     assert rows_of(leaks.select("doc_id", "item_id")) == sorted(planted | {(400, 0)})
 
 
+def test_a_long_quote_from_any_place_in_a_longer_item_is_a_leak(table):
+    generator = random.Random(5)
+    item, starts = prose(generator, 500), range(0, 301, 10)
+    texts = [prose(generator, 50 + start) + item[start : start + 200] + prose(generator, 300) for start in starts]
+    # Neither a short quote nor the filler of an item gives it away.
+    padded = prose(generator, 200) + ["0"] * 300
+    texts += [prose(generator, 100) + item[100:120], prose(generator, 100) + ["0"] * 300]
+    docs = table([(number, " ".join(words)) for number, words in enumerate(texts)])
+    leaks = find_leaks(docs, table([(1, " ".join(item)), (2, " ".join(padded))], ITEMS))
+    assert rows_of(leaks.select("doc_id", "item_id", "question_overlap")) == [
+        (number, 1, pytest.approx(0.4, abs=0.03)) for number in range(len(starts))
+    ]
+
+
+def test_a_long_quote_counts_for_the_question_or_the_answer_that_it_is_from(table):
+    generator = random.Random(6)
+    question, answer = prose(generator, 500), prose(generator, 500)
+    items = table([(1, " ".join(question), " ".join(answer))], "item_id bigint, question string, answer string")
+    quotes = [question[300:] + answer[:200], question[300:], answer[:200]]
+    docs = table([(number, " ".join(words)) for number, words in enumerate(quotes)])
+    assert rows_of(find_leaks(docs, items, "question", "answer").select("doc_id")) == [(0,)]
+
+
 def test_question_and_answer_are_checked_apart(table):
     # A quiz item made up for the test.
     question = "Which river runs through the old town of Velmora and past its harbour?"
