@@ -8,8 +8,8 @@ Importance Resampling", NeurIPS 2023). The models have a fixed number of buckets
 broadcast at any scale, and no text is shuffled.
 
 A few insults hardly move the ratio of a whole text. Examples of text to avoid therefore get a ratio of their own, to
-the target, over the hashed beginnings of words, so that one stem stands for all its forms. Documents in which it is
-high take no part in the draw. Both ratios come from the same two scans.
+the target, over the hashed beginnings of words, so that one stem stands for all its forms. Documents with a stretch
+in which it is high take no part in the draw. Both ratios come from the same two scans.
 """
 
 from dataclasses import dataclass
@@ -29,7 +29,8 @@ from policymill.sources.scratch import stage
 # Weights are those of an average stretch of this many n-grams, so that length alone doesn't decide.
 _WINDOW_NGRAMS = 512
 _BEGINNING_BYTES = (4, 5, 6, 7, 8)
-_WINDOW_BEGINNINGS = 256 * len(_BEGINNING_BYTES)
+# A text is avoided for its worst stretch of this many words, however much harmless text surrounds it.
+_WINDOW_WORDS = 256
 # One in so many wanted or avoided examples is kept out of the models, to see how unseen documents fare.
 _FOLDS = 4
 _SIDES = ("in_raw", "in_target", "in_avoided")
@@ -52,6 +53,18 @@ def _beginnings(texts: pa.Array, buckets: int) -> Tokens:
     return Tokens((beginnings.values % buckets).view(np.int64), beginnings.offsets)
 
 
+def _worst_windows(beginnings: Tokens, avoid_ratios: np.ndarray) -> np.ndarray:
+    """Per text, the highest sum of ratios over any `_WINDOW_WORDS` words in a row, or over all of a shorter text."""
+    per_word = len(_BEGINNING_BYTES)
+    ratios = Tokens(avoid_ratios[beginnings.values], beginnings.offsets)
+    worst = ratios.sums(ratios.values)
+    # Each text has running totals of its own, so that rounding doesn't depend on the others in its batch.
+    for text in np.flatnonzero(ratios.counts > _WINDOW_WORDS * per_word):
+        totals = np.append(0, np.cumsum(ratios.of(text)))[::per_word]
+        worst[text] = (totals[_WINDOW_WORDS:] - totals[:-_WINDOW_WORDS]).max()
+    return worst
+
+
 def _log_ratios(counts: np.ndarray, background: np.ndarray, prior_count: float) -> np.ndarray:
     expected = background * counts.sum() / max(background.sum(), 1)
     return np.log((counts + prior_count) / (expected + prior_count))
@@ -103,7 +116,7 @@ class ImportanceModel:
         return cls(_log_ratios(target, raw, prior_count), np.where(avoid_ratios >= telling_log_ratio, avoid_ratios, 0))
 
     def weigh(self, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-        """Per row: `doc_id`, `text_hash`, and its whole text's `log_weight` (null without words) and `avoid_weight`."""
+        """Per row: `doc_id`, `text_hash`, `log_weight` (null without words) and its worst stretch's `avoid_weight`."""
         shared = docs.sparkSession.sparkContext.broadcast((self.log_ratios, self.avoid_ratios))
 
         def score(batches: Batches) -> Batches:
@@ -112,12 +125,10 @@ class ImportanceModel:
                 features = _features(batch["text"], len(log_ratios))
                 sizes = sum(grams.counts for grams in features)
                 totals = sum(grams.sums(log_ratios[grams.values]) for grams in features)
-                beginnings = _beginnings(batch["text"], len(avoid_ratios))
-                to_avoid = beginnings.sums(avoid_ratios[beginnings.values])
                 yield with_columns(
                     batch.select(ROW_KEY),
                     log_weight=pa.array(totals * _WINDOW_NGRAMS / np.maximum(sizes, _WINDOW_NGRAMS), mask=sizes == 0),
-                    avoid_weight=to_avoid * _WINDOW_BEGINNINGS / np.maximum(beginnings.counts, _WINDOW_BEGINNINGS),
+                    avoid_weight=_worst_windows(_beginnings(batch["text"], len(avoid_ratios)), avoid_ratios),
                 )
 
         rows = text_rows(docs, id_column, text_column)

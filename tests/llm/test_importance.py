@@ -77,6 +77,26 @@ def test_unseen_forms_of_avoided_words_keep_a_text_out_of_any_draw(spark, table)
     assert select_by_example(docs, examples.limit(0), avoided=avoided).where("selected").count() == 900
 
 
+def test_a_passage_to_avoid_weighs_the_same_in_a_text_of_any_length(table):
+    # 'grumbler' is an insult made up for the test.
+    examples = [("fine", True, True, False), ("fine grumbler", True, False, True)] * 20
+    model = ImportanceModel.fit(table(examples, "text string, in_raw boolean, in_target boolean, in_avoided boolean"))
+    passage = "grumbler " + "fine " * 254 + "grumbler "
+    insults_in_a_window = [
+        ("grumbler", 1),
+        (passage, 2),
+        *(("fine " * before + passage + "fine " * (19_744 - before), 2) for before in (0, 1, 10_100, 19_744)),
+        ("grumbler " + "fine " * 255 + "grumbler", 1),
+        ("grumbler " * 1000, 256),
+        ("fine " * 1000, 0),
+        ("", 0),
+        (None, 0),
+    ]
+    docs = table([(number, text) for number, (text, _) in enumerate(insults_in_a_window)])
+    weights = [weight for _, weight in rows_of(model.weigh(docs).select("doc_id", "avoid_weight"))]
+    assert weights[0] > 0 and weights == pytest.approx([count * weights[0] for _, count in insults_in_a_window])
+
+
 @pytest.mark.parametrize("examples", [[], [(9004, True), (9004, True), (None, False), (9005, None)]])
 def test_without_examples_of_both_kinds_only_blank_texts_go(spark, table, examples):
     chosen = select_by_example(table([*ODD_DOCS, (1, "long " * 700_000)]), frame(spark, examples, EXAMPLES))
