@@ -45,7 +45,8 @@ _HEADER_BYTES = 500
 # Beyond this many shards they grow in size instead, which bounds the sample that the cuts are chosen from.
 _MAX_SHARDS = 20_000
 _SAMPLES_PER_SHARD = 32
-_SORTED_URL_CHARACTERS = 100
+# The id and the checksum let the records of one frequent URL spread over several shards.
+_SORT_KEY = ("url", "page_id", "checksum")
 # Hadoop's schemes that PyArrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
@@ -77,26 +78,38 @@ def _mark_revisits(pages: DataFrame, index: DataFrame, min_bytes: int) -> DataFr
     return pages.withColumns(changes).drop("sha256", "copies")
 
 
-def _cuts(index: DataFrame, shard_bytes: int) -> list[str]:
-    """The sort keys at which shards start. A row is sampled with a probability in proportion to its size."""
+def _comparable(url: str, page_id: int | None, checksum: int) -> tuple:
+    """A sort key that Python orders as Spark does, with a null id first."""
+    return url, page_id is not None, page_id or 0, checksum
+
+
+def _cuts(index: DataFrame, shard_bytes: int) -> list[tuple]:
+    """The sort keys at which shards start. A row is sampled with a probability in proportion to its size.
+
+    URLs can be long, so the sorted sample is fetched one partition at a time, and only the cuts are kept.
+    """
     size = F.col("payload_bytes") + _HEADER_BYTES
     total = index.agg(F.sum(size)).first()[0] or 1
     shards = min(ceil(total / shard_bytes), _MAX_SHARDS)
     bytes_per_sample = ceil(total / shards / _SAMPLES_PER_SHARD)
-    sampled = index.where(F.pmod(F.xxhash64("sort_key"), F.lit(bytes_per_sample)) < size).select("sort_key").distinct()
-    keys = sorted(row.sort_key for row in sampled.collect())
-    return sorted({keys[len(keys) * shard // shards] for shard in range(1, shards) if keys})
+    sampled = index.where(F.pmod(F.xxhash64(*_SORT_KEY), F.lit(bytes_per_sample)) < size).select(*_SORT_KEY).distinct()
+    keys = stage(sampled)
+    count = keys.count()
+    starts = {count * shard // shards for shard in range(1, shards)}
+    in_order = keys.orderBy(*_SORT_KEY).toLocalIterator()
+    return [_comparable(*key) for place, key in enumerate(in_order) if place in starts]
 
 
-def _shard_of(spark: SparkSession, cuts: list[str], sort_key: Column) -> Column:
+def _shard_of(spark: SparkSession, cuts: list[tuple]) -> Column:
     ship_package(spark)
     shared = spark.sparkContext.broadcast(cuts)
 
     @F.arrow_udf("int")
-    def shard(keys: pa.Array) -> pa.Array:
-        return pa.array([bisect_right(shared.value, key) for key in keys.to_pylist()], pa.int32())
+    def shard(urls: pa.Array, ids: pa.Array, checksums: pa.Array) -> pa.Array:
+        keys = map(_comparable, urls.to_pylist(), ids.to_pylist(), checksums.to_pylist())
+        return pa.array([bisect_right(shared.value, key) for key in keys], pa.int32())
 
-    return shard(sort_key)
+    return shard(*_SORT_KEY)
 
 
 def _rolled(pages: Iterator[dict], date: str, level: int, file_bytes: int) -> Iterator[tuple[int, int, bytes]]:
@@ -158,9 +171,6 @@ def write_warc(
     page_id = column(id_column).cast("bigint")
     url = F.make_valid_utf8(F.coalesce(column(url_column), F.lit("")))
     payload = F.coalesce(column(html_column).cast("binary"), F.lit(b""))
-    # The id and the digest let the records of one frequent URL spread over several shards.
-    tie_breakers = F.lpad(F.hex(page_id), 16, "0"), F.crc32(payload)
-    sort_key = F.concat_ws(" ", url.substr(1, _SORTED_URL_CHARACTERS), *tie_breakers)
     records = require_columns(pages, [id_column, url_column, html_column]).select(
         page_id.alias("page_id"),
         url.alias("url"),
@@ -168,16 +178,16 @@ def write_warc(
         F.length(payload).cast("bigint").alias("payload_bytes"),
         F.unhex(F.sha1(payload)).alias("sha1"),
         F.unhex(F.sha2(payload, 256)).alias("sha256"),
-        sort_key.alias("sort_key"),
+        F.crc32(payload).alias("checksum"),
     )
     index = stage(records.drop("payload", "sha1"))
     cuts = _cuts(index, shard_bytes)
     ordered = (
         _mark_revisits(records, index, revisit_min_bytes)
-        .withColumn("shard", _shard_of(spark, cuts, F.col("sort_key")))
+        .withColumn("shard", _shard_of(spark, cuts))
         .repartitionById(len(cuts) + 1, "shard")
-        .sortWithinPartitions("sort_key", "url", "sha1")
-        .drop("sort_key")
+        .sortWithinPartitions(*_SORT_KEY, "sha1")
+        .drop("checksum")
     )
     schema = to_arrow_schema(StructType.fromDDL(_MANIFEST))
 

@@ -40,6 +40,18 @@ def test_files_are_sorted_rolled_listed_and_the_same_on_every_run(spark, table,
     assert from_its_offset.startswith(b"WARC/1.1\r\nWARC-Type: response\r\n")
 
 
+def test_records_are_sorted_by_the_whole_url_and_then_by_id(spark, table, tmp_path):
+    shared = "http://example.org/" + "p" * 3000
+    endings = ["", "!", "/", *(f"/{number:03d}" for number in range(300)), "/é", "/é\t", "/é 0", "/\uff5e", "/😀"]
+    keys = [(page_id, shared) for page_id in (None, -(2**63), -7, 0, 16)]
+    keys += [(1000 - number, shared + ending) for number, ending in enumerate(endings)]
+    pages = [(*key, html) for key, (_, _, html) in zip(keys, CRAWL)]
+    manifest = write_warc(table(pages, PAGES), str(tmp_path), CAPTURED, **SMALL)
+    records = read_warc(spark, str(tmp_path), payloads=False).orderBy("file", "offset").collect()
+    assert [row.page_id for row in records] == [page_id for page_id, _ in keys]
+    assert manifest.select("shard").distinct().count() > 1
+
+
 @pytest.mark.parametrize("small", [True, False])
 def test_revisits_and_odd_rows(spark, table, tmp_path, monkeypatch, small):
     monkeypatch.setattr(warc, "fits_broadcast", lambda df: small)
