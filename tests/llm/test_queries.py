@@ -40,7 +40,7 @@ def base_spans(text: str | None) -> list[tuple[str, int, int]]:
         ("hex", "[0-9a-f]+", 0, 24),
     ]
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, least in rules
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -114,6 +114,16 @@ def test_secret_findings(spark, corpus_dir, texts):
         assert set(spelled) <= set(all_spans.split(","))
 
 
+def test_an_assignment_is_reported_from_its_name_on(spark, table, tmp_path):
+    # These credentials are made up for the test.
+    docs = [(1, f'😀é Token = "{"0a" * 12}"'), (2, "API_KEY:short passwd':'sixsix"), (3, None)]
+    table(docs).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = {(1, 1, 0, 1): "assign:3:36,hex:12:36", (2, 1, 0, 0): "assign:14:29", (3, 0, 0, 0): ""}
+    assert rows_of(queries.secret_findings(spark, str(tmp_path))) == [
+        (*counts, hashlib.sha256(spans.encode()).hexdigest(), spans) for counts, spans in expected.items()
+    ]
+
+
 def stage_results(spark, docs, corpus_dir) -> list:
     results = [docs]
     for _, function in corpus_pipeline.STAGES:

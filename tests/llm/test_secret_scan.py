@@ -53,6 +53,13 @@ def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, table, tm
     assert scan(stricter, later) == ([("moved", 4, leaked)], 3 * 3 + 4)
 
 
+def test_one_ledger_keeps_the_spans_of_secrets_and_of_whole_matches_apart(spark, table, tmp_path):
+    docs = table([(1, "a pin 1234 pin 12")])
+    for whole_match, start in [(False, 6), (True, 2)]:
+        rule = SecretRule("pin", r"pin (\d+)", group=1, min_length=4, whole_match=whole_match)
+        assert spans(SecretLedger(spark, str(tmp_path), [rule]).scan(docs, ["doc_id"])) == [(1, [("pin", start, 10)])]
+
+
 @pytest.mark.parametrize("small", [True, False])
 def test_redaction_covers_overlaps_and_leaves_other_rows_alone(spark, table, tmp_path, monkeypatch, small):
     monkeypatch.setattr(secret_scan, "fits_broadcast", lambda df: small)
