@@ -1,6 +1,7 @@
 """Generalized linear models that cope with missing features and score as a plain column expression."""
 
 import logging
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -16,6 +17,9 @@ _RIDGE = 1e-3
 _TOLERANCE = 1e-3
 _MAX_STEPS = 100
 
+# How many doubles of the training examples one task holds, which is 32 MB.
+_VALUES_PER_TASK = 4_000_000
+
 Fences = dict[str, tuple[float, float]]
 
 _INVERSE_LINKS = {"gaussian": lambda score: score, "poisson": F.exp, "binomial": lambda score: 1 / (1 + F.exp(-score))}
@@ -61,6 +65,15 @@ def _fenced(name: str, fences: Fences) -> Column:
     return F.when(F.col(name).between(*fences[name]), F.col(name)) if name in fences else F.col(name)
 
 
+def _in_blocks(rows: DataFrame, values: int) -> DataFrame:
+    """Deal rows that will become so many `values` evenly over tasks, with more tasks for more values.
+
+    As a vector a row is over ten times as large as in a Parquet file, so the input's partitions are too large to cache.
+    """
+    tasks = math.ceil(values / _VALUES_PER_TASK)
+    return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism))
+
+
 def _solve(
     rows: DataFrame, model: LinearModel, means: dict[str, float], gappy: list[str], weight: Column
 ) -> LinearModel:
@@ -111,9 +124,10 @@ def fit_linear(
         return LinearModel(family, constant, constant, 0.0, {}, fences)
 
     gappy = [name for name in means if summary[name][0] < size]
-    model = _solve(rows, LinearModel(family, lowest, highest, 0.0, {}, fences), means, gappy, F.lit(1.0))
+    blocks = _in_blocks(rows, size * len(["label", "weight", *means, *gappy]))
+    model = _solve(blocks, LinearModel(family, lowest, highest, 0.0, {}, fences), means, gappy, F.lit(1.0))
     if robust:
         error = F.abs(F.col("label") - model.prediction())
         limit = 2 * rows.agg(F.avg(error)).first()[0]
-        model = _solve(rows, model, means, gappy, F.least(F.lit(1.0), F.try_divide(F.lit(limit), error)))
+        model = _solve(blocks, model, means, gappy, F.least(F.lit(1.0), F.try_divide(F.lit(limit), error)))
     return model

@@ -9,9 +9,11 @@ import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import functions as F
 
-from policymill.models import NotConvergedError, policy_models
+from policymill.models import NotConvergedError, policy_models, regression
 from policymill.models.anomalies import anomaly_scores
 from policymill.models.regression import fit_linear
 from policymill.models.segments import SEGMENT_COLUMNS, segment_vehicles
@@ -226,3 +228,27 @@ def test_planted_anomalies_are_flagged_with_their_cause(spark, data_dir):
     assert (found.reason[-1], found.reason[-3]) == ("Power vs Cylinder_capacity", "age vs years_licensed")
     assert (found.anomaly_score[-5], found.reason[-5]) == (0, None)
     assert scores.is_anomalous.mean() < 0.03
+
+
+def assert_learns_in_blocks(spark, monkeypatch, scores, fits: int) -> None:
+    """Check that each fit sees all rows of a single input partition, though no task holds over 100 feature values."""
+    blocks_by_fit, fit = [], GeneralizedLinearRegression.fit
+
+    def measured_fit(estimator, examples):
+        sizes = F.count("*").alias("rows"), F.sum(F.size(vector_to_array("features"))).alias("values")
+        blocks_by_fit.append(examples.groupBy(F.spark_partition_id()).agg(*sizes).collect())
+        return fit(estimator, examples)
+
+    monkeypatch.setattr(GeneralizedLinearRegression, "fit", measured_fit)
+    monkeypatch.setattr(regression, "_VALUES_PER_TASK", 100)
+    past = [
+        policy(Power=str(60 + n), Premium=str(200 + n), Lapse=n % 2, N_claims_year=str(n % 3), Length=f"4.{n % 7}")
+        for n in range(400)
+    ]
+    scores(cleaned(frame(spark, past).coalesce(1)), CUTOFF)
+    assert [sum(block.rows for block in blocks) for blocks in blocks_by_fit] == [len(past)] * fits
+    assert max(block.values for blocks in blocks_by_fit for block in blocks) <= 100
+
+
+def test_premium_model_learns_from_blocks_of_bounded_size(spark, monkeypatch):
+    assert_learns_in_blocks(spark, monkeypatch, policy_models.premium_scores, fits=2)
