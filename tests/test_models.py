@@ -252,3 +252,7 @@ def assert_learns_in_blocks(spark, monkeypatch, scores, fits: int) -> None:
 
 def test_premium_model_learns_from_blocks_of_bounded_size(spark, monkeypatch):
     assert_learns_in_blocks(spark, monkeypatch, policy_models.premium_scores, fits=2)
+
+
+def test_lapse_model_learns_from_blocks_of_bounded_size(spark, monkeypatch):
+    assert_learns_in_blocks(spark, monkeypatch, policy_models.lapse_scores, fits=1)
