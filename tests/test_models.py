@@ -260,3 +260,7 @@ def test_lapse_model_learns_from_blocks_of_bounded_size(spark, monkeypatch):
 
 def test_claim_frequency_model_learns_from_blocks_of_bounded_size(spark, monkeypatch):
     assert_learns_in_blocks(spark, monkeypatch, policy_models.claim_frequency_scores, fits=1)
+
+
+def test_length_model_learns_from_blocks_of_bounded_size(spark, monkeypatch):
+    assert_learns_in_blocks(spark, monkeypatch, policy_models.impute_lengths, fits=2)
