@@ -13,7 +13,7 @@ from pyspark.sql.types import IntegralType
 from policymill.functions.columns import column, compiled_apart
 from policymill.functions.hashing import draw, scramble
 from policymill.operators.frames import distinct_keys, require_columns
-from policymill.operators.joins import lookup
+from policymill.operators.joins import join_back, lookup
 from policymill.operators.ranking import running_totals
 from policymill.schema import KEY, PERSONAL_COLUMNS, PLATE
 
@@ -100,6 +100,14 @@ class Identities:
 
 
 def attach_from_map(df: DataFrame, identity_map: DataFrame, key: str = KEY) -> DataFrame:
-    """Set the personal columns from a stored identity map. Rows whose key it lacks stay, with nulls."""
+    """Set the personal columns from a stored identity map. Rows whose key it lacks stay, with nulls.
+
+    A table's keys are counted first, so that the rows of a large fleet, or those without a key, don't all meet in one
+    task. A stream can't be counted ahead, and is joined as it comes.
+    """
+    rows = require_columns(df, [key]).drop(*PERSONAL_COLUMNS)
     known = identity_map.where(F.col(key).isNotNull()).select(key, *PERSONAL_COLUMNS)
-    return lookup(require_columns(df, [key]).drop(*PERSONAL_COLUMNS), known, [key])
+    if rows.isStreaming:
+        return lookup(rows, known, [key])
+    sizes = rows.groupBy(key).agg(F.count("*").alias("_rows"))
+    return join_back(rows, lookup(sizes, known, [key]), [key], size="_rows").drop("_rows")

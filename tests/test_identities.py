@@ -11,6 +11,7 @@ from policymill.jobs.identities import enrich_table, extend_identity_map
 from policymill.operators.identities import Identities, attach_from_map
 from policymill.plans import dataset_sql, deliveries, deliveries_sql, identities as queries, star, star_sql, streams
 from policymill.schema import PERSONAL_COLUMNS, RAW_POLICY
+from policymill.session import sql_settings
 from policymill.sources.tables import SchemaChangeError, replace_table, table_location
 from tests.support import assert_same_table, data_files, frame, policy, rows_of, run_sql
 
@@ -96,6 +97,17 @@ def test_a_stored_map_keeps_its_identities_when_the_seed_changes(workspace, name
     assert rows_of(extend_identity_map(keys, table, later)) == second
 
 
+@pytest.mark.parametrize("common_key", [1, None])
+def test_rows_of_one_common_key_are_joined_to_the_map_by_many_tasks(spark, identities, common_key):
+    key = F.when(F.col("id") % 2 == 0, F.col("id")).otherwise(common_key)
+    rows = spark.range(8000, numPartitions=40).select(key.alias("ID"))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with sql_settings(spark, settings):
+        attached = attach_from_map(rows, identities.for_keys(rows)).withColumn("task", F.spark_partition_id()).toArrow()
+    assert attached["task"].to_pandas().value_counts().max() < 2000
+    assert_same_table(attached.drop_columns("task"), identities.attach(rows))
+
+
 def assert_drawn_by(spark, source: Identities, table: pa.Table) -> None:
     drawn_again = source.attach(spark.createDataFrame(table.select(["ID"])))
     assert_same_table(table.select(["ID", *PERSONAL_COLUMNS]), drawn_again)
