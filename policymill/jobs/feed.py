@@ -26,7 +26,7 @@ from policymill.operators.feed import (
     with_month,
 )
 from policymill.operators.history import current_customers
-from policymill.operators.joins import broadcast_if_small, lookup
+from policymill.operators.joins import key_set, lookup
 from policymill.operators.lineage import data_version, with_lineage, with_load_stamps
 from policymill.operators.partitioning import well_sized
 from policymill.schema import FACT, FACT_POLICY_YEAR, KEY, MESSAGE_ORDER, PLATE, POLICY_YEAR, RENEWAL
@@ -34,6 +34,7 @@ from policymill.session import run_together
 from policymill.sources.feed_history import history_name, read_history
 from policymill.sources.scratch import materialize
 from policymill.sources.tables import (
+    SchemaChangeError,
     accumulate_rows,
     partition_columns,
     read_table,
@@ -66,9 +67,9 @@ def _feed_run(feed: DataFrame, tables: Sequence[str], keyless_table: str, run_ti
     messages = materialize(with_lineage(clean_messages(feed, run_time), run_time))
     earlier = messages.limit(0)
     if (history := read_history(spark, tables[0])) is not None:
-        mentioned = broadcast_if_small(messages.select(*POLICY_YEAR).distinct())
+        mentioned = key_set(messages.select(*POLICY_YEAR).distinct())
         earlier = lookup(history, mentioned, POLICY_YEAR, "left_semi")
-    last_changes = earlier.groupBy(*POLICY_YEAR).agg(F.max(_change()).alias("last_change"))
+    last_changes = materialize(earlier.groupBy(*POLICY_YEAR).agg(F.max(_change()).alias("last_change")))
     latest = lookup(latest_messages(messages), last_changes, POLICY_YEAR)
     is_newer = F.isnull("last_change") | (_change() > F.col("last_change"))
     winners = materialize(latest.where(is_newer).drop("last_change"))
@@ -84,20 +85,29 @@ def _feed_run(feed: DataFrame, tables: Sequence[str], keyless_table: str, run_ti
     )
 
 
-def store_for_feed(clean: DataFrame, table: str, table_format: str | None = None) -> None:
-    """Create or replace a clean table in the layout that the feed needs: by `renewal_month`, with a `message_id`."""
+def _with_feed_columns(clean: DataFrame) -> DataFrame:
     rows = clean if "message_id" in clean.columns else clean.withColumn("message_id", F.lit(None).cast("bigint"))
-    store_table(well_sized(with_month(rows), [MONTH]), table, table_format, [MONTH])
+    return with_month(rows)
 
 
-def _prepare_clean(feed: DataFrame, table: str) -> None:
-    stored = read_table(feed.sparkSession, table)
-    if partition_columns(feed.sparkSession, table) != [MONTH]:
-        store_for_feed(stored, table)
+def store_for_feed(clean: DataFrame, table: str, table_format: str | None = None) -> None:
+    """Create or replace a clean table in the layout that the feed needs: by `renewal_month`, with a `message_id`."""
+    store_table(well_sized(_with_feed_columns(clean), [MONTH]), table, table_format, [MONTH])
 
 
 def _update_clean(winners: DataFrame, table: str) -> None:
-    replace_keys(table, with_month(winners).select(MONTH, *POLICY_YEAR), with_month(stated_rows(winners)))
+    """Apply the winning messages. A table that lacks the layout of `store_for_feed` gets it in the same write."""
+    spark = winners.sparkSession
+    keys, rows = with_month(winners).select(MONTH, *POLICY_YEAR), with_month(stated_rows(winners))
+    if partition_columns(spark, table) == [MONTH]:
+        replace_keys(table, keys, rows)
+        return
+    merged = stored = _with_feed_columns(spark.table(table))
+    if not winners.isEmpty():
+        merged = lookup(stored, key_set(keys), keys.columns, "left_anti").unionByName(rows, allowMissingColumns=True)
+    if differences := set(merged.dtypes) ^ set(stored.dtypes):
+        raise SchemaChangeError(f"the new rows differ from {table} in {sorted(dict(differences))}")
+    store_for_feed(merged, table)
 
 
 def _update_facts(winners: DataFrame, fact_table: str, rejected_table: str, run_time: datetime) -> None:
@@ -114,19 +124,19 @@ def _update_dimensions(winners: DataFrame, clean: DataFrame, tables: StarTables,
     spark = clean.sparkSession
 
     def split(table: str, key: str, clean_key: str) -> tuple[DataFrame, DataFrame]:
-        changed = broadcast_if_small(winners.select(clean_key).distinct())
+        changed = key_set(winners.select(clean_key).distinct())
         kept = lookup(read_table(spark, table), changed.toDF(key), [key], "left_anti")
         return kept, lookup(clean, changed, [clean_key], "left_semi")
 
     def customers() -> None:
         kept, sources = split(tables.dim_customer, "customer_id", KEY)
-        swap_table(well_sized(kept.unionByName(star.customer_rows(sources, run_time))), tables.dim_customer)
+        swap_table(kept.unionByName(star.customer_rows(sources, run_time)), tables.dim_customer)
 
     def vehicles() -> None:
         kept, sources = split(tables.dim_vehicle, "vehicle_id", PLATE)
         found = materialize(star.vehicle_combinations(sources))
         accumulate_rows(star.rejected_vehicles(found), tables.rejected_vehicles, once_per=found.columns)
-        swap_table(well_sized(kept.unionByName(star.fitting_vehicles(found, run_time))), tables.dim_vehicle)
+        swap_table(kept.unionByName(star.fitting_vehicles(found, run_time)), tables.dim_vehicle)
 
     run_together(spark, customers, vehicles)
 
@@ -135,9 +145,9 @@ def upsert_feed(feed: DataFrame, clean_table: str, keyless_table: str, run_time:
     """Merge corrections, new policy years and deletions into the clean table, and return it as stored.
 
     The latest change of a policy year wins. `message_id` tells which message a row came from, if any. A table that
-    wasn't stored by `store_for_feed` is brought into that layout first.
+    wasn't stored by `store_for_feed` is brought into that layout.
     """
-    _prepare_clean(feed, clean_table)
+    read_table(feed.sparkSession, clean_table)
     with _feed_run(feed, [clean_table], keyless_table, in_utc(run_time)) as run:
         _update_clean(run.winners, clean_table)
     return feed.sparkSession.table(clean_table).drop(MONTH)
@@ -167,12 +177,12 @@ def maintain_warehouse(
     sets aside is kept. After a failure, running the same messages again completes the work.
     """
     spark, run_time = feed.sparkSession, in_utc(run_time)
-    _prepare_clean(feed, clean_table)
+    read_table(spark, clean_table)
     with _feed_run(feed, [clean_table, tables.fact_policy_activity], keyless_table, run_time) as run:
         distinct = lookup(run.messages.select(*POLICY_YEAR, *MESSAGE_ORDER).distinct(), run.last_changes, POLICY_YEAR)
-        messages, stale = distinct.agg(F.count("*"), F.count_if(_change() < F.col("last_change"))).first()
+        counts = distinct.agg(F.count("*"), F.count_if(_change() < F.col("last_change")))
+        (messages, stale), _ = run_together(spark, counts.first, lambda: _update_clean(run.winners, clean_table))
         if not run.winners.isEmpty():
-            _update_clean(run.winners, clean_table)
             run_together(
                 spark,
                 lambda: _update_facts(run.winners, tables.fact_policy_activity, tables.rejected_facts, run_time),

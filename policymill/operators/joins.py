@@ -13,10 +13,13 @@ BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 HOT_SHARE = 0.001
 
 
+def _measured_bytes(df: DataFrame) -> int:
+    return df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+
+
 def fits_broadcast(df: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> bool:
     """Measure whether a table is small enough to copy to every executor. This runs it, so store it first."""
-    size = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return (size or 0) <= limit_bytes
+    return _measured_bytes(df) <= limit_bytes
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:
@@ -25,6 +28,18 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     return F.broadcast(stored) if fits_broadcast(stored) else stored
 
 
+def key_set(keys: DataFrame) -> DataFrame:
+    """Like `broadcast_if_small`, for distinct keys. If there are more, each task hashes its own share of them.
+
+    Their join partner is then shuffled but not sorted. Only if even a share exceeds the limit are both sides sorted.
+    """
+    stored = materialize(keys)
+    size, shares = _measured_bytes(stored), int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if size <= BROADCAST_LIMIT_BYTES:
+        return F.broadcast(stored)
+    return stored.hint("shuffle_hash") if size <= BROADCAST_LIMIT_BYTES * shares else stored
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join many rows to a table that has one row per key. Nulls in a key match each other.
 

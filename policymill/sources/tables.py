@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from policymill.functions.columns import column, quoted
 from policymill.operators.conform import conform
-from policymill.operators.joins import broadcast_if_small, lookup
+from policymill.operators.joins import key_set, lookup
 from policymill.operators.partitioning import well_sized
 from policymill.sources.files import exists
 
@@ -322,16 +322,18 @@ def replace_keys(name: str, keys: DataFrame, rows: DataFrame | None = None) -> N
     """Remove the stored rows that equal one of `keys` in its columns, and add `rows`.
 
     Only the partitions that lose or gain a row are rewritten. If the partition column is among the keys, no other
-    partition is even read; if not, finding them reads just the key columns.
+    partition is even read; if not, finding them reads just the key columns. A partition that gains a row is rewritten
+    anyway, so it isn't searched first.
     """
     spark = keys.sparkSession
-    stored, keys = read_table(spark, name), broadcast_if_small(keys)
+    stored, keys = read_table(spark, name), key_set(keys)
     (partition,) = partition_columns(spark, name)
     if partition in keys.columns:
         stored = stored.where(in_partitions(partition, partition_values(keys, partition)))
     rows = stored.limit(0) if rows is None else rows
-    lost = lookup(stored, keys, keys.columns, "left_semi")
-    if touched := partition_values(lost.select(partition).union(rows.select(partition)), partition):
+    gaining = partition_values(rows, partition)
+    lost = lookup(stored.where(~in_partitions(partition, gaining)), keys, keys.columns, "left_semi")
+    if touched := gaining + partition_values(lost, partition):
         kept = lookup(stored.where(in_partitions(partition, touched)), keys, keys.columns, "left_anti")
         overwrite_partitions(well_sized(kept.unionByName(rows, allowMissingColumns=True), [partition]), name, touched)
     log.info("rewrote %d partitions of %s", len(touched), name)

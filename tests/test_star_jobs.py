@@ -39,7 +39,14 @@ from policymill.reports.retention import contracts_started
 from policymill.schema import DIM_CUSTOMER, DIM_VEHICLE, FEED, RAW_POLICY, START
 from policymill.sources.change_log import read_log
 from policymill.sources.scratch import Workspace
-from policymill.sources.tables import convert_table, partition_columns, replace_table, table_details, table_location
+from policymill.sources.tables import (
+    SchemaChangeError,
+    convert_table,
+    partition_columns,
+    replace_table,
+    table_details,
+    table_location,
+)
 from tests.support import RUN_TIME, assert_same_table, data_files, frame, message, policy, rows_of, run_sql
 
 
@@ -163,6 +170,18 @@ def test_a_feed_split_over_runs_gives_the_same_tables_in_either_order(spark, wor
         assert rows_of(spark.table(keyless).select("message_id")) == [(7,), (8,)]
 
 
+def test_the_first_feed_run_lays_out_and_updates_the_clean_table_in_one_write(spark, workspace, tables, monkeypatch):
+    rewrites = []
+    monkeypatch.setattr("policymill.sources.tables.overwrite_partitions", lambda df, name, _: rewrites.append(name))
+    replace_table(cleaned(spark, policy(), policy(), policy(ID=2), policy(ID=None), policy(ID=None)), tables.clean)
+    feed = frame(spark, [message(1), message(2, ID=2, is_deleted=True), message(3, ID=3)], FEED)
+    with pytest.raises(SchemaChangeError, match="Notes"):
+        upsert_feed(feed.withColumn("Notes", F.lit("x")), tables.clean, workspace.table("keyless"), RUN_TIME)
+    merged = upsert_feed(feed, tables.clean, workspace.table("keyless"), RUN_TIME)
+    assert rewrites == [] and partition_columns(spark, tables.clean) == ["renewal_month"]
+    assert rows_of(merged["ID", "message_id"]) == [(None, None), (None, None), (1, 1), (3, 3)]
+
+
 def test_repeating_a_maintenance_run_changes_no_table(spark, workspace, tables):
     replace_table(cleaned(spark, policy(), policy(ID=2, LicensePlateNumber="B")), tables.clean)
     load_star(spark, tables.clean, tables, RUN_TIME)

@@ -29,7 +29,7 @@ from policymill.sources.tables import (
     swap_table,
     table_location,
 )
-from tests.support import RUN_TIME, data_files, frame, policy, rows_of
+from tests.support import RUN_TIME, data_files, frame, plan_of, policy, rows_of
 
 
 def test_cleaning_in_place_changes_the_schema_only_on_request(spark, workspace):
@@ -159,6 +159,24 @@ def test_jobs_on_different_tables_keep_all_rows_when_run_side_by_side(spark, wor
     assert spark.conf.get("spark.sql.sources.partitionOverwriteMode", None) is None
 
 
+@pytest.mark.parametrize(("limit", "join"), [(1000, "BroadcastHash"), (10, "ShuffledHash"), (1, "SortMerge")])
+def test_replacing_keys_sorts_rows_only_if_the_keys_are_too_many_to_hash(spark, workspace, monkeypatch, limit, join):
+    table, schema, plans = workspace.table("keyed"), "id int, part int", []
+
+    def recorded(df, *arguments):
+        plans.append(plan_of(df))
+        overwrite_partitions(df, *arguments)
+
+    monkeypatch.setattr(tables, "overwrite_partitions", recorded)
+    monkeypatch.setattr("policymill.operators.joins.BROADCAST_LIMIT_BYTES", limit)
+    stored = [(1, 10), (1, 10), (2, 20), (3, 20), (None, 30), (4, 40)]
+    store_table(frame(spark, stored, schema), table, partition_by=["part"])
+    with sql_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        replace_keys(table, frame(spark, [(1,), (2,), (None,)], "id int"), frame(spark, [(1, 10), (5, 50)], schema))
+    assert rows_of(spark.table(table)) == [(1, 10), (3, 20), (4, 40), (5, 50)]
+    assert len(plans) == 1 and f"{join}Join" in plans[0]
+
+
 def test_a_table_that_would_be_wiped_refuses_to_have_partitions_overwritten(spark, workspace):
     table, rows = workspace.table("foreign"), frame(spark, [(1, 10), (2, 20)], "value int, part int")
     rows.write.saveAsTable(table, partitionBy="part")
